@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,8 @@ from swipehouse.scratch import materialize, materialize_counted
 # Forms of address, which say nothing about who is meant. "Jr" and "Sr" do, so they are not listed.
 TITLES = ("mr", "mrs", "ms", "miss", "mx", "dr", "prof")
 
-# Usual abbreviations in addresses, and the words that they stand for.
-ABBREVIATIONS = {
-    "apt": "apartment",
+# Kinds of street, by their usual abbreviations.
+STREET_KINDS = {
     "ave": "avenue",
     "blvd": "boulevard",
     "cres": "crescent",
@@ -61,23 +58,24 @@ def _in_any_order(words: Column) -> Column:
 def _address_signatures(address: Column) -> Column:
     """Texts of which two spellings of one address are likely to share at least one.
 
-    They are all its words; its numbers, which survive typos and added remarks; and its street line, which
-    survives a missing town or postcode.
+    They are all its words; its numbers, which survive typos and added remarks; and each line with a number and a
+    kind of street, which survives a missing town or postcode.
     """
-    long_forms = F.create_map(*map(F.lit, chain.from_iterable(ABBREVIATIONS.items())))
+    long_forms = F.map_from_arrays(F.lit(list(STREET_KINDS)), F.lit(list(STREET_KINDS.values())))
 
     def words(text: Column) -> Column:
         return F.transform(plain_words(text), lambda word: F.coalesce(F.try_element_at(long_forms, word), word))
 
+    def street(line: Column) -> Column:
+        names_a_street = F.arrays_overlap(words(line), F.map_values(long_forms))
+        return F.when(line.rlike(r"\d") & names_a_street, _in_any_order(words(line)))
+
     numbers = F.regexp_extract_all(address, F.lit(r"\d+"), 0)
-    street_line = F.substring_index(address, ",", 1)
-    return F.array_compact(
-        F.array(
-            F.when(F.size(plain_words(address)) > 2, _in_any_order(words(address))),
-            F.when(F.size(numbers) > 1, _in_any_order(numbers)),
-            F.when(street_line.rlike(r"\d") & street_line.rlike(r"\p{L}"), _in_any_order(words(street_line))),
-        )
+    whole = F.array(
+        F.when(F.size(plain_words(address)) > 2, _in_any_order(words(address))),
+        F.when(F.size(numbers) > 1, _in_any_order(numbers)),
     )
+    return F.array_compact(F.concat(whole, F.transform(F.split(address, ","), street)))
 
 
 def resolve_holders(transactions: DataFrame) -> DataFrame:

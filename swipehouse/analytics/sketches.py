@@ -67,17 +67,17 @@ def heavy_hitters(
     of ``share``, and values are reported from three quarters of it.
     """
     counters = math.ceil(3.5 / (share / 4))
-    partial = [F.expr(f"approx_top_k_accumulate(string(`{name}`), {counters}) AS `{name}`") for name in dimensions]
-    merged = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {counters}), {counters}) AS `{name}`")
-        for name in dimensions
-    ]
     return (
-        transactions.select(*dimensions, (F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
-        .groupBy("merge_task")
-        .agg(F.count("*").alias("rows"), *partial)
-        .agg(F.sum("rows").alias("total_rows"), *merged)
-        .unpivot("total_rows", list(dimensions), "dimension", "frequent")
+        transactions.select(*[F.col(name).cast("string") for name in dimensions])
+        .unpivot([], None, "dimension", "value")
+        .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy("dimension", "merge_task")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"))
+        .groupBy("dimension")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters}) AS frequent"),
+        )
         .select("dimension", F.inline("frequent").alias("value", "estimated_count"), "total_rows")
         .where(F.col("estimated_count") >= F.col("total_rows") * (0.75 * share))
     )

@@ -36,8 +36,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_finished(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Make ``rows`` the content of a folder, and mark the folder as finished once all of them are there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    """Write a job's own output folder in place of an earlier try's, and mark it once all rows are there."""
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    writer = rows.write.options(**options)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
 
 

@@ -33,8 +33,11 @@ def velocity(transactions: DataFrame) -> DataFrame:
         ["card_number"],
         ["moment", "reading", "transaction_id"],
         expand=lambda rows: rows.selectExpr("card_number", "transaction_id", _SPAN_EVENTS),
-    ).measure(count_1h=running_total("hour_step"), count_24h=running_total("day_step"), spent=running_total("day_cents"))
-    readings = events.where(F.col("reading")).measure(earlier=previous("moment"))
+    )
+    totals = events.measure(
+        count_1h=running_total("hour_step"), count_24h=running_total("day_step"), spent=running_total("day_cents")
+    )
+    readings = totals.where(F.col("reading")).measure(earlier=previous("moment"))
     return readings.rows.select(
         "transaction_id",
         "card_number",

@@ -1,4 +1,4 @@
-"""Reading the loosely written fields of a transaction: flags, expiry dates, names and addresses."""
+"""The text fields of a transaction: flags, expiry dates, card numbers, names and addresses."""
 
 from __future__ import annotations
 
@@ -37,6 +37,11 @@ def expiry_date(text: Column | str = "card_expiry") -> Column:
     )
 
 
+def masked_card(number: Column | str = "card_number") -> Column:
+    """A card number as twelve asterisks and its last four characters. Masking it again changes nothing."""
+    return F.lpad(F.right(number, F.lit(4)), 16, "*")
+
+
 def comparable_address(address: Column | str) -> Column:
     """An address in lower case without outer spaces; null if nothing is left."""
     return F.nullif(F.lower(F.trim(address)), F.lit(""))

@@ -1,4 +1,4 @@
-"""Score transactions for fraud from their traits: with past flags to learn from, or without any."""
+"""Score transactions for fraud, with past flags to learn from or without any. All take ``with_traits`` rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipehouse.functions.clock import wall_clock
-from swipehouse.models.behaviour import TRAITS, with_traits
+from swipehouse.models.behaviour import TRAITS
 from swipehouse.models.linear import LinearModel, fit_logistic
 from swipehouse.scratch import materialize, materialize_counted, scope
 
@@ -23,35 +23,34 @@ def _with_indicators(traits: DataFrame) -> DataFrame:
     return traits.selectExpr("*", *[f"double({test}) AS {name}" for name, test in _INDICATORS.items()])
 
 
-def train_fraud_model(transactions: DataFrame, before: date) -> LinearModel:
-    """Logistic regression on all transactions dated before ``before`` whose flag is known.
+def train_fraud_model(traits: DataFrame, before: date) -> LinearModel:
+    """Logistic regression on all transactions dated before ``before`` whose ``fraud_flag`` is known.
 
     Rows with the same traits are counted once, so the fit iterates over a small table however long the history.
     """
-    earlier = transactions.where(F.col("transaction_date") < wall_clock(before))
+    earlier = traits.where(F.col("transaction_date") < wall_clock(before))
     with scope():
         examples = materialize(
-            with_traits(earlier, keep=["fraud_flag"])
-            .where("fraud_flag IS NOT NULL")
+            earlier.where("fraud_flag IS NOT NULL")
             .groupBy(*TRAITS, F.col("fraud_flag").cast("double").alias("label"))
             .agg(F.count("*").alias("weight"))
         )
         return fit_logistic(_with_indicators(examples), list(_INDICATORS))
 
 
-def fraud_scores(transactions: DataFrame, model: LinearModel, since: date) -> DataFrame:
-    """The chance of fraud of each transaction from ``since`` on. Earlier ones serve only as card history."""
-    recent = with_traits(transactions).where(F.col("transaction_date") >= wall_clock(since))
+def fraud_scores(traits: DataFrame, model: LinearModel, since: date) -> DataFrame:
+    """The chance of fraud of each transaction from ``since`` on."""
+    recent = traits.where(F.col("transaction_date") >= wall_clock(since))
     return _with_indicators(recent).select("transaction_id", model.probability().alias("fraud_score"))
 
 
-def anomaly_scores(transactions: DataFrame) -> DataFrame:
+def anomaly_scores(traits: DataFrame) -> DataFrame:
     """How unusual each transaction is among all of them, learned without labels.
 
     The score adds up how surprising each trait's level is, as minus the logarithm of its share of the rows: the
     histogram-based outlier score of Goldstein and Dengel (2012).
     """
-    traits, row_count = materialize_counted(with_traits(transactions).select("transaction_id", *_ANOMALY_TRAITS))
+    traits, row_count = materialize_counted(traits.select("transaction_id", *_ANOMALY_TRAITS))
     histogram = traits.unpivot([], list(_ANOMALY_TRAITS), "trait", "level").groupBy("trait", "level").count()
     counts = {(trait, level): count for trait, level, count in histogram.collect()}
 

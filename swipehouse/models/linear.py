@@ -12,7 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipehouse.folders import write_finished
 from swipehouse.session import small_frame
 
 _INTERCEPT = "(intercept)"
@@ -37,7 +36,8 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.prediction()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_finished(small_frame(spark, [(_INTERCEPT, self.intercept), *self.weights.items()], _WEIGHTS_SCHEMA), path)
+        """Write the model to a new folder."""
+        small_frame(spark, [(_INTERCEPT, self.intercept), *self.weights.items()], _WEIGHTS_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:

@@ -7,23 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from swipehouse.models import fraud, outlook, segments
+from swipehouse.models.behaviour import with_traits
 from swipehouse.models.linear import LinearModel
 from swipehouse.months import Month
-from swipehouse.scratch import new_folder
+from swipehouse.scratch import materialize, new_folder
 from swipehouse.sources.snapshot import DEFAULT_RUN_DATE, Snapshot
 
 
 def fraud_model(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The chance of fraud from the last two finished months on, by a saved model that learned from earlier ones."""
-    transactions, folder = Snapshot(spark, data_dir).transactions(), new_folder(spark, "fraud-model")
-    cut_off = Month.of(run_date).shifted(-2).start
-    fraud.train_fraud_model(transactions, before=cut_off).save(spark, folder)
-    return fraud.fraud_scores(transactions, LinearModel.load(spark, folder), since=cut_off)
+    traits = materialize(with_traits(Snapshot(spark, data_dir).transactions(), keep=["fraud_flag"]))
+    cut_off, folder = Month.of(run_date).shifted(-2).start, new_folder(spark, "fraud-model")
+    fraud.train_fraud_model(traits, before=cut_off).save(spark, folder)
+    return fraud.fraud_scores(traits, LinearModel.load(spark, folder), since=cut_off)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is, learned without labels, to catch fraud that nobody has flagged."""
-    return fraud.anomaly_scores(Snapshot(spark, data_dir).transactions())
+    return fraud.anomaly_scores(with_traits(Snapshot(spark, data_dir).transactions()))
 
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:

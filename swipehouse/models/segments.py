@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 from swipehouse.functions.money import unrounded_mean
 from swipehouse.operators.rows import has_type
 from swipehouse.schema import ONLINE, WITHDRAWAL
-from swipehouse.scratch import materialize_counted
+from swipehouse.scratch import materialize
 
 _COORDINATES = ("log1p(transaction_count)", "log1p(mean_amount)", "online_share", "withdrawal_share")
 
 
-def _standardised_point(cards: DataFrame) -> Column:
-    """A card's coordinates, each scaled over all cards to mean 0 and variance 1, or 0 if it never varies."""
+def _standardised(cards: DataFrame) -> list[Column]:
+    """The coordinates in which cards differ, each scaled over all cards to mean 0 and variance 1."""
     moments = cards.selectExpr(
         *[f"struct(avg({each}), stddev_pop({each}), min({each}) < max({each}))" for each in _COORDINATES]
     ).first()
-    scaled = [
-        (F.expr(each) - mean) / spread if varies else F.lit(0.0)
+    return [
+        (F.expr(each) - mean) / spread
         for each, (mean, spread, varies) in zip(_COORDINATES, moments, strict=True)
+        if varies
     ]
-    return array_to_vector(F.array(*scaled))
 
 
 def card_segments(transactions: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Each card's usage profile and its k-means segment, learned from all cards; the numbering means nothing."""
-    cards, card_count = materialize_counted(
+    cards = materialize(
         transactions.withColumn("size", F.abs("transaction_amount"))
         .groupBy("card_number")
         .agg(
@@ -39,8 +39,8 @@ def card_segments(transactions: DataFrame, segments: int = 5, seed: int = 42) ->
             F.avg(has_type(WITHDRAWAL).cast("int")).alias("withdrawal_share"),
         )
     )
-    if not card_count:
+    if not (coordinates := _standardised(cards)):
         return cards.withColumn("segment", F.lit(0))
-    points = cards.withColumn("features", _standardised_point(cards))
+    points = cards.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

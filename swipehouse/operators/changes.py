@@ -1,4 +1,4 @@
-"""The source's change log: which change of a transaction counts, and what the table looks like after it."""
+"""The source's change log: which change of a transaction counts."""
 
 from __future__ import annotations
 
@@ -20,9 +20,3 @@ def newest_changes(changes: DataFrame, *further_keys: str) -> DataFrame:
     keys = ("transaction_id", *further_keys)
     payload = F.struct(*[name for name in changes.columns if name not in keys])
     return changes.groupBy(*keys).agg(F.max_by(payload, "change_id").alias("newest")).select(*keys, "newest.*")
-
-
-def apply_changes(transactions: DataFrame, newest: DataFrame) -> DataFrame:
-    """``transactions`` after ``newest``, one change per id, has replaced, added or removed rows."""
-    untouched = transactions.join(newest.select("transaction_id"), "transaction_id", "left_anti")
-    return untouched.unionByName(newest.where(~is_deletion()).select(*transactions.columns))

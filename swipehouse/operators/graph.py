@@ -105,6 +105,15 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, reached)
 
 
+def _routes(edges: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Edges between node numbers, each with its lane and its share of what its near end hands on."""
+    near_end = lookup_join(edges, nodes, ["node"], "inner", hubs).selectExpr(
+        "id", "pmod(xxhash64(neighbour), lanes) AS lane", "neighbour", "weight / strength AS share"
+    )
+    receivers = nodes.selectExpr("node AS neighbour", "id AS receiver")
+    return lookup_join(near_end, receivers, ["neighbour"], "inner", hubs.renamed("neighbour")).drop("neighbour")
+
+
 def personalized_page_rank(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
     """``(node, score)`` after ``steps`` steps of a random walk that keeps restarting at the seeds.
 
@@ -119,24 +128,17 @@ def personalized_page_rank(edges: DataFrame, seeds: DataFrame, steps: int, dampi
         .agg(F.sum("weight").alias("strength"), lanes.alias("lanes"))
         .join(seeds.withColumn("base", F.lit(1 / max(seed_count, 1))), "node", "left")
         .fillna({"base": 0.0})
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    routes = materialize(
-        lookup_join(edges, nodes, ["node"], "inner", HotKeys.find(edges, ["node"], edge_count)).select(
-            "node",
-            F.pmod(F.xxhash64("neighbour"), F.col("lanes")).alias("lane"),
-            "neighbour",
-            (F.col("weight") / F.col("strength") * damping).alias("share"),
-        )
-    )
-    restarts = nodes.select("node", (F.col("base") * (1 - damping)).alias("score"), "lanes")
-    scores = nodes.selectExpr("node", "base AS score", "lanes")
+    routes = materialize(_routes(edges, nodes, HotKeys.find(edges, ["node"], edge_count)))
+    restarts = nodes.select("id", (F.col("base") * (1 - damping)).alias("score"), "lanes")
+    scores = nodes.selectExpr("id", "base AS score", "lanes")
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
         # Within one plan the routes are shuffled once, and every step reuses that exchange.
-        sent = scores.where("score > 0").selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
-        received = sent.join(routes, ["node", "lane"]).selectExpr("neighbour", "score * share", "0L")
-        scores = restarts.union(received).groupBy("node").agg(
-            F.sum("score").alias("score"), F.max("lanes").alias("lanes")
-        )
-    return scores.select("node", "score")
+        sent = scores.where("score > 0").selectExpr("id", "explode(sequence(0, lanes - 1)) AS lane", "score")
+        received = sent.join(routes, ["id", "lane"]).select("receiver", F.expr("score * share") * damping, F.lit(0))
+        gathered = restarts.union(received).groupBy("id")
+        scores = gathered.agg(F.sum("score").alias("score"), F.max("lanes").alias("lanes"))
+    return nodes.join(scores, "id").select("node", "score")

@@ -6,6 +6,7 @@ one route and both routes compute the same thing, so results never depend on the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,10 +35,14 @@ def group_limit(spark: SparkSession, row_count: int) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_SHARES`` key values, fixed in memory so that every use of them agrees."""
+    """At most ``MAX_SHARES`` key values, fixed in memory so that every use of them agrees.
+
+    ``shares`` is about how many groups of the size limit their rows would fill.
+    """
 
     columns: tuple[str, ...]
     values: DataFrame | None = None
+    shares: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
@@ -56,10 +61,13 @@ class HotKeys:
             .where(F.col("_sampled") > limit * fraction)
             .orderBy(F.desc("_sampled"))
             .limit(MAX_SHARES)
-            .select(*[F.col(name).alias(f"_hot_{name}") for name in columns])
+            .toDF(*[f"_hot_{name}" for name in columns], "_sampled")
         )
         found = largest.toArrow()
-        return cls(columns, spark.createDataFrame(found, largest.schema) if found.num_rows else None)
+        if not found.num_rows:
+            return cls(columns)
+        shares = math.ceil(sum(found["_sampled"].to_pylist()) / (limit * fraction))
+        return cls(columns, spark.createDataFrame(found, largest.schema).drop("_sampled"), min(shares, MAX_SHARES))
 
     def __bool__(self) -> bool:
         return self.values is not None
@@ -75,7 +83,7 @@ class HotKeys:
     def renamed(self, *columns: str) -> HotKeys:
         """The same values, looked for in other columns."""
         names = [f"_hot_{name}" for name in columns]
-        return HotKeys(columns, None if self.values is None else self.values.toDF(*names))
+        return HotKeys(columns, None if self.values is None else self.values.toDF(*names), self.shares)
 
 
 def lookup_join(

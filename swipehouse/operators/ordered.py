@@ -11,14 +11,14 @@ Each slice is calculated by itself and then corrected with one summary row from
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipehouse.functions import as_column
-from swipehouse.operators.hot_keys import HotKeys, share_count
+from swipehouse.operators.hot_keys import HotKeys
 from swipehouse.scratch import materialize, materialize_counted
 
 _SLICE = "_slice"
@@ -120,8 +120,8 @@ def following(value: Column | str) -> Measure:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def _sliced(rows: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataFrame:
-    ranges = rows.repartitionByRange(share_count(rows.sparkSession), *keys, *order)
+def _sliced(rows: DataFrame, slices: int, *order: str) -> DataFrame:
+    ranges = rows.repartitionByRange(slices, *order)
     # Range bounds are drawn anew at each evaluation, so the slices are stored before anything uses them.
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
@@ -134,6 +134,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     ordinary: DataFrame
     sliced: DataFrame | None
+    slices: int
 
     @classmethod
     def of(
@@ -154,8 +155,8 @@ class OrderedGroups:
         ordinary, hot_rows = hot.split(rows)
         if expand:
             ordinary = expand(ordinary.repartition(*keys))
-        sliced = _sliced(expand(hot_rows) if expand else hot_rows, keys, order) if hot else None
-        return cls(tuple(keys), tuple(order), ordinary, sliced)
+        sliced = _sliced(expand(hot_rows) if expand else hot_rows, hot.shares, *keys, *order) if hot else None
+        return cls(tuple(keys), tuple(order), ordinary, sliced, hot.shares)
 
     @classmethod
     def of_costly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -174,8 +175,10 @@ class OrderedGroups:
 
     def reordered(self, **order: Column) -> OrderedGroups:
         """The same groups in the order of these new columns. Ordinary groups are only sorted again."""
-        sliced = None if self.sliced is None else _sliced(self.sliced.withColumns(order), self.keys, order)
-        return OrderedGroups(self.keys, tuple(order), self.ordinary.withColumns(order), sliced)
+        resorted = replace(self, order=tuple(order), ordinary=self.ordinary.withColumns(order))
+        if self.sliced is None:
+            return resorted
+        return replace(resorted, sliced=_sliced(self.sliced.withColumns(order), self.slices, *self.keys, *order))
 
     def measure(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
@@ -195,7 +198,7 @@ class OrderedGroups:
         for restart in dict.fromkeys(each.restart for each in measures.values()):
             alike = {name: each for name, each in measures.items() if each.restart == restart}
             group = (*self.keys, *restart)
-            # Slices are consecutive ranges, so this holds one row per slice plus at most one per hot group.
+            # Slices are consecutive ranges, so this holds a row per slice, plus one per hot group and restart.
             inherited = F.broadcast(self._inheritance(group, alike))
             corrected = {
                 name: each.finish(each.combine(F.col(name), F.col("_inherited")[name]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swipehouse.folders import read_if_written, write_by_month
 from swipehouse.functions.secrets import Secret
 from swipehouse.months import Month
-from swipehouse.plans import ingest, monthly, reports
+from swipehouse.plans import audit, ingest, monthly, reports
 from swipehouse.plans.reports import ReportFolder
 from swipehouse.schema import PERIOD_COLUMNS, USAGE_COLUMNS
 from swipehouse.scratch import new_folder
@@ -28,6 +28,12 @@ def _warehouse_report(spark: SparkSession, data_dir: str, run_date: date, name:
     return out.read(name)
 
 
+def _reports_of_logged_runs(snapshot: Snapshot) -> ReportFolder:
+    table, out = scratch_table(snapshot.spark, holding=snapshot.warehouse()), _scratch_reports(snapshot.spark)
+    monthly.repeat_logged_runs(table, out, snapshot.workflow_runs())
+    return out
+
+
 def monthly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Both usage reports after the whole monthly job: define the warehouse, load last month, publish."""
     out = _scratch_reports(spark)
@@ -69,15 +75,20 @@ def all_transactions_report(spark: SparkSession, data_dir: str, run_date: date =
 
 def report_runs_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the report folders hold per month and card once every logged run, retries too, has appended."""
-    snapshot, out = Snapshot(spark, data_dir), _scratch_reports(spark)
-    monthly.repeat_logged_runs(scratch_table(spark, holding=snapshot.warehouse()), out, snapshot.workflow_runs())
     return (
-        out.read_both()
+        _reports_of_logged_runs(Snapshot(spark, data_dir))
+        .read_both()
         .groupBy("report", *PERIOD_COLUMNS, "card_number")
         .agg(F.count("*").alias("stored_rows"), *[F.max(name).alias(name) for name in USAGE_COLUMNS])
     )
 
 
+def published_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months the logged runs have left correct in the report folders, and which doubled or unpublished."""
+    snapshot = Snapshot(spark, data_dir)
+    return audit.audit_reports(snapshot.warehouse(), _reports_of_logged_runs(snapshot))
+
+
 def catch_up_reports(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Both usage reports for all the finished months that no workflow run covered."""
     snapshot, out = Snapshot(spark, data_dir), _scratch_reports(spark)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from swipehouse.folders import read_if_written, write_by_month
 from swipehouse.functions.secrets import Secret
+from swipehouse.functions.text import masked_card
 from swipehouse.months import Month
 from swipehouse.operators.hot_keys import HotKeys
 from swipehouse.operators.rows import has_status, in_months, normalize_status, with_period, with_status
@@ -49,7 +50,7 @@ def masked_report(transactions: DataFrame, secret: Secret) -> DataFrame:
     return attach_usage(rows, usage, _CARD_MONTH).select(
         "transaction_id",
         "card_token",
-        F.concat(F.lit("*" * 12), F.right("card_number", F.lit(4))).alias("masked_card"),
+        masked_card().alias("masked_card"),
         "transaction_date",
         "transaction_amount",
         "merchant_id",

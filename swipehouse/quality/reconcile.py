@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipehouse.functions.money import cents, money_sum
+from swipehouse.operators.hot_keys import lookup_join
 from swipehouse.operators.rows import with_period
 from swipehouse.schema import PERIOD_COLUMNS, TRANSACTION_COLUMNS
 
@@ -15,37 +16,36 @@ _COMPARED = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
 def reconcile_rows(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Each id that is missing from the warehouse, extra in it, changed in it or merely repeated.
 
-    An id's warehouse rows are first reduced to each column's least value, greatest value and number of values.
-    That is enough to tell whether any of them differs, and leaves a join of one row to one row.
+    Every warehouse row meets its source row once. After that only a bit for each differing column travels.
     """
-    spreads = [
-        F.expr(f"struct(min({name}) AS low, max({name}) AS high, count({name}) AS filled) AS all_{name}")
-        for name in _COMPARED
-    ]
-    with_id = warehouse.where("transaction_id IS NOT NULL")
-    stored = with_id.groupBy("transaction_id").agg(F.count("*").alias("copies"), *spreads)
-
-    def name_if_changed(name: str) -> str:
-        all_equal = f"all_{name}.filled = copies AND all_{name}.low = {name} AND all_{name}.high = {name}"
-        return f"IF(IF({name} IS NULL, all_{name}.filled = 0, {all_equal}), NULL, '{name}')"
-
-    differences = f"concat_ws(',', {', '.join(map(name_if_changed, _COMPARED))}) AS differences"
+    stored = warehouse.where("transaction_id IS NOT NULL")
+    originals = source.select("transaction_id", F.struct(*_COMPARED).alias("original"))
+    bits = {name: 1 << position for position, name in enumerate(_COMPARED)}
+    differences = " + ".join(f"IF({name} <=> original.{name}, 0, {bit})" for name, bit in bits.items())
+    compared = lookup_join(stored, originals, ["transaction_id"]).selectExpr(
+        "transaction_id", "false AS at_source", f"{differences} AS differences"
+    )
     finding = """
-        CASE WHEN copies IS NULL THEN 'missing'
-             WHEN in_source IS NULL THEN 'extra'
-             WHEN differences != '' THEN 'changed'
-             WHEN copies > 1 THEN 'repeated' END AS finding"""
+        CASE WHEN warehouse_rows = 0 THEN 'missing'
+             WHEN NOT at_source THEN 'extra'
+             WHEN differences != 0 THEN 'changed'
+             WHEN warehouse_rows > 1 THEN 'repeated' END"""
+    names = ", ".join(f"IF(differences & {bit} = 0, NULL, '{name}')" for name, bit in bits.items())
     return (
-        source.withColumn("in_source", F.lit(True))
-        .join(stored, "transaction_id", "full")
-        .selectExpr("transaction_id", "in_source", "copies", differences)
-        .selectExpr("*", finding)
+        compared.union(source.selectExpr("transaction_id", "true", "0"))
+        .groupBy("transaction_id")
+        .agg(
+            F.bool_or("at_source").alias("at_source"),
+            F.count_if(~F.col("at_source")).alias("warehouse_rows"),
+            F.bit_or("differences").alias("differences"),
+        )
+        .withColumn("finding", F.expr(finding))
         .where("finding IS NOT NULL")
         .selectExpr(
             "transaction_id",
             "finding",
-            "coalesce(copies, 0) AS warehouse_rows",
-            "IF(finding = 'changed', differences, NULL) AS changed_columns",
+            "warehouse_rows",
+            f"IF(finding = 'changed', concat_ws(',', {names}), NULL) AS changed_columns",
         )
     )
 

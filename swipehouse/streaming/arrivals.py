@@ -19,12 +19,16 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A whole table as a stream. Rows are dealt to the batches in turn, so most come late and out of order."""
+def as_arrivals(rows: DataFrame, batches: int) -> tuple[DataFrame, int]:
+    """A whole table as a stream, and the number of files in each batch.
+
+    Rows are dealt to the batches in turn, so most of them come late and out of order.
+    """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "arrivals")
     rows.withColumn("delivery", F.monotonically_increasing_id() % batches).write.parquet(folder, partitionBy="delivery")
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, rows.schema, max(1, math.ceil(files / batches)))
+    files_per_batch = max(1, math.ceil(files / batches))
+    return read_arrivals(spark, folder, rows.schema, files_per_batch), files_per_batch
 
 
 def first_seen(stream: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swipehouse.folders import is_mounted
 from swipehouse.scratch import scope
 from swipehouse.session import session_settings
+from swipehouse.streaming.arrivals import as_arrivals
 
 # No row is dropped for lateness, so there is no watermark and state outgrows the heap.
 _STATE_ON_DISK = {
@@ -19,11 +20,13 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted disk, Spark's default way to commit a checkpoint file starts several shell commands.
-_PLAIN_RENAMES = {
+# On a mounted disk, Spark's default way to commit a checkpoint file starts several shell commands, and adds a
+# checksum file beside the one that Hadoop writes there anyway.
+_ON_MOUNTED_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -48,8 +51,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process a batch at intervals such as ``1 minute``; without one, stop when what is there is done."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process a batch at intervals such as ``1 minute``; without one, stop when what is there is done.
+
+        State is kept in ``partitions`` parts, by default the session's shuffle width. The first start fixes that.
+        """
 
         def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scope():
@@ -63,12 +69,22 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if is_mounted(self.spark, self.folder) else {})
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
+        defaults = _STATE_ON_DISK | (_ON_MOUNTED_DISK if is_mounted(self.spark, self.folder) else {})
+        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with session_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()
+
+    def replay(self, rows: DataFrame, batches: int = 3) -> DataFrame:
+        """Run a new job over a whole table, delivered out of order, and return the result.
+
+        Every part of the state costs files in every batch, so there are only as many as the table can keep busy.
+        """
+        stream, files_per_batch = as_arrivals(rows, batches)
+        return self.catch_up(stream, max(files_per_batch, self.spark.sparkContext.defaultParallelism))

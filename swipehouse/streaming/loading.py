@@ -64,4 +64,4 @@ class ChangeMerge(TableJob):
         return newest_changes(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_newest(self.table, materialize(batch, self.spark))
+        merge_newest(self.table, batch)

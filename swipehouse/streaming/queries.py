@@ -10,65 +10,64 @@ from swipehouse.operators.rows import with_period
 from swipehouse.scratch import new_folder
 from swipehouse.sources.snapshot import Snapshot
 from swipehouse.streaming import card_activity, loading, monitoring, usage
-from swipehouse.streaming.arrivals import replay
 from swipehouse.warehouse.table import scratch_table
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that continuous loading of staged rows leaves, without the rows that it quarantined."""
     job = loading.StagedIngest(scratch_table(spark, schema=loading.RECEIVED_SCHEMA), new_folder(spark, "stream"))
-    return job.catch_up(replay(Snapshot(spark, data_dir).staged()))
+    return job.replay(Snapshot(spark, data_dir).staged())
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table, kept current from a change stream with repeated and late deliveries."""
     snapshot = Snapshot(spark, data_dir)
     table = scratch_table(spark, holding=with_period(snapshot.transactions()))
-    return loading.ChangeMerge(table, new_folder(spark, "stream")).catch_up(replay(snapshot.changes()))
+    return loading.ChangeMerge(table, new_folder(spark, "stream")).replay(snapshot.changes())
 
 
 def stream_monthly_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's monthly count, total and average, kept current as transactions arrive."""
     job = usage.MonthlySummary(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay(Snapshot(spark, data_dir).transactions()))
+    return job.replay(Snapshot(spark, data_dir).transactions())
 
 
 def stream_completed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed spending per card and month, with whatever corrections and deletions undo taken back."""
     snapshot = Snapshot(spark, data_dir)
     job = usage.CompletedUsage(snapshot.transactions(), new_folder(spark, "stream"))
-    return job.catch_up(replay(snapshot.changes()))
+    return job.replay(snapshot.changes())
 
 
 def stream_attach_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new transaction beside its card's usage in the month before."""
     snapshot = Snapshot(spark, data_dir)
     job = usage.UsageEnrichment(snapshot.transactions(), new_folder(spark, "stream"))
-    return job.catch_up(replay(snapshot.changes()))
+    return job.replay(snapshot.changes())
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one alert for each transaction that the change stream shows as flagged but not alerted."""
     job = monitoring.FraudAlerts(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay(Snapshot(spark, data_dir).changes()))
+    return job.replay(Snapshot(spark, data_dir).changes())
 
 
 def stream_settlement_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending transactions with their settlement, or with none if it did not come within seven days."""
     job = monitoring.SettlementMatch(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay(Snapshot(spark, data_dir).changes()))
+    return job.replay(Snapshot(spark, data_dir).changes())
 
 
 def stream_issuer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's volume, failures and fraud flags over the past hour, for every quarter of an hour."""
     job = monitoring.IssuerWindows(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay(Snapshot(spark, data_dir).transactions()))
+    return job.replay(Snapshot(spark, data_dir).transactions())
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, such as a shopping trip or a fraud spree."""
     job = card_activity.CardSessions(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay(Snapshot(spark, data_dir).transactions()))
+    return job.replay(Snapshot(spark, data_dir).transactions())
 
 
 def stream_spend_threshold(
@@ -76,4 +75,4 @@ def stream_spend_threshold(
 ) -> DataFrame:
     """When each card's completed spending in a month first reaches the limit."""
     job = card_activity.SpendThreshold(spark, new_folder(spark, "stream"), limit)
-    return job.catch_up(replay(Snapshot(spark, data_dir).transactions()))
+    return job.replay(Snapshot(spark, data_dir).transactions())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,19 @@ DEFAULT_TARGET_BYTES = 128 * 2**20
 # Rewriting changes how well rows compress. Without this slack, each compaction would invite the next.
 _TOLERANCE = 2
 
+# A flood of identical rows compresses to almost nothing, and is still too much work for one task.
+_MAX_FILE_ROWS = 50_000_000
+
 
 def partition_sizes(table: WarehouseTable) -> DataFrame:
-    """``files``, ``bytes`` and ``largest_file`` per partition, from file metadata alone."""
-    files = table.read().select(*PERIOD_COLUMNS, "_metadata.file_path", "_metadata.file_size").distinct()
+    """``files``, ``rows``, ``bytes`` and ``largest_file`` per partition, from file metadata alone."""
+    origins = table.read().select(*PERIOD_COLUMNS, "_metadata.file_path", "_metadata.file_size")
+    files = origins.groupBy(*origins.columns).count()
     return files.groupBy(*PERIOD_COLUMNS).agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.max("file_size").alias("largest_file")
+        F.count("*").alias("files"),
+        F.sum("count").alias("rows"),
+        F.sum("file_size").alias("bytes"),
+        F.max("file_size").alias("largest_file"),
     )
 
 
@@ -28,7 +37,7 @@ def plan_compaction(table: WarehouseTable, target_bytes: int = DEFAULT_TARGET_BY
         raise ValueError("The target size must be positive")
     plan = {}
     for size in partition_sizes(table).collect():
-        wanted = max(1, round(size.bytes / target_bytes))
+        wanted = max(round(size.bytes / target_bytes), math.ceil(size.rows / _MAX_FILE_ROWS))
         if size.files >= wanted * _TOLERANCE or size.largest_file > target_bytes * _TOLERANCE:
             plan[size.year, size.month] = wanted
     return plan

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from swipehouse.operators.changes import apply_changes, is_deletion, newest_changes
+from swipehouse.operators.changes import is_deletion, newest_changes
 from swipehouse.operators.rows import with_period
-from swipehouse.schema import PERIOD_COLUMNS
-from swipehouse.scratch import materialize, scope
+from swipehouse.scratch import materialize_counted, scope
 from swipehouse.warehouse.table import Partition, WarehouseTable, in_partitions, partitions_of
 
+# Up to this many changed ids, 8 bytes each, are sent to the table's rows. Beyond it both sides are shuffled.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def merge_changes(table: WarehouseTable, changes: DataFrame) -> set[Partition]:
     """Apply a change log in any order and with any repeats; return the partitions that were rewritten."""
-    with scope():
-        return merge_newest(table, materialize(newest_changes(changes)))
+    return merge_newest(table, newest_changes(changes))
 
 
 def merge_newest(table: WarehouseTable, newest: DataFrame) -> set[Partition]:
@@ -23,10 +25,16 @@ def merge_newest(table: WarehouseTable, newest: DataFrame) -> set[Partition]:
     A change does not say where its row used to be filed, so the id column of the whole table is searched.
     """
     table.finish_rewrite()
-    stored, newest = table.read(), with_period(newest)
-    leaving = stored.join(newest.select("transaction_id"), "transaction_id", "left_semi")
-    arriving = newest.where(~is_deletion())
-    touched = partitions_of(leaving.select(*PERIOD_COLUMNS).union(arriving.select(*PERIOD_COLUMNS)))
-    if touched:
-        table.rewrite(touched, apply_changes(stored.where(in_partitions(touched)), newest))
+    with scope():
+        newest, change_count = materialize_counted(with_period(newest), table.spark)
+        ids = newest.select("transaction_id")
+        if change_count <= MAX_BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        stored = table.read()
+        leaving = stored.join(ids, "transaction_id", "left_semi")
+        arriving = newest.where(~is_deletion()).select(*stored.columns)
+        touched = partitions_of(leaving.unionByName(arriving))
+        if touched:
+            staying = stored.where(in_partitions(touched)).join(ids, "transaction_id", "left_anti")
+            table.rewrite(touched, staying.unionByName(arriving))
     return touched

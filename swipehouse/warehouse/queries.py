@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swipehouse.functions.secrets import Secret
+from swipehouse.months import Month
 from swipehouse.operators.rows import with_period
 from swipehouse.schema import OPTIONAL_COLUMNS
 from swipehouse.scratch import new_folder
-from swipehouse.sources.snapshot import Snapshot
-from swipehouse.warehouse import compaction, encryption, merge, repair, staging
+from swipehouse.sources.snapshot import DEFAULT_RUN_DATE, Snapshot
+from swipehouse.warehouse import compaction, encryption, merge, repair, retention, staging
 from swipehouse.warehouse.table import scratch_table
 
 
@@ -66,9 +68,8 @@ def compact_partitions(
     """The warehouse's rows, all appended over several loads and then compacted into files of the target size."""
     rows, table = Snapshot(spark, data_dir).warehouse(), scratch_table(spark)
     table.ensure()
-    load_of_row = F.pmod(F.xxhash64("transaction_id"), F.lit(loads))
-    for load in range(loads):
-        table.append(rows.where(load_of_row == load))
+    for load in rows.randomSplit([1.0] * loads, seed=1):
+        table.append(load)
     compaction.compact(table, target_bytes)
     return table.read()
 
@@ -79,3 +80,12 @@ def encrypt_card_fields(spark: SparkSession, data_dir: str, secret: str | None =
     encryption.store_encrypted(Snapshot(spark, data_dir).transactions(), table, key)
     columns = encryption.CIPHER_COLUMNS
     return encryption.decrypt(table.read(), key).select("transaction_id", *columns.values(), *columns)
+
+
+def redact_old_transactions(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, months_kept: int = 12
+) -> DataFrame:
+    """The warehouse table after card secrets and personal details were removed from rows over a year old."""
+    table = scratch_table(spark, holding=Snapshot(spark, data_dir).warehouse())
+    retention.redact(table, before=Month.of(run_date).shifted(-months_kept).start)
+    return table.read()

@@ -1,0 +1,9 @@
+SELECT * EXCLUDE (is_old) REPLACE (
+    if(is_old, lpad(right(card_number, 4), 16, '*'), card_number) AS card_number,
+    if(is_old, NULL, card_holder_name) AS card_holder_name,
+    if(is_old, NULL, card_expiry) AS card_expiry,
+    if(is_old, NULL, cvv_code) AS cvv_code,
+    if(is_old, NULL, billing_address) AS billing_address,
+    if(is_old, NULL, shipping_address) AS shipping_address
+)
+FROM (SELECT *, transaction_date < TIMESTAMP '2025-01-01' AS is_old FROM warehouse_transactions)

@@ -18,7 +18,7 @@ WITH checked AS (
                OR greatest(length(billing_address), length(shipping_address)) > 255 THEN 'width' END
     ) AS faults
     FROM staged_transactions
-), judged AS (
+), verdicts AS (
     SELECT row_id, transaction_id,
            CASE WHEN faults != '' THEN faults
                 WHEN transaction_id IN (SELECT transaction_id FROM card_transactions)
@@ -27,4 +27,4 @@ WITH checked AS (
     FROM checked
 )
 SELECT row_id, transaction_id, if(reasons IS NULL, 'loaded', 'quarantined') AS outcome, reasons
-FROM judged
+FROM verdicts

@@ -68,14 +68,14 @@ def load_staged(staged: DataFrame, table: WarehouseTable, folder: str) -> DataFr
     """Add the sound rows of one delivery to the table, and return all its rows with their verdicts.
 
     ``folder`` belongs to this delivery. It keeps every row whole, the rejected ones under
-    ``outcome=quarantined``. Verdicts are stored there before the table changes, so a retry neither mistakes its
-    own rows for repeats nor adds them twice.
+    ``verdicts/outcome=quarantined``. Verdicts are stored there before the table changes, so a retry neither
+    mistakes its own rows for repeats nor adds them twice.
     """
     table.ensure()
     table.finish_rewrite()
-    resumed = is_finished(table.spark, folder)
+    resumed = is_finished(table.spark, f"{folder}/verdicts")
     if not resumed:
-        write_finished(with_verdicts(conform(staged, STAGED_SCHEMA), table.read()), folder, "outcome")
+        write_finished(with_verdicts(conform(staged, STAGED_SCHEMA), table.read()), f"{folder}/verdicts", "outcome")
     verdicts = read_verdicts(table.spark, folder)
     accepted = with_period(with_defaults(verdicts.where(F.col("outcome") == LOADED)))
     if resumed:
@@ -86,4 +86,4 @@ def load_staged(staged: DataFrame, table: WarehouseTable, folder: str) -> DataFr
 
 
 def read_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_if_written(spark, folder, VERDICT_SCHEMA)
+    return read_if_written(spark, f"{folder}/verdicts", VERDICT_SCHEMA)

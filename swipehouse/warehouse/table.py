@@ -5,14 +5,15 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipehouse.folders import write_finished
+from swipehouse.folders import exists, write_finished
 from swipehouse.schema import PERIOD_COLUMNS, WAREHOUSE_SCHEMA, ddl
 from swipehouse.scratch import OwnFolder, new_folder
 from swipehouse.session import session_settings, small_frame
@@ -25,6 +26,7 @@ Partition = tuple[int | None, int | None]
 """A stored year and month. Either can be null, and neither need agree with the dates of its rows."""
 
 _PENDING_PROPERTY = "swipehouse.pending_rewrite"
+_DESCRIPTION_SCHEMA = "column_name string, position int, data_type string, is_partition boolean"
 
 
 def _quoted_name(name: str) -> str:
@@ -109,7 +111,7 @@ class WarehouseTable:
             f" OPTIONS (compression 'snappy') PARTITIONED BY (year, month) {_location_clause(self.location)}"
         )
         if self.location:
-            self.spark.catalog.recoverPartitions(self.sql_name)
+            self._register_stored_partitions()
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
@@ -118,7 +120,7 @@ class WarehouseTable:
         """The columns as the catalog has them."""
         columns = self.spark.catalog.listColumns(self.sql_name)
         facts = [(each.name, position, each.dataType, each.isPartition) for position, each in enumerate(columns, 1)]
-        return small_frame(self.spark, facts, "column_name string, position int, data_type string, is_partition boolean")
+        return small_frame(self.spark, facts, _DESCRIPTION_SCHEMA)
 
     def read(self) -> DataFrame:
         """The table's rows. A rewrite that was promised but cut short is shown as if it had finished."""
@@ -135,7 +137,7 @@ class WarehouseTable:
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Complete an ``append`` that may have stopped midway: add the rows whose ``key`` is not there yet."""
         self.finish_rewrite()
-        self.spark.catalog.recoverPartitions(self.sql_name)
+        self._register_stored_partitions()
         arrived = self.read().where(in_partitions(partitions_of(rows))).select(key).distinct()
         self.append(rows.join(arrived, key, "left_anti"))
 
@@ -207,6 +209,10 @@ class WarehouseTable:
         facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {partition_clause}").collect()
         return {row.col_name: row.data_type for row in reversed(facts)}
 
+    def _register_stored_partitions(self) -> None:
+        if exists(self.spark, self._details()["Location"]):
+            self.spark.catalog.recoverPartitions(self.sql_name)
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
 
@@ -225,10 +231,14 @@ def _dealt_into_files(stored: DataFrame, file_counts: Mapping[str, int]) -> Data
 
     They are dealt by their position in storage, which is the same on a retry and tells identical rows apart.
     """
-    files = F.from_json(F.lit(json.dumps(file_counts)), "map<string, int>")[_row_spec()]
+
+    def of_own_partition(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(numbers)))[_row_spec()]
+
+    counts = file_counts.values()
     position = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-    dealt = stored.withColumn("_file", F.pmod(position, files))
-    return dealt.repartition(sum(file_counts.values()), *PERIOD_COLUMNS, "_file")
+    task = of_own_partition(accumulate(counts)) - F.pmod(position, of_own_partition(counts)) - 1
+    return stored.repartitionById(sum(counts), task.cast("int"))
 
 
 def scratch_database(spark: SparkSession) -> tuple[str, str]:

@@ -149,10 +149,11 @@ def _awkward_changes(dice: random.Random, source: list[dict]) -> list[dict]:
 def _awkward_staged(dice: random.Random, source: list[dict]) -> list[dict]:
     flags = ["0", "1", " TRUE ", "false"] * 3 + [None, "", "yes", "t", "\t1"]
     omissions = [[], [], None, [None, "fraud_flag"], ["Fraud_Flag", "card_id"], list(schema.OPTIONAL_COLUMNS)]
+    taken = [row["transaction_id"] for row in source]
     return [
         staged(
             row_id,
-            _damaged(dice, _awkward_transaction(dice, dice.choice([77, row_id // 2, source[row_id]["transaction_id"]]))),
+            _damaged(dice, _awkward_transaction(dice, dice.choice([77, row_id // 2, taken[row_id]]))),
             fraud_flag=dice.choice(flags),
             fraud_alert_sent=dice.choice(flags),
             omitted_columns=dice.choice(omissions),
@@ -188,7 +189,7 @@ def write_snapshot(folder: Path, **tables: list[dict]) -> str:
 
 
 def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
-    """A small snapshot dense in hard cases: ties, limits, nulls, copies, odd text, and keys with a third of the rows."""
+    """A small snapshot dense in hard cases: ties, limits, nulls, copies, odd text and very busy keys."""
     dice = random.Random(seed)
     source = [_awkward_transaction(dice, 2**33 + number) for number in dice.sample(range(10_000), 600)]
     loaded = [_damaged(dice, row) for row in dice.choices(source[:250], k=330)]
