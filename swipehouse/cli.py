@@ -117,7 +117,8 @@ def _monthly_run(spark: SparkSession, args: Namespace) -> object:
 def _catch_up(spark: SparkSession, args: Namespace) -> object:
     """Publish both reports for every finished month that no run covered."""
     runs = read_parquet(spark, args.runs, schema.RUN_SCHEMA)
-    return monthly.catch_up(_source(spark, args), ReportFolder(spark, args.out), runs, args.run_date)
+    read_once = args.source.startswith(("jdbc:", "csv:"))
+    return monthly.catch_up(_source(spark, args), ReportFolder(spark, args.out), runs, args.run_date, read_once)
 
 
 @_command("republish", *_TABLE, "--out")

@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its full address."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path is on an ordinary file system rather than in HDFS or an object store."""
     return locate(spark, path)[0].getUri().getScheme() == "file"

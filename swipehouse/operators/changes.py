@@ -1,12 +1,18 @@
-"""The source's change log: which change of a transaction counts."""
+"""The source's change log: which change of a transaction counts, and which stored rows it concerns."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipehouse.operators.hot_keys import lookup_join
 from swipehouse.schema import DELETE
 
+# Up to this many changed ids, 8 bytes each, are sent to the stored rows. Beyond it both sides are shuffled.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def is_deletion() -> Column:
     return F.col("op") == DELETE
@@ -20,3 +26,31 @@ def newest_changes(changes: DataFrame, *further_keys: str) -> DataFrame:
     keys = ("transaction_id", *further_keys)
     payload = F.struct(*[name for name in changes.columns if name not in keys])
     return changes.groupBy(*keys).agg(F.max_by(payload, "change_id").alias("newest")).select(*keys, "newest.*")
+
+
+@dataclass(frozen=True)
+class ChangedIds:
+    """The transactions that some changes mention, to be found in a table that is usually far larger."""
+
+    ids: DataFrame
+    at_most: int
+    low: int | None
+    high: int | None
+
+    @classmethod
+    def of(cls, changes: DataFrame) -> ChangedIds:
+        """``changes`` should be cheap to scan."""
+        ids = changes.select("transaction_id")
+        return cls(ids, *ids.agg(F.count("*"), F.min("transaction_id"), F.max("transaction_id")).first())
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the ids. Ids rise with time, so their range lets Parquet skip old files."""
+        return self._join(rows.where(F.col("transaction_id").between(self.low, self.high)), "left_semi")
+
+    def removed_from(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.at_most <= MAX_BROADCAST_IDS:
+            return rows.join(F.broadcast(self.ids), "transaction_id", how)
+        return lookup_join(rows, self.ids.distinct(), ["transaction_id"], how)

@@ -60,8 +60,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     steps: list[tuple[DataFrame, int]] = []
     while edge_count:
         leaders = _choose_leaders(edges, seed=len(steps))
+        if hubs := HotKeys.find(edges, ["node"], edge_count):
+            # A join with hot keys reads its lookup twice.
+            leaders = materialize(leaders)
         steps.append((leaders, edge_count))
-        hubs = HotKeys.find(edges, ["node"], edge_count)
         edges, edge_count = materialize_counted(_contract(edges, leaders, hubs))
 
     components = edges.toDF("node", "component")

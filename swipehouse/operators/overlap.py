@@ -18,36 +18,49 @@ from swipehouse.scratch import materialize, materialize_counted
 DEFAULT_BLOCK_ITEMS = 64
 
 
-def _with_breadth(uses: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """The items with enough buyers, and the uses of those items with each buyer's number of items."""
-    row_count = uses.count()
-    items = uses.groupBy("item").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_shared)
-    buyers = uses.groupBy("buyer").agg(F.count("*").alias("breadth")).where("breadth > 1")
-    useful = lookup_join(uses, items, ["item"], "left_semi", HotKeys.find(uses, ["item"], row_count))
-    useful = lookup_join(useful, buyers, ["buyer"], "inner", HotKeys.find(uses, ["buyer"], row_count))
-    return items, materialize(useful)
-
-
-def _proposed_pairs(uses: DataFrame, block_items: int) -> DataFrame:
-    """``(item_a, item_b, proposers)``. A buyer's items are held in blocks, so no row or task gets them all."""
+def _item_facts(uses: DataFrame, broad_uses: DataFrame, min_shared: int) -> DataFrame:
+    """Each item with enough ``buyers``, the ones that it sets ``aside``, and a ``number`` that is cheap to pair."""
+    # Spark applies a rank limit before the shuffle too, so a popular item's buyers never meet in one task.
+    broadest_first = Window.partitionBy("item").orderBy(F.desc("breadth"), "buyer")
+    aside = broad_uses.withColumn("rank", F.row_number().over(broadest_first)).where(F.col("rank") < min_shared)
+    return (
+        uses.groupBy("item")
+        .agg(F.count("*").alias("buyers"))
+        .where(F.col("buyers") >= min_shared)
+        .join(aside, "item", "left")
+        .groupBy("item", "buyers")
+        .agg(F.collect_list("buyer").alias("aside"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+
+
+def _proposed_pairs(uses: DataFrame, min_shared: int, block_items: int) -> DataFrame:
+    """``(number_a, number_b, proposers)`` for the pairs that could reach ``min_shared``.
+
+    A buyer's items are held in blocks, and two blocks meet in a tile of their own, so no row or task gets them all.
+    """
     blocks = (
         uses.withColumn("blocks", F.ceil(F.col("breadth") / block_items))
         .groupBy("buyer", "blocks", F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_list(F.struct("number", F.size("aside").alias("unseen"))).alias("items"))
     )
     several = blocks.where("blocks > 1").withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
     tiles = several.selectExpr("buyer", "block AS x", "partner AS y", "items AS items_a").join(
         several.selectExpr("buyer", "partner AS x", "block AS y", "items AS items_b"), ["buyer", "x", "y"]
     )
+    # The shared buyers that did not propose a pair were all set aside by the same one of its two items.
+    unseen = F.max(F.greatest("a.unseen", "b.unseen"))
     return (
         blocks.where("blocks = 1")
         .selectExpr("items AS items_a", "items AS items_b")
         .unionByName(tiles.select("items_a", "items_b"))
-        .selectExpr("explode(items_a) AS item_a", "items_b")
-        .selectExpr("item_a", "explode(items_b) AS item_b")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("proposers"))
+        .selectExpr("explode(items_a) AS a", "items_b")
+        .selectExpr("a", "explode(items_b) AS b")
+        .where("a.number < b.number")
+        .groupBy(F.col("a.number").alias("number_a"), F.col("b.number").alias("number_b"))
+        .agg(F.count("*").alias("proposers"), unseen.alias("unseen"))
+        .where(F.expr("proposers + unseen") >= min_shared)
+        .drop("unseen")
     )
 
 
@@ -56,20 +69,18 @@ def _with_item_facts(pairs: DataFrame, items: DataFrame) -> DataFrame:
     described = pairs
     for side in ("a", "b"):
         facts = items.toDF(*[f"{name}_{side}" for name in items.columns])
-        hot = HotKeys.find(pairs, [f"item_{side}"], pair_count)
-        described = lookup_join(described, facts, [f"item_{side}"], "inner", hot)
+        hot = HotKeys.find(pairs, [f"number_{side}"], pair_count)
+        described = lookup_join(described, facts, [f"number_{side}"], "inner", hot)
     return described
 
 
 def _confirmed_buyers(candidates: DataFrame, broad_uses: DataFrame) -> DataFrame:
     """Per pair, how many buyers that just one of its items set aside do use the other."""
-    questions = candidates.selectExpr(
-        "item_a",
-        "item_b",
-        "stack(2, item_b, array_except(aside_a, aside_b), item_a, array_except(aside_b, aside_a)) AS (item, ask)",
-    ).selectExpr("item_a", "item_b", "item", "explode(ask) AS buyer")
+    unknown = "item_b, array_except(aside_a, aside_b), item_a, array_except(aside_b, aside_a)"
+    sides = candidates.selectExpr("number_a", "number_b", f"stack(2, {unknown}) AS (item, unknown)")
+    questions = sides.selectExpr("number_a", "number_b", "item", "explode(unknown) AS buyer")
     answered = lookup_join(questions, broad_uses, ["item", "buyer"], "left_semi")
-    return answered.groupBy("item_a", "item_b").agg(F.count("*").alias("confirmed"))
+    return answered.groupBy("number_a", "number_b").agg(F.count("*").alias("confirmed"))
 
 
 def overlapping_pairs(uses: DataFrame, min_shared: int, block_items: int = DEFAULT_BLOCK_ITEMS) -> DataFrame:
@@ -80,26 +91,20 @@ def overlapping_pairs(uses: DataFrame, min_shared: int, block_items: int = DEFAU
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    items, useful = _with_breadth(uses, min_shared)
-    broad_uses = useful.where(F.col("breadth") > block_items)
-    # Spark applies a rank limit before the shuffle too, so a popular item's buyers never meet in one task.
-    broadest_first = Window.partitionBy("item").orderBy(F.desc("breadth"), "buyer")
-    aside = broad_uses.withColumn("rank", F.row_number().over(broadest_first)).where(F.col("rank") < min_shared)
-    items = materialize(
-        items.join(aside.select("item", "buyer"), "item", "left")
-        .groupBy("item", "buyers")
-        .agg(F.collect_list("buyer").alias("aside"))
-    )
-    proposing = useful.where(F.col("breadth") <= block_items).unionByName(
-        broad_uses.join(items.selectExpr("item", "explode(aside) AS buyer"), ["item", "buyer"], "left_anti")
-    )
-    # The shared buyers that did not propose a pair were all set aside by the same one of its two items.
-    most_shared = F.col("proposers") + F.greatest(F.size("aside_a"), F.size("aside_b"))
-    candidates = _with_item_facts(_proposed_pairs(proposing, block_items), items)
-    candidates = materialize(candidates.where(most_shared >= min_shared))
+    use_count = uses.count()
+    hot_buyers, hot_items = (HotKeys.find(uses, [column], use_count) for column in ("buyer", "item"))
+    breadths = uses.groupBy("buyer").agg(F.count("*").alias("breadth")).where("breadth > 1")
+    pairable = materialize(lookup_join(uses, breadths, ["buyer"], "inner", hot_buyers))
+    broad_uses = pairable.where(F.col("breadth") > block_items)
+    items = materialize(_item_facts(uses, broad_uses, min_shared))
+
+    proposing = lookup_join(pairable, items, ["item"], "inner", hot_items).where("NOT array_contains(aside, buyer)")
+    candidates = materialize(_with_item_facts(_proposed_pairs(proposing, min_shared, block_items), items))
     shared = "proposers + size(array_intersect(aside_a, aside_b)) + coalesce(confirmed, 0) AS shared"
+    ends = "struct(item_a AS item, buyers_a AS buyers), struct(item_b AS item, buyers_b AS buyers)"
     return (
-        candidates.join(_confirmed_buyers(candidates, broad_uses), ["item_a", "item_b"], "left")
-        .selectExpr("item_a", "item_b", shared, "buyers_a", "buyers_b")
+        candidates.join(_confirmed_buyers(candidates, broad_uses), ["number_a", "number_b"], "left")
+        .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b", shared)
         .where(F.col("shared") >= min_shared)
+        .selectExpr("a.item AS item_a", "b.item AS item_b", "shared", "a.buyers AS buyers_a", "b.buyers AS buyers_b")
     )

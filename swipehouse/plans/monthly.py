@@ -13,6 +13,7 @@ from swipehouse.months import Month
 from swipehouse.operators.rows import in_months
 from swipehouse.plans.ingest import load_last_month
 from swipehouse.plans.reports import REPORTS, ReportFolder, rows_dated_in
+from swipehouse.scratch import materialize, scope
 from swipehouse.warehouse.table import WarehouseTable
 
 
@@ -55,8 +56,15 @@ def repeat_logged_runs(table: WarehouseTable, out: ReportFolder, runs: DataFrame
         out.publish(in_months(rows, [month for month, count in counts.items() if count > done]), replace=False)
 
 
-def catch_up(transactions: DataFrame, out: ReportFolder, runs: DataFrame, run_date: date) -> dict[str, int]:
-    """Publish both reports, in one pass, for every finished month that no logged run has covered."""
+def catch_up(
+    transactions: DataFrame, out: ReportFolder, runs: DataFrame, run_date: date, read_once: bool = False
+) -> dict[str, int]:
+    """Publish both reports, all months together, for every finished month that no logged run has covered.
+
+    Publishing scans its input several times. ``read_once`` spares a database or CSV source that by copying first.
+    """
     covered = [month.number for month in _run_counts(runs)]
     finished = F.col("transaction_date") < wall_clock(Month.of(run_date).start)
-    return out.publish(transactions.where(finished & ~month_number().isin(covered)), replace=True)
+    rows = transactions.where(finished & ~month_number().isin(covered))
+    with scope():
+        return out.publish(materialize(rows) if read_once else rows, replace=True)

@@ -113,7 +113,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder)
     if "file_name" not in lines.columns:
         return lines.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS line")
-    return spark.read.schema("value string, file_name string").text(folder).selectExpr("file_name", "value AS line")
+    parts = spark.read.schema("value string, file_name string").text(folder)
+    return parts.selectExpr("coalesce(file_name, '') AS file_name", "value AS line")
 
 
 def import_csv(spark: SparkSession, folder: str, target: str) -> None:

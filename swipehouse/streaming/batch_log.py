@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from swipehouse.folders import child_names, is_finished, write_finished
 from swipehouse.session import small_frame
 
-_BATCH, _UP_TO = "batch", "upto"
-
 
 def keep_latest(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A way to combine entries in which the latest batch decides for each key."""
@@ -30,11 +28,11 @@ def keep_latest(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """The entries under ``path``, which have the DDL ``schema`` and a ``batch_id``.
+    """The entries of consecutive batches under ``path``. They have the DDL ``schema`` and a ``batch_id``.
 
-    ``combine`` reduces entries to fewer entries that mean the same. After every ``combine_every`` batches its
-    result is stored and stands for all earlier folders, so reading stays cheap. Nothing is deleted: folders
-    numbered below the latest ``upto_N`` can be expired once no reader uses them.
+    ``combine`` reduces entries to fewer entries that mean the same. Every ``combine_every`` batches its result is
+    stored as ``before_N`` and stands for all earlier batches, so reading stays cheap. Nothing is deleted: folders
+    numbered below the latest such ``N`` can be expired once no reader uses them.
     """
 
     spark: SparkSession
@@ -42,45 +40,40 @@ class BatchLog:
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     combine_every: int = 32
+    first_batch: int = 0
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the entries of one batch, and return the stored copy."""
-        folder = self._folder(_BATCH, batch_id)
-        write_finished(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), folder)
-        if self.combine and len(earlier := self._live_folders(before=batch_id)) >= self.combine_every:
-            write_finished(self.combine(self._load(earlier)), self._folder(_UP_TO, batch_id - 1))
-        return self._load([folder]).drop("batch_id")
+        """Store the entries of one batch, even if there are none, and return the stored copy."""
+        combined = f"{self.path}/before_{batch_id}"
+        if self._oldest_uncombined(batch_id) == batch_id > self.first_batch and not is_finished(self.spark, combined):
+            write_finished(self.combine(self.entries(through=batch_id - 1)), combined)
+        write_finished(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self._folder(batch_id))
+        return self._load([self._folder(batch_id)]).drop("batch_id")
 
     def has(self, batch_id: int) -> bool:
-        """Whether this batch, or a later one, has been stored."""
-        since = [self._folder(kind, number) for number, kind in self._newest_first() if number >= batch_id]
-        return any(is_finished(self.spark, folder) for folder in since)
+        return is_finished(self.spark, self._folder(batch_id))
 
-    def entries(self, before: int | None = None) -> DataFrame:
-        """The entries so far, not combined. ``before`` hides what an earlier try at that batch has stored."""
-        return self._load(self._live_folders(before))
+    def entries(self, through: int) -> DataFrame:
+        """The entries up to and including a stored batch, not combined. Finding them lists no folder."""
+        oldest = self._oldest_uncombined(through)
+        combined = [f"{self.path}/before_{oldest}"] if oldest > self.first_batch else []
+        return self._load(combined + [self._folder(batch_id) for batch_id in range(oldest, through + 1)])
 
     def read(self) -> DataFrame:
-        """The current result."""
-        entries = self.entries()
+        """The result as of the last batch that was stored whole."""
+        names = [name for name in child_names(self.spark, self.path) if name.startswith("batch_")]
+        begun = sorted((int(name.removeprefix("batch_")) for name in names), reverse=True)
+        entries = self.entries(through=next(filter(self.has, begun), self.first_batch - 1))
         columns = [name for name in entries.columns if name != "batch_id"]
         return (self.combine(entries) if self.combine else entries).select(*columns)
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}_{number}"
-
-    def _newest_first(self) -> list[tuple[int, str]]:
-        names = [name.partition("_") for name in child_names(self.spark, self.path)]
-        return sorted(((int(number), kind) for kind, _, number in names if kind in (_BATCH, _UP_TO)), reverse=True)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        folders = []
-        for number, kind in self._newest_first():
-            if (before is None or number < before) and is_finished(self.spark, self._folder(kind, number)):
-                folders.append(self._folder(kind, number))
-                if kind == _UP_TO:
-                    break
-        return folders
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_{batch_id}"
+
+    def _oldest_uncombined(self, batch_id: int) -> int:
+        if self.combine and batch_id >= self.combine_every:
+            return batch_id - batch_id % self.combine_every
+        return self.first_batch
 
     def _load(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"

@@ -59,7 +59,7 @@ class CardSessions(StreamJob):
         )
         # Sessions only grow, so if an old entry is within reach, every later entry for that session is too.
         within_reach = F.expr("card_number = card AND session_end >= earliest AND session_start <= latest")
-        entries = self.sessions.entries(before=batch_id).join(reach, within_reach, "left_semi")
+        entries = self.sessions.entries(through=batch_id - 1).join(reach, within_reach, "left_semi")
         return self.sessions.combine(entries).where("NOT absorbed")
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ class SpendThreshold(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.spending.add(batch_id, batch)
         in_play = F.col("month").isin([row.month for row in arrived.select("month").distinct().collect()])
-        notices = self.notices.combine(self.notices.entries(before=batch_id).where(in_play))
+        notices = self.notices.combine(self.notices.entries(through=batch_id - 1).where(in_play))
         undecided = (
             arrived.groupBy(*self._KEYS)
             .agg(F.min("transaction_date").alias("earliest"))
@@ -122,7 +122,7 @@ class SpendThreshold(StreamJob):
             .where("crossing IS NULL OR earliest <= crossing.transaction_date")
             .selectExpr(*self._KEYS, "crossing IS NOT NULL AS noticed")
         )
-        self.notices.add(batch_id, self._recounted(self.spending.read().where(in_play), undecided))
+        self.notices.add(batch_id, self._recounted(self.spending.entries(batch_id).where(in_play), undecided))
 
     def _recounted(self, spending: DataFrame, undecided: DataFrame) -> DataFrame:
         """The crossings of the undecided months; a null one withdraws an earlier notice."""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from swipehouse.analytics.settlement import SETTLEMENT_PERIOD, match_settlements, settlement_events
 from swipehouse.fraud.alerts import awaits_alert
 from swipehouse.functions.money import cents, money_sum
-from swipehouse.operators.changes import is_deletion
-from swipehouse.operators.hot_keys import HotKeys, lookup_join
+from swipehouse.operators.changes import ChangedIds, is_deletion
+from swipehouse.operators.hot_keys import HotKeys
 from swipehouse.operators.rows import has_status
 from swipehouse.schema import CHANGE_SCHEMA, FAILED, ddl
+from swipehouse.scratch import materialize_counted
 from swipehouse.streaming.arrivals import first_seen
 from swipehouse.streaming.batch_log import BatchLog, keep_latest
 from swipehouse.streaming.job import StreamJob
@@ -62,10 +63,9 @@ class SettlementMatch(StreamJob):
         return settlement_events(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        mentioned = self.events.add(batch_id, batch).select("transaction_id").distinct()
-        events = self.events.read()
-        hot = HotKeys.find(events, ["transaction_id"])
-        concerned = lookup_join(events, mentioned, ["transaction_id"], "left_semi", hot)
+        mentioned = ChangedIds.of(self.events.add(batch_id, batch))
+        concerned, row_count = materialize_counted(mentioned.among(self.events.entries(batch_id)).drop("batch_id"))
+        hot = HotKeys.find(concerned, ["transaction_id"], row_count)
         self.matches.add(batch_id, match_settlements(concerned, self.period, hot))
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipehouse.functions.clock import month_label, month_number
 from swipehouse.functions.money import cents, money
-from swipehouse.operators.changes import is_deletion, newest_changes
+from swipehouse.operators.changes import ChangedIds, is_deletion, newest_changes
 from swipehouse.operators.hot_keys import HotKeys
 from swipehouse.operators.rows import has_status
 from swipehouse.operators.usage import attach_usage, card_usage, monthly_summary
@@ -73,7 +73,7 @@ class CompletedUsage(StreamJob):
             "transaction_id", F.lit(_OPENING_CHANGE).alias("change_id"), _contribution(F.lit(True))
         )
         self.changes = BatchLog(self.spark, f"{folder}/changes", ddl(self.opening.schema), newest_changes)
-        self.totals = BatchLog(self.spark, f"{folder}/totals", self._TOTALS, _net_totals)
+        self.totals = BatchLog(self.spark, f"{folder}/totals", self._TOTALS, _net_totals, first_batch=_OPENING_BATCH)
 
     def prepare(self) -> None:
         if not self.totals.has(_OPENING_BATCH):
@@ -84,8 +84,8 @@ class CompletedUsage(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.changes.add(batch_id, newest_changes(batch))
-        known = self.opening.unionByName(self.changes.entries(before=batch_id).drop("batch_id"))
-        standing = newest_changes(known.join(arrived.select("transaction_id"), "transaction_id", "left_semi"))
+        known = self.opening.unionByName(self.changes.entries(through=batch_id - 1).drop("batch_id"))
+        standing = newest_changes(ChangedIds.of(arrived).among(known))
         corrections = (
             arrived.join(standing.toDF("transaction_id", "standing_id", "added"), "transaction_id", "left")
             .where("standing_id IS NULL OR change_id > standing_id")

@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from swipehouse.operators.changes import is_deletion, newest_changes
+from swipehouse.operators.changes import ChangedIds, is_deletion, newest_changes
 from swipehouse.operators.rows import with_period
-from swipehouse.scratch import materialize_counted, scope
+from swipehouse.scratch import materialize, scope
 from swipehouse.warehouse.table import Partition, WarehouseTable, in_partitions, partitions_of
 
-# Up to this many changed ids, 8 bytes each, are sent to the table's rows. Beyond it both sides are shuffled.
-MAX_BROADCAST_IDS = 4_000_000
-
 
 def merge_changes(table: WarehouseTable, changes: DataFrame) -> set[Partition]:
     """Apply a change log in any order and with any repeats; return the partitions that were rewritten."""
@@ -26,15 +22,10 @@ def merge_newest(table: WarehouseTable, newest: DataFrame) -> set[Partition]:
     """
     table.finish_rewrite()
     with scope():
-        newest, change_count = materialize_counted(with_period(newest), table.spark)
-        ids = newest.select("transaction_id")
-        if change_count <= MAX_BROADCAST_IDS:
-            ids = F.broadcast(ids)
-        stored = table.read()
-        leaving = stored.join(ids, "transaction_id", "left_semi")
+        newest = materialize(with_period(newest), table.spark)
+        changed, stored = ChangedIds.of(newest), table.read()
         arriving = newest.where(~is_deletion()).select(*stored.columns)
-        touched = partitions_of(leaving.unionByName(arriving))
-        if touched:
-            staying = stored.where(in_partitions(touched)).join(ids, "transaction_id", "left_anti")
+        if touched := partitions_of(changed.among(stored).unionByName(arriving)):
+            staying = changed.removed_from(stored.where(in_partitions(touched)))
             table.rewrite(touched, staying.unionByName(arriving))
     return touched

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipehouse.folders import exists, write_finished
+from swipehouse.folders import make_folder, write_finished
 from swipehouse.schema import PERIOD_COLUMNS, WAREHOUSE_SCHEMA, ddl
 from swipehouse.scratch import OwnFolder, new_folder
 from swipehouse.session import session_settings, small_frame
@@ -37,8 +37,9 @@ def _quoted_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _location_clause(location: str | None) -> str:
-    return f"LOCATION {_quoted_text(location)}" if location else ""
+def _location_clause(spark: SparkSession, location: str | None) -> str:
+    # The catalog would take a relative path to lie inside its own warehouse folder.
+    return f"LOCATION {_quoted_text(make_folder(spark, location))}" if location else ""
 
 
 def _spec(partition: Partition) -> str:
@@ -63,7 +64,7 @@ def partitions_of(rows: DataFrame) -> set[Partition]:
 def ensure_database(spark: SparkSession, name: str, location: str | None = None, use: bool = False) -> list[str]:
     """Create a database if it is absent, make it current if ``use``, and return the databases found before."""
     existing = [row[0] for row in spark.sql("SHOW DATABASES").collect()]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted_name(name)} {_location_clause(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted_name(name)} {_location_clause(spark, location)}")
     if use:
         spark.catalog.setCurrentDatabase(_quoted_name(name))
     return existing
@@ -106,12 +107,13 @@ class WarehouseTable:
             log.info("Databases found: %s", ensure_database(self.spark, database, self.database_location))
         if self.exists():
             return
+        location = _location_clause(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({ddl(self.schema)}) USING parquet"
-            f" OPTIONS (compression 'snappy') PARTITIONED BY (year, month) {_location_clause(self.location)}"
+            f" OPTIONS (compression 'snappy') PARTITIONED BY (year, month) {location}"
         )
         if self.location:
-            self._register_stored_partitions()
+            self._alter("RECOVER PARTITIONS")
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
@@ -137,7 +139,7 @@ class WarehouseTable:
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Complete an ``append`` that may have stopped midway: add the rows whose ``key`` is not there yet."""
         self.finish_rewrite()
-        self._register_stored_partitions()
+        self._alter("RECOVER PARTITIONS")
         arrived = self.read().where(in_partitions(partitions_of(rows))).select(key).distinct()
         self.append(rows.join(arrived, key, "left_anti"))
 
@@ -209,10 +211,6 @@ class WarehouseTable:
         facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {partition_clause}").collect()
         return {row.col_name: row.data_type for row in reversed(facts)}
 
-    def _register_stored_partitions(self) -> None:
-        if exists(self.spark, self._details()["Location"]):
-            self.spark.catalog.recoverPartitions(self.sql_name)
-
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -127,11 +128,17 @@ def test_a_late_row_can_undo_or_move_a_crossing(spark, tmp_path):
 def test_a_batch_log_combines_old_batches_and_ignores_unfinished_ones(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "key int, value int", keep_latest("key"), combine_every=2)
     assert log.read().isEmpty()
-    for batch_id in (0, 1, 2, 2, 3):
+    for batch_id in (0, 1, 2, 2, 3, 4):
         log.add(batch_id, small_frame(spark, [(-1, batch_id), (batch_id, 0)], log.schema))
-    Path(tmp_path, "batch_4").mkdir()
+    Path(tmp_path, "batch_5").mkdir()
 
-    assert rows_of(log.read()) == [(-1, 3), (0, 0), (1, 0), (2, 0), (3, 0)]
-    assert {Path(file).parent.name for file in log.entries().inputFiles()} == {"upto_2", "batch_3"}
-    assert log.entries(before=3).agg({"value": "max"}).first()[0] == 2
-    assert log.has(3) and not log.has(4)
+    assert rows_of(log.read()) == [(-1, 4), (0, 0), (1, 0), (2, 0), (3, 0), (4, 0)]
+    assert {Path(file).parent.name for file in log.read().inputFiles()} == {"before_4", "batch_4"}
+    assert log.entries(through=2).agg({"value": "max"}).first()[0] == 2
+    assert log.has(4) and not log.has(5)
+
+
+def test_taken_back_amounts_survive_the_combining_of_batches(awkward, tmp_path):
+    job = usage.CompletedUsage(awkward.transactions(), str(tmp_path))
+    job.changes, job.totals = (replace(log, combine_every=1) for log in (job.changes, job.totals))
+    assert_matches_sql(job.replay(awkward.changes()), queries.stream_completed_usage, awkward.folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from swipehouse.functions.secrets import Secret
 from swipehouse.months import Month
+from swipehouse.operators import changes
 from swipehouse.operators.rows import with_period
 from swipehouse.plans.ingest import load_history
 from swipehouse.schema import CHANGE_SCHEMA, STAGED_SCHEMA, WAREHOUSE_SCHEMA
@@ -78,9 +79,9 @@ def test_a_rewrite_refuses_rows_for_other_partitions(spark):
     assert filing(table) == [(1, 3), (2, 4), (3, 5)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, merge.MAX_BROADCAST_IDS])
+@pytest.mark.parametrize("broadcast_limit", [0, changes.MAX_BROADCAST_IDS])
 def test_merging_moves_a_corrected_row_and_leaves_unchanged_months_alone(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_IDS", broadcast_limit)
+    monkeypatch.setattr(changes, "MAX_BROADCAST_IDS", broadcast_limit)
     table = table_of(spark, SPRING)
     may = files_by_partition(table.read())[2025, 5]
     corrected, never_stored = transaction(1, "2025-04-30"), transaction(8)
