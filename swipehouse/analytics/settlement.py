@@ -65,12 +65,12 @@ def pending_exposure(changes: DataFrame) -> DataFrame:
         .selectExpr("issuer_bank_name", "stack(2, day, 1, cents, ended, -1, -cents) AS (day, step, cents)")
         .where("day IS NOT NULL")
     )
-    all_days = log.select(F.sequence(F.min("day"), F.max("day"))).scalar()
+    first_day, last_day = (F.lit(day).cast("date") for day in log.agg(F.min("day"), F.max("day")).first())
     quiet_days = (
         log.select("issuer_bank_name")
         .distinct()
-        .withColumn("days", all_days)
-        .selectExpr("issuer_bank_name", "explode(days) AS day", "0 AS step", "0L AS cents")
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .withColumns({"step": F.lit(0), "cents": F.lit(0)})
     )
     so_far = Window.partitionBy("issuer_bank_name").orderBy("day")
     return (
