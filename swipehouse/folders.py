@@ -1,7 +1,9 @@
-"""Parquet folders on any file system that Spark can reach."""
+"""Parquet folders and small notes on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,6 +44,22 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a short file; empty if the file is absent."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return ""
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_finished(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a job's own output folder in place of an earlier try's, and mark it once all rows are there."""
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}

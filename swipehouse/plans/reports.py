@@ -22,7 +22,8 @@ from swipehouse.operators.hot_keys import HotKeys
 from swipehouse.operators.rows import has_status, in_months, normalize_status, with_period, with_status
 from swipehouse.operators.usage import attach_usage, card_usage
 from swipehouse.schema import COMPLETED, PERIOD_COLUMNS, REPORT_SCHEMA, USAGE_COLUMNS
-from swipehouse.warehouse.table import WarehouseTable, in_partitions, partitions_of
+from swipehouse.warehouse.partitions import in_partitions, partitions_of
+from swipehouse.warehouse.table import WarehouseTable
 
 log = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +31,7 @@ class OwnFolder:
         file_system.delete(path, True)
 
 
-_folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_scope", default=None)
+_current_scope: ContextVar[ExitStack | None] = ContextVar("current_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,22 +49,21 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared root. It lasts until the enclosing ``scope`` ends, if there is one."""
     folder = OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/swipehouse", label)
-    if (in_scope := _folders_in_scope.get()) is not None:
-        in_scope.append(folder)
+    at_end_of_scope(folder.discard)
     return folder.path
 
 
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the working folders made inside the block when it ends. Frames that read them end with it."""
-    made: list[OwnFolder] = []
-    token = _folders_in_scope.set(made)
-    try:
+    with ExitStack() as tidying:
+        tidying.callback(_current_scope.reset, _current_scope.set(tidying))
         yield
-    finally:
-        _folders_in_scope.reset(token)
-        for folder in made:
-            folder.discard()
+
+
+def at_end_of_scope(tidy: Callable[[], object]) -> None:
+    if (tidying := _current_scope.get()) is not None:
+        tidying.callback(tidy)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

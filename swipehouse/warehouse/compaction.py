@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipehouse.schema import PERIOD_COLUMNS
-from swipehouse.warehouse.table import Partition, WarehouseTable, in_partitions
+from swipehouse.warehouse.partitions import Partition, in_partitions
+from swipehouse.warehouse.table import WarehouseTable
 
 DEFAULT_TARGET_BYTES = 128 * 2**20
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from swipehouse.operators.changes import ChangedIds, is_deletion, newest_changes
 from swipehouse.operators.rows import with_period
 from swipehouse.scratch import materialize, scope
-from swipehouse.warehouse.table import Partition, WarehouseTable, in_partitions, partitions_of
+from swipehouse.warehouse.partitions import Partition, in_partitions, partitions_of
+from swipehouse.warehouse.table import WarehouseTable
 
 
 def merge_changes(table: WarehouseTable, changes: DataFrame) -> set[Partition]:

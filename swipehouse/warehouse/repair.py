@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from swipehouse.folders import read_if_written, write_finished
 from swipehouse.operators.rows import with_period
 from swipehouse.schema import TRANSACTION_COLUMNS, WAREHOUSE_SCHEMA
-from swipehouse.warehouse.table import Partition, WarehouseTable, in_partitions, partitions_of
+from swipehouse.warehouse.partitions import Partition, in_partitions, partitions_of
+from swipehouse.warehouse.table import WarehouseTable
 
 _USABLE = "transaction_id IS NOT NULL AND transaction_date IS NOT NULL"
 

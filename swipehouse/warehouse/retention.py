@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from swipehouse.functions.clock import wall_clock
 from swipehouse.functions.text import masked_card
-from swipehouse.warehouse.table import Partition, WarehouseTable, in_partitions, partitions_of
+from swipehouse.warehouse.partitions import Partition, in_partitions, partitions_of
+from swipehouse.warehouse.table import WarehouseTable
 
 ERASED_COLUMNS = ("card_holder_name", "card_expiry", "cvv_code", "billing_address", "shipping_address")
 

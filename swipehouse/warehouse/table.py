@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import logging
+import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swipehouse.folders import make_folder, write_finished
 from swipehouse.schema import PERIOD_COLUMNS, WAREHOUSE_SCHEMA, ddl
-from swipehouse.scratch import OwnFolder, new_folder
+from swipehouse.scratch import at_end_of_scope, new_folder
 from swipehouse.session import session_settings, small_frame
+from swipehouse.warehouse.journal import Journal, Rewrite
+from swipehouse.warehouse.partitions import (
+    Partition,
+    dealt_into_files,
+    in_partitions,
+    partition_spec,
+    partitions_of,
+    partitions_written,
+)
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TABLE = "credit_card.transactions"
 
-Partition = tuple[int | None, int | None]
-"""A stored year and month. Either can be null, and neither need agree with the dates of its rows."""
-
-_PENDING_PROPERTY = "swipehouse.pending_rewrite"
 _DESCRIPTION_SCHEMA = "column_name string, position int, data_type string, is_partition boolean"
 
 
@@ -42,25 +45,6 @@ def _location_clause(spark: SparkSession, location: str | None) -> str:
     return f"LOCATION {_quoted_text(make_folder(spark, location))}" if location else ""
 
 
-def _spec(partition: Partition) -> str:
-    year, month = ("null" if value is None else int(value) for value in partition)
-    return f"year = {year}, month = {month}"
-
-
-def _row_spec() -> Column:
-    return F.expr("concat('year = ', nvl(string(year), 'null'), ', month = ', nvl(string(month), 'null'))")
-
-
-def in_partitions(partitions: Collection[Partition]) -> Column:
-    """A filter on the partition columns alone, so that Spark opens no other partition."""
-    return _row_spec().isin([_spec(partition) for partition in partitions])
-
-
-def partitions_of(rows: DataFrame) -> set[Partition]:
-    """The partitions that rows belong to; about one per calendar month."""
-    return {tuple(row) for row in rows.select(*PERIOD_COLUMNS).distinct().collect()}
-
-
 def ensure_database(spark: SparkSession, name: str, location: str | None = None, use: bool = False) -> list[str]:
     """Create a database if it is absent, make it current if ``use``, and return the databases found before."""
     existing = [row[0] for row in spark.sql("SHOW DATABASES").collect()]
@@ -70,16 +54,6 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None,
     return existing
 
 
-@dataclass(frozen=True)
-class _Rewrite:
-    """A promised change: the folder with the new rows, the partitions they replace, and those left empty."""
-
-    folder: str
-    filled: list[Partition]
-    emptied: list[Partition]
-    file_counts: dict[str, int]
-
-
 @dataclass(frozen=True)
 class WarehouseTable:
     """A handle on the table ``database.table``, which need not exist yet. It expects one writer at a time.
@@ -124,13 +98,18 @@ class WarehouseTable:
         facts = [(each.name, position, each.dataType, each.isPartition) for position, each in enumerate(columns, 1)]
         return small_frame(self.spark, facts, _DESCRIPTION_SCHEMA)
 
+    def partitions(self) -> set[Partition]:
+        """The partitions that the catalog knows."""
+        names = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
+        return {tuple(int(value) if value else None for value in re.findall(r"=(-?\d*)", name)) for name in names}
+
     def read(self) -> DataFrame:
         """The table's rows. A rewrite that was promised but cut short is shown as if it had finished."""
         self.spark.catalog.refreshTable(self.sql_name)
         stored = self.spark.table(self.sql_name)
-        if (pending := self._pending_rewrite()) is None:
+        if (pending := self._journal().pending()) is None:
             return stored
-        return stored.where(~in_partitions(pending.filled + pending.emptied)).unionByName(self._journal(pending))
+        return stored.where(~in_partitions(pending.partitions)).unionByName(self._promised_rows(pending))
 
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrite()
@@ -149,63 +128,60 @@ class WarehouseTable:
         The rows must come from elsewhere, so that a retry finds them again; otherwise use ``rewrite``.
         """
         self.finish_rewrite()
-        self._overwrite(rows, "dynamic")
+        self._overwrite(rows)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must come from elsewhere, the table's only content."""
+        """Like ``replace_partitions``, and then remove all other partitions."""
         self.finish_rewrite()
-        self._overwrite(rows, "static")
+        self._replace(self.partitions(), rows)
 
     def rewrite(
         self, partitions: Collection[Partition], rows: DataFrame, file_counts: Mapping[Partition, int] | None = None
     ) -> None:
         """Make ``rows``, which are derived from the table itself, the whole content of ``partitions``.
 
-        Overwriting deletes a partition before its replacement is moved in, and a stop in between would lose
-        the only copy. So the rows first go to a journal folder beside the data, and a table property then
-        promises the change in one step. From there on any later writer completes it. Call ``finish_rewrite``
-        before reading the rows to derive from. ``file_counts`` sets each partition's number of files.
+        It goes through the journal, so after a stop either nothing has changed or the next writer completes it.
+        Call ``finish_rewrite`` before reading the rows to derive from. ``file_counts`` sets the number of files
+        for every partition.
         """
-        if self._pending_rewrite():
+        journal = self._journal()
+        if journal.pending():
             raise RuntimeError(f"{self.name} has an unfinished rewrite; call finish_rewrite before reading it")
-        journal, seen = OwnFolder(self.spark, f"{self._details()['Location']}/_journal", "rewrite"), Observation()
-        watched = rows.observe(seen, F.collect_set(F.array(*PERIOD_COLUMNS)).cast("string").alias("partitions"))
+        folder = journal.new_folder()
         try:
-            write_finished(watched, journal.path)
-            filled = {tuple(partition) for partition in json.loads(seen.get["partitions"])}
+            filled = partitions_written(rows, lambda watched: write_finished(watched, folder.path))
             if strays := filled.difference(partitions):
                 raise ValueError(f"Rows for {strays} would wipe out partitions that are not being rewritten")
         except Exception:
-            journal.discard()
+            folder.discard()
             raise
-        counts = {_spec(partition): count for partition, count in (file_counts or {}).items()}
-        promise = json.dumps(vars(_Rewrite(journal.path, list(filled), list(set(partitions) - filled), counts)))
-        self._alter(f"SET TBLPROPERTIES ('{_PENDING_PROPERTY}' = {_quoted_text(promise)})")
+        journal.promise(Rewrite(folder.path, set(partitions), dict(file_counts or {})))
         self.finish_rewrite()
-        journal.discard()
+        folder.discard()
 
     def finish_rewrite(self) -> None:
         """Carry out the promised rewrite, if there is one. Every step can be repeated."""
-        if (pending := self._pending_rewrite()) is None:
-            return
-        rows = self._journal(pending)
-        self._overwrite(_dealt_into_files(rows, pending.file_counts) if pending.file_counts else rows, "dynamic")
-        external = self._details()["Type"] == "EXTERNAL"
-        for spec in map(_spec, pending.emptied):
-            # Dropping the partition of an external table would leave its files behind, so it is emptied first.
-            if external:
-                self._alter(f"ADD IF NOT EXISTS PARTITION ({spec})")
-                write_finished(rows.drop(*PERIOD_COLUMNS).limit(0), self._details(f"PARTITION ({spec})")["Location"])
-            self._alter(f"DROP IF EXISTS PARTITION ({spec})")
-        self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
-
-    def _pending_rewrite(self) -> _Rewrite | None:
-        promise = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect()).get(_PENDING_PROPERTY)
-        return _Rewrite(**json.loads(promise)) if promise else None
-
-    def _journal(self, pending: _Rewrite) -> DataFrame:
+        journal = self._journal()
+        if pending := journal.pending():
+            rows, file_counts = self._promised_rows(pending), pending.file_counts
+            self._replace(pending.partitions, dealt_into_files(rows, file_counts) if file_counts else rows)
+            journal.mark_finished()
+
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self._details()["Location"])
+
+    def _promised_rows(self, pending: Rewrite) -> DataFrame:
         return self.spark.read.schema(self.spark.table(self.sql_name).schema).parquet(pending.folder)
 
+    def _replace(self, partitions: set[Partition], rows: DataFrame) -> None:
+        for emptied in partitions - partitions_written(rows, self._overwrite):
+            clause = f"PARTITION ({partition_spec(emptied)})"
+            # Dropping the partition of an external table would leave its rows in storage, so it is emptied first.
+            if self._details()["Type"] == "EXTERNAL":
+                self._alter(f"ADD IF NOT EXISTS {clause}")
+                write_finished(rows.drop(*PERIOD_COLUMNS).limit(0), self._details(clause)["Location"])
+            self._alter(f"DROP IF EXISTS {clause}")
+
     def _details(self, partition_clause: str = "") -> dict[str, str]:
         """The catalog's facts on the table or a partition. A partition's own facts come before its table's."""
         facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {partition_clause}").collect()
@@ -218,30 +194,17 @@ class WarehouseTable:
         # Inserts match columns by position.
         return rows.select(*self.spark.table(self.sql_name).columns)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite(self, rows: DataFrame) -> None:
         # An insert ignores the writer option of the same name and follows only the session.
-        with session_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        with session_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             self._in_table_order(rows).write.insertInto(self.sql_name, overwrite=True)
 
 
-def _dealt_into_files(stored: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
-    """Rows shuffled so that each partition is written as its number of equal files.
-
-    They are dealt by their position in storage, which is the same on a retry and tells identical rows apart.
-    """
-
-    def of_own_partition(numbers: Iterable[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(numbers)))[_row_spec()]
-
-    counts = file_counts.values()
-    position = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-    task = of_own_partition(accumulate(counts)) - F.pmod(position, of_own_partition(counts)) - 1
-    return stored.repartitionById(sum(counts), task.cast("int"))
-
-
 def scratch_database(spark: SparkSession) -> tuple[str, str]:
-    """An unused database name, and a place for it under the shared working folder."""
-    return f"swipehouse_{uuid.uuid4().hex}", new_folder(spark, "warehouse")
+    """An unused database name, and a place for it under the shared working folder. Both end with their scope."""
+    name, location = f"swipehouse_{uuid.uuid4().hex}", new_folder(spark, "warehouse")
+    at_end_of_scope(lambda: spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE"))
+    return name, location
 
 
 def scratch_table(

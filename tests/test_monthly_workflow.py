@@ -13,7 +13,8 @@ from swipehouse.operators.rows import in_previous_month
 from swipehouse.plans import audit, ingest, monthly, queries, reports
 from swipehouse.plans.reports import ALL_TRANSACTIONS, COMPLETED_TRANSACTIONS, ReportFolder
 from swipehouse.schema import RUN_SCHEMA, USAGE_COLUMNS, WAREHOUSE_SCHEMA
-from swipehouse.warehouse.table import partitions_of, scratch_table
+from swipehouse.warehouse.partitions import partitions_of
+from swipehouse.warehouse.table import scratch_table
 from tests.compare import assert_same, duck, rows_of
 from tests.made_up import card, frame, transaction
 from tests.probes import files_by_partition, plan_of, stopping_after

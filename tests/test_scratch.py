@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from swipehouse import scratch
+from swipehouse.warehouse.table import scratch_table
 
 
 def folder_of(stored) -> Path:
@@ -18,9 +19,11 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     with scratch.scope():
         stored, row_count = scratch.materialize_counted(spark.range(5))
         inner = folder_of(stored)
+        table = scratch_table(spark)
+        table.ensure()
         assert row_count == stored.count() == 5
     assert inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert outer.exists() and not inner.exists()
+    assert outer.exists() and not inner.exists() and not table.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

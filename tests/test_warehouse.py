@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from swipehouse.folders import read_note, write_note
 from swipehouse.functions.secrets import Secret
 from swipehouse.months import Month
 from swipehouse.operators import changes
@@ -16,6 +17,7 @@ from swipehouse.plans.ingest import load_history
 from swipehouse.schema import CHANGE_SCHEMA, STAGED_SCHEMA, WAREHOUSE_SCHEMA
 from swipehouse.sources.synthetic import generate_month
 from swipehouse.warehouse import compaction, encryption, merge, queries, repair, retention, staging
+from swipehouse.warehouse.journal import Journal
 from swipehouse.warehouse.table import WarehouseTable, ensure_database, scratch_database, scratch_table
 from tests.compare import assert_same, duck, rows_of
 from tests.made_up import card, change, frame, staged, transaction
@@ -68,8 +70,13 @@ def test_nothing_removed_from_an_external_table_returns_under_a_new_catalog_entr
     repair.repair(table, str(tmp_path / "quarantine"))
     merge.merge_changes(table, frame(spark, [change(1, "delete", SPRING[0])], CHANGE_SCHEMA))
     assert filing(external_table(spark, tmp_path)) == [(2, 4), (3, 5), (4, 5)]
+
+    table.append(frame(spark, [transaction(5, None)], WAREHOUSE_SCHEMA))
+    bystander = Path(table.location, "notes.txt")
+    bystander.touch()
     load_history(frame(spark, [transaction(9, "2025-09-09")]), table)
     assert filing(external_table(spark, tmp_path)) == [(9, 9)]
+    assert bystander.exists()
 
 
 def test_a_rewrite_refuses_rows_for_other_partitions(spark):
@@ -90,19 +97,32 @@ def test_merging_moves_a_corrected_row_and_leaves_unchanged_months_alone(spark,
     assert merge.merge_changes(table, frame(spark, [], CHANGE_SCHEMA)) == set()
     assert filing(table) == [(1, 4), (2, 4), (3, 5)]
     assert files_by_partition(table.read())[2025, 5] == may
-    assert spark.sql(f"SHOW PARTITIONS {table.sql_name}").count() == 2
+    assert table.partitions() == {(2025, 4), (2025, 5)}
 
 
-def test_a_stop_with_a_partition_deleted_but_not_yet_replaced_loses_nothing(spark):
-    table = table_of(spark, SPRING)
+def test_a_stop_with_a_partition_deleted_but_not_yet_replaced_loses_nothing(spark, tmp_path):
+    table = external_table(spark, tmp_path)
+    table.append(frame(spark, SPRING, WAREHOUSE_SCHEMA))
     log = frame(spark, [change(1, "update", transaction(1, "2025-04-30"))], CHANGE_SCHEMA)
-    with stopping_after(WarehouseTable, "_alter"):
+    with stopping_after(Journal, "promise"):
         merge.merge_changes(table, log)
-    spark.sql(f"TRUNCATE TABLE {table.sql_name} PARTITION (year = 2025, month = 4)")
+    frame(spark, []).write.parquet(f"{table.location}/year=2025/month=4", mode="overwrite")
 
-    assert filing(table) == [(1, 4), (2, 4), (3, 5)]
-    merge.merge_changes(table, log)
-    assert rows_of(spark.table(table.sql_name).select("transaction_id", "month")) == [(1, 4), (2, 4), (3, 5)]
+    on_new_cluster, merged = external_table(spark, tmp_path), [(1, 4), (2, 4), (3, 5)]
+    assert filing(on_new_cluster) == merged
+    merge.merge_changes(on_new_cluster, log)
+    assert rows_of(spark.read.parquet(table.location).select("transaction_id", "month")) == merged
+
+
+def test_a_stop_before_the_promise_is_whole_changes_nothing(spark, tmp_path):
+    table = external_table(spark, tmp_path)
+    table.append(frame(spark, SPRING, WAREHOUSE_SCHEMA))
+    with stopping_after(Journal, "promise"):
+        merge.merge_changes(table, frame(spark, [change(1, "delete", SPRING[0])], CHANGE_SCHEMA))
+    note = f"{table.location}/_journal/pending.json"
+    write_note(spark, note, read_note(spark, note)[:20])
+    table.finish_rewrite()
+    assert filing(table) == [(1, 3), (2, 4), (3, 5)]
 
 
 def test_a_stopped_repair_quarantines_each_row_once_and_a_sound_table_is_not_touched(spark, tmp_path):
