@@ -16,6 +16,7 @@ from swipehouse.scratch import materialize, materialize_counted
 
 # How many steps of an iteration may pile up in one query plan before their result is stored.
 _STEPS_PER_PLAN = 10
+_LANES_PER_TASK = 4
 
 
 def _shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -123,8 +124,8 @@ def personalized_page_rank(edges: DataFrame, seeds: DataFrame, steps: int, dampi
     ``seeds`` has one row per ``node``. Scores add up to 1, or are all 0 without seeds.
     """
     edge_count, seed_count = edges.count(), seeds.count()
-    # A hub's edges are dealt into lanes, and its score is sent once to each lane.
-    lanes = F.ceil(F.count("*") / group_limit(edges.sparkSession, edge_count))
+    # A hub's edges are dealt into lanes, small enough to share a task, and its score is sent once to each lane.
+    lanes = F.ceil(F.count("*") * _LANES_PER_TASK / group_limit(edges.sparkSession, edge_count))
     nodes = materialize(
         edges.groupBy("node")
         .agg(F.sum("weight").alias("strength"), lanes.alias("lanes"))

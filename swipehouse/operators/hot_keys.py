@@ -18,13 +18,12 @@ DEFAULT_MIN_HOT_ROWS = 20_000
 
 # The limit on hot keys, and on slices of them; it bounds everything that is broadcast on their behalf.
 MAX_SHARES = 100_000
-_SHARES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def share_count(spark: SparkSession) -> int:
-    """Into how many equal shares a table must fall for a shuffle to come out balanced."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION, MAX_SHARES)
+    """Into how many equal shares a shuffle divides a table."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
 
 
 def group_limit(spark: SparkSession, row_count: int) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipehouse.functions import as_column
-from swipehouse.operators.hot_keys import HotKeys
+from swipehouse.operators.hot_keys import MAX_SHARES, HotKeys
 from swipehouse.scratch import materialize, materialize_counted
 
 _SLICE = "_slice"
@@ -42,6 +42,9 @@ class Measure:
     restart: tuple[str, ...] = ()
     """Columns that rise with the order, such as the month; the calculation starts anew when they change."""
 
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return self.over_rows(Window.partitionBy(*keys, *self.restart).orderBy(*order))
+
 
 def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
@@ -120,10 +123,48 @@ def following(value: Column | str) -> Measure:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def _sliced(rows: DataFrame, slices: int, *order: str) -> DataFrame:
-    ranges = rows.repartitionByRange(slices, *order)
-    # Range bounds are drawn anew at each evaluation, so the slices are stored before anything uses them.
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+@dataclass(frozen=True)
+class _Slices:
+    """The rows of hot groups in ``count`` consecutive ranges.
+
+    Windows run on ``placed``, which has each slice in a task of its own. Summaries read ``source``: the same rows,
+    spared that shuffle until a measure has been added.
+    """
+
+    count: int
+    source: DataFrame
+    placed: DataFrame
+
+    @classmethod
+    def cut(cls, rows: DataFrame, count: int, *order: str) -> _Slices:
+        # Range bounds are drawn anew at each evaluation, so the slices are stored before anything uses them.
+        stored = materialize(rows.repartitionByRange(count, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(count, stored, stored.repartitionById(count, _SLICE))
+
+    def where(self, condition: Column) -> _Slices:
+        return _Slices(self.count, self.source.where(condition), self.placed.where(condition))
+
+    def measure(self, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> _Slices:
+        rows = self.placed.withColumns({name: each.within([*keys, _SLICE], order) for name, each in measures.items()})
+        for restart in dict.fromkeys(each.restart for each in measures.values()):
+            alike = {name: each for name, each in measures.items() if each.restart == restart}
+            group = (*keys, *restart)
+            # Slices are consecutive ranges, so this holds a row per slice, plus one per hot group and restart.
+            inherited = F.broadcast(self._inheritance(group, order, alike))
+            corrected = {
+                name: each.finish(each.combine(F.col(name), F.col("_inherited")[name])) for name, each in alike.items()
+            }
+            rows = rows.join(inherited, F.struct(*group, _SLICE) == F.col("_heir"), "left")
+            rows = rows.withColumns(corrected).drop("_heir", "_inherited")
+        return _Slices(self.count, rows, rows)
+
+    def _inheritance(self, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+        position, slices = F.struct(*order), Window.partitionBy(*group).orderBy(_SLICE)
+        summaries = self.source.groupBy(*group, _SLICE).agg(
+            *[each.summary(position).alias(name) for name, each in measures.items()]
+        )
+        inherited = [each.over_slices(F.col(name), slices).alias(name) for name, each in measures.items()]
+        return summaries.select(F.struct(*group, _SLICE).alias("_heir"), F.struct(*inherited).alias("_inherited"))
 
 
 @dataclass(frozen=True)
@@ -133,8 +174,7 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     ordinary: DataFrame
-    sliced: DataFrame | None
-    slices: int
+    slices: _Slices | None = None
 
     @classmethod
     def of(
@@ -153,10 +193,11 @@ class OrderedGroups:
         """
         hot = HotKeys.find(rows, keys) if hot is None else hot
         ordinary, hot_rows = hot.split(rows)
-        if expand:
-            ordinary = expand(ordinary.repartition(*keys))
-        sliced = _sliced(expand(hot_rows) if expand else hot_rows, hot.shares, *keys, *order) if hot else None
-        return cls(tuple(keys), tuple(order), ordinary, sliced, hot.shares)
+        groups = cls(tuple(keys), tuple(order), expand(ordinary.repartition(*keys)) if expand else ordinary)
+        if not hot:
+            return groups
+        count = min(max(hot.shares, rows.sparkSession.sparkContext.defaultParallelism), MAX_SHARES)
+        return replace(groups, slices=_Slices.cut(expand(hot_rows) if expand else hot_rows, count, *keys, *order))
 
     @classmethod
     def of_costly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -166,55 +207,24 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
+        return self.ordinary.unionByName(self.slices.placed.drop(_SLICE)) if self.slices else self.ordinary
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later measures see only those."""
-        sliced = None if self.sliced is None else self.sliced.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
+        slices = self.slices and self.slices.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), slices=slices)
 
     def reordered(self, **order: Column) -> OrderedGroups:
         """The same groups in the order of these new columns. Ordinary groups are only sorted again."""
-        resorted = replace(self, order=tuple(order), ordinary=self.ordinary.withColumns(order))
-        if self.sliced is None:
-            return resorted
-        return replace(resorted, sliced=_sliced(self.sliced.withColumns(order), self.slices, *self.keys, *order))
+        hot = self.slices
+        slices = hot and _Slices.cut(hot.placed.withColumns(order), hot.count, *self.keys, *order)
+        return OrderedGroups(self.keys, tuple(order), self.ordinary.withColumns(order), slices)
 
     def measure(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
-        ordinary = self.ordinary.withColumns(
-            {name: each.finish(each.over_rows(self._window(*each.restart))) for name, each in measures.items()}
-        )
-        sliced = None if self.sliced is None else self._measure_slices(measures)
-        return replace(self, ordinary=ordinary, sliced=sliced)
-
-    def _window(self, *further_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *further_keys).orderBy(*self.order)
-
-    def _measure_slices(self, measures: Mapping[str, Measure]) -> DataFrame:
-        rows = self.sliced.withColumns(
-            {name: each.over_rows(self._window(_SLICE, *each.restart)) for name, each in measures.items()}
-        )
-        for restart in dict.fromkeys(each.restart for each in measures.values()):
-            alike = {name: each for name, each in measures.items() if each.restart == restart}
-            group = (*self.keys, *restart)
-            # Slices are consecutive ranges, so this holds a row per slice, plus one per hot group and restart.
-            inherited = F.broadcast(self._inheritance(group, alike))
-            corrected = {
-                name: each.finish(each.combine(F.col(name), F.col("_inherited")[name]))
-                for name, each in alike.items()
-            }
-            rows = rows.join(inherited, F.struct(*group, _SLICE) == F.col("_heir"), "left")
-            rows = rows.withColumns(corrected).drop("_heir", "_inherited")
-        return rows
-
-    def _inheritance(self, group: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-        position, slices = F.struct(*self.order), Window.partitionBy(*group).orderBy(_SLICE)
-        summaries = self.sliced.groupBy(*group, _SLICE).agg(
-            *[each.summary(position).alias(name) for name, each in measures.items()]
-        )
-        inherited = [each.over_slices(F.col(name), slices).alias(name) for name, each in measures.items()]
-        return summaries.select(F.struct(*group, _SLICE).alias("_heir"), F.struct(*inherited).alias("_inherited"))
+        columns = {name: each.finish(each.within(self.keys, self.order)) for name, each in measures.items()}
+        slices = self.slices and self.slices.measure(self.keys, self.order, measures)
+        return replace(self, ordinary=self.ordinary.withColumns(columns), slices=slices)
 
 
 def with_doubled_median(groups: OrderedGroups, name: str) -> OrderedGroups:

@@ -11,6 +11,8 @@ from swipehouse.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from swipehouse.session import local_session
 from tests import made_up
 
+SHUFFLE_PARTITIONS = "3"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.shuffle.partitions": SHUFFLE_PARTITIONS,
     }
     session = local_session(cores=4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -47,10 +49,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Treat a small table like a huge one: its busy keys are hot, and nothing is broadcast for being small."""
-    settings = {MIN_HOT_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Treat a small table like a huge one: a twelfth of it is hot, and nothing is broadcast for being small."""
+    settings = {
+        MIN_HOT_ROWS_SETTING: "5",
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield
     for key in settings:
         spark.conf.unset(key)
+    spark.conf.set("spark.sql.shuffle.partitions", SHUFFLE_PARTITIONS)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 import statistics
-from itertools import groupby
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def groups() -> dict[str | None, list[tuple]]:
 def in_order(spark, groups: dict, *order: str) -> OrderedGroups:
     rows = small_frame(spark, [row for members in groups.values() for row in members], SCHEMA)
     found = OrderedGroups.of(rows.dropna(subset=list(order)), ["key"], order)
-    assert found.sliced is not None
+    assert found.slices
     return found
 
 
@@ -89,7 +89,7 @@ def test_medians_are_exact(spark, groups, at_scale):
 
 def test_a_hot_group_is_sliced_evenly_even_if_all_its_times_are_equal(spark, at_scale):
     rows = spark.range(6000).selectExpr("'hot' AS key", "0 AS moment", "id")
-    slices = rows_of(OrderedGroups.of(rows, ["key"], ["moment", "id"]).sliced.select("_slice"))
-    sizes = [len(list(members)) for _, members in groupby(slices)]
-    assert sum(sizes) == 6000
-    assert max(sizes) < 1000
+    placed = OrderedGroups.of(rows, ["key"], ["moment", "id"]).measure(place=ordered.place()).rows
+    places, tasks = zip(*rows_of(placed.select("place", F.spark_partition_id())), strict=True)
+    assert places == tuple(range(1, 6001))
+    assert max(Counter(tasks).values()) < 1000

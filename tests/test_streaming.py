@@ -32,7 +32,7 @@ def run_with_a_restart(new_job: Callable[[], StreamJob], rows: DataFrame) -> Dat
     """Stop after the second batch is stored but before Spark notes that, so that a new job is given it again."""
     (stream, _), first = as_arrivals(rows, batches=3), new_job()
     with stopping_after(first, "store", calls=2):
-        first.catch_up(stream)
+        first.catch_up(stream, partitions=3)
     return new_job().catch_up(stream)
 
 
