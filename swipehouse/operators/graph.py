@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from swipehouse.operators.hot_keys import HotKeys, group_limit, lookup_join
 from swipehouse.scratch import materialize, materialize_counted
 
-# How many steps of an iteration may pile up in one query plan before their result is stored.
-_STEPS_PER_PLAN = 10
+# Scores are stored after this many steps, which limits how far back the loss of an executor reaches.
+_STEPS_PER_PLAN = 5
+_LEVELS_PER_UNION = 64
 _LANES_PER_TASK = 4
 
 
@@ -103,7 +104,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         unseen = adjacent.join(frontier.unionByName(behind), "node", "left_anti")
         behind, (frontier, found) = frontier, materialize_counted(unseen)
         reached.append(frontier)
-        if len(reached) > _STEPS_PER_PLAN**2:
+        if len(reached) > _LEVELS_PER_UNION:
             reached = [materialize(reduce(DataFrame.unionByName, reached))]
     return reduce(DataFrame.unionByName, reached)
 

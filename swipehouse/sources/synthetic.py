@@ -43,12 +43,15 @@ class _Dice:
     def chance(self, what: str, percent: int) -> Column:
         return self.between(what, 1, 100) <= percent
 
+    def digits(self, what: str, length: int) -> Column:
+        return F.lpad(self.between(what, 0, 10**length - 1).cast("string"), length, "0")
+
     def uuid(self) -> Column:
         return F.regexp_replace(F.md5(self._state.cast("string")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
 
     def address(self) -> Column:
-        parts = self.between("house", 1, 9999), self.one_of("street", STREETS), self.one_of("town", TOWNS)
-        return F.format_string("%d %s, %s, %05d", *parts, self.between("postcode", 0, 99_999))
+        street = F.concat_ws(" ", self.between("house", 1, 9999).cast("string"), self.one_of("street", STREETS))
+        return F.concat_ws(", ", street, self.one_of("town", TOWNS), self.digits("postcode", 5))
 
 
 def _invent(slots: DataFrame, seed: int) -> DataFrame:
@@ -61,7 +64,7 @@ def _invent(slots: DataFrame, seed: int) -> DataFrame:
     values = {
         "transaction_id": F.col("transaction_id"),
         "card_id": card.uuid().substr(1, 20),
-        "card_number": F.lpad(card.between("number", 0, 10**16 - 1).cast("string"), 16, "0"),
+        "card_number": card.digits("number", 16),
         "card_holder_name": F.concat_ws(" ", card.one_of("given", GIVEN_NAMES), card.one_of("family", FAMILY_NAMES)),
         "card_type": card.one_of("type", CARD_TYPES),
         "card_expiry": F.date_add(F.trunc("month_start", "year"), days_valid),

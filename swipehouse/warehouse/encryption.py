@@ -53,5 +53,9 @@ def decrypt(protected: DataFrame, secret: Secret) -> DataFrame:
 
 def store_encrypted(transactions: DataFrame, table: WarehouseTable, secret: Secret) -> None:
     """Replace the months of ``transactions`` in a table that has ``PROTECTED_SCHEMA``."""
+    rows, cores = conform(transactions), table.spark.sparkContext.defaultParallelism
+    # Encrypting a row costs far more than moving it, so an input of few files is first spread over all cores.
+    if len(rows.inputFiles()) < cores:
+        rows = rows.repartition(cores, "transaction_id")
     table.ensure()
-    table.replace_partitions(with_period(encrypt(conform(transactions), secret)))
+    table.replace_partitions(with_period(encrypt(rows, secret)))

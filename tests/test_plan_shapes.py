@@ -46,7 +46,7 @@ def test_a_csv_line_is_parsed_once(spark, sample_dir):
     assert plan_of(parse_lines(lines)).count("from_csv(") == 1
 
 
-def test_risk_propagation_shuffles_its_edges_once(spark, awkward_dir, at_scale):
+def test_five_steps_of_risk_propagation_share_one_shuffle_of_the_edges(spark, awkward_dir, at_scale):
     scores = QUERIES["fraud_risk_propagation"](spark, awkward_dir)
     scores.collect()
-    assert len(re.findall(r"ReusedExchange \[[^\]]*share", plan_of(scores, "simple"))) == 9
+    assert len(re.findall(r"ReusedExchange \[[^\]]*share", plan_of(scores, "simple"))) == 4
