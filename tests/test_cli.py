@@ -8,7 +8,7 @@ import pytest
 from swipehouse.catalogue import named_queries
 from swipehouse.cli import main
 from swipehouse.plans.reports import ReportFolder
-from swipehouse.schema import CHANGE_SCHEMA, STAGED_SCHEMA
+from swipehouse.schema import CHANGE_SCHEMA, RUN_SCHEMA, STAGED_SCHEMA
 from swipehouse.sources.embedded import embedded_source
 from tests.compare import rows_of
 from tests.made_up import card, change, frame, staged, transaction
@@ -65,6 +65,19 @@ def test_maintaining_a_table(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(str(tmp_path / "table")).select("transaction_id")) == [(1,), (2,), (3,)]
 
 
+def test_redaction_reaches_backfilled_reports_by_republishing(spark, tmp_path, run):
+    frame(spark, [transaction(1, "2024-05-05"), transaction(2)]).write.parquet(str(tmp_path / "source"))
+    frame(spark, [], RUN_SCHEMA).write.parquet(str(tmp_path / "runs"))
+    run("export-csv --source @/source --out @/csv")
+    counts = run("catch-up --source csv:@/csv --runs @/runs --run-date 2026-01-15 --out @/reports")
+    assert counts == {"completed_transactions": 2, "all_transactions": 2}
+    run("rebuild --source @/source TABLE")
+    assert run("redact TABLE --before 2025-01-01") == {"rewritten": [[2024, 5]]}
+    assert run("republish TABLE --out @/reports") == {"republished": ["2024-05"]}
+    published = ReportFolder(spark, str(tmp_path / "reports")).read_both()
+    assert set(rows_of(published.select("transaction_id", "cvv_code"))) == {(1, None), (2, "007")}
+
+
 def test_a_named_query_writes_its_result(spark, tmp_path, run, awkward_dir):
     run(f"query card_usage --input {awkward_dir} --out @/result")
     assert spark.read.parquet(str(tmp_path / "result")).columns[:2] == ["card_number", "total_spent"]
