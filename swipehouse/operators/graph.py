@@ -18,6 +18,7 @@ from swipehouse.scratch import materialize, materialize_counted
 _STEPS_PER_PLAN = 5
 _LEVELS_PER_UNION = 64
 _LANES_PER_TASK = 4
+_ROWS_PER_FILE = 100_000
 
 
 def _shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -50,33 +51,40 @@ def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     return both_ends.where("leader != far_leader").selectExpr("leader AS node", "far_leader AS neighbour").distinct()
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node that shares a link; a component is named after one of its nodes.
+def _store(rows: DataFrame, most_rows: int) -> tuple[DataFrame, int]:
+    """Store and count a step's rows. As a graph shrinks, so does the number of its files."""
+    return materialize_counted(rows.coalesce(most_rows // _ROWS_PER_FILE + 1))
+
+
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node in a frame of two columns; a component is named after one of its nodes.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each step removes a constant share of
     the nodes on average, so even a long chain takes a logarithmic number of steps, each on a smaller graph.
     """
-    spokes = _shared_memberships(memberships).where("node != anchor")
-    both_ways = spokes.selectExpr("stack(2, node, anchor, anchor, node) AS (node, neighbour)")
+    both_ways = pairs.toDF("one", "other").selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
     edges, edge_count = materialize_counted(both_ways.distinct())
     steps: list[tuple[DataFrame, int]] = []
     while edge_count:
-        leaders = _choose_leaders(edges, seed=len(steps))
-        if hubs := HotKeys.find(edges, ["node"], edge_count):
-            # A join with hot keys reads its lookup twice.
-            leaders = materialize(leaders)
-        steps.append((leaders, edge_count))
-        edges, edge_count = materialize_counted(_contract(edges, leaders, hubs))
+        leaders, node_count = _store(_choose_leaders(edges, seed=len(steps)), edge_count)
+        steps.append((leaders, node_count))
+        edges, edge_count = _store(_contract(edges, leaders, HotKeys.find(edges, ["node"], edge_count)), edge_count)
 
-    components = edges.toDF("node", "component")
-    for leaders, most_rows in reversed(steps):
-        if popular := HotKeys.find(leaders, ["leader"], most_rows):
+    components = (steps.pop()[0] if steps else edges).toDF("node", "component")
+    for leaders, node_count in reversed(steps):
+        if popular := HotKeys.find(leaders, ["leader"], node_count):
+            # A join with hot keys reads its lookup twice.
             components = materialize(components)
         followed = lookup_join(leaders, components.toDF("leader", "component"), ["leader"], hot=popular)
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that shares a link; a component is named after one of its nodes."""
+    return components_of_pairs(_shared_memberships(memberships).where("node != anchor").select("node", "anchor"))
+
+
 def with_component_facts(nodes: DataFrame, memberships: DataFrame, **facts: Column) -> DataFrame:
     """``nodes``, one row per ``node``, each with aggregates over its component; a lone node is its own."""
     linked = nodes.join(connected_components(memberships), "node", "left")
