@@ -22,19 +22,10 @@ from pyspark.sql import functions as F
 
 from swipehouse.llm import prefix_filter
 from swipehouse.llm.arrays import scramble
+from swipehouse.llm.bucket_counts import bucket_counts
 from swipehouse.llm.documents import has_word, keyed_rows, let, lower_ascii, row_key, text_of, words_of
 from swipehouse.llm.prefix_filter import LINE, LINE_NUMBER_BITS, POSTING, PROPOSAL_SCHEMA, SIGNATURE_SCHEMA
-from swipehouse.llm.tasks import (
-    PACKET_SCHEMA,
-    Columns,
-    distil,
-    map_batches,
-    map_partitions,
-    map_shards,
-    pack,
-    records_of,
-    unpack,
-)
+from swipehouse.llm.tasks import PACKET_SCHEMA, Columns, distil, map_batches, map_shards, pack, unpack
 from swipehouse.llm.words import hash_words
 from swipehouse.operators.hot_keys import MAX_SHARES, share_count
 from swipehouse.scratch import materialize, materialize_counted
@@ -44,39 +35,14 @@ SHARD_POSTINGS = 400_000
 
 # Words are counted in a fixed number of hash buckets. Any order is exact; a truer one only proposes fewer pairs.
 _RARITY_BUCKETS = 1 << 22
-_BUCKETS_PER_SHARD = 1 << 16
-_BUCKET_COUNT = np.dtype([("bucket", "<i4"), ("count", "<i8")])
 _SAMPLED_PER_LANE = 50
 _OTHER_LINE = ["other_doc", "other_place"]
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """One byte for each bucket of words, which grows with the logarithm of their count."""
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(_RARITY_BUCKETS, np.int64)
-        for batch in batches:
-            np.add.at(counts, hash_words(batch["text"])[1].view(np.int64) & (_RARITY_BUCKETS - 1), 1)
-        used = np.flatnonzero(counts)
-        yield pack(used // _BUCKETS_PER_SHARD, records_of(_BUCKET_COUNT, bucket=used, count=counts[used]))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-        counts = np.zeros(_BUCKETS_PER_SHARD, np.int64)
-        for batch in batches:
-            partial = unpack(batch, _BUCKET_COUNT)
-            np.add.at(counts, partial["bucket"] % _BUCKETS_PER_SHARD, partial["count"].copy())
-        return {"shard": batch["shard"][:1], "levels": [(4 * np.log2(counts + 1)).astype(np.uint8).tobytes()]}
-
-    rarity = np.zeros((_RARITY_BUCKETS // _BUCKETS_PER_SHARD, _BUCKETS_PER_SHARD), np.uint8)
-    partial_counts = map_partitions(texts.select("text"), count_partition, PACKET_SCHEMA)
-    for shard, levels in map_shards(partial_counts, add_up, "shard int, levels binary").collect():
-        rarity[shard] = np.frombuffer(levels, np.uint8)
-    return rarity.ravel()
-
-
 def _first_lines(texts: DataFrame, threshold: float) -> DataFrame:
     """The signature of the first line with each word set."""
-    rarity = texts.sparkSession.sparkContext.broadcast(_rarity(texts))
+    word_counts = bucket_counts(texts, lambda batch: hash_words(batch)[1], _RARITY_BUCKETS)
+    rarity = texts.sparkSession.sparkContext.broadcast((4 * np.log2(word_counts + 1)).astype(np.uint8))
     lines = map_batches(texts, lambda batch: prefix_filter.signatures(batch, rarity.value, threshold), SIGNATURE_SCHEMA)
     firsts = lines.groupBy("content", "parity", "size").agg(F.min(F.struct(*LINE, "prefix")).alias("first"))
     return firsts.select("first.*", "size", "parity")

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swipehouse.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_offsets, scramble, starts_run
+from swipehouse.llm.bucket_counts import bucket_of
 from swipehouse.llm.tasks import Columns, records_of
 from swipehouse.llm.words import hash_words
 
@@ -44,7 +45,7 @@ def signatures(batch: pa.RecordBatch, rarity: np.ndarray, threshold: float) -> C
     lines = owners_of(word_counts)
 
     line_bits = len(word_counts).bit_length()
-    by_rarity = rarity[words.view(np.int64) & (len(rarity) - 1)].astype(np.uint64) << 56 | words >> 8
+    by_rarity = rarity[bucket_of(words, len(rarity))].astype(np.uint64) << 56 | words >> 8
     words = words[np.argsort(lines.view(np.uint64) << (64 - line_bits) | by_rarity >> line_bits)]
     distinct = starts_run(lines, words)
     lines, words = lines[distinct], words[distinct]

@@ -5,19 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipehouse.llm import line_dedup, mixing, pieces, quality_rules, simhash
+from swipehouse.llm import extraction, line_dedup, mixing, perplexity_filter, pieces, quality_rules, simhash
+from swipehouse.llm.neighbours import GraphIndex
+from swipehouse.llm.suffix_tree import SuffixTreeModel
+from swipehouse.llm.toxicity import ToxicityModel
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 MIXTURE_RECIPE = mixing.Recipe(volume=1.5, max_passes=2)
+NEIGHBOURS = 20
+QUERY_ID_STEP = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def cycled_weights(sources: Sequence[str | None]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHT_CYCLE), len(sources)))
 
@@ -65,3 +75,39 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is low enough for its language."""
+    documents = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    model = perplexity_filter.train_on_trusted(documents.join(good, "doc_id", "left_semi"))
+    return perplexity_filter.classify(documents, model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of one document in five are held out from training."""
+    documents, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out).distinct()
+    scored = ToxicityModel.train(documents.join(labels, "doc_id")).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty among all others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBOURS)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text. The weights are learned from pages that mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extraction.ContentExtractor.train(extraction.label_by_markup(pages)).extract(pages)
+    return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a suffix tree. One document in seven is held out from training."""
+    documents, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(2, 7)
+    scored = SuffixTreeModel.train(documents.where(~held_out)).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
