@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from swipehouse.llm.arrays import offsets_of
 from swipehouse.llm.documents import text_of
+from swipehouse.llm.key_filter import KeyFilter
 from swipehouse.llm.tasks import Columns, distil, map_batches
 from swipehouse.llm.weight_join import Features, JoinSizes, total_weights
 from swipehouse.llm.words import Tokens
@@ -29,28 +30,6 @@ ORDER = 3
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # The empty context. Its weight is the log probability of a word never seen, which every token starts from.
 _EMPTY = 0
-_MAX_FILTER_WORDS = 1 << 22
-_FILTER_SHIFTS = (40, 46, 52, 58)
-
-
-@dataclass(frozen=True)
-class _KeyFilter:
-    """A Bloom filter of at most 32 MB. It keeps most n-grams that the model lacks out of the shuffle."""
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, table: DataFrame) -> _KeyFilter:
-        words = np.zeros(min(_MAX_FILTER_WORDS, 1 << (table.count() // 4).bit_length()), np.int64)
-        mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-        filled = table.groupBy(F.col("key").bitwiseAND(len(words) - 1)).agg(F.bit_or(mask)).toArrow()
-        words[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(words)
-
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        keys = keys.view(np.int64)
-        words = self.words[keys & (len(self.words) - 1)]
-        return reduce(np.bitwise_and, [words >> (keys >> shift & 63) for shift in _FILTER_SHIFTS]) & 1 == 1
 
 
 def _discounts(grams: DataFrame) -> list[float]:
@@ -131,7 +110,7 @@ class KneserNeyModel:
         """
         order = self.order
         unseen = math.fsum(row.log_prob for row in self.table.where(F.col("key") == _EMPTY).collect())
-        known = documents.sparkSession.sparkContext.broadcast(_KeyFilter.of(self.table))
+        known = KeyFilter.broadcast(self.table.select("key"))
 
         def features(texts: pa.Array) -> Features:
             tokens = Tokens.of(texts)
