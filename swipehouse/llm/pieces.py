@@ -114,6 +114,7 @@ class PieceModel:
     characters: pd.Index
     character_ids: np.ndarray
     byte_ids: np.ndarray
+    unknown_id: int
     surfaces: pa.LargeBinaryArray
 
     @classmethod
@@ -139,6 +140,7 @@ class PieceModel:
             pd.Index(list(characters), np.int64),
             np.array(list(characters.values())),
             np.array([byte_ids[value] for value in range(256)]),
+            source.unk_id(),
             pa.array(surfaces, pa.large_binary()),
         )
         if model.encode(pa.array([_PROBE])).to_pylist() != source.encode([_PROBE]):
@@ -188,7 +190,8 @@ class PieceModel:
             cuts = [own[0], *own[:-1][own[:-1] == own[1:]], own[-1]]
             text = "".join(_decode_bytes(data[start:end].tobytes()) for start, end in zip(cuts, cuts[1:], strict=False))
             opening = first + np.searchsorted(own, own[0], side="right") - 1
-            texts.append(text.removeprefix(" ") if text and ids[opening] != self.byte_ids[0x20] else text)
+            starts_with_mark = text and ids[opening] not in (self.byte_ids[0x20], self.unknown_id)
+            texts.append(text.removeprefix(" ") if starts_with_mark else text)
         return pa.array(texts, pa.string())
 
 
