@@ -17,7 +17,6 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from swipehouse.llm.documents import text_of
 from swipehouse.llm.markup import INLINE_TAGS, Page, Token
