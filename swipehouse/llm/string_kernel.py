@@ -11,13 +11,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swipehouse.llm.arrays import flat_code_points, owners_of, ranges, scramble, slices_within
+from swipehouse.llm.arrays import flat_code_points, owners_of, scramble, slices_within
 
 _CODE_BITS = 22
-_MATCHES_AT_ONCE = 1 << 21
+_STRINGS_AT_ONCE = 256
 _NEWTON_STEPS = 20
 
 
+def _dense(rows: np.ndarray, codes: np.ndarray, weights: np.ndarray, height: int, wanted: np.ndarray) -> np.ndarray:
+    """The summed weights as a matrix with one column for each ``wanted`` code."""
+    width, kept = int(wanted.sum()), wanted[codes]
+    matrix = np.zeros(height * width, np.float32)
+    np.add.at(matrix, rows[kept] * width + (np.cumsum(wanted) - 1)[codes[kept]], weights[kept].astype(np.float32))
+    return matrix.reshape(height, width)
+
+
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Strings are alike by the subsequences of ``length`` characters that they share, adjacent or not.
@@ -58,17 +66,20 @@ class SubsequenceKernel:
         return owners, codes, weights * scales[owners]
 
     def matrix(self, strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        """The kernel of each string with each landmark."""
-        rows, codes, weights = self.features(strings)
-        columns, landmark_codes, landmark_weights = self.features(landmarks)
-        order = np.argsort(landmark_codes, kind="stable")
-        starts, ends = (np.searchsorted(landmark_codes[order], codes, side) for side in ("left", "right"))
-        kernel = np.zeros(len(strings) * len(landmarks))
-        for part in slices_within(ends - starts, _MATCHES_AT_ONCE):
-            counts = ends[part] - starts[part]
-            own, theirs = part.start + owners_of(counts), order[ranges(starts[part], counts)]
-            np.add.at(kernel, rows[own] * len(landmarks) + columns[theirs], weights[own] * landmark_weights[theirs])
-        return kernel.reshape(len(strings), len(landmarks))
+        """The kernel of each string with each landmark, for a block of strings at a time over the codes they share."""
+        columns, codes, landmark_weights = self.features(landmarks)
+        known, landmark_codes = np.unique_inverse(codes)
+        numbers = np.full(1 << _CODE_BITS, len(known), np.int32)
+        numbers[known] = np.arange(len(known))
+        blocks = []
+        for first in range(0, len(strings), _STRINGS_AT_ONCE):
+            block = strings[first : first + _STRINGS_AT_ONCE]
+            rows, codes, weights = self.features(block)
+            shared = np.bincount(numbers[codes], minlength=len(known) + 1) > 0
+            shared[-1] = False
+            own = _dense(rows, numbers[codes], weights, len(block), shared)
+            blocks.append(own @ _dense(columns, landmark_codes, landmark_weights, len(landmarks), shared).T)
+        return np.vstack(blocks).astype(np.float64)
 
     def project(self, strings: pa.Array, table: np.ndarray) -> np.ndarray:
         """Each string's inner product with a table of one value per hashed subsequence."""
@@ -112,7 +123,7 @@ class KernelMachine:
     ) -> KernelMachine:
         """Fit within the span of the landmarks (Williams and Seeger, 2001). ``costs`` weigh each string's loss."""
         values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
-        whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+        whitening = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
         features = np.pad(kernel.matrix(strings, landmarks) @ whitening, ((0, 0), (0, 1)), constant_values=1)
         weights = _minimise_squared_hinge(features, signs, costs)
         return cls(kernel, tuple(landmarks.to_pylist()), tuple((whitening @ weights[:-1]).tolist()), float(weights[-1]))

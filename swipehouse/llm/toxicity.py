@@ -25,6 +25,7 @@ from swipehouse.llm.tasks import Columns, map_batches
 _SPACED_OUT_LETTERS = 3
 _LONGEST_WORD = 32
 _WINDOW, _WINDOW_STEP = 12, 3
+_NEARLY = 0.85
 _BATCH_BYTES = 8 << 20
 
 
@@ -104,10 +105,20 @@ def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray, kern
     return telling + np.log((in_toxic + 2) / (expected + 2))
 
 
+def _testimony(bags: _Bags, toxic: np.ndarray, margins: np.ndarray, suspicion: np.ndarray) -> np.ndarray:
+    """For how many toxic texts each word is a witness: the worst word, or one that is nearly as suspicious as that."""
+    worst = bags.worst(margins + suspicion)[1]
+    bar = _NEARLY * np.maximum(suspicion[worst], np.median(suspicion[worst[toxic]]))
+    speaks = (bags.members == worst[bags.texts]) | (suspicion[bags.members] > bar[bags.texts])
+    return np.bincount(bags.members[speaks & toxic[bags.texts]], minlength=len(bags.words))
+
+
 def _with_insertions(words: pa.Array, random: np.random.Generator) -> pa.Array:
     """Each word with a random letter put in, which teaches the machine to rely on gapped subsequences."""
-    cuts = [(word, random.integers(len(word) + 1)) for word in words.to_pylist()]
-    return pa.array([word[:at] + random.choice(list(string.ascii_lowercase)) + word[at:] for word, at in cuts], pa.string())
+    letters = random.choice(list(string.ascii_lowercase), len(words)).tolist()
+    places = random.integers(pc.utf8_length(words).to_numpy() + 1)
+    edits = zip(words.to_pylist(), places, letters, strict=True)
+    return pa.array([word[:at] + letter + word[at:] for word, at, letter in edits], pa.string())
 
 
 def _greatest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
@@ -122,20 +133,20 @@ def _fit_machine(bags: _Bags, toxic: np.ndarray, training: Training) -> KernelMa
     clean_words = np.flatnonzero(in_clean)
     negatives = _greatest(in_clean, clean_words, training.words_per_step)
     for _ in range(training.steps):
-        testimony = np.bincount(bags.worst(margins + suspicion)[1][toxic], minlength=len(words))
+        testimony = _testimony(bags, toxic, margins, suspicion)
         witnesses = _greatest(testimony, np.flatnonzero(testimony), training.words_per_step)
         unused = np.setdiff1d(clean_words, negatives)
         negatives = np.append(negatives, _greatest(margins, unused, training.words_per_step))
         landmarks = witnesses[: training.landmarks // 2]
         landmarks = np.union1d(landmarks, _greatest(margins, negatives, training.landmarks - len(landmarks)))
 
-        insults = words.take(witnesses)
-        groups = [(words.take(negatives), -in_clean[negatives]), (insults, testimony[witnesses])]
-        groups += [(_with_insertions(insults, random), testimony[witnesses] / 8) for _ in range(4)]
-        strings, weights = pa.concat_arrays([group[0] for group in groups]), np.concatenate([group[1] for group in groups])
-        machine = KernelMachine.fit(
-            training.kernel, words.take(landmarks), strings, np.sign(weights), training.cost * np.abs(weights)
-        )
+        strengths = np.maximum(testimony, in_toxic - in_clean)[witnesses]
+        copied = random.choice(witnesses, 2 * training.words_per_step, p=strengths / strengths.sum())
+        disguised = _with_insertions(words.take(copied), random)
+        strings = pa.concat_arrays([words.take(negatives), words.take(witnesses), disguised])
+        weights = np.concatenate([-in_clean[negatives], strengths, np.full(len(copied), strengths.sum() / len(copied))])
+        costs = training.cost * np.abs(weights)
+        machine = KernelMachine.fit(training.kernel, words.take(landmarks), strings, np.sign(weights), costs)
         margins = machine.margins(words)
     return machine
 
@@ -147,7 +158,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """The slope and intercept of Platt's scaling. Its softened targets keep them finite on separable texts."""
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    design, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    design, line = np.column_stack([margins.clip(-1, 1), np.ones(len(margins))]), np.zeros(2)
     for _ in range(50):
         chances = _logistic(design @ line)
         curvature = design.T @ (design * (weights * chances * (1 - chances))[:, None]) + np.eye(2)
