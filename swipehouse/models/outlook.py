@@ -1,12 +1,12 @@
 """What a card will do next: how much it will spend, and whether it will fall idle.
 
-Both models look at a card from an origin, the first day of a month. They learn from earlier origins whose
+Both models look at a card from an origin, the first day of a month. They learn from all earlier origins whose
 outcome was already known at the origin that they predict from, so no later row can change a prediction.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipehouse.functions.clock import wall_clock
@@ -16,7 +16,6 @@ from swipehouse.months import Month
 from swipehouse.operators.usage import monthly_cents
 from swipehouse.scratch import materialize
 
-TRAINING_ORIGINS = 6
 DORMANT_MONTHS = 2
 
 # The features of a card at an origin, from the totals that ``_card_views`` gathers.
@@ -40,24 +39,31 @@ _MAX_LOG_AMOUNT = 36.8
 
 def _card_views(transactions: DataFrame, card: str, origin: Month, horizon: int) -> DataFrame:
     """One row per card and origin at which it had been used: its features, and its next ``horizon`` months."""
-    origins = [origin.number, *(origin.number - horizon - step for step in range(TRAINING_ORIGINS))]
     known = transactions.where(F.col("transaction_date") < wall_clock(origin.shifted(horizon).start))
-    spans = {1: "ago = 1", 2: "ago = 2", 3: "ago = 3", "ever": "ago > 0", "ahead": f"ago BETWEEN {1 - horizon} AND 0"}
-    totals = [
-        *(f"sum(IF({span}, cents, 0)) AS cents_{name}" for name, span in spans.items()),
-        *(f"sum(IF({span}, transactions, 0)) AS uses_{name}" for name, span in spans.items()),
-        "count_if(ago > 0) AS active_months",
-        "min(IF(ago > 0, ago, NULL)) AS months_since_use",
-        "max(ago) AS age",
-    ]
+    so_far = Window.partitionBy(card).orderBy("month")
+    running = {
+        "cents_ever": F.sum("cents").over(so_far),
+        "uses_ever": F.sum("uses").over(so_far),
+        "active_months": F.count("*").over(so_far),
+        "first_month": F.min("month").over(so_far),
+        "next_month": F.lead("month").over(so_far),
+        "nearby": F.collect_list(F.struct("month", "cents", "uses")).over(so_far.rowsBetween(-2, horizon)),
+    }
+    spans = {1: "= 1", 2: "= 2", 3: "= 3", "ahead": f"BETWEEN {1 - horizon} AND 0"}
+    totals = {
+        f"{measure}_{name}": F.expr(f"aggregate(nearby, 0L, (sum, m) -> sum + IF(origin - m.month {ago}, m.{measure}, 0))")
+        for measure in ("cents", "uses")
+        for name, ago in spans.items()
+    }
+    # An active month's running totals hold for every origin up to the card's next active month.
     views = (
         monthly_cents(known, card)
-        .repartition(card)
-        .withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("ago", F.expr("origin - month"))
-        .groupBy(card, "origin")
-        .agg(*map(F.expr, totals))
-        .where("age > 0")
+        .withColumnRenamed("transactions", "uses")
+        .withColumns(running)
+        .where(F.col("month") < origin.number)
+        .withColumn("origin", F.expr(f"explode(sequence(month + 1, least(next_month, {origin.number})))"))
+        .where(f"origin = {origin.number} OR origin <= {origin.number - horizon}")
+        .withColumns(totals | {"months_since_use": F.expr("origin - month"), "age": F.expr("origin - first_month")})
     )
     facts = (f"origin = {origin.number} AS is_current", "months_since_use", "cents_1", "cents_ahead", "uses_ahead")
     features = [f"{formula} AS {name}" for name, formula in _FEATURES.items()]

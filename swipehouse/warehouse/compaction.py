@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,6 @@ DEFAULT_TARGET_BYTES = 128 * 2**20
 # Rewriting changes how well rows compress. Without this slack, each compaction would invite the next.
 _TOLERANCE = 2
 
-# A flood of identical rows compresses to almost nothing, and is still too much work for one task.
-_MAX_FILE_ROWS = 50_000_000
-
 
 def partition_sizes(table: WarehouseTable) -> DataFrame:
     """``files``, ``rows``, ``bytes`` and ``largest_file`` per partition, from file metadata alone."""
@@ -38,7 +33,7 @@ def plan_compaction(table: WarehouseTable, target_bytes: int = DEFAULT_TARGET_BY
         raise ValueError("The target size must be positive")
     plan = {}
     for size in partition_sizes(table).collect():
-        wanted = max(round(size.bytes / target_bytes), math.ceil(size.rows / _MAX_FILE_ROWS))
+        wanted = max(round(size.bytes / target_bytes), 1)
         if size.files >= wanted * _TOLERANCE or size.largest_file > target_bytes * _TOLERANCE:
             plan[size.year, size.month] = wanted
     return plan
