@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.operators.hot_keys import HotKeys, group_limit, lookup_join
+from swipehouse.operators.hot_keys import MAX_BROADCAST_ROWS, HotKeys, counted_join, group_limit, lookup_join
 from swipehouse.scratch import materialize, materialize_counted
 
 # Scores are stored after this many steps, which limits how far back the loss of an executor reaches.
@@ -19,6 +19,8 @@ _STEPS_PER_PLAN = 5
 _LEVELS_PER_UNION = 64
 _LANES_PER_TASK = 4
 _ROWS_PER_FILE = 100_000
+# A search drops the memberships of the nodes behind it once these are at least this share of those left.
+_SPENT_SHARE = 0.1
 
 
 def _shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -97,16 +99,24 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for every node that a source reaches; of equally near sources, the least.
 
     ``sources`` has one row per ``node``. The search spreads from all of them at once until it finds no more.
+    A small frontier is broadcast, so that its step shuffles no membership, and finished parts are dropped on the way.
     """
     links, link_count = materialize_counted(_shared_memberships(memberships).select("node", "link"))
     hot_nodes, hot_links = (HotKeys.find(links, [column], link_count) for column in ("node", "link"))
+    most_links = links.groupBy("node").count().agg(F.max("count")).first()[0] or 0
     frontier, found = materialize_counted(sources.selectExpr("node", "0 AS hops", "node AS source"))
-    behind, reached, hops = frontier.limit(0), [frontier], 0
+    behind, reached, hops, reached_count, dropped_count = frontier.limit(0), [frontier], 0, 0, 0
     while found:
-        hops += 1
-        entered = lookup_join(links, frontier, ["node"], "inner", hot_nodes)
+        if reached_count - dropped_count > _SPENT_SHARE * link_count and link_count > _ROWS_PER_FILE:
+            spent = reduce(DataFrame.unionByName, reached).where(F.col("hops") < hops).select("node")
+            unspent = counted_join(links, spent, reached_count, ["node"], "left_anti", hot_nodes)
+            (links, link_count), dropped_count = materialize_counted(unspent), reached_count
+        hops, reached_count = hops + 1, reached_count + found
+        entered = counted_join(links, frontier, found, ["node"], "inner", hot_nodes)
         entered = entered.groupBy("link").agg(F.min("source").alias("source"))
-        adjacent = lookup_join(links, entered, ["link"], "inner", hot_links)
+        if (most_entered := min(found * most_links, link_count)) > MAX_BROADCAST_ROWS:
+            entered, most_entered = materialize_counted(entered)
+        adjacent = counted_join(links, entered, most_entered, ["link"], "inner", hot_links)
         adjacent = adjacent.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
         # Links run both ways, so a neighbour that was reached before lies in one of the last two levels.
         unseen = adjacent.join(frontier.unionByName(behind), "node", "left_anti")

@@ -20,6 +20,9 @@ DEFAULT_MIN_HOT_ROWS = 20_000
 MAX_SHARES = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# A lookup of narrow rows is broadcast if it is known to have at most this many.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def share_count(spark: SparkSession) -> int:
     """Into how many equal shares a shuffle divides a table."""
@@ -52,21 +55,24 @@ class HotKeys:
         if row_count <= limit:
             return cls(columns)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        sampled = rows.select(*columns).sample(fraction=fraction, seed=1)
+        return cls.among(sampled.groupBy(*columns).agg(F.count("*").alias("_rows")), columns, "_rows", limit * fraction)
+
+    @classmethod
+    def among(cls, counts: DataFrame, columns: Sequence[str], count: str, limit: float) -> HotKeys:
+        """The keys whose column ``count`` is above ``limit``, in a frame with one row per key."""
         largest = (
-            rows.select(*columns)
-            .sample(fraction=fraction, seed=1)
-            .groupBy(*columns)
-            .agg(F.count("*").alias("_sampled"))
-            .where(F.col("_sampled") > limit * fraction)
-            .orderBy(F.desc("_sampled"))
+            counts.select(*columns, count)
+            .where(F.col(count) > limit)
+            .orderBy(F.desc(count))
             .limit(MAX_SHARES)
-            .toDF(*[f"_hot_{name}" for name in columns], "_sampled")
+            .toDF(*[f"_hot_{name}" for name in columns], count)
         )
         found = largest.toArrow()
         if not found.num_rows:
-            return cls(columns)
-        shares = math.ceil(sum(found["_sampled"].to_pylist()) / (limit * fraction))
-        return cls(columns, spark.createDataFrame(found, largest.schema).drop("_sampled"), min(shares, MAX_SHARES))
+            return cls(tuple(columns))
+        shares = min(math.ceil(sum(found[count].to_pylist()) / limit), MAX_SHARES)
+        return cls(tuple(columns), counts.sparkSession.createDataFrame(found, largest.schema).drop(count), shares)
 
     def __bool__(self) -> bool:
         return self.values is not None
@@ -105,3 +111,12 @@ def lookup_join(
     return ordinary_rows.join(ordinary_lookup, keys, how).unionByName(
         hot_rows.join(F.broadcast(hot_lookup), keys, how)
     )
+
+
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, most_rows: int, keys: Sequence[str], how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """A ``lookup_join`` with a lookup of at most ``most_rows``. If those are few, ``rows`` are not shuffled at all."""
+    if most_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how, hot)

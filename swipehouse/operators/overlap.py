@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipehouse.operators.hot_keys import HotKeys, lookup_join
+from swipehouse.operators.hot_keys import MAX_BROADCAST_ROWS, HotKeys, counted_join, lookup_join
 from swipehouse.scratch import materialize, materialize_counted
 
 DEFAULT_BLOCK_ITEMS = 64
@@ -64,22 +64,22 @@ def _proposed_pairs(uses: DataFrame, min_shared: int, block_items: int) -> DataF
     )
 
 
-def _with_item_facts(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    pairs, pair_count = materialize_counted(pairs)
+def _with_item_facts(pairs: DataFrame, pair_count: int, items: DataFrame, item_count: int) -> DataFrame:
     described = pairs
     for side in ("a", "b"):
-        facts = items.toDF(*[f"{name}_{side}" for name in items.columns])
-        hot = HotKeys.find(pairs, [f"number_{side}"], pair_count)
-        described = lookup_join(described, facts, [f"number_{side}"], "inner", hot)
+        facts, keys = items.toDF(*[f"{name}_{side}" for name in items.columns]), [f"number_{side}"]
+        hot = HotKeys.find(pairs, keys, pair_count) if item_count > MAX_BROADCAST_ROWS else None
+        described = counted_join(described, facts, item_count, keys, "inner", hot)
     return described
 
 
-def _confirmed_buyers(candidates: DataFrame, broad_uses: DataFrame) -> DataFrame:
+def _confirmed_buyers(candidates: DataFrame, broad_uses: DataFrame, most_questions: int) -> DataFrame:
     """Per pair, how many buyers that just one of its items set aside do use the other."""
     unknown = "item_b, array_except(aside_a, aside_b), item_a, array_except(aside_b, aside_a)"
     sides = candidates.selectExpr("number_a", "number_b", f"stack(2, {unknown}) AS (item, unknown)")
     questions = sides.selectExpr("number_a", "number_b", "item", "explode(unknown) AS buyer")
-    answered = lookup_join(questions, broad_uses, ["item", "buyer"], "left_semi")
+    hot = HotKeys.find(questions, ["item", "buyer"], most_questions)
+    answered = lookup_join(questions, broad_uses, ["item", "buyer"], "left_semi", hot)
     return answered.groupBy("number_a", "number_b").agg(F.count("*").alias("confirmed"))
 
 
@@ -96,14 +96,16 @@ def overlapping_pairs(uses: DataFrame, min_shared: int, block_items: int = DEFAU
     breadths = uses.groupBy("buyer").agg(F.count("*").alias("breadth")).where("breadth > 1")
     pairable = materialize(lookup_join(uses, breadths, ["buyer"], "inner", hot_buyers))
     broad_uses = pairable.where(F.col("breadth") > block_items)
-    items = materialize(_item_facts(uses, broad_uses, min_shared))
+    items, item_count = materialize_counted(_item_facts(uses, broad_uses, min_shared))
 
     proposing = lookup_join(pairable, items, ["item"], "inner", hot_items).where("NOT array_contains(aside, buyer)")
-    candidates = materialize(_with_item_facts(_proposed_pairs(proposing, min_shared, block_items), items))
+    pairs, pair_count = materialize_counted(_proposed_pairs(proposing, min_shared, block_items))
+    candidates = _with_item_facts(pairs, pair_count, items, item_count)
+    confirmed = _confirmed_buyers(candidates, broad_uses, 2 * (min_shared - 1) * pair_count)
     shared = "proposers + size(array_intersect(aside_a, aside_b)) + coalesce(confirmed, 0) AS shared"
     ends = "struct(item_a AS item, buyers_a AS buyers), struct(item_b AS item, buyers_b AS buyers)"
     return (
-        candidates.join(_confirmed_buyers(candidates, broad_uses), ["number_a", "number_b"], "left")
+        candidates.join(confirmed, ["number_a", "number_b"], "left")
         .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b", shared)
         .where(F.col("shared") >= min_shared)
         .selectExpr("a.item AS item_a", "b.item AS item_b", "shared", "a.buyers AS buyers_a", "b.buyers AS buyers_b")

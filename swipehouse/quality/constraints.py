@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipehouse.operators.hot_keys import counted_join
 from swipehouse.schema import CARD_NUMBER_BYTES, REQUIRED_COLUMNS, TRANSACTION_COLUMNS, WIDTHS
+from swipehouse.scratch import materialize_counted
 
 
 def lacks_required_value() -> Column:
@@ -55,11 +57,13 @@ def check_widths(rows: DataFrame) -> DataFrame:
 
 def check_primary_key(rows: DataFrame) -> DataFrame:
     """One finding per id that is stored more than once; ``version_count`` is 1 if its rows are plain copies."""
-    versions = rows.where("transaction_id IS NOT NULL").groupBy(*TRANSACTION_COLUMNS).count()
+    repeated = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").count().where("count > 1")
+    repeated, id_count = materialize_counted(repeated.select("transaction_id"))
+    suspects = counted_join(rows, repeated, id_count, ["transaction_id"], "left_semi")
+    versions = suspects.groupBy(*TRANSACTION_COLUMNS).count()
     return (
         versions.groupBy("transaction_id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
-        .where("row_count > 1")
         .selectExpr(
             "transaction_id", "'primary_key' AS rule", "'transaction_id' AS column_name", "row_count", "version_count"
         )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipehouse.folders import locate
@@ -78,6 +78,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 def materialize_counted(rows: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows while they are written."""
+    stored, facts = materialize_observed(rows, {"rows": F.count("*")}, reader)
+    return stored, facts["rows"]
+
+
+def materialize_observed(
+    rows: DataFrame, aggregates: Mapping[str, Column], reader: SparkSession | None = None
+) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and compute named aggregates of the rows while they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), reader)
-    return stored, written.get["rows"]
+    stored = materialize(rows.observe(written, *[value.alias(name) for name, value in aggregates.items()]), reader)
+    return stored, written.get

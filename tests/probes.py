@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SimulatedStop(Exception):
@@ -29,6 +33,39 @@ def files_by_partition(stored: DataFrame) -> dict[tuple, set[str]]:
     return files
 
 
+def values_under(folder: str | Path) -> set:
+    """Every value in every Parquet file below a folder, hidden ones included."""
+    tables = [pq.ParquetFile(path).read() for path in Path(folder).rglob("*.parquet")]
+    return {value for table in tables for column in table.columns for value in column.to_pylist()}
+
+
+@dataclass
+class Work:
+    """The plans of all statements that ran in a block, writes included, and the rows that their file scans gave."""
+
+    plans: list[str] = field(default_factory=list)
+    rows_scanned: int = 0
+
+
+@contextmanager
+def recording(spark: SparkSession) -> Iterator[Work]:
+    statements, work = spark._jsparkSession.sharedState().statusStore(), Work()
+
+    def last_statement() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest = statements.executionsList().lastOption()
+        return newest.get().executionId() if newest.isDefined() else -1
+
+    before = last_statement()
+    yield work
+    for number in range(before + 1, last_statement() + 1):
+        if (statement := statements.execution(number)).isDefined():
+            work.plans.append(statement.get().physicalPlanDescription())
+            graph = statements.planGraph(number).makeDotFile(statements.executionMetrics(number))
+            scans = re.findall(r"<b>Scan parquet[^\n]*?number of output rows: ([\d,]+)", graph)
+            work.rows_scanned += sum(int(rows.replace(",", "")) for rows in scans)
+
+
 @contextmanager
 def stopping_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
     """Expect the block to be stopped just after ``owner.name`` has run that many times."""

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from swipehouse.operators import graph, overlap
+from swipehouse.operators import graph, hot_keys, overlap
 from swipehouse.session import small_frame
 from tests.compare import rows_of
+from tests.probes import recording
 
 
 def distances(memberships: list[tuple], start: int) -> dict[int, int]:
@@ -31,7 +33,11 @@ def test_components_of_a_long_chain_a_crowded_link_and_loners(spark, at_scale):
     assert sorted(found.values(), key=min) == [set(range(60)), set(range(100, 200)), {300, 301}]
 
 
-def test_nearest_sources_equal_a_search_from_each_source(spark, at_scale):
+@pytest.mark.parametrize("broadcast_limit", [1, hot_keys.MAX_BROADCAST_ROWS])
+def test_nearest_sources_equal_a_search_from_each_source(spark, at_scale, monkeypatch, broadcast_limit):
+    for module in (graph, hot_keys):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(graph, "_ROWS_PER_FILE", 1)
     ring = [(node, f"ring {(node + end) % 12}") for node in range(12) for end in (0, 1)]
     memberships = [*ring, *((node, "depot") for node in (2, *range(20, 50))), (70, "apart"), (71, "apart")]
     sources = [0, 4, 99]
@@ -46,6 +52,19 @@ def test_nearest_sources_equal_a_search_from_each_source(spark, at_scale):
     assert rows_of(found) == expected
 
 
+def test_a_long_chain_neither_shuffles_nor_rereads_a_finished_crowd(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(graph, "_ROWS_PER_FILE", 1000)
+    chain = small_frame(spark, [(-node, f"chain {node + end}") for node in range(8) for end in (0, 1)], "node long, link string")
+    memberships, sources = chain.union(spark.range(5000).selectExpr("id", "'depot'")), small_frame(spark, [(0,)], "node long")
+    with recording(spark) as short:
+        graph.nearest_sources(memberships.where("node > -3"), sources)
+    with recording(spark) as long:
+        found = graph.nearest_sources(memberships, sources)
+    assert rows_of(found)[0] == (-7, 7, 0)
+    assert 5000 < short.rows_scanned and long.rows_scanned - short.rows_scanned < 2 * 5000
+    assert not any(re.search(r"SortMergeJoin(\(skew=true\))? Inner", plan) for plan in long.plans if "source#" in plan)
+
+
 @pytest.mark.parametrize("seeds", [[1, 2], []])
 def test_page_rank_around_a_hub_equals_plain_iteration(spark, at_scale, seeds):
     ties = [*((0, node, node % 3 + 1) for node in range(1, 40)), (1, 2, 5), (50, 51, 1)]
