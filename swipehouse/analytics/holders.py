@@ -31,6 +31,9 @@ STREET_KINDS = {
     "wy": "way",
 }
 
+# Words that bring in the number of a home within a building.
+UNIT_KINDS = ("apartment", "apt", "flat", "floor", "room", "suite", "unit")
+
 
 def _monthly_usage(transactions: DataFrame, *holder: str) -> DataFrame:
     return (
@@ -55,27 +58,65 @@ def _in_any_order(words: Column) -> Column:
     return F.array_join(F.sort_array(words), " ")
 
 
-def _address_signatures(address: Column) -> Column:
-    """Texts of which two spellings of one address are likely to share at least one.
+def _with_address_parts(sightings: DataFrame) -> DataFrame:
+    """Add the ``whole`` address as sorted words, and its ``street`` with the house number, ``town`` and ``postcode``.
 
-    They are all its words; its numbers, which survive typos and added remarks; and each line with a number and a
-    kind of street, which survives a missing town or postcode.
+    Each is null where it cannot be made out. A placeholder such as ``n/a`` has none of them.
     """
     long_forms = F.map_from_arrays(F.lit(list(STREET_KINDS)), F.lit(list(STREET_KINDS.values())))
 
-    def words(text: Column) -> Column:
-        return F.transform(plain_words(text), lambda word: F.coalesce(F.try_element_at(long_forms, word), word))
+    def spelled_out(line: Column) -> Column:
+        words = F.transform(plain_words(line), lambda word: F.coalesce(F.try_element_at(long_forms, word), word))
+        return F.array_join(words, " ")
+
+    def found(text: str, pattern: str, group: int = 1) -> Column:
+        return F.nullif(F.trim(F.regexp_extract(text, pattern, group)), F.lit(""))
+
+    kinds = "|".join(STREET_KINDS.values())
+    # The street is the first line with a number and a letter, up to its last kind of street if a number came before.
+    street_and_rest = rf"(?:^|,)(?=[^,]*\d)(?=[^,]*\pL)([^,]*\d[^,]* (?:{kinds})\b|[^,]*)(.*)"
+    words = F.regexp_extract_all("lines", F.lit("[^ ,]+"), 0)
+    return (
+        sightings.withColumn("lines", F.array_join(F.transform(F.split("address", ","), spelled_out), ","))
+        .withColumn("building", F.regexp_replace("lines", rf"\b(?:{'|'.join(UNIT_KINDS)}) \w*\d\w*", ""))
+        .withColumns({"street": found("building", street_and_rest), "rest": found("building", street_and_rest, 2)})
+        .select(
+            *sightings.columns,
+            "street",
+            F.when(F.col("street").isNotNull() | (F.size(words) > 2), _in_any_order(words)).alias("whole"),
+            found("rest", r"(\pL[\pL\pM ]*)").alias("town"),
+            found("rest", r"\b(\d{4,})\b").alias("postcode"),
+        )
+    )
+
 
-    def street(line: Column) -> Column:
-        names_a_street = F.arrays_overlap(words(line), F.map_values(long_forms))
-        return F.when(line.rlike(r"\d") & names_a_street, _in_any_order(words(line)))
+def _homes(sightings: DataFrame) -> DataFrame:
+    """Memberships ``(node, link)`` such that two spellings of one name and address share a link.
 
-    numbers = F.regexp_extract_all(address, F.lit(r"\d+"), 0)
-    whole = F.array(
-        F.when(F.size(plain_words(address)) > 2, _in_any_order(words(address))),
-        F.when(F.size(numbers) > 1, _in_any_order(numbers)),
+    An identical address always links. Otherwise house number and street must agree up to one mistyped letter, and so
+    must the town or the postcode. A street without either links only if its name is known there in just one place.
+    """
+    homes = materialize(_with_address_parts(sightings.select("node", "name", "address").distinct()))
+    streets = homes.groupBy("name", "street").agg(
+        F.expr("any(town IS NULL AND postcode IS NULL)").alias("seen_bare"),
+        F.expr("min(town) <=> max(town) AND min(postcode) <=> max(postcode)").alias("in_one_place"),
+    )
+    without_one_letter = F.expr(
+        r"""transform(sequence(1, length(street)),
+                      at -> IF(substr(street, at, 1) RLIKE '\\pL' AND substr(' ' || street, at, 1) NOT RLIKE '\\d',
+                               overlay(street, '', at, 1), street))"""
+    )
+
+    def confirmed_by(place: str) -> Column:
+        return F.transform(without_one_letter, lambda spelling: F.concat(spelling, F.lit(","), place))
+
+    plain = F.array("whole", F.when(F.expr("seen_bare AND in_one_place"), F.concat("street", F.lit(","))))
+    signatures = F.concat(plain, *[F.coalesce(confirmed_by(place), F.array()) for place in ("town", "postcode")])
+    return (
+        lookup_join(homes, streets, ["name", "street"])
+        .withColumn("signature", F.explode(F.array_distinct(F.array_compact(signatures))))
+        .selectExpr("node", "concat('home:', name, ':', signature) AS link")
     )
-    return F.array_compact(F.concat(whole, F.transform(F.split(address, ","), street)))
 
 
 def resolve_holders(transactions: DataFrame) -> DataFrame:
@@ -105,12 +146,8 @@ def resolve_holders(transactions: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("rarity", "card_id", "name", "holder_name")).alias("usual"))
         .select("node", "usual.*")
     )
-    homes = (
-        lookup_join(sightings, cards, ["node", "name"], "left_semi", HotKeys.find(sightings, ["node"], row_count))
-        .where("name != ''")
-        .withColumn("signature", F.explode(_address_signatures(F.col("address"))))
-        .selectExpr("node", "concat('home:', name, ':', signature) AS link")
-    )
+    usual = lookup_join(sightings, cards, ["node", "name"], "left_semi", HotKeys.find(sightings, ["node"], row_count))
+    homes = _homes(usual.where("name != ''"))
     reissues = cards.selectExpr("node", "concat('card:', card_id) AS link")
     holders = with_component_facts(
         cards, homes.union(reissues), first=F.min(F.struct("card_id", "holder_name")), holder_cards=F.count("*")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -35,6 +36,15 @@ PEOPLE = {
     "same placeholder": [(17, "Al Test", "n/a", {})],
     "flat in one house": [(18, "Bo Test", "Flat 2, 5 Test Row, Testville", {})],
     "same flat number elsewhere": [(19, "Bo Test", "Flat 2, 9 Far Way, Newtest", {})],
+    "same numbers": [(20, "Cy Test", "12 Oak Road, Testville, 00123", {})],
+    "same numbers in another street": [(21, "Cy Test", "12 Elm Street, Testville, 00123", {})],
+    "flat and house": [(22, "Di Test", "Flat 3, 12 Oak Road, Leeds", {})],
+    "those numbers swapped": [(23, "Di Test", "Flat 12, 3 Elm Street, York", {})],
+    "common street": [(24, "Ed Test", "1 Main Street, Springfield, 11111", {})],
+    "that street in another town": [(25, "Ed Test", "1 Main Street, Shelbyville, 99999", {})],
+    "that street in either town": [(26, "Ed Test", "1 Main Street", {})],
+    "short address": [(27, "Fy Test", "Hauptstraße 5", {}), (28, "Fy Test", "Hauptstraße 5", {})],
+    "address without spaces": [(number, "Gu Test", "東京都千代田区千代田1番", {}) for number in (29, 30)],
 }
 
 
@@ -52,6 +62,35 @@ def test_cards_are_grouped_by_person(spark, at_scale):
     assert all(len(cards) == holder_cards for (_, holder_cards), cards in found.items())
 
 
+def test_precision_and_recall_among_namesakes_who_move_and_are_respelled(spark):
+    dice = random.Random(3)
+    streets = [f"{tree} {kind}" for tree in ("Alder", "Birch", "Cedar", "Maple", "Willow") for kind in ("Road", "Street")]
+
+    def home() -> tuple:
+        town = dice.randrange(4)
+        return dice.randint(1, 30), dice.choice(streets), ("Aston", "Brook", "Colby", "Derwent")[town], 10_000 + town
+
+    def spelled(number: int, street: str, town: str, postcode: int) -> str:
+        street = dice.choice([street, street.replace("Road", "Rd.").replace("Street", "St"), street[0] + street[2:]])
+        place = dice.choice([f", {town}, {postcode}"] * 8 + [f" {town.upper()} {postcode}", f", {town}", f", {postcode}"])
+        return f"{dice.choice(['', '', 'Flat 1, '])}{number} {street}{place}"
+
+    owners, rows = [], []
+    for person in range(300):
+        name, homes = f"Holder {'ABCDEFGHIJKLMNOPQRST'[person % 20]}", [home(), home()]
+        for seen_at in (homes, homes[:1], homes[1:]):
+            own = {"card_number": card(len(owners)), "card_id": f"card-{len(owners)}", "card_holder_name": name}
+            rows += [transaction(None, billing_address=spelled(*address), **own) for address in seen_at]
+            owners.append(person)
+    found = [holder_id for _, holder_id, *_ in rows_of(holders.resolve_holders(frame(spark, rows)))]
+
+    def pairs(labels) -> int:
+        return sum(size * (size - 1) for size in Counter(labels).values())
+
+    right = pairs(zip(owners, found, strict=True))
+    assert right / pairs(found) > 0.9 and right / pairs(owners) > 0.95
+
+
 @pytest.fixture(scope="module")
 def resolved(spark, sample_dir):
     return queries.holder_resolution(spark, sample_dir).toArrow()
