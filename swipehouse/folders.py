@@ -31,11 +31,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether the path is on an ordinary file system rather than in HDFS or an object store."""
-    return locate(spark, path)[0].getUri().getScheme() == "file"
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     file_system, hadoop_path = locate(spark, path)

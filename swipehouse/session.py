@@ -34,6 +34,12 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": str(cores),
+            # On a local disk the default way to commit a stream's checkpoint starts several shell commands, and adds
+            # a checksum file beside the one that Hadoop writes there anyway.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),

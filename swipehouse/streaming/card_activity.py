@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import timedelta
 from decimal import Decimal
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from swipehouse.functions.clock import month_label, month_number, time_block
 from swipehouse.functions.money import cents, money
-from swipehouse.operators.hot_keys import HotKeys, lookup_join
+from swipehouse.operators.hot_keys import HotKeys, counted_join
 from swipehouse.operators.ordered import OrderedGroups, running_total
 from swipehouse.operators.rows import with_status
 from swipehouse.schema import TIME_ORDER
-from swipehouse.scratch import materialize
+from swipehouse.scratch import materialize_counted, materialize_observed
 from swipehouse.streaming.batch_log import BatchLog, keep_latest
 from swipehouse.streaming.job import StreamJob
+from swipehouse.streaming.partitioned_log import PartitionedLog
 
 DEFAULT_SPEND_LIMIT = Decimal("1000.00")
 
@@ -26,73 +28,52 @@ class CardSessions(StreamJob):
     """Each card's bursts of activity: transactions that follow one another by at most ``gap``.
 
     Spark's session windows need a watermark, which drops late rows, and send all of a card's rows to one task.
-    Here a batch is first reduced to one piece per card and block of ``gap``, so a card's rows are bounded by the
-    time that they span. The pieces are then merged with the stored sessions near them.
+    Here the stream's state is one piece per card and block of ``gap``, so a batch updates only its own pieces. No block
+    can hold a pause that ends a session, and the result strings neighbouring pieces together.
     """
 
-    _SESSION = """
-        card_number string, session_start timestamp_ntz, session_end timestamp_ntz,
-        transaction_count bigint, cents bigint, absorbed boolean"""
+    _PIECE = """
+        card_number string, block bigint, first timestamp_ntz, last timestamp_ntz, transactions bigint, cents bigint"""
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap
-        latest = keep_latest("card_number", "session_start")
-        self.sessions = BatchLog(spark, f"{folder}/sessions", self._SESSION, latest)
+        self.pieces = BatchLog(spark, f"{folder}/pieces", self._PIECE, keep_latest("card_number", "block"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = batch.groupBy("card_number", time_block("transaction_date", self.gap).alias("block")).agg(
-            F.min("transaction_date").alias("session_start"),
-            F.max("transaction_date").alias("session_end"),
-            F.count("*").alias("transaction_count"),
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy("card_number", time_block("transaction_date", self.gap).alias("block")).agg(
+            F.min("transaction_date").alias("first"),
+            F.max("transaction_date").alias("last"),
+            F.count("*").alias("transactions"),
             F.sum(cents()).alias("cents"),
         )
-        pieces = materialize(blocks.drop("block"), self.spark)
-        stored = self._stored_near(pieces, batch_id).select(*pieces.columns)
-        both = pieces.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
-        self.sessions.add(batch_id, self._merged(both))
-
-    def _stored_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
-        reach = pieces.groupBy(F.col("card_number").alias("card")).agg(
-            (F.min("session_start") - F.lit(self.gap)).alias("earliest"),
-            (F.max("session_end") + F.lit(self.gap)).alias("latest"),
-        )
-        # Sessions only grow, so if an old entry is within reach, every later entry for that session is too.
-        within_reach = F.expr("card_number = card AND session_end >= earliest AND session_start <= latest")
-        entries = self.sessions.entries(through=batch_id - 1).join(reach, within_reach, "left_semi")
-        return self.sessions.combine(entries).where("NOT absorbed")
-
-    def _merged(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that gained a new piece, and the stored ones that now belong to an earlier start."""
-        in_order = Window.partitionBy("card_number").orderBy("session_start", "is_new")
-        reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        session = Window.partitionBy("card_number", "session")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.pieces.add(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        # However busy a card is, its pieces are bounded by the time that they span.
+        in_order = Window.partitionBy("card_number").orderBy("block")
         return (
-            pieces.withColumn("leads", F.coalesce(F.col("session_start") > reached + F.lit(self.gap), F.lit(True)))
-            .withColumn("session", F.count_if("leads").over(in_order))
-            .select(
-                "card_number",
-                "session_start",
-                F.max("session_end").over(session).alias("session_end"),
-                F.sum("transaction_count").over(session).alias("transaction_count"),
-                F.sum("cents").over(session).alias("cents"),
-                (~F.col("leads")).alias("absorbed"),
-                (F.bool_or("is_new").over(session) & F.expr("leads OR NOT is_new")).alias("changed"),
+            self.pieces.read()
+            .withColumn("after_pause", F.col("first") > F.lag("last").over(in_order) + F.lit(self.gap))
+            .withColumn("session", F.count_if("after_pause").over(in_order))
+            .groupBy("card_number", "session")
+            .agg(
+                F.min("first").alias("session_start"),
+                F.max("last").alias("session_end"),
+                F.sum("transactions").alias("transaction_count"),
+                money(F.sum("cents")).alias("total_spent"),
             )
-            .where("changed")
-            .drop("changed")
+            .drop("session")
         )
 
-    def result(self) -> DataFrame:
-        current = self.sessions.read().where("NOT absorbed")
-        return current.withColumn("total_spent", money("cents")).drop("cents", "absorbed")
-
 
 class SpendThreshold(StreamJob):
     """The transaction at which a card's completed spending in a month first reaches ``limit``.
 
-    A late row can move the crossing either way, or undo it, so completed amounts are kept. A batch counts a card's
-    month again only if it has no crossing yet, or if the batch brings a row from before the crossing.
+    A late row can move the crossing either way, or undo it, so completed amounts are kept, by month. A batch counts a
+    card's month again only if it has no crossing yet, or if the batch brings a row from before the crossing.
     """
 
     _KEYS = ("card_number", "month")
@@ -104,30 +85,31 @@ class SpendThreshold(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limit: Decimal = DEFAULT_SPEND_LIMIT):
         super().__init__(spark, folder)
         self.limit_cents = math.ceil(Decimal(str(limit)) * 100)
-        self.spending = BatchLog(spark, f"{folder}/spending", self._SPENDING)
-        self.notices = BatchLog(spark, f"{folder}/notices", self._NOTICE, keep_latest(*self._KEYS))
+        self.spending = PartitionedLog(spark, f"{folder}/spending", self._SPENDING, by="month")
+        self.notices = PartitionedLog(spark, f"{folder}/notices", self._NOTICE, by="month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         completed = with_status(stream).withColumns({"month": month_number(), "cents": cents()})
-        return completed.select(*self._KEYS, *TIME_ORDER, "cents")
+        return completed.where("month IS NOT NULL").select(*self._KEYS, *TIME_ORDER, "cents")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.spending.add(batch_id, batch)
-        in_play = F.col("month").isin([row.month for row in arrived.select("month").distinct().collect()])
-        notices = self.notices.combine(self.notices.entries(through=batch_id - 1).where(in_play))
-        undecided = (
+        arrived, facts = materialize_observed(batch, {"months": F.to_json(F.collect_set("month"))}, self.spark)
+        months = json.loads(facts["months"])
+        self.spending.add(batch_id, arrived, months)
+        undecided, key_count = materialize_counted(
             arrived.groupBy(*self._KEYS)
             .agg(F.min("transaction_date").alias("earliest"))
-            .join(notices, list(self._KEYS), "left")
+            .join(keep_latest(*self._KEYS)(self.notices.entries(months, before=batch_id)), list(self._KEYS), "left")
             .where("crossing IS NULL OR earliest <= crossing.transaction_date")
             .selectExpr(*self._KEYS, "crossing IS NOT NULL AS noticed")
         )
-        self.notices.add(batch_id, self._recounted(self.spending.entries(batch_id).where(in_play), undecided))
+        spending = self.spending.entries(months, before=batch_id + 1)
+        self.notices.add(batch_id, self._recounted(spending, undecided, key_count), months)
 
-    def _recounted(self, spending: DataFrame, undecided: DataFrame) -> DataFrame:
+    def _recounted(self, spending: DataFrame, undecided: DataFrame, key_count: int) -> DataFrame:
         """The crossings of the undecided months; a null one withdraws an earlier notice."""
         hot = HotKeys.find(spending, self._KEYS)
-        concerned = lookup_join(spending, undecided, self._KEYS, "inner", hot)
+        concerned = counted_join(spending, undecided, key_count, self._KEYS, "inner", hot)
         crossing = F.when(F.col("total") >= self.limit_cents, F.struct(*TIME_ORDER, "total"))
         return (
             OrderedGroups.of(concerned, self._KEYS, TIME_ORDER, hot=hot)
@@ -139,7 +121,7 @@ class SpendThreshold(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        crossed = self.notices.read().where("crossing IS NOT NULL")
+        crossed = keep_latest(*self._KEYS)(self.notices.entries()).where("crossing IS NOT NULL")
         return crossed.select(
             "card_number",
             month_label("month").alias("month"),

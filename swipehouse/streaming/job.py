@@ -7,7 +7,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from swipehouse.folders import is_mounted
 from swipehouse.scratch import scope
 from swipehouse.session import session_settings
 from swipehouse.streaming.arrivals import as_arrivals
@@ -20,15 +19,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted disk, Spark's default way to commit a checkpoint file starts several shell commands, and adds a
-# checksum file beside the one that Hadoop writes there anyway.
-_ON_MOUNTED_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 class StreamJob(ABC):
     """A job that resumes from ``folder``, which must be on shared storage, without losing or repeating a row."""
@@ -69,8 +59,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        defaults = _STATE_ON_DISK | (_ON_MOUNTED_DISK if is_mounted(self.spark, self.folder) else {})
-        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        settings = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         with session_settings(self.spark, settings):

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from swipehouse.analytics.settlement import SETTLEMENT_PERIOD, match_settlements, settlement_events
 from swipehouse.fraud.alerts import awaits_alert
 from swipehouse.functions.money import cents, money_sum
-from swipehouse.operators.changes import ChangedIds, is_deletion
-from swipehouse.operators.hot_keys import HotKeys
+from swipehouse.operators.changes import is_deletion
+from swipehouse.operators.hot_keys import counted_join
 from swipehouse.operators.rows import has_status
 from swipehouse.schema import CHANGE_SCHEMA, FAILED, ddl
-from swipehouse.scratch import materialize_counted
+from swipehouse.scratch import materialize, materialize_counted
 from swipehouse.streaming.arrivals import first_seen
 from swipehouse.streaming.batch_log import BatchLog, keep_latest
 from swipehouse.streaming.job import StreamJob
@@ -42,8 +42,9 @@ class FraudAlerts(StreamJob):
 class SettlementMatch(StreamJob):
     """Each pending insert with its settlement, or with nulls for as long as none has come within ``period``.
 
-    Either side can arrive first and arbitrarily late, so both are kept, and each batch matches again just the
-    transactions that it mentions.
+    Either side can arrive first and arbitrarily late. The stream's state holds each transaction's first opening and
+    first settlement, which decide nearly all matches as changes arrive. A transaction that they do not decide, such as
+    one that was opened twice, is marked, and the result matches it from its logged events.
     """
 
     _EVENT = """
@@ -51,25 +52,48 @@ class SettlementMatch(StreamJob):
         transaction_status string, transaction_amount double, opens boolean"""
     _MATCH = """
         change_id bigint, transaction_id bigint, opened_at timestamp_ntz, pending_amount double,
-        settled_at timestamp_ntz, settled_status string, settled_amount double"""
+        settled_at timestamp_ntz, settled_status string, settled_amount double, decided boolean"""
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = SETTLEMENT_PERIOD):
         super().__init__(spark, folder)
         self.period = period
         self.events = BatchLog(spark, f"{folder}/events", self._EVENT)
-        self.matches = BatchLog(spark, f"{folder}/matches", self._MATCH, keep_latest("change_id"))
+        self.matches = BatchLog(spark, f"{folder}/matches", self._MATCH, keep_latest("transaction_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return settlement_events(stream)
+        events = settlement_events(stream).withColumn("event", F.struct("*"))
+        states = events.groupBy("transaction_id").agg(
+            F.expr("min(event) FILTER (WHERE opens) AS opening"),
+            F.expr("min(event) FILTER (WHERE NOT opens) AS settlement"),
+            F.expr("max(change_id) FILTER (WHERE opens) AS last_opening"),
+            F.expr("max(change_id) FILTER (WHERE NOT opens) AS last_settlement"),
+        )
+        opened_at = F.col("opening.changed_at")
+        in_time = F.col("settlement.changed_at").between(opened_at, opened_at + F.lit(self.period))
+        settled, no_other = F.when(in_time, F.col("settlement")), F.expr("settlement.change_id <=> last_settlement")
+        match = F.struct(
+            "opening.change_id",
+            "transaction_id",
+            opened_at.alias("opened_at"),
+            F.col("opening.transaction_amount").alias("pending_amount"),
+            settled["changed_at"].alias("settled_at"),
+            settled["transaction_status"].alias("settled_status"),
+            settled["transaction_amount"].alias("settled_amount"),
+            (F.expr("opening.change_id = last_opening") & (in_time | no_other)).alias("decided"),
+        )
+        matches = states.where("opening IS NOT NULL").select(match.alias("match"))
+        return matches.unionByName(events.select("event"), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        mentioned = ChangedIds.of(self.events.add(batch_id, batch))
-        concerned, row_count = materialize_counted(mentioned.among(self.events.entries(batch_id)).drop("batch_id"))
-        hot = HotKeys.find(concerned, ["transaction_id"], row_count)
-        self.matches.add(batch_id, match_settlements(concerned, self.period, hot))
+        batch = materialize(batch, self.spark)
+        self.events.add(batch_id, batch.where("event IS NOT NULL").select("event.*"))
+        self.matches.add(batch_id, batch.where("match IS NOT NULL").select("match.*"))
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        matches = self.matches.read()
+        marked, id_count = materialize_counted(matches.where("NOT decided").select("transaction_id"))
+        events = counted_join(self.events.read(), marked, id_count, ["transaction_id"], "left_semi")
+        return match_settlements(events, self.period).unionByName(matches.where("decided").drop("decided"))
 
 
 class IssuerWindows(StreamJob):

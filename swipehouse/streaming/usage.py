@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipehouse.folders import read_note, write_finished, write_note
 from swipehouse.functions.clock import month_label, month_number
 from swipehouse.functions.money import cents, money
 from swipehouse.operators.changes import ChangedIds, is_deletion, newest_changes
-from swipehouse.operators.hot_keys import HotKeys
+from swipehouse.operators.hot_keys import counted_join
 from swipehouse.operators.rows import has_status
-from swipehouse.operators.usage import attach_usage, card_usage, monthly_summary
+from swipehouse.operators.usage import card_usage, monthly_summary
 from swipehouse.schema import CHANGE_SCHEMA, COMPLETED, INSERT, USAGE_FIELDS, ddl
-from swipehouse.scratch import materialize, materialize_counted
+from swipehouse.scratch import materialize, materialize_observed, scope
 from swipehouse.streaming.arrivals import first_seen
 from swipehouse.streaming.batch_log import BatchLog, keep_latest
 from swipehouse.streaming.job import StreamJob
+from swipehouse.streaming.partitioned_log import PartitionedLog
 
 # What is known before the stream begins counts as a batch, and as changes, older than any real one.
 _OPENING_BATCH, _OPENING_CHANGE = -1, -(2**63)
@@ -62,29 +66,47 @@ class CompletedUsage(StreamJob):
     """Completed spending per month and card, starting from ``transactions`` and following their change stream.
 
     A change that is a transaction's newest takes back what that transaction had added and adds its own share.
-    Only changed transactions are remembered; others are looked up in ``transactions``, which must not change.
+    What each transaction adds is kept in ranges of ids, with about ``part_rows`` in each, and a batch reads only the
+    ranges of its own ids. ``transactions`` is read at the first start alone, so it may change afterwards.
     """
 
+    _SHARE = """
+        transaction_id bigint, change_id bigint, adds struct<month int, card_number string, cents bigint>, part bigint"""
     _TOTALS = "month int, card_number string, transaction_count bigint, cents bigint"
 
-    def __init__(self, transactions: DataFrame, folder: str):
+    def __init__(self, transactions: DataFrame, folder: str, part_rows: int = 4_000_000):
         super().__init__(transactions.sparkSession, folder)
-        self.opening = transactions.select(
-            "transaction_id", F.lit(_OPENING_CHANGE).alias("change_id"), _contribution(F.lit(True))
-        )
-        self.changes = BatchLog(self.spark, f"{folder}/changes", ddl(self.opening.schema), newest_changes)
+        self.transactions, self.part_rows, self._width_note = transactions, part_rows, f"{folder}/ids_per_part"
+        self.shares = PartitionedLog(self.spark, f"{folder}/shares", self._SHARE, by="part")
         self.totals = BatchLog(self.spark, f"{folder}/totals", self._TOTALS, _net_totals, first_batch=_OPENING_BATCH)
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr(f"transaction_id DIV {int(read_note(self.spark, self._width_note))}"))
+
     def prepare(self) -> None:
-        if not self.totals.has(_OPENING_BATCH):
-            self.totals.add(_OPENING_BATCH, _signed_totals(self.opening.withColumn("sign", F.lit(1))))
+        if self.totals.has(_OPENING_BATCH):
+            return
+        opening = self.transactions.select(
+            "transaction_id", F.lit(_OPENING_CHANGE).alias("change_id"), _contribution(F.lit(True))
+        )
+        with scope():
+            opening = materialize(opening.where("adds IS NOT NULL"))
+            if not read_note(self.spark, self._width_note):
+                ids = ChangedIds.of(opening)
+                spacing = ((ids.high or 0) - (ids.low or 0)) // max(ids.at_most, 1)
+                write_note(self.spark, self._width_note, str(min(max(spacing, 1) * self.part_rows, 2**62)))
+            self.shares.add(_OPENING_BATCH, self._with_part(opening.where("transaction_id IS NOT NULL")), parts=[])
+            self.totals.add(_OPENING_BATCH, _signed_totals(opening.withColumn("sign", F.lit(1))))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("transaction_id", "change_id", _contribution(~is_deletion()))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.changes.add(batch_id, newest_changes(batch))
-        known = self.opening.unionByName(self.changes.entries(through=batch_id - 1).drop("batch_id"))
+        touched = {"parts": F.to_json(F.collect_set("part"))}
+        arrived, facts = materialize_observed(self._with_part(newest_changes(batch)), touched, self.spark)
+        parts = json.loads(facts["parts"])
+        self.shares.add(batch_id, arrived, parts)
+        known = self.shares.entries(parts, before=batch_id).select("transaction_id", "change_id", "adds")
         standing = newest_changes(ChangedIds.of(arrived).among(known))
         corrections = (
             arrived.join(standing.toDF("transaction_id", "standing_id", "added"), "transaction_id", "left")
@@ -102,7 +124,8 @@ class CompletedUsage(StreamJob):
 class UsageEnrichment(StreamJob):
     """Each inserted transaction of a change stream, once, beside its card's usage in the month before.
 
-    Usage is measured over the fixed table ``transactions``, once per start.
+    Usage is measured over ``transactions`` once per start, and stored by month. A batch reads only its own months,
+    and of those only its own cards go into the join.
     """
 
     _SHOWN = ("change_id", "transaction_id", "card_number", "transaction_date", "transaction_amount")
@@ -110,20 +133,25 @@ class UsageEnrichment(StreamJob):
 
     def __init__(self, transactions: DataFrame, folder: str):
         super().__init__(transactions.sparkSession, folder)
-        self.transactions, self.usage = transactions, None
+        self.transactions, self.usage, self._usage_folder = transactions, None, f"{folder}/usage"
         fields = [CHANGE_SCHEMA[name] for name in self._SHOWN] + USAGE_FIELDS
         self.enriched = BatchLog(self.spark, f"{folder}/enriched", ddl(fields))
 
     def prepare(self) -> None:
-        self.usage = materialize(card_usage(self.transactions.withColumn("month", month_number()), self._KEYS))
+        usage = card_usage(self.transactions.withColumn("month", month_number()), self._KEYS)
+        write_finished(usage, self._usage_folder, "month")
+        self.usage = self.spark.read.schema(usage.schema).parquet(self._usage_folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_seen(stream.where(F.col("op") == INSERT).select(*self._SHOWN), "change_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows, row_count = materialize_counted(batch.withColumn("month", month_number() - 1), self.spark)
-        hot = HotKeys.find(rows, self._KEYS, row_count)
-        self.enriched.add(batch_id, attach_usage(rows, self.usage, self._KEYS, hot).drop("month"))
+        facts = {"rows": F.count("*"), "months": F.to_json(F.collect_set("month"))}
+        rows, facts = materialize_observed(batch.withColumn("month", month_number() - 1), facts, self.spark)
+        months = self.usage.where(F.col("month").isin(json.loads(facts["months"])))
+        usage = counted_join(months, rows.select(*self._KEYS).distinct(), facts["rows"], self._KEYS, "left_semi")
+        enriched = counted_join(rows, usage, facts["rows"], self._KEYS, "left")
+        self.enriched.add(batch_id, enriched.drop("month"))
 
     def result(self) -> DataFrame:
         return self.enriched.read()

@@ -1,26 +1,33 @@
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from swipehouse.months import Month
 from swipehouse.operators.rows import with_period
-from swipehouse.schema import CHANGE_SCHEMA, TRANSACTION_SCHEMA
+from swipehouse.schema import CHANGE_SCHEMA, TRANSACTION_SCHEMA, WAREHOUSE_SCHEMA
 from swipehouse.session import small_frame
 from swipehouse.sources.snapshot import Snapshot
 from swipehouse.streaming import card_activity, loading, monitoring, queries, usage
 from swipehouse.streaming.arrivals import as_arrivals, read_arrivals
 from swipehouse.streaming.batch_log import BatchLog, keep_latest
 from swipehouse.streaming.job import StreamJob
+from swipehouse.streaming.partitioned_log import PartitionedLog
+from swipehouse.warehouse.merge import merge_changes
 from swipehouse.warehouse.table import scratch_table
 from tests.compare import assert_matches_sql, assert_same, duck, rows_of
-from tests.made_up import change, frame, transaction
-from tests.probes import stopping_after
+from tests.made_up import as_table, change, frame, transaction
+from tests.probes import recording, stopping_after
 
 
 @pytest.fixture
@@ -139,6 +146,66 @@ def test_a_batch_log_combines_old_batches_and_ignores_unfinished_ones(spark, tmp
 
 
 def test_taken_back_amounts_survive_the_combining_of_batches(awkward, tmp_path):
-    job = usage.CompletedUsage(awkward.transactions(), str(tmp_path))
-    job.changes, job.totals = (replace(log, combine_every=1) for log in (job.changes, job.totals))
+    job = usage.CompletedUsage(awkward.transactions(), str(tmp_path), part_rows=100)
+    job.shares, job.totals = replace(job.shares, fold=2), replace(job.totals, combine_every=1)
     assert_matches_sql(job.replay(awkward.changes()), queries.stream_completed_usage, awkward.folder)
+
+
+def test_completed_usage_follows_a_correction_that_was_also_merged_into_its_table(spark, tmp_path):
+    table = scratch_table(spark, holding=with_period(frame(spark, [transaction(1)])))
+    usage.CompletedUsage(table.read(), str(tmp_path)).prepare()
+    correction = [change(1, "update", transaction(1, transaction_amount=99.0))]
+    merge_changes(table, frame(spark, correction, CHANGE_SCHEMA))
+    totals = deliver(usage.CompletedUsage(table.read(), str(tmp_path)), correction, CHANGE_SCHEMA)
+    assert rows_of(totals.select("transaction_count", "total_spent")) == [(1, Decimal("99.00"))]
+
+
+def test_a_partitioned_log_opens_few_folders_and_a_replayed_batch_replaces_itself(spark, tmp_path):
+    log = PartitionedLog(spark, str(tmp_path), "part int, value int", by="part", fold=2)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        log.add(batch_id, small_frame(spark, [(-1, batch_id), (batch_id, 0)], log.schema), [-1, batch_id])
+    assert rows_of(log.entries([-1]).select("value", "batch_id")) == [(number, number) for number in range(6)]
+    assert {Path(file).parent.name for file in log.entries([-1]).inputFiles()} == {"written=3", "written=5"}
+    assert (log.entries().count(), log.entries([-1, 2, 3], before=3).count()) == (12, 4)
+
+
+@pytest.fixture(scope="module")
+def monthly_deliveries(tmp_path_factory) -> Path:
+    """Twenty-one files of changes, each for a month and a range of ids of its own, and the rows that they start from."""
+    folder, source = tmp_path_factory.mktemp("deliveries"), []
+    (folder / "inbox").mkdir()
+    for number in range(21):
+        rows = [transaction(4 * number + n, f"{Month(2024, 1).shifted(number).label}-05 0{n}:00") for n in range(4)]
+        changes = [change(8 * number + n, "insert", row | {"transaction_status": "Pending"}) for n, row in enumerate(rows)]
+        changes += [change(8 * number + 4 + n, "update", row | {"transaction_amount": 600.0}) for n, row in enumerate(rows)]
+        pq.write_table(as_table(changes, CHANGE_SCHEMA), path := folder / "inbox" / f"{number}.parquet")
+        os.utime(path, (time.time() - 100 + number,) * 2)
+        source += rows
+    pq.write_table(as_table(source, WAREHOUSE_SCHEMA), folder / "source.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "new_job",
+    [
+        lambda source, folder: monitoring.SettlementMatch(source.sparkSession, folder),
+        lambda source, folder: card_activity.CardSessions(source.sparkSession, folder),
+        lambda source, folder: card_activity.SpendThreshold(source.sparkSession, folder),
+        lambda source, folder: usage.CompletedUsage(source, folder, part_rows=4),
+        usage.UsageEnrichment,
+        lambda source, folder: loading.ChangeMerge(scratch_table(source.sparkSession, holding=source), folder),
+    ],
+    ids=["settlements", "sessions", "threshold", "completed usage", "enrichment", "merge"],
+)
+def test_a_batch_reads_no_more_after_twenty_unrelated_ones(spark, monthly_deliveries, tmp_path, monkeypatch, new_job):
+    job = new_job(spark.read.parquet(str(monthly_deliveries / "source.parquet")), str(tmp_path))
+    store, rows_read = job.store, []
+
+    def store_and_measure(batch: DataFrame, batch_id: int) -> None:
+        with recording(spark) if batch_id in (1, 20) else nullcontext() as work:
+            store(batch, batch_id)
+        rows_read.append(work and work.rows_scanned)
+
+    monkeypatch.setattr(job, "store", store_and_measure)
+    assert not job.catch_up(read_arrivals(spark, str(monthly_deliveries / "inbox"), CHANGE_SCHEMA, 1), partitions=1).isEmpty()
+    assert len(rows_read) == 21 and rows_read[20] <= rows_read[1] < 84
