@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from swipehouse.session import small_frame
 
-SECRET_VARIABLE = "SWIPEHOUSE_SECRET"
+# The secret behind card tokens, which must never change; the key of the encrypted table; and the key that it replaces.
+SECRET_VARIABLE, KEY_VARIABLE, OLD_KEY_VARIABLE = "SWIPEHOUSE_SECRET", "SWIPEHOUSE_KEY", "SWIPEHOUSE_OLD_KEY"
 
 # Block size and padding bytes of HMAC-SHA-256 (RFC 2104).
 _BLOCK_BYTES, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
@@ -25,12 +26,18 @@ class Secret:
 
     def __post_init__(self) -> None:
         if not self.text:
-            raise ValueError(f"A secret is needed: pass one or set {SECRET_VARIABLE}")
+            raise ValueError("A secret is needed, and it must not be empty")
 
     @classmethod
-    def resolve(cls, text: str | None = None) -> Secret:
+    def resolve(cls, text: str | None = None, variable: str = SECRET_VARIABLE) -> Secret:
         """The given secret, or else the one in the environment. There is no default."""
-        return cls(os.environ.get(SECRET_VARIABLE, "") if text is None else text)
+        if text is None and not os.environ.get(variable):
+            raise ValueError(f"A secret is needed: pass one or set {variable}")
+        return cls(os.environ[variable] if text is None else text)
+
+    def derived(self, purpose: str) -> Secret:
+        """Another secret, which does not reveal this one."""
+        return Secret(self.key(purpose).hex())
 
     def key(self, purpose: str) -> bytes:
         return hmac.digest(self.text.encode(), purpose.encode(), "sha256")

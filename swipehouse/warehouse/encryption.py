@@ -13,6 +13,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from swipehouse.functions.secrets import Secret
 from swipehouse.operators.rows import conform, with_period
 from swipehouse.schema import WAREHOUSE_SCHEMA
+from swipehouse.warehouse.partitions import Partition, in_partitions, partitions_of
 from swipehouse.warehouse.table import WarehouseTable
 
 CIPHER_COLUMNS = {"card_number": "card_number_cipher", "cvv_code": "cvv_cipher"}
@@ -42,20 +43,39 @@ def encrypt(transactions: DataFrame, secret: Secret) -> DataFrame:
     return _with_key(transactions, secret).withColumns(ciphers).withColumnsRenamed(CIPHER_COLUMNS).drop("_key")
 
 
+def _decrypted(name: str) -> Column:
+    return F.aes_decrypt(CIPHER_COLUMNS[name], "_key", F.lit("GCM"), aad=_binding(name))
+
+
 def decrypt(protected: DataFrame, secret: Secret) -> DataFrame:
     """Add the two clear columns beside their ciphers."""
-    clear = {
-        name: F.aes_decrypt(cipher, "_key", F.lit("GCM"), aad=_binding(name)).cast("string")
-        for name, cipher in CIPHER_COLUMNS.items()
-    }
+    clear = {name: _decrypted(name).cast("string") for name in CIPHER_COLUMNS}
     return _with_key(protected, secret).withColumns(clear).drop("_key")
 
 
 def store_encrypted(transactions: DataFrame, table: WarehouseTable, secret: Secret) -> None:
     """Replace the months of ``transactions`` in a table that has ``PROTECTED_SCHEMA``."""
-    rows, cores = conform(transactions), table.spark.sparkContext.defaultParallelism
-    # Encrypting a row costs far more than moving it, so an input of few files is first spread over all cores.
-    if len(rows.inputFiles()) < cores:
-        rows = rows.repartition(cores, "transaction_id")
     table.ensure()
-    table.replace_partitions(with_period(encrypt(rows, secret)))
+    table.replace_partitions(with_period(encrypt(conform(transactions), secret)))
+
+
+def _opened(name: str) -> Column:
+    """The clear bytes of a cipher column, or null if the row's key does not open it."""
+    return F.try_aes_decrypt(CIPHER_COLUMNS[name], "_key", F.lit("GCM"), aad=_binding(name))
+
+
+def rotate_key(table: WarehouseTable, old: Secret, new: Secret) -> set[Partition]:
+    """Encrypt under ``new`` whatever is not yet, and return the partitions rewritten. No row is shuffled.
+
+    A value that opens with neither key fails the job before the table is touched. After a stop, run it again.
+    """
+    if old == new:
+        raise ValueError("The new key must differ from the old one")
+    table.finish_rewrite()
+    tried = _with_key(table.read(), new).withColumns({name: _opened(name) for name in CIPHER_COLUMNS})
+    unopened = " OR ".join(f"{name} IS NULL AND {cipher} IS NOT NULL" for name, cipher in CIPHER_COLUMNS.items())
+    if due := partitions_of(tried.where(unopened)):
+        clear = {name: F.coalesce(name, _decrypted(name)) for name in CIPHER_COLUMNS}
+        rows = _with_key(tried.where(in_partitions(due)), old).withColumns(clear).drop(*CIPHER_COLUMNS.values())
+        table.rewrite(due, encrypt(rows, new))
+    return due

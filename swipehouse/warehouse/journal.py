@@ -1,8 +1,8 @@
-"""The note that lets a table's rewrite be finished after a stop.
+"""The note and the rows that let a table's rewrite be finished after a stop.
 
 Spark deletes a partition before it moves the replacement in, so a stop in between would lose the only copy of its
 rows. A rewrite therefore stores its new rows first and then leaves this note. It lies beside the table's data, so it
-outlasts the cluster and its catalog.
+outlasts the cluster and its catalog. Once a rewrite is finished or given up, the journal holds no rows.
 """
 
 from __future__ import annotations
@@ -10,18 +10,19 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from swipehouse.folders import read_note, write_note
-from swipehouse.scratch import OwnFolder
+from swipehouse.folders import read_note, write_finished, write_note
 from swipehouse.warehouse.partitions import Partition
 
+# Like a note that was cut short, this one promises nothing, and shows that the journal may hold rows.
+_BEGUN = "begun"
+
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The rows in ``folder`` are to be the whole content of ``partitions``, in so many files if that is given."""
+    """The journal's rows are to be the whole content of ``partitions``, in so many files if that is given."""
 
-    folder: str
     partitions: set[Partition]
     file_counts: dict[Partition, int]
 
@@ -29,14 +30,15 @@ class Rewrite:
 class Journal:
     def __init__(self, spark: SparkSession, table_location: str):
         # Readers of the table skip a folder whose name begins with an underscore.
-        self._spark, self._folder = spark, f"{table_location}/_journal"
-        self._note = f"{self._folder}/pending.json"
+        self._spark, self._note = spark, f"{table_location}/_journal/pending.json"
+        self.rows_folder = f"{table_location}/_journal/rows"
 
-    def new_folder(self) -> OwnFolder:
-        return OwnFolder(self._spark, self._folder, "rows")
+    def store(self, rows: DataFrame) -> None:
+        write_note(self._spark, self._note, _BEGUN)
+        write_finished(rows, self.rows_folder)
 
     def promise(self, rewrite: Rewrite) -> None:
-        content = [rewrite.folder, list(rewrite.partitions), list(rewrite.file_counts.items())]
+        content = [list(rewrite.partitions), list(rewrite.file_counts.items())]
         write_note(self._spark, self._note, json.dumps(content) + "\n")
 
     def pending(self) -> Rewrite | None:
@@ -44,8 +46,11 @@ class Journal:
         note = read_note(self._spark, self._note)
         if not note.endswith("\n"):
             return None
-        folder, partitions, file_counts = json.loads(note)
-        return Rewrite(folder, set(map(tuple, partitions)), {tuple(partition): n for partition, n in file_counts})
-
-    def mark_finished(self) -> None:
-        write_note(self._spark, self._note, "")
+        partitions, file_counts = json.loads(note)
+        return Rewrite(set(map(tuple, partitions)), {tuple(partition): n for partition, n in file_counts})
+
+    def clear(self) -> None:
+        """Withdraw any promise, then store no rows, so that no copy outlives a redaction or a change of key."""
+        if read_note(self._spark, self._note):
+            self.store(self._spark.range(0))
+            write_note(self._spark, self._note, "")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipehouse.functions.secrets import Secret
 from swipehouse.months import Month
 from swipehouse.operators.rows import with_period
-from swipehouse.schema import OPTIONAL_COLUMNS
+from swipehouse.schema import OPTIONAL_COLUMNS, WAREHOUSE_SCHEMA
 from swipehouse.scratch import new_folder
 from swipehouse.sources.snapshot import DEFAULT_RUN_DATE, Snapshot
 from swipehouse.warehouse import compaction, encryption, merge, repair, retention, staging
@@ -82,10 +82,26 @@ def encrypt_card_fields(spark: SparkSession, data_dir: str, secret: str | None =
     return encryption.decrypt(table.read(), key).select("transaction_id", *columns.values(), *columns)
 
 
+def rotate_card_key(
+    spark: SparkSession, data_dir: str, old_key: str | None = None, new_key: str | None = None
+) -> DataFrame:
+    """The encrypted table after it was moved to a new key, beside what that key reads from it."""
+    new = Secret.resolve(new_key)
+    old = Secret(old_key) if old_key else new.derived("retired key")
+    table = scratch_table(spark, schema=encryption.PROTECTED_SCHEMA)
+    encryption.store_encrypted(Snapshot(spark, data_dir).transactions(), table, old)
+    encryption.rotate_key(table, old, new)
+    return encryption.decrypt(table.read(), new).select(*WAREHOUSE_SCHEMA.names, *encryption.CIPHER_COLUMNS.values())
+
+
 def redact_old_transactions(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, months_kept: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    months_kept: int = 12,
+    secret: str | None = None,
 ) -> DataFrame:
     """The warehouse table after card secrets and personal details were removed from rows over a year old."""
     table = scratch_table(spark, holding=Snapshot(spark, data_dir).warehouse())
-    retention.redact(table, before=Month.of(run_date).shifted(-months_kept).start)
+    retention.redact(table, Month.of(run_date).shifted(-months_kept).start, Secret.resolve(secret))
     return table.read()

@@ -4,29 +4,49 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipehouse.functions.clock import wall_clock
-from swipehouse.functions.text import masked_card
+from swipehouse.functions.secrets import Secret
+from swipehouse.months import Month
 from swipehouse.warehouse.partitions import Partition, in_partitions, partitions_of
 from swipehouse.warehouse.table import WarehouseTable
 
 ERASED_COLUMNS = ("card_holder_name", "card_expiry", "cvv_code", "billing_address", "shipping_address")
 
+# A token has the width of a card number: this mark, ten characters of a keyed digest, and the last four digits.
+_TOKEN_MARK = "~~"
+_TOKEN_PATTERN = rf"(?s)\A{_TOKEN_MARK}[A-Za-z0-9+/]{{10}}.{{0,4}}\z"
 
-def redacted(rows: DataFrame, before: date) -> DataFrame:
-    """In rows dated before ``before``, erase the personal columns and mask the card number; ``card_id`` stays."""
-    old = F.col("transaction_date") < wall_clock(before)
-    replacements = dict.fromkeys(ERASED_COLUMNS, F.lit(None)) | {"card_number": masked_card()}
-    return rows.withColumns({name: F.when(old, new).otherwise(F.col(name)) for name, new in replacements.items()})
 
+def _is_old(before: date) -> Column:
+    """By the date, else the time of entry, else the stored period. A row of unknown age cannot be shown to be recent."""
+    dated = F.coalesce("transaction_date", "created_at") < wall_clock(before)
+    filed = F.expr("bigint(year) * 12 + coalesce(month, 12) - 1") < Month.of(before).number
+    return F.coalesce(dated, filed, F.lit(True))
 
-def redact(table: WarehouseTable, before: date) -> set[Partition]:
+
+def _shows_card() -> Column:
+    return ~F.col("card_number").rlike(_TOKEN_PATTERN)
+
+
+def redacted(rows: DataFrame, before: date, secret: Secret) -> DataFrame:
+    """In rows older than ``before``, erase the personal columns and put a token for the card number.
+
+    A card has one token and no other card shares it, so usage per card stays right. ``card_id`` is kept.
+    """
+    digest = F.base64(F.unhex(secret.digest(rows.sparkSession, "redacted card", F.col("card_number"))))
+    token = F.concat(F.lit(_TOKEN_MARK), F.left(digest, F.lit(10)), F.right("card_number", F.lit(4)))
+    old = _is_old(before)
+    card_number = F.when(old & _shows_card(), token).otherwise(F.col("card_number"))
+    return rows.withColumns({name: F.when(~old, F.col(name)) for name in ERASED_COLUMNS} | {"card_number": card_number})
+
+
+def redact(table: WarehouseTable, before: date, secret: Secret) -> set[Partition]:
     """Redact the table for good and return the partitions rewritten: those that still had something to remove."""
     table.finish_rewrite()
     stored = table.read()
-    revealing = F.coalesce(*ERASED_COLUMNS).isNotNull() | (F.col("card_number") != masked_card())
-    if due := partitions_of(stored.where((F.col("transaction_date") < wall_clock(before)) & revealing)):
-        table.rewrite(due, redacted(stored.where(in_partitions(due)), before))
+    if due := partitions_of(stored.where(_is_old(before) & (F.coalesce(*ERASED_COLUMNS).isNotNull() | _shows_card()))):
+        table.rewrite(due, redacted(stored.where(in_partitions(due)), before, secret))
     return due

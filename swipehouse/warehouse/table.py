@@ -106,10 +106,10 @@ class WarehouseTable:
     def read(self) -> DataFrame:
         """The table's rows. A rewrite that was promised but cut short is shown as if it had finished."""
         self.spark.catalog.refreshTable(self.sql_name)
-        stored = self.spark.table(self.sql_name)
-        if (pending := self._journal().pending()) is None:
+        stored, journal = self.spark.table(self.sql_name), self._journal()
+        if (pending := journal.pending()) is None:
             return stored
-        return stored.where(~in_partitions(pending.partitions)).unionByName(self._promised_rows(pending))
+        return stored.where(~in_partitions(pending.partitions)).unionByName(self._promised_rows(journal))
 
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrite()
@@ -147,31 +147,28 @@ class WarehouseTable:
         journal = self._journal()
         if journal.pending():
             raise RuntimeError(f"{self.name} has an unfinished rewrite; call finish_rewrite before reading it")
-        folder = journal.new_folder()
         try:
-            filled = partitions_written(rows, lambda watched: write_finished(watched, folder.path))
-            if strays := filled.difference(partitions):
+            if strays := partitions_written(rows, journal.store).difference(partitions):
                 raise ValueError(f"Rows for {strays} would wipe out partitions that are not being rewritten")
         except Exception:
-            folder.discard()
+            journal.clear()
             raise
-        journal.promise(Rewrite(folder.path, set(partitions), dict(file_counts or {})))
+        journal.promise(Rewrite(set(partitions), dict(file_counts or {})))
         self.finish_rewrite()
-        folder.discard()
 
     def finish_rewrite(self) -> None:
-        """Carry out the promised rewrite, if there is one. Every step can be repeated."""
+        """Carry out the promised rewrite, or give up one that never got that far. Every step can be repeated."""
         journal = self._journal()
         if pending := journal.pending():
-            rows, file_counts = self._promised_rows(pending), pending.file_counts
+            rows, file_counts = self._promised_rows(journal), pending.file_counts
             self._replace(pending.partitions, dealt_into_files(rows, file_counts) if file_counts else rows)
-            journal.mark_finished()
+        journal.clear()
 
     def _journal(self) -> Journal:
         return Journal(self.spark, self._details()["Location"])
 
-    def _promised_rows(self, pending: Rewrite) -> DataFrame:
-        return self.spark.read.schema(self.spark.table(self.sql_name).schema).parquet(pending.folder)
+    def _promised_rows(self, journal: Journal) -> DataFrame:
+        return self.spark.read.schema(self.spark.table(self.sql_name).schema).parquet(journal.rows_folder)
 
     def _replace(self, partitions: set[Partition], rows: DataFrame) -> None:
         for emptied in partitions - partitions_written(rows, self._overwrite):

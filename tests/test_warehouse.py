@@ -15,13 +15,14 @@ from swipehouse.operators import changes
 from swipehouse.operators.rows import with_period
 from swipehouse.plans.ingest import load_history
 from swipehouse.schema import CHANGE_SCHEMA, STAGED_SCHEMA, WAREHOUSE_SCHEMA
+from swipehouse.session import small_frame
 from swipehouse.sources.synthetic import generate_month
 from swipehouse.warehouse import compaction, encryption, merge, queries, repair, retention, staging
 from swipehouse.warehouse.journal import Journal
 from swipehouse.warehouse.table import WarehouseTable, ensure_database, scratch_database, scratch_table
 from tests.compare import assert_same, duck, rows_of
 from tests.made_up import card, change, frame, staged, transaction
-from tests.probes import files_by_partition, stopping_after
+from tests.probes import files_by_partition, recording, stopping_after, values_under
 
 SPRING = [transaction(1, "2025-03-05"), transaction(2, "2025-04-05"), transaction(3, "2025-05-05")]
 
@@ -79,6 +80,14 @@ def test_nothing_removed_from_an_external_table_returns_under_a_new_catalog_entr
     assert bystander.exists()
 
 
+def test_a_source_that_fails_during_a_rebuild_leaves_every_old_row(spark):
+    table = table_of(spark, SPRING)
+    failing = F.expr("IF(transaction_id = 3, raise_error('connection lost'), merchant_id)")
+    with pytest.raises(Exception, match="connection lost"):
+        load_history(table_of(spark, SPRING).read().withColumn("merchant_id", failing), table)
+    assert filing(table) == [(1, 3), (2, 4), (3, 5)]
+
+
 def test_a_rewrite_refuses_rows_for_other_partitions(spark):
     table = table_of(spark, SPRING)
     with pytest.raises(ValueError, match="not being rewritten"):
@@ -100,6 +109,15 @@ def test_merging_moves_a_corrected_row_and_leaves_unchanged_months_alone(spark,
     assert table.partitions() == {(2025, 4), (2025, 5)}
 
 
+def test_merging_only_appends_to_a_month_that_just_gains_new_rows(spark):
+    table, log = table_of(spark, SPRING), frame(spark, [change(1, "insert", transaction(9, "2025-05-09"))], CHANGE_SCHEMA)
+    may = files_by_partition(table.read())[2025, 5]
+    assert merge.merge_changes(table, log) == set()
+    assert files_by_partition(table.read())[2025, 5] > may
+    merge.merge_changes(table, log)
+    assert filing(table) == [(1, 3), (2, 4), (3, 5), (9, 5)]
+
+
 def test_a_stop_with_a_partition_deleted_but_not_yet_replaced_loses_nothing(spark, tmp_path):
     table = external_table(spark, tmp_path)
     table.append(frame(spark, SPRING, WAREHOUSE_SCHEMA))
@@ -120,7 +138,7 @@ def test_a_stop_before_the_promise_is_whole_changes_nothing(spark, tmp_path):
     with stopping_after(Journal, "promise"):
         merge.merge_changes(table, frame(spark, [change(1, "delete", SPRING[0])], CHANGE_SCHEMA))
     note = f"{table.location}/_journal/pending.json"
-    write_note(spark, note, read_note(spark, note)[:20])
+    write_note(spark, note, read_note(spark, note)[:-3])
     table.finish_rewrite()
     assert filing(table) == [(1, 3), (2, 4), (3, 5)]
 
@@ -159,6 +177,13 @@ def test_compaction_merges_small_files_splits_large_ones_and_then_rests(spark):
     assert_same(table.read(), before)
 
 
+def test_the_number_of_files_follows_the_target_size_alone(spark, monkeypatch):
+    sizes = [(2025, 1, 9, 10**10, 10, 2), (2025, 2, 1, 5, 3000, 3000)]
+    columns = "year int, month int, files long, rows long, bytes long, largest_file long"
+    monkeypatch.setattr(compaction, "partition_sizes", lambda table: small_frame(spark, sizes, columns))
+    assert compaction.plan_compaction(scratch_table(spark), target_bytes=1000) == {(2025, 1): 1, (2025, 2): 3}
+
+
 def test_a_retried_staged_load_keeps_its_verdicts_and_adds_no_row_twice(spark, tmp_path):
     table, folder = table_of(spark, SPRING), str(tmp_path / "delivery")
     delivery = [
@@ -180,19 +205,79 @@ def test_a_retried_staged_load_keeps_its_verdicts_and_adds_no_row_twice(spark, t
     assert rows_of(added) == [(10, False, delivery[1]["received_at"]), (11, True, datetime(2025, 8, 1))]
 
 
-def test_redaction_goes_by_date_and_is_done_only_once(spark):
-    table = table_of(spark, [*SPRING, transaction(4, "2025-03-31 23:59:59", month=5, card_number="12")])
-    assert retention.redact(table, before=Month(2025, 4).start) == {(2025, 3), (2025, 5)}
-    assert retention.redact(table, before=Month(2025, 4).start) == set()
-    assert rows_of(table.read().select("transaction_id", "card_number", "cvv_code")) == [
-        (1, "************0001", None),
-        (2, card(1), "007"),
-        (3, card(1), "007"),
-        (4, "**************12", None),
+# The secrets below are made up for these tests.
+
+
+def test_redaction_goes_by_the_best_known_age_and_is_done_only_once(spark):
+    undated = [
+        transaction(5, None, created_at=datetime(2025, 3, 1), year=2025, month=5),
+        transaction(6, None, created_at=datetime(2025, 4, 1), year=2025, month=3),
+        transaction(7, None, year=2025, month=3),
+        transaction(8, None, year=2025, month=4),
+        transaction(9, None),
     ]
+    table = table_of(spark, [*SPRING, transaction(4, "2025-03-31 23:59:59", month=5, card_number="12"), *undated])
+    assert retention.redact(table, Month(2025, 4).start, Secret("right")) == {(2025, 3), (2025, 5), (None, None)}
+    assert retention.redact(table, Month(2025, 4).start, Secret("right")) == set()
+    rows = rows_of(table.read().select("transaction_id", "card_number", "cvv_code"))
+    assert [row[0] for row in rows if row[1:] == (card(1), "007")] == [2, 3, 6, 8]
+    assert [row[0] for row in rows if row[1].startswith("~~") and row[2] is None] == [1, 4, 5, 7, 9]
+
+
+def test_redaction_gives_each_card_its_own_token_and_changes_nothing_else(spark, awkward_dir):
+    result = queries.redact_old_transactions(spark, awkward_dir, secret="right").toArrow()
+    old = "coalesce(coalesce(transaction_date, created_at) < '2025-01-01', year < 2025, true)"
+    erased = ", ".join(f"if({old}, NULL, {name}) AS {name}" for name in retention.ERASED_COLUMNS)
+    expected = f"SELECT * REPLACE ({erased}, if({old}, '~' || right(card_number, 4), card_number) AS card_number)"
+    without_digest = "SELECT * REPLACE (regexp_replace(card_number, '^~~.{10}', '~') AS card_number) FROM result"
+    assert_same(duck(awkward_dir, without_digest, result=result), duck(awkward_dir, f"{expected} FROM warehouse_transactions"))
+    by_card = f"SELECT count(*) AS n, sum(transaction_id) AS ids FROM {{}} WHERE {old} GROUP BY card_number"
+    assert_same(*[duck(awkward_dir, by_card.format(name), result=result) for name in ("result", "warehouse_transactions")])
+
+
+@pytest.mark.parametrize("step", ["store", "promise"])
+def test_no_file_keeps_an_expired_secret_after_a_killed_merge(spark, tmp_path, monkeypatch, step):
+    table = external_table(spark, tmp_path)
+    table.append(frame(spark, SPRING, WAREHOUSE_SCHEMA))
+    with monkeypatch.context() as killed, stopping_after(Journal, step):
+        killed.setattr(Journal, "clear", lambda journal: None)
+        merge.merge_changes(table, frame(spark, [change(1, "update", SPRING[0])], CHANGE_SCHEMA))
+    assert card(1) in values_under(f"{table.location}/_journal")
+    retention.redact(table, Month(2026, 1).start, Secret("right"))
+    assert not {card(1), "007", "Test Holder"} & values_under(table.location)
+    assert filing(table) == [(1, 3), (2, 4), (3, 5)]
 
 
-# The secrets below are made up for these tests.
+def test_clear_card_data_is_never_shuffled_on_its_way_to_encryption(spark):
+    with recording(spark) as work:
+        encryption.store_encrypted(frame(spark, SPRING), scratch_table(spark, schema=encryption.PROTECTED_SCHEMA), Secret("a"))
+    assert any("aesEncrypt" in plan for plan in work.plans) and not any("Exchange" in plan for plan in work.plans)
+
+
+def test_a_rotated_table_reads_back_exactly(spark, awkward_dir):
+    result = queries.rotate_card_key(spark, awkward_dir, old_key="old", new_key="new")
+    filed = "SELECT *, year(transaction_date)::INT AS year, month(transaction_date)::INT AS month FROM card_transactions"
+    assert_same(result.drop(*encryption.CIPHER_COLUMNS.values()), duck(awkward_dir, filed))
+
+
+def test_a_stopped_rotation_of_a_mixed_table_finishes_and_a_foreign_value_fails_it(spark, tmp_path):
+    old, new = Secret("old"), Secret("new")
+    table = WarehouseTable(spark, f"default.t{uuid.uuid4().hex}", str(tmp_path), schema=encryption.PROTECTED_SCHEMA)
+    encryption.store_encrypted(frame(spark, SPRING), table, old)
+    old_ciphers = {value for value in values_under(tmp_path) if isinstance(value, bytes)}
+    table.append(encryption.encrypt(frame(spark, [transaction(4, "2025-05-06", cvv_code=None)], WAREHOUSE_SCHEMA), new))
+
+    with stopping_after(Journal, "promise"):
+        encryption.rotate_key(table, old, new)
+    assert encryption.rotate_key(table, old, new) == set()
+    assert len(old_ciphers) == 6 and not old_ciphers & values_under(tmp_path)
+    clear = encryption.decrypt(table.read(), new).select("card_number", "cvv_code")
+    assert rows_of(clear) == [(card(1), "007")] * 3 + [(card(1), None)]
+
+    before = table.read().toArrow()
+    with pytest.raises(Exception, match="AES_CRYPTO_ERROR"):
+        encryption.rotate_key(table, old, Secret("newer"))
+    assert_same(table.read(), before)
 
 
 def test_encrypted_fields_come_back_exactly_and_never_repeat(spark, awkward_dir):
