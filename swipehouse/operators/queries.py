@@ -18,7 +18,7 @@ def period_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_month_filter(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The source transactions that a monthly run loads: those dated in the month before it."""
-    return rows.in_previous_month(Snapshot(spark, data_dir).transactions(), run_date)
+    return Snapshot(spark, data_dir).transactions_of(Month.before(run_date))
 
 
 def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def monthly_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_spend(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Last month's summary per card, largest spender first, computed without asking the source database."""
-    return usage.order_by_spend(usage.monthly_summary(previous_month_filter(spark, data_dir, run_date)))
+    last_month = rows.in_previous_month(Snapshot(spark, data_dir).transactions(), run_date)
+    return usage.order_by_spend(usage.monthly_summary(last_month))
 
 
 def attach_card_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def stamp_period(rows: DataFrame, month: Month) -> DataFrame:
 
 
 def in_months(transactions: DataFrame, months: Iterable[Month]) -> DataFrame:
-    """Transactions dated in any of the months. The bare date range lets a source skip the rest."""
+    """Transactions dated in any of the months. The bare date range lets a database skip the rest."""
     months = sorted(set(months))
     if not months:
         return transactions.where(F.lit(False))
@@ -113,6 +113,11 @@ def in_previous_month(transactions: DataFrame, run_date: date) -> DataFrame:
     return in_months(transactions, [Month.before(run_date)])
 
 
+def in_finished_months(transactions: DataFrame, run_date: date) -> DataFrame:
+    """Transactions dated before the month of ``run_date``."""
+    return transactions.where(F.col("transaction_date") < wall_clock(Month.of(run_date).start))
+
+
 def has_status(status: str) -> Column:
     """Whether the status is exactly this text; case and spaces matter."""
     return F.col("transaction_status") == status

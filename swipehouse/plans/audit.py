@@ -1,53 +1,86 @@
-"""Check published reports against the transactions behind them, and publish again the months that are wrong.
+"""Check published reports against the transactions behind them, and put right the months that are wrong.
 
 An appending report job that is retried stores its month twice, and nothing in the folder shows it.
 """
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipehouse.months import Month
-from swipehouse.operators.rows import has_status, in_months, normalize_status, with_period
-from swipehouse.plans.reports import ALL_TRANSACTIONS, REPORTS, ReportFolder
-from swipehouse.schema import COMPLETED, PERIOD_COLUMNS, TRANSACTION_COLUMNS
+from swipehouse.operators.rows import in_finished_months, in_months, normalize_status, with_period
+from swipehouse.operators.usage import usage_measures
+from swipehouse.plans.reports import REPORTS, ReportFolder, per_report
+from swipehouse.schema import PERIOD_COLUMNS, TRANSACTION_COLUMNS, USAGE_COLUMNS
+
+log = logging.getLogger(__name__)
+
+MEASURE_TOLERANCE = 0.005
 
+_REPORT_MONTH = ("report", *PERIOD_COLUMNS)
+_REPAIRS = {"repeated": "replaced", "stale": "replaced", "unpublished": "added", "orphaned": "removed"}
 _STATE = """
     CASE WHEN stored_rows = 0 THEN 'unpublished'
          WHEN expected_rows = 0 THEN 'orphaned'
-         WHEN stored_rows % expected_rows != 0
+         WHEN stored_rows % expected_rows != 0 OR NOT measures_agree
            OR stored_checksum != expected_checksum * (stored_rows DIV expected_rows) THEN 'stale'
          WHEN stored_rows > expected_rows THEN 'repeated'
          ELSE 'current' END AS state"""
 
 
-def audit_reports(transactions: DataFrame, out: ReportFolder) -> DataFrame:
+def audit_reports(transactions: DataFrame, published: DataFrame, run_date: date) -> DataFrame:
     """One row per report and month with its stored and expected rows, and a ``state``.
 
-    A month is ``current``, ``repeated`` (stored whole several times), ``stale`` (its transactions differ),
-    ``unpublished``, or ``orphaned`` (it should have no rows). The two sides are compared by a sum of row hashes,
-    so no transaction is shuffled.
+    Every month before that of ``run_date`` is expected. A month is ``current``, ``repeated`` (stored whole several
+    times), ``stale`` (its transactions or measures differ), ``unpublished``, or ``orphaned`` (it should have no rows).
+    Each side is reduced to a sum of row hashes and the measures per card, so no transaction is shuffled.
     """
-    belongs_in = F.when(has_status(COMPLETED), F.lit(list(REPORTS))).otherwise(F.lit([ALL_TRANSACTIONS]))
-    dated = transactions.where("transaction_date IS NOT NULL").withColumn("report", F.explode(belongs_in))
-    sides = {"stored": out.read_both(), "expected": with_period(normalize_status(dated))}
     # A hash skips nulls, so without the markers a value could move to a neighbouring column unnoticed.
     row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in TRANSACTION_COLUMNS)})"
-    stored, expected = (
-        rows.selectExpr("report", *PERIOD_COLUMNS, f"'{side}' AS side", f"CAST({row_hash} AS DECIMAL(28, 0)) AS hash")
-        for side, rows in sides.items()
+    content = F.struct(F.count("*").alias("rows"), F.expr(f"sum(CAST({row_hash} AS DECIMAL(19, 0))) AS checksum"))
+    due = with_period(normalize_status(per_report(in_finished_months(transactions, run_date))))
+    expected = due.groupBy(*_REPORT_MONTH, "card_number").agg(content.alias("expected"), *usage_measures())
+    stored = published.groupBy(*_REPORT_MONTH, "card_number").agg(
+        content.alias("stored"),
+        *[F.expr(f"array(min({name}), max({name}), count({name}))").alias(f"{name}_seen") for name in USAGE_COLUMNS],
+    )
+
+    def agrees(name: str) -> str:
+        least, greatest, filled = (f"{name}_seen[{at}]" for at in range(3))
+        close = f"{filled} = stored.rows AND greatest({greatest} - {name}, {name} - {least}) <= {MEASURE_TOLERANCE}"
+        return f"IF({name} IS NULL, {filled} = 0, {close})"
+
+    # A null card meets no partner in the join, which is right: its report rows have null measures.
+    cards = stored.join(expected, [*_REPORT_MONTH, "card_number"], "full")
+    months = cards.groupBy(*_REPORT_MONTH).agg(
+        F.expr(f"every(stored IS NULL OR {' AND '.join(map(agrees, USAGE_COLUMNS))}) AS measures_agree"),
+        *[
+            F.expr(f"coalesce(sum({side}.{fact}), 0) AS {side}_{fact}")
+            for side in ("stored", "expected")
+            for fact in ("rows", "checksum")
+        ],
     )
-    counts = [F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in sides]
-    checksums = [F.expr(f"sum(hash) FILTER (WHERE side = '{side}') AS {side}_checksum") for side in sides]
-    totals = stored.union(expected).groupBy("report", *PERIOD_COLUMNS).agg(*counts, *checksums)
-    return totals.selectExpr("report", *PERIOD_COLUMNS, "stored_rows", "expected_rows", _STATE)
-
-
-def republish(transactions: DataFrame, out: ReportFolder) -> list[Month]:
-    """Replace both reports for each month that is repeated or stale in either, and return those months."""
-    faulty = audit_reports(transactions, out).where("state IN ('repeated', 'stale')")
-    months = sorted({Month(row.year, row.month) for row in faulty.collect()})
-    if months:
-        out.publish(in_months(transactions, months), replace=True)
-    return months
+    return months.selectExpr(*_REPORT_MONTH, "stored_rows", "expected_rows", _STATE)
+
+
+def republish(transactions: DataFrame, out: ReportFolder, run_date: date) -> dict[str, list[str]]:
+    """Make both reports hold exactly the finished months of ``transactions``; a current month keeps its files.
+
+    Returns the report months that were ``replaced``, ``added`` and ``removed``. After a stop, run it again.
+    """
+    findings = sorted(audit_reports(transactions, out.read_both(), run_date).where("state != 'current'").collect())
+    repairs: dict[str, list[str]] = {repair: [] for repair in _REPAIRS.values()}
+    for report in REPORTS:
+        states = {Month(row.year, row.month): row.state for row in findings if row.report == report}
+        if due := [month for month, state in states.items() if state != "orphaned"]:
+            out.publish(in_months(transactions, due), [report], replace=True)
+        for month, state in states.items():
+            if state == "orphaned":
+                out.withdraw(report, month)
+            repairs[_REPAIRS[state]].append(f"{report} {month.label}")
+    log.info("Report months put right: %s", repairs)
+    return repairs

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.functions.clock import month_number, wall_clock
+from swipehouse.functions.clock import month_number
 from swipehouse.months import Month
-from swipehouse.operators.rows import in_months
+from swipehouse.operators.rows import in_finished_months, in_months
 from swipehouse.plans.ingest import load_last_month
 from swipehouse.plans.reports import REPORTS, ReportFolder, rows_dated_in
 from swipehouse.scratch import materialize, scope
@@ -64,7 +64,6 @@ def catch_up(
     Publishing scans its input several times. ``read_once`` spares a database or CSV source that by copying first.
     """
     covered = [month.number for month in _run_counts(runs)]
-    finished = F.col("transaction_date") < wall_clock(Month.of(run_date).start)
-    rows = transactions.where(finished & ~month_number().isin(covered))
+    rows = in_finished_months(transactions, run_date).where(~month_number().isin(covered))
     with scope():
         return out.publish(materialize(rows) if read_once else rows, replace=True)

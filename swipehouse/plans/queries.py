@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from swipehouse.folders import read_if_written, write_by_month
 from swipehouse.functions.secrets import Secret
 from swipehouse.months import Month
-from swipehouse.plans import ingest, monthly, reports
+from swipehouse.plans import audit, ingest, monthly, protected, reports, users
 from swipehouse.plans.reports import ReportFolder
 from swipehouse.schema import PERIOD_COLUMNS, USAGE_COLUMNS
 from swipehouse.scratch import new_folder
 from swipehouse.sources.snapshot import DEFAULT_RUN_DATE, Snapshot
+from swipehouse.warehouse.encryption import PROTECTED_SCHEMA
 from swipehouse.warehouse.table import scratch_table
 
 
@@ -30,16 +31,30 @@ def _warehouse_report(spark: SparkSession, data_dir: str, run_date: date, name:
 
 def monthly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Both usage reports after the whole monthly job: define the warehouse, load last month, publish."""
-    out = _scratch_reports(spark)
-    monthly.run_month(Snapshot(spark, data_dir).transactions(), scratch_table(spark), out, run_date)
+    source, out = Snapshot(spark, data_dir).transactions_of(Month.before(run_date)), _scratch_reports(spark)
+    monthly.run_month(source, scratch_table(spark), out, run_date)
     return out.read_both()
 
 
+def protected_monthly_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    key: str | None = None,
+    token_secret: str | None = None,
+) -> DataFrame:
+    """Both usage reports without card secrets, after a monthly job that stores those only encrypted."""
+    source, out = Snapshot(spark, data_dir).transactions_of(Month.before(run_date)), new_folder(spark, "reports")
+    table = scratch_table(spark, schema=PROTECTED_SCHEMA)
+    protected.run_protected_month(source, table, out, run_date, Secret.resolve(key), Secret.resolve(token_secret))
+    return protected.protected_reports(spark, out).read_both()
+
+
 def ingest_last_month(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The warehouse table after last month's partition was replaced from the source."""
     snapshot = Snapshot(spark, data_dir)
     table = scratch_table(spark, holding=snapshot.warehouse())
-    ingest.load_last_month(snapshot.transactions(), table, run_date)
+    ingest.load_last_month(snapshot.transactions_of(Month.before(run_date)), table, run_date)
     return table.read()
 
 
@@ -85,6 +100,29 @@ def catch_up_reports(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
     return out.read_both()
 
 
+def published_report_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Which report months agree with the source, and which are doubled, stale, unpublished or orphaned."""
+    snapshot = Snapshot(spark, data_dir)
+    return audit.audit_reports(snapshot.transactions(), snapshot.published_reports(), run_date)
+
+
+def republish_reports(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Both report folders after wrong months were replaced, missing ones added and orphaned ones withdrawn."""
+    snapshot, out = Snapshot(spark, data_dir), _scratch_reports(spark)
+    for name in reports.REPORTS:
+        published = snapshot.published_reports().where(F.col("report") == name).drop("report")
+        write_by_month(published, f"{out.path}/{name}", replace=False)
+    audit.republish(snapshot.transactions(), out, run_date)
+    return out.read_both()
+
+
+def user_monthly_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Last month's usage per user from the warehouse, with all of a user's cards together."""
+    out = new_folder(spark, "user-report")
+    users.report_users(scratch_table(spark, holding=Snapshot(spark, data_dir).warehouse()), out, run_date)
+    return read_if_written(spark, out, users.USER_REPORT_SCHEMA)
+
+
 def masked_usage_report(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The usage report of all months in a form that can be shared: cards are masked and pseudonymised."""
     report = reports.masked_report(Snapshot(spark, data_dir).transactions(), Secret.resolve(secret))

@@ -1,27 +1,30 @@
 """The card usage reports: every transaction of a month beside its card's usage in that month.
 
 A report has one row per transaction, so adding up its ``total_spent`` counts each card many times. The two
-full reports carry card numbers and security codes in clear text; share only ``masked_report``.
+full reports carry card numbers and security codes in clear text; share only ``masked_report`` or the protected ones.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from swipehouse.folders import read_if_written, write_by_month
+from swipehouse.folders import read_if_written, write_by_month, write_finished
 from swipehouse.functions.secrets import Secret
 from swipehouse.functions.text import masked_card
 from swipehouse.months import Month
-from swipehouse.operators.hot_keys import HotKeys
+from swipehouse.operators.hot_keys import HotKeys, group_limit
 from swipehouse.operators.rows import has_status, in_months, normalize_status, with_period, with_status
-from swipehouse.operators.usage import attach_usage, card_usage
+from swipehouse.operators.usage import attach_usage, card_usage, usage_measures
 from swipehouse.schema import COMPLETED, PERIOD_COLUMNS, REPORT_SCHEMA, USAGE_COLUMNS
+from swipehouse.scratch import materialize_observed, scope
+from swipehouse.session import small_frame
 from swipehouse.warehouse.partitions import in_partitions, partitions_of
 from swipehouse.warehouse.table import WarehouseTable
 
@@ -32,22 +35,46 @@ COMPLETED_TRANSACTIONS, ALL_TRANSACTIONS = REPORTS = ("completed_transactions",
 _CARD_MONTH = ("card_number", *PERIOD_COLUMNS)
 
 
-def all_report(transactions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Transactions of every status, of any number of months, each with its card's usage in its month."""
+def per_report(transactions: DataFrame, reports: Sequence[str] = REPORTS) -> DataFrame:
+    """Each transaction once for every ``report`` that shows it. Only the exact status ``Completed`` is in both."""
+    always = F.lit([name for name in reports if name == ALL_TRANSACTIONS]).cast("array<string>")
+    shown_in = F.when(has_status(COMPLETED), F.lit(list(reports))).otherwise(always)
+    return transactions.withColumn("report", F.explode(shown_in))
+
+
+def all_report(
+    transactions: DataFrame,
+    usage: DataFrame | None = None,
+    hot: HotKeys | None = None,
+    schema: StructType = REPORT_SCHEMA,
+) -> DataFrame:
+    """Transactions of every status, of any number of months, each with its card's usage in its month.
+
+    The first column of ``schema`` identifies the card. Pass ``usage`` and ``hot`` if they are known.
+    """
     rows = with_period(normalize_status(transactions))
-    return attach_usage(rows, keys=_CARD_MONTH, hot=hot).select(*REPORT_SCHEMA.names)
+    return attach_usage(rows, usage, (schema.names[0], *PERIOD_COLUMNS), hot).select(*schema.names)
 
 
-def completed_report(transactions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def completed_report(
+    transactions: DataFrame,
+    usage: DataFrame | None = None,
+    hot: HotKeys | None = None,
+    schema: StructType = REPORT_SCHEMA,
+) -> DataFrame:
     """The same over only the transactions whose status is exactly ``Completed``."""
-    return all_report(with_status(transactions), hot)
+    return all_report(with_status(transactions), usage, hot, schema)
+
+
+def card_token(spark: SparkSession, secret: Secret) -> Column:
+    """A pseudonym for ``card_number`` that is the same in every month, and cannot be computed without the secret."""
+    return secret.digest(spark, "card token", F.col("card_number"))
 
 
 def masked_report(transactions: DataFrame, secret: Secret) -> DataFrame:
     """``all_report`` without personal data: a card shows as its last four digits and a keyed pseudonym."""
     rows = with_period(normalize_status(transactions))
-    token = secret.digest(rows.sparkSession, "card token", F.col("card_number"))
-    usage = card_usage(rows, _CARD_MONTH).withColumn("card_token", token)
+    usage = card_usage(rows, _CARD_MONTH).withColumn("card_token", card_token(rows.sparkSession, secret))
     return attach_usage(rows, usage, _CARD_MONTH).select(
         "transaction_id",
         "card_token",
@@ -77,6 +104,7 @@ class ReportFolder:
 
     spark: SparkSession
     path: str
+    schema: StructType = field(default=REPORT_SCHEMA, repr=False)
 
     def publish(self, transactions: DataFrame, reports: Sequence[str] = REPORTS, *, replace: bool) -> dict[str, int]:
         """Publish reports for all months in ``transactions`` and return the number of rows in each.
@@ -84,20 +112,41 @@ class ReportFolder:
         A report without rows is not written, so whatever was published for its months stays. With ``replace``
         a rerun is harmless; without it every run adds its rows again.
         """
-        total, completed = transactions.agg(F.count("*"), F.count_if(has_status(COMPLETED))).first()
-        known = {ALL_TRANSACTIONS: (all_report, total), COMPLETED_TRANSACTIONS: (completed_report, completed)}
-        chosen = {name: known[name] for name in reports}
-        hot = HotKeys.find(with_period(transactions), _CARD_MONTH, total)
-        for name, (build, row_count) in chosen.items():
-            if row_count:
-                write_by_month(build(transactions, hot), f"{self.path}/{name}", replace=replace)
-                log.info("Published %d rows of %s", row_count, name)
-            else:
-                log.warning("There are no rows for %s; nothing was written", name)
-        return {name: row_count for name, (_, row_count) in chosen.items()}
+        builders = {ALL_TRANSACTIONS: all_report, COMPLETED_TRANSACTIONS: completed_report}
+        with scope():
+            usage, row_counts, hot = self._measure(transactions, reports)
+            for name, row_count in row_counts.items():
+                if row_count:
+                    own_usage = usage.where(F.col("report") == name).drop("report", "rows")
+                    rows = builders[name](transactions, own_usage, hot, self.schema)
+                    write_by_month(rows, f"{self.path}/{name}", replace=replace)
+                    log.info("Published %d rows of %s", row_count, name)
+                else:
+                    log.warning("There are no rows for %s; nothing was written", name)
+        return row_counts
+
+    def _measure(self, transactions: DataFrame, reports: Sequence[str]) -> tuple[DataFrame, dict[str, int], HotKeys]:
+        """From one scan of five columns: the stored usage of all reports, each one's rows, and the hot cards."""
+        keys = (self.schema.names[0], *PERIOD_COLUMNS)
+        cards = with_period(per_report(transactions, reports)).groupBy("report", *keys)
+        totals = {name: F.sum(F.when(F.col("report") == name, F.col("rows"))) for name in reports}
+        usage, facts = materialize_observed(
+            cards.agg(F.count("*").alias("rows"), *usage_measures()), totals | {"largest": F.max("rows")}
+        )
+        row_counts = {name: facts[name] or 0 for name in reports}
+        fullest = ALL_TRANSACTIONS if ALL_TRANSACTIONS in reports else COMPLETED_TRANSACTIONS
+        limit = group_limit(self.spark, row_counts[fullest])
+        if (facts["largest"] or 0) <= limit:
+            return usage, row_counts, HotKeys(keys)
+        return usage, row_counts, HotKeys.among(usage.where(F.col("report") == fullest), keys, "rows", limit)
+
+    def withdraw(self, report: str, month: Month) -> None:
+        """Replace a published month by one without rows."""
+        nothing = small_frame(self.spark, [], self.schema).drop(*PERIOD_COLUMNS)
+        write_finished(nothing, f"{self.path}/{report}/year={month.year}/month={month.month}")
 
     def read(self, report: str) -> DataFrame:
-        return read_if_written(self.spark, f"{self.path}/{report}", REPORT_SCHEMA)
+        return read_if_written(self.spark, f"{self.path}/{report}", self.schema)
 
     def read_both(self) -> DataFrame:
         """Both reports in one frame, told apart by a first column ``report``."""

@@ -91,6 +91,7 @@ USAGE_COLUMNS = tuple(field.name for field in USAGE_FIELDS)
 TRANSACTION_SCHEMA = StructType(nullable_fields(**_TYPES))
 WAREHOUSE_SCHEMA = StructType(TRANSACTION_SCHEMA.fields + PERIOD_FIELDS)
 REPORT_SCHEMA = StructType(nullable_fields(**{"card_number": TEXT} | _TYPES) + USAGE_FIELDS + PERIOD_FIELDS)
+PUBLISHED_SCHEMA = StructType(nullable_fields(report=TEXT) + REPORT_SCHEMA.fields)
 CHANGE_SCHEMA = StructType(nullable_fields(change_id=BIGINT, op=TEXT, changed_at=TIME, **_TYPES))
 STAGED_SCHEMA = StructType(
     nullable_fields(row_id=BIGINT, received_at=TIME, omitted_columns=ArrayType(TEXT))

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipehouse import schema
-from swipehouse.operators.rows import conform
+from swipehouse.months import Month
+from swipehouse.operators.rows import conform, in_months
 
 # The run date of a named query that is given none. It is fixed, so that a snapshot's results never age.
 DEFAULT_RUN_DATE = date(2026, 1, 15)
@@ -20,6 +22,22 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType = schema.T
     return conform(spark.read.parquet(path), declared)
 
 
+def read_month(spark: SparkSession, path: str, month: Month, filed_by_date: bool = False) -> DataFrame:
+    """A Parquet source's transactions of one month, read in full only where that month lies.
+
+    Spark cannot skip Parquet data by a wall-clock time. So a pass over dates and ids finds the month's files and its
+    range of ids, by which Spark can. ``filed_by_date`` trusts the source's year and month folders and spares that pass.
+    """
+    stored = spark.read.parquet(path)
+    if filed_by_date:
+        stored = stored.where((F.col("year") == month.year) & (F.col("month") == month.month))
+    else:
+        file, serial = F.col("_metadata.file_path"), F.col("transaction_id")
+        files, low, high = in_months(stored, [month]).agg(F.collect_set(file), F.min(serial), F.max(serial)).first()
+        stored = stored.where(file.isin(files)).where(serial.between(low, high) | serial.isNull())
+    return in_months(conform(stored), [month])
+
+
 @dataclass(frozen=True)
 class Snapshot:
     spark: SparkSession
@@ -32,6 +50,9 @@ class Snapshot:
         """The source table, which keeps all the source's constraints."""
         return self._read("card_transactions", schema.TRANSACTION_SCHEMA)
 
+    def transactions_of(self, month: Month) -> DataFrame:
+        return read_month(self.spark, f"{self.folder}/card_transactions.parquet", month)
+
     def warehouse(self) -> DataFrame:
         """The warehouse as earlier loads left it, with repeats, nulls and misfiled rows."""
         return self._read("warehouse_transactions", schema.WAREHOUSE_SCHEMA)
@@ -51,3 +72,7 @@ class Snapshot:
     def workflow_runs(self) -> DataFrame:
         """Every start of the monthly workflow, retries included."""
         return self._read("workflow_runs", schema.RUN_SCHEMA)
+
+    def published_reports(self) -> DataFrame:
+        """What the two report folders hold, with doubled, stale and orphaned months."""
+        return self._read("published_reports", schema.PUBLISHED_SCHEMA)

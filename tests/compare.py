@@ -18,6 +18,7 @@ TABLES = (
     "staged_transactions",
     "transaction_csv_lines",
     "workflow_runs",
+    "published_reports",
 )
 
 

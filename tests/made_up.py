@@ -173,6 +173,26 @@ def _awkward_lines(dice: random.Random, source: list[dict]) -> list[dict]:
     ]
 
 
+def _published(rows: list[dict], report: str = "all_transactions") -> list[dict]:
+    """What one appending run over ``rows`` adds to a report."""
+
+    def shown(row: dict) -> dict:
+        keys = ("card_number", "year", "month")
+        amounts = [other["transaction_amount"] for other in rows if all(other[key] == row[key] for key in keys)]
+        usage = dict(zip(schema.USAGE_COLUMNS, (sum(amounts), len(amounts), sum(amounts) / len(amounts)), strict=True))
+        return row | usage | {"report": report, "transaction_status": row["transaction_status"].upper()}
+
+    return list(map(shown, rows))
+
+
+def _awkward_reports(source: list[dict]) -> list[dict]:
+    """A sound month, a doubled one, one appended in two parts, one with a row of nulls, and two orphaned ones."""
+    months = [(2024, 12), (2025, 3), (2025, 11), (2025, 12), (2026, 1)]
+    sound, doubled, parted, damaged, early = ([row for row in source if (row["year"], row["month"]) == m] for m in months)
+    runs = [sound, doubled, doubled, parted[:20], parted[20:], damaged, early, [transaction(1, "2023-05-05")]]
+    return [row for run in runs for row in _published(run)] + [{"report": "all_transactions", "year": 2025, "month": 12}]
+
+
 def write_snapshot(folder: Path, **tables: list[dict]) -> str:
     """Write a snapshot folder; the tables that are not given are empty."""
     declared = {
@@ -182,6 +202,7 @@ def write_snapshot(folder: Path, **tables: list[dict]) -> str:
         "staged_transactions": schema.STAGED_SCHEMA,
         "transaction_csv_lines": schema.CSV_LINE_SCHEMA,
         "workflow_runs": schema.RUN_SCHEMA,
+        "published_reports": schema.PUBLISHED_SCHEMA,
     }
     for name, columns in declared.items():
         pq.write_table(as_table(tables.get(name, []), columns), folder / f"{name}.parquet")
@@ -201,6 +222,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
         transaction_changes=_awkward_changes(dice, source),
         staged_transactions=_awkward_staged(dice, source),
         transaction_csv_lines=_awkward_lines(dice, source),
+        published_reports=_awkward_reports(source),
         workflow_runs=[
             {"attempt_id": number, "run_id": number, "try_number": 1, "started_at": datetime.fromisoformat(start)}
             for number, start in enumerate(starts)

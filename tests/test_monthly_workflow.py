@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,17 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from swipehouse.functions.secrets import Secret
 from swipehouse.months import Month
 from swipehouse.operators import usage
-from swipehouse.operators.rows import in_previous_month
-from swipehouse.plans import audit, ingest, monthly, queries, reports
+from swipehouse.operators.rows import in_previous_month, with_period
+from swipehouse.plans import audit, ingest, monthly, protected, queries, reports, users
 from swipehouse.plans.reports import ALL_TRANSACTIONS, COMPLETED_TRANSACTIONS, ReportFolder
 from swipehouse.schema import RUN_SCHEMA, USAGE_COLUMNS, WAREHOUSE_SCHEMA
+from swipehouse.sources.snapshot import Snapshot, read_month
+from swipehouse.sources.synthetic import generate_year
+from swipehouse.warehouse.encryption import PROTECTED_SCHEMA
 from swipehouse.warehouse.partitions import partitions_of
 from swipehouse.warehouse.table import scratch_table
 from tests.compare import assert_same, duck, rows_of
 from tests.made_up import card, frame, transaction
-from tests.probes import files_by_partition, plan_of, stopping_after
+from tests.probes import files_by_partition, plan_of, recording, stopping_after, values_under
 
 A, B, C = card(1), card(2), card(3)
 JANUARY, DECEMBER, NOVEMBER = date(2025, 1, 15), date(2024, 12, 15), date(2024, 11, 15)
@@ -137,18 +142,75 @@ def test_catching_up_twice_leaves_covered_months_alone(spark, source, out):
 
 
 def test_the_audit_finds_each_kind_of_fault_and_republishing_mends_just_those_months(spark, out):
-    rows = [transaction(month, f"2025-{month:02d}-05", transaction_status="Failed") for month in range(1, 6)]
+    rows = [transaction(month, f"2024-{month:02d}-05", transaction_status="Failed") for month in range(1, 7)]
     moved_address = rows[2] | {"billing_address": None, "shipping_address": rows[2]["billing_address"]}
-    for published in ([rows[0], rows[1], moved_address, rows[4]], [rows[1]]):
+    second_part = rows[5] | {"transaction_id": 7, "transaction_amount": 500.0}
+    for published in ([rows[0], rows[1], moved_address, rows[4], rows[5]], [rows[1], second_part]):
         out.publish(frame(spark, published), replace=False)
-    transactions = frame(spark, rows[:4])
+    transactions = frame(spark, [*rows[:4], rows[5], second_part])
+    sound_files = files_by_partition(out.read(ALL_TRANSACTIONS))[2024, 1]
 
     def states() -> list[str]:
-        return [row[-1] for row in rows_of(audit.audit_reports(transactions, out))]
+        return [row[-1] for row in rows_of(audit.audit_reports(transactions, out.read_both(), JANUARY))]
 
-    assert states() == ["current", "repeated", "stale", "unpublished", "orphaned"]
-    assert audit.republish(transactions, out) == [Month(2025, 2), Month(2025, 3)]
-    assert states() == ["current", "current", "current", "unpublished", "orphaned"]
+    assert states() == ["current", "repeated", "stale", "unpublished", "orphaned", "stale"]
+    repairs = {"replaced": [2, 3, 6], "added": [4], "removed": [5]}
+    assert audit.republish(transactions, out, JANUARY) == {
+        repair: [f"all_transactions 2024-{month:02d}" for month in months] for repair, months in repairs.items()
+    }
+    assert states() == ["current"] * 5
+    assert not any(audit.republish(transactions, out, JANUARY).values())
+    assert files_by_partition(out.read(ALL_TRANSACTIONS))[2024, 1] == sound_files
+
+
+@pytest.mark.parametrize(("filed_by_date", "date_pass"), [(True, 0), (False, 1200)])
+def test_a_parquet_source_is_read_in_full_only_for_its_month(spark, tmp_path, filed_by_date, date_pass):
+    with_period(generate_year(spark, 2025, 100)).write.parquet(path := str(tmp_path / "source"), partitionBy=["year", "month"])
+    with recording(spark) as finding:
+        rows = read_month(spark, path, Month(2025, 6), filed_by_date)
+    with recording(spark) as loading:
+        assert ingest.load_last_month(rows, scratch_table(spark), date(2025, 7, 1)) == 100
+    assert (finding.rows_scanned, loading.rows_scanned) == (date_pass, 100)
+    assert not any("card_number" in plan for plan in finding.plans)
+
+
+def test_the_date_pass_finds_misfiled_rows_and_rows_without_an_id(spark, tmp_path):
+    rows = [transaction(1, "2025-06-01"), transaction(None, "2025-06-02", month=1), transaction(3, "2025-07-01", month=6)]
+    frame(spark, rows, WAREHOUSE_SCHEMA).write.parquet(path := str(tmp_path / "a source"), partitionBy=["year", "month"])
+    assert rows_of(read_month(spark, path, Month(2025, 6)).select("transaction_id")) == [(1,), (None,)]
+    assert read_month(spark, path, Month(2025, 8)).isEmpty()
+
+
+def test_both_reports_share_one_usage_aggregate_even_with_a_hot_card(spark, awkward_dir, at_scale, out):
+    with recording(spark) as work:
+        out.publish(Snapshot(spark, awkward_dir).transactions(), replace=True)
+    assert sum("HashAggregate" in plan for plan in work.plans) == 1
+    assert sum("BroadcastHashJoin LeftOuter" in plan for plan in work.plans) == 2
+
+
+def test_a_repeated_protected_run_publishes_the_plain_figures_and_stores_no_secret(spark, source, out, tmp_path):
+    # Both secrets are made up for this test.
+    secrets, table = (Secret("key"), Secret("tokens")), scratch_table(spark, schema=PROTECTED_SCHEMA)
+    table, shared = replace(table, location=str(tmp_path / "table")), protected.protected_reports(spark, out.path)
+    with stopping_after(reports, "write_by_month"):
+        protected.run_protected_month(source, table, out.path, JANUARY, *secrets)
+    for run_date in (DECEMBER, JANUARY):
+        protected.run_protected_month(source, table, out.path, run_date, *secrets)
+
+    assert_december_is_published(shared)
+    cards = rows_of(shared.read_both().select("masked_card", "card_token").distinct())
+    assert [masked for masked, _ in cards] == ["************0001", "************0002", "************0003", None]
+    assert len({token for _, token in cards}) == 4
+    assert table.read().count() == 9 and not {A, B, C, "007"} & values_under(tmp_path)
+
+
+def test_the_user_report_replaces_only_its_month_and_skips_an_empty_one(spark, tmp_path, caplog):
+    table, folder = scratch_table(spark, holding=frame(spark, LEDGER, WAREHOUSE_SCHEMA)), str(tmp_path / "users")
+    assert users.report_users(table, folder, NOVEMBER) == 0
+    assert not Path(folder).exists() and "nothing was written" in caplog.text
+    for run_date in (JANUARY, DECEMBER, JANUARY):
+        users.report_users(table, folder, run_date)
+    assert rows_of(spark.read.parquet(folder).select("month", "transaction_count")) == [(11, 1), (12, 8)]
 
 
 def test_the_masked_report_keeps_cards_apart_without_showing_them(spark, awkward_dir, at_scale):

@@ -6,7 +6,7 @@ import pytest
 
 from swipehouse.catalogue import equivalent_sql, named_queries
 from tests.compare import assert_matches_sql
-from tests.probes import plan_of
+from tests.probes import recording
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
@@ -23,7 +23,12 @@ def test_result_on_realistic_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", BATCH)
 def test_result_on_awkward_tables_with_hot_keys(spark, awkward_dir, at_scale, name):
-    result = STATED[name](spark, awkward_dir)
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-    assert_matches_sql(result, STATED[name], awkward_dir)
+    with recording(spark) as work:
+        assert_matches_sql(STATED[name](spark, awkward_dir), STATED[name], awkward_dir)
+    assert work.plans and [step for plan in work.plans for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.mark.parametrize("name", ["order_by_spend", "source_summary_extract"])
+def test_the_largest_spender_comes_first(spark, awkward_dir, name):
+    totals = [(-row.total_spent, row.card_number) for row in STATED[name](spark, awkward_dir).collect()]
+    assert len(totals) > 10 and totals == sorted(totals)
