@@ -25,5 +25,7 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """The query's result stated plainly in DuckDB SQL over the snapshot's tables, where SQL can state it."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swipehouse import schema
+from swipehouse.analytics import holders
 from swipehouse.catalogue import named_queries
+from swipehouse.folders import write_by_month
+from swipehouse.functions.secrets import KEY_VARIABLE, OLD_KEY_VARIABLE, Secret
+from swipehouse.models import scoring
 from swipehouse.months import Month
 from swipehouse.operators.usage import order_by_spend, with_spend_rank
-from swipehouse.plans import audit, ingest, monthly
-from swipehouse.plans.reports import REPORTS, ReportFolder
-from swipehouse.scratch import scope
+from swipehouse.plans import audit, ingest, monthly, protected, users
+from swipehouse.plans.reports import REPORTS, ReportFolder, masked_report, rows_dated_in
+from swipehouse.scratch import materialize, scope
 from swipehouse.session import build_session
 from swipehouse.sources import csv_files, synthetic
 from swipehouse.sources.jdbc import JdbcSource
-from swipehouse.sources.snapshot import read_parquet
+from swipehouse.sources.snapshot import read_month, read_parquet
 from swipehouse.streaming import card_activity, loading, monitoring, usage
 from swipehouse.streaming.arrivals import read_arrivals
-from swipehouse.warehouse import compaction, merge, repair, retention, staging
+from swipehouse.warehouse import compaction, encryption, merge, repair, retention, staging
 from swipehouse.warehouse.table import DEFAULT_TABLE, WarehouseTable
 
 Job = Callable[[SparkSession, Namespace], object]
@@ -36,6 +40,9 @@ _OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
     "--source": {"required": True, "help": "a Parquet path, csv:PATH, or jdbc:TABLE at $SWIPEHOUSE_JDBC_URL"},
     "--connections": {"type": int, "default": 8, "help": "database connections to use (default: %(default)s)"},
+    "--filed-by-date": {"action": "store_true", "help": "trust a Parquet source's year and month folders"},
+    "--against": {"dest": "source", "help": "a source, as for --source (default: the warehouse table)"},
+    "--model": {"required": True, "help": "the folder of the saved model"},
     "--input": {"required": True, "help": "the folder to read"},
     "--out": {"required": True, "help": "the folder to write"},
     "--runs": {"required": True, "help": "the Parquet log of workflow starts"},
@@ -50,6 +57,7 @@ _OPTIONS = {
     "--every": {"help": "keep running, with a batch at intervals such as '1 minute'"},
 }
 _TABLE, _SOURCE = ("--table", "--location"), ("--source", "--connections")
+_LAST_MONTH = (*_SOURCE, "--filed-by-date", "--run-date")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str], Sequence[str]]] = {}
 
@@ -76,12 +84,12 @@ def _database(args: Namespace) -> JdbcSource:
 
 
 def _source(spark: SparkSession, args: Namespace, month: Month | None = None) -> DataFrame:
-    """The source's rows. Knowing the ``month`` lets a database split just that month over its connections."""
+    """The source's rows. Knowing the ``month`` lets a database or Parquet source skip all others."""
     if args.source.startswith("jdbc:"):
         return _database(args).read_transactions(spark, month)
     if args.source.startswith("csv:"):
         return csv_files.read_csv(spark, args.source.removeprefix("csv:"))
-    return read_parquet(spark, args.source)
+    return read_month(spark, args.source, month, args.filed_by_date) if month else read_parquet(spark, args.source)
 
 
 @_command("setup", *_TABLE)
@@ -92,7 +100,7 @@ def _setup(spark: SparkSession, args: Namespace) -> object:
     return {column.column_name: column.data_type for column in table.describe().collect()}
 
 
-@_command("ingest", *_SOURCE, *_TABLE, "--run-date")
+@_command("ingest", *_LAST_MONTH, *_TABLE)
 def _ingest(spark: SparkSession, args: Namespace) -> object:
     """Load last month from the source, keeping all other months."""
     source = _source(spark, args, Month.before(args.run_date))
@@ -106,13 +114,68 @@ def _report(spark: SparkSession, args: Namespace) -> object:
     return monthly.report_month(_table(spark, args), out, args.run_date, reports, args.replace)
 
 
-@_command("monthly-run", *_SOURCE, *_TABLE, "--run-date", "--out")
+@_command("monthly-run", *_LAST_MONTH, *_TABLE, "--out")
 def _monthly_run(spark: SparkSession, args: Namespace) -> object:
     """Set up, load last month and publish both reports; safe to run again."""
     source = _source(spark, args, Month.before(args.run_date))
     return monthly.run_month(source, _table(spark, args), ReportFolder(spark, args.out), args.run_date)
 
 
+@_command("protected-run", *_LAST_MONTH, *_TABLE, "--out")
+def _protected_run(spark: SparkSession, args: Namespace) -> object:
+    """The monthly run with card secrets encrypted in the table and left out of the reports."""
+    secrets = Secret.resolve(variable=KEY_VARIABLE), Secret.resolve()
+    source, table = _source(spark, args, Month.before(args.run_date)), _table(spark, args, encryption.PROTECTED_SCHEMA)
+    return protected.run_protected_month(source, table, args.out, args.run_date, *secrets)
+
+
+@_command("load-encrypted", *_SOURCE, *_TABLE)
+def _load_encrypted(spark: SparkSession, args: Namespace) -> None:
+    """Load all months of the source with card numbers and security codes encrypted."""
+    key = Secret.resolve(variable=KEY_VARIABLE)
+    encryption.store_encrypted(_source(spark, args), _table(spark, args, encryption.PROTECTED_SCHEMA), key)
+
+
+@_command("rotate-key", *_TABLE)
+def _rotate_key(spark: SparkSession, args: Namespace) -> object:
+    """Move an encrypted table from $SWIPEHOUSE_OLD_KEY to $SWIPEHOUSE_KEY."""
+    old, new = (Secret.resolve(variable=name) for name in (OLD_KEY_VARIABLE, KEY_VARIABLE))
+    return {"rewritten": list(encryption.rotate_key(_table(spark, args, encryption.PROTECTED_SCHEMA), old, new))}
+
+
+@_command("masked-report", *_TABLE, "--run-date", "--out")
+def _masked_report(spark: SparkSession, args: Namespace) -> None:
+    """Publish last month's usage without personal data, in a form that can be shared."""
+    rows = rows_dated_in(_table(spark, args), [Month.before(args.run_date)])
+    write_by_month(masked_report(rows, Secret.resolve()), args.out, replace=True)
+
+
+@_command("user-report", *_TABLE, "--run-date", "--out")
+def _user_report(spark: SparkSession, args: Namespace) -> object:
+    """Publish last month's usage per user, joining cards that share a name and a billing address."""
+    return {"transactions": users.report_users(_table(spark, args), args.out, args.run_date)}
+
+
+@_command("holder-usage", *_TABLE, "--out")
+def _holder_usage(spark: SparkSession, args: Namespace) -> None:
+    """Write every month's usage per person, also joining respelled names and addresses."""
+    holders.usage_per_person(_table(spark, args).read()).write.parquet(args.out)
+
+
+@_command("train", *_TABLE, "--model")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train the fraud model on the table and save it in a new folder."""
+    scoring.train_and_save(_table(spark, args).read(), args.model)
+
+
+@_command("score", "--model", "--input", *_TABLE, "--out")
+def _score(spark: SparkSession, args: Namespace) -> object:
+    """Score the new transactions of the change log in --input with a saved model."""
+    history = _table(spark, args).read()
+    arrivals = scoring.new_transactions(read_parquet(spark, args.input, schema.CHANGE_SCHEMA), history)
+    return {"scored": scoring.score_and_write(args.model, arrivals, history, args.out, keep=["change_id"]).count()}
+
+
 @_command("catch-up", *_SOURCE, "--runs", "--run-date", "--out")
 def _catch_up(spark: SparkSession, args: Namespace) -> object:
     """Publish both reports for every finished month that no run covered."""
@@ -121,11 +184,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> object:
     return monthly.catch_up(_source(spark, args), ReportFolder(spark, args.out), runs, args.run_date, read_once)
 
 
-@_command("republish", *_TABLE, "--out")
+@_command("republish", *_TABLE, "--against", "--connections", "--run-date", "--out")
 def _republish(spark: SparkSession, args: Namespace) -> object:
-    """Replace the published months that are doubled or no longer agree with the warehouse."""
-    months = audit.republish(_table(spark, args).read(), ReportFolder(spark, args.out))
-    return {"republished": [month.label for month in months]}
+    """Replace doubled and stale report months, add missing ones and withdraw those without transactions."""
+    transactions = _source(spark, args) if args.source else _table(spark, args).read()
+    if (args.source or "").startswith(("jdbc:", "csv:")):
+        transactions = materialize(transactions)
+    return audit.republish(transactions, ReportFolder(spark, args.out), args.run_date)
 
 
 @_command("rebuild", *_SOURCE, *_TABLE)
@@ -170,7 +235,7 @@ def _compact(spark: SparkSession, args: Namespace) -> object:
 @_command("redact", *_TABLE, "--before")
 def _redact(spark: SparkSession, args: Namespace) -> object:
     """Remove card secrets and personal details from old rows, for good."""
-    return {"rewritten": list(retention.redact(_table(spark, args), args.before))}
+    return {"rewritten": list(retention.redact(_table(spark, args), args.before, Secret.resolve()))}
 
 
 @_command("export-csv", *_SOURCE, "--out")

@@ -23,12 +23,12 @@ def _with_indicators(traits: DataFrame) -> DataFrame:
     return traits.selectExpr("*", *[f"double({test}) AS {name}" for name, test in _INDICATORS.items()])
 
 
-def train_fraud_model(traits: DataFrame, before: date) -> LinearModel:
-    """Logistic regression on all transactions dated before ``before`` whose ``fraud_flag`` is known.
+def train_fraud_model(traits: DataFrame, before: date | None = None) -> LinearModel:
+    """Logistic regression on all transactions whose ``fraud_flag`` is known, or on those dated before ``before``.
 
     Rows with the same traits are counted once, so the fit iterates over a small table however long the history.
     """
-    earlier = traits.where(F.col("transaction_date") < wall_clock(before))
+    earlier = traits.where(F.col("transaction_date") < wall_clock(before)) if before else traits
     with scope():
         examples = materialize(
             earlier.where("fraud_flag IS NOT NULL")
@@ -38,10 +38,14 @@ def train_fraud_model(traits: DataFrame, before: date) -> LinearModel:
         return fit_logistic(_with_indicators(examples), list(_INDICATORS))
 
 
+def with_fraud_score(traits: DataFrame, model: LinearModel) -> DataFrame:
+    return _with_indicators(traits).select(*traits.columns, model.probability().alias("fraud_score"))
+
+
 def fraud_scores(traits: DataFrame, model: LinearModel, since: date) -> DataFrame:
     """The chance of fraud of each transaction from ``since`` on."""
     recent = traits.where(F.col("transaction_date") >= wall_clock(since))
-    return _with_indicators(recent).select("transaction_id", model.probability().alias("fraud_score"))
+    return with_fraud_score(recent, model).select("transaction_id", "fraud_score")
 
 
 def anomaly_scores(traits: DataFrame) -> DataFrame:

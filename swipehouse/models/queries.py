@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipehouse.models import fraud, outlook, segments
+from swipehouse.models import fraud, outlook, scoring, segments
 from swipehouse.models.behaviour import with_traits
 from swipehouse.models.linear import LinearModel
 from swipehouse.months import Month
@@ -22,6 +22,16 @@ def fraud_model(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
     return fraud.fraud_scores(traits, LinearModel.load(spark, folder), since=cut_off)
 
 
+def score_new_transactions(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """The chance of fraud of each newly entered transaction, by a saved model; without one, one is trained first."""
+    snapshot = Snapshot(spark, data_dir)
+    history = snapshot.transactions()
+    if model_folder is None:
+        scoring.train_and_save(history, model_folder := new_folder(spark, "fraud-model"))
+    arrivals = scoring.new_transactions(snapshot.changes(), history)
+    return scoring.score_and_write(model_folder, arrivals, history, new_folder(spark, "scores"), keep=["change_id"])
+
+
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is, learned without labels, to catch fraud that nobody has flagged."""
     return fraud.anomaly_scores(with_traits(Snapshot(spark, data_dir).transactions()))

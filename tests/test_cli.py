@@ -7,16 +7,21 @@ import pytest
 
 from swipehouse.catalogue import named_queries
 from swipehouse.cli import main
+from swipehouse.functions.secrets import KEY_VARIABLE, OLD_KEY_VARIABLE, SECRET_VARIABLE
+from swipehouse.models import linear
 from swipehouse.plans.reports import ReportFolder
 from swipehouse.schema import CHANGE_SCHEMA, RUN_SCHEMA, STAGED_SCHEMA
 from swipehouse.sources.embedded import embedded_source
 from tests.compare import rows_of
 from tests.made_up import card, change, frame, staged, transaction
+from tests.probes import values_under
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def run(spark, tmp_path, capsys, monkeypatch):
     """Run a command in which ``@`` is the test's folder. Each names the table anew, as a new catalog would."""
+    for variable in (SECRET_VARIABLE, KEY_VARIABLE):
+        monkeypatch.setenv(variable, f"made up for {variable}")
 
     def run_command(line: str) -> object:
         table = f"--table t{uuid.uuid4().hex} --location @/table"
@@ -66,16 +71,58 @@ def test_maintaining_a_table(spark, tmp_path, run):
 
 
 def test_redaction_reaches_backfilled_reports_by_republishing(spark, tmp_path, run):
-    frame(spark, [transaction(1, "2024-05-05"), transaction(2)]).write.parquet(str(tmp_path / "source"))
+    same_last_digits = transaction(3, "2024-05-06", card_number=card(10_001), transaction_amount=500.0)
+    frame(spark, [transaction(1, "2024-05-05"), transaction(2), same_last_digits]).write.parquet(str(tmp_path / "source"))
     frame(spark, [], RUN_SCHEMA).write.parquet(str(tmp_path / "runs"))
     run("export-csv --source @/source --out @/csv")
     counts = run("catch-up --source csv:@/csv --runs @/runs --run-date 2026-01-15 --out @/reports")
-    assert counts == {"completed_transactions": 2, "all_transactions": 2}
+    assert counts == {"completed_transactions": 3, "all_transactions": 3}
     run("rebuild --source @/source TABLE")
     assert run("redact TABLE --before 2025-01-01") == {"rewritten": [[2024, 5]]}
-    assert run("republish TABLE --out @/reports") == {"republished": ["2024-05"]}
+    repairs = run("republish TABLE --run-date 2026-01-15 --out @/reports")
+    assert repairs["replaced"] == ["completed_transactions 2024-05", "all_transactions 2024-05"]
     published = ReportFolder(spark, str(tmp_path / "reports")).read_both()
-    assert set(rows_of(published.select("transaction_id", "cvv_code"))) == {(1, None), (2, "007")}
+    shown = set(rows_of(published.select("transaction_id", "cvv_code", "total_spent")))
+    assert shown == {(1, None, 10.0), (2, "007", 10.0), (3, None, 500.0)}
+
+
+def test_keeping_an_encrypted_table(spark, tmp_path_factory, tmp_path, run, monkeypatch):
+    source = tmp_path_factory.mktemp("clear") / "source"
+    frame(spark, [transaction(1, "2025-11-05"), transaction(2)]).write.parquet(str(source))
+    run(f"load-encrypted --source {source} TABLE")
+    assert set(run(f"protected-run --source {source} TABLE --run-date 2026-01-15 --out @/reports").values()) == {1}
+    monkeypatch.setenv(OLD_KEY_VARIABLE, f"made up for {KEY_VARIABLE}")
+    monkeypatch.setenv(KEY_VARIABLE, "another made-up key")
+    assert sorted(run("rotate-key TABLE")["rewritten"]) == [[2025, 11], [2025, 12]]
+    assert not {card(1), "007"} & values_under(tmp_path)
+
+
+def test_reports_per_person_and_for_sharing(spark, tmp_path, run):
+    rows = [transaction(1), transaction(2, card_id="card-2", card_number=card(2))]
+    frame(spark, rows).write.parquet(str(tmp_path / "source"))
+    run("rebuild --source @/source TABLE")
+    run("masked-report TABLE --run-date 2026-01-15 --out @/masked")
+    assert "************0002" in values_under(tmp_path / "masked") and card(2) not in values_under(tmp_path / "masked")
+    assert run("user-report TABLE --run-date 2026-01-15 --out @/users") == {"transactions": 2}
+    run("holder-usage TABLE --out @/holders")
+    for name in ("users", "holders"):
+        assert rows_of(spark.read.parquet(str(tmp_path / name)).select("card_count", "total_spent")) == [(2, 20.0)]
+
+
+def test_scoring_uses_the_saved_model_and_trains_nothing(spark, tmp_path, run, monkeypatch):
+    history = [transaction(n, transaction_amount=10.0 + 9000 * (n % 2), fraud_flag=n % 2 == 1) for n in range(20)]
+    arrivals = [change(n, "insert", history[n % 20] | {"transaction_id": n}) for n in (19, 20, 21, 21)]
+    frame(spark, history).write.parquet(str(tmp_path / "source"))
+    frame(spark, arrivals, CHANGE_SCHEMA).write.parquet(str(tmp_path / "changes"))
+    run("rebuild --source @/source TABLE")
+    score = "score --model @/model --input @/changes TABLE --out @/out"
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run(score)
+    run("train TABLE --model @/model")
+    monkeypatch.delattr(linear, "_label_range")
+    assert run(score) == run(score) == {"scored": 2}
+    (_, _, honest), (_, _, fraudulent) = rows_of(spark.read.parquet(str(tmp_path / "out" / "scores")))
+    assert honest < 0.5 < fraudulent
 
 
 def test_a_named_query_writes_its_result(spark, tmp_path, run, awkward_dir):
