@@ -24,7 +24,8 @@ from swipehouse.llm import prefix_filter
 from swipehouse.llm.arrays import scramble
 from swipehouse.llm.bucket_counts import bucket_counts
 from swipehouse.llm.documents import has_word, keyed_rows, let, lower_ascii, row_key, text_of, words_of
-from swipehouse.llm.prefix_filter import LINE, LINE_NUMBER_BITS, POSTING, PROPOSAL_SCHEMA, SIGNATURE_SCHEMA
+from swipehouse.llm.key_filter import KeyFilter
+from swipehouse.llm.prefix_filter import LINE, PARITY, POSTING, POSTING_SCHEMA, PROPOSAL_SCHEMA, SIGNATURE_SCHEMA
 from swipehouse.llm.tasks import PACKET_SCHEMA, Columns, distil, map_batches, map_shards, pack, unpack
 from swipehouse.llm.words import hash_words
 from swipehouse.operators.hot_keys import MAX_SHARES, share_count
@@ -44,8 +45,8 @@ def _first_lines(texts: DataFrame, threshold: float) -> DataFrame:
     word_counts = bucket_counts(texts, lambda batch: hash_words(batch)[1], _RARITY_BUCKETS)
     rarity = texts.sparkSession.sparkContext.broadcast((4 * np.log2(word_counts + 1)).astype(np.uint8))
     lines = map_batches(texts, lambda batch: prefix_filter.signatures(batch, rarity.value, threshold), SIGNATURE_SCHEMA)
-    firsts = lines.groupBy("content", "parity", "size").agg(F.min(F.struct(*LINE, "prefix")).alias("first"))
-    return firsts.select("first.*", "size", "parity")
+    firsts = lines.groupBy("content", "size", *PARITY).agg(F.min(F.struct(*LINE, "number", "prefix")).alias("first"))
+    return firsts.select("first.*", "size", *PARITY)
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,7 @@ class _Sharding:
         return lane, lanes
 
 
-def _proposals(lines: DataFrame, threshold: float, shard_postings: int) -> DataFrame:
-    sharding = _Sharding.plan(lines, shard_postings)
-
+def _proposals(lines: DataFrame, sharding: _Sharding, threshold: float) -> DataFrame:
     def send(batch: pa.RecordBatch) -> Columns:
         postings = prefix_filter.postings(batch)
         return pack((postings["token"] + sharding.place(postings)[0]) % sharding.shards, postings)
@@ -87,44 +86,43 @@ def _proposals(lines: DataFrame, threshold: float, shard_postings: int) -> DataF
     def search(batches: Iterator[pa.RecordBatch]) -> Columns:
         postings = np.concatenate([unpack(batch, POSTING) for batch in batches])
         proposed = prefix_filter.propose(postings, sharding.split_tokens, threshold)
-        lane, lanes = sharding.place(proposed)
-        return {**proposed, "lane": lane, "lanes": lanes}
+        return {**proposed, "lanes": sharding.place(proposed)[1]}
 
-    return map_shards(map_batches(lines, send, PACKET_SCHEMA), search, f"{PROPOSAL_SCHEMA}, lane int, lanes int")
+    return map_shards(map_batches(lines, send, PACKET_SCHEMA), search, f"{PROPOSAL_SCHEMA}, lanes int")
 
 
-def _all_candidates(unsettled: DataFrame, proposals: DataFrame, threshold: float) -> DataFrame:
+def _all_candidates(unsettled: DataFrame, lines: DataFrame, sharding: _Sharding, threshold: float) -> DataFrame:
     """Every earlier line that passes the filters with one of the ``unsettled`` postings."""
-    posting = F.struct(F.struct(*LINE).alias("line"), "size", "position", "parity")
+    wanted = KeyFilter.broadcast(unsettled.select("token"))
+
+    def wanted_postings(batch: pa.RecordBatch) -> Columns:
+        postings = prefix_filter.postings(batch)
+        postings = postings[wanted.value.may_hold(postings["token"])]
+        return {**{name: postings[name].copy() for name in POSTING.names}, "lane": sharding.place(postings)[0]}
+
+    others = map_batches(lines, wanted_postings, f"{POSTING_SCHEMA}, lane int")
+    posting = F.struct(F.struct(*LINE).alias("line"), "size", "position", *PARITY)
     asking = unsettled.select("token", F.expr("explode(sequence(0, lanes - 1))").alias("lane"), posting.alias("one"))
-    met = asking.join(proposals.select("token", "lane", posting.alias("other")), ["token", "lane"])
+    met = asking.join(others.select("token", "lane", posting.alias("other")), ["token", "lane"])
     passed = met.where("other.line < one.line").where(prefix_filter.may_match(F.col("one"), F.col("other"), threshold))
     return passed.select("one.line.*", "other.line.*").toDF(*LINE, *_OTHER_LINE)
 
 
-def _with_line_numbers(rows: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    """Give each keyed row the ``numbers`` of its lines that are among ``lines``, and the ``origin`` of their places."""
-    place = F.col("place")
-    numbers = lines.groupBy("doc", place.bitwiseAND(~LINE_NUMBER_BITS).alias("origin")).agg(
-        F.collect_set(place.bitwiseAND(LINE_NUMBER_BITS).cast("int")).alias("numbers")
-    )
-    located = rows.withColumn("origin", F.col("digest").bitwiseAND(~LINE_NUMBER_BITS))
-    # Hashing the line numbers spares sorting the texts, which are a hundred times larger.
-    return located.join(numbers.hint("shuffle_hash"), ["doc", "origin"], how)
-
+def _line_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``line`` at both ends of all pairs, and a few others. A filter picks them out, so no document is shuffled."""
+    wanted = KeyFilter.broadcast(pairs.selectExpr("stack(2, place, other_place)"))
 
-def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    def pick(all_lines: Column) -> Column:
-        return F.transform(
-            "numbers", lambda at: F.struct((F.col("origin") + at).alias("place"), all_lines[at].alias("line"))
-        )
+    def pick(batch: pa.RecordBatch) -> Columns:
+        lines, addresses = prefix_filter.lines_of(batch)
+        picked = wanted.value.may_hold(addresses["place"])
+        return {**{name: addresses[name][picked] for name in LINE}, "line": lines.filter(picked)}
 
-    picked = _with_line_numbers(texts, lines, "inner").select("doc", F.inline(let(F.split("text", "\n"), pick)))
-    return picked.dropDuplicates(LINE)
+    return map_batches(texts, pick, "doc long, place long, line string").distinct()
 
 
-def _verified(pairs: DataFrame, line_texts: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The lines whose words have a Jaccard similarity of at least ``threshold`` with those of one of their partners."""
+    line_texts = materialize(_line_texts(texts, pairs))
     both = pairs.distinct().join(line_texts.toDF(*_OTHER_LINE, "other_line"), _OTHER_LINE).join(line_texts, LINE)
     numerator, denominator = Fraction(threshold).limit_denominator().as_integer_ratio()
 
@@ -137,15 +135,17 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, threshold: float) -> Data
 
 
 def _surviving_lines(texts: DataFrame, threshold: float, shard_postings: int) -> DataFrame:
+    """For each document, the ``numbers`` of its lines that have words and match no earlier line."""
     lines = materialize(_first_lines(texts, threshold))
-    proposals = materialize(_proposals(lines, threshold, shard_postings))
-    pairs = proposals.select(*LINE, *_OTHER_LINE).dropna()
-    line_texts = materialize(_line_texts(texts, proposals.select(*LINE).union(pairs.select(*_OTHER_LINE))))
-    matched = materialize(_verified(pairs, line_texts, threshold))
+    sharding = _Sharding.plan(lines, shard_postings)
+    proposals = materialize(_proposals(lines, sharding, threshold))
+    matched = materialize(_verified(proposals.select(*LINE, *_OTHER_LINE).dropna(), texts, threshold))
     unsettled, unsettled_count = materialize_counted(proposals.where("open").join(matched, LINE, "left_anti"))
     if unsettled_count:
-        matched = matched.union(_verified(_all_candidates(unsettled, proposals, threshold), line_texts, threshold))
-    return lines.select(*LINE).join(matched, LINE, "left_anti")
+        candidates = materialize(_all_candidates(unsettled, lines, sharding, threshold))
+        matched = matched.union(_verified(candidates, texts, threshold))
+    surviving = lines.join(matched, LINE, "left_anti")
+    return surviving.groupBy("doc", F.expr("place - number AS origin")).agg(F.collect_list("number").alias("numbers"))
 
 
 def remove_similar_lines(
@@ -169,7 +169,9 @@ def remove_similar_lines(
         staying = F.sort_array(F.concat(F.coalesce("numbers", F.array()), wordless))
         return F.struct(F.array_size(lines).alias("n_lines"), F.transform(staying, lambda at: lines[at]).alias("lines"))
 
-    numbered = _with_line_numbers(keyed_rows(documents), surviving, "left")
+    # Hashing the line numbers spares sorting the texts, which are a hundred times larger.
+    rows = keyed_rows(documents).withColumn("origin", F.shiftright("digest", 1))
+    numbered = rows.join(surviving.hint("shuffle_hash"), ["doc", "origin"], "left")
     cleared = numbered.select("row", F.inline(F.transform(F.array(F.split("row.text", "\n")), split)))
     row = F.col("row").withField("text", F.array_join("lines", "\n"))
     if counts:

@@ -2,7 +2,7 @@
 
 With every set's words in one global order, rarest first, two similar sets must share a word within short *prefixes*.
 A *posting* is one prefix word of one line. At the first word that two lines share, all words before it are differences.
-So is the gap between the numbers of words from there on, and so is each differing bit of a 64-bit parity map of those
+So is the gap between the numbers of words from there on, and so is each differing bit of a 128-bit parity map of those
 words (Sandes et al., 2020). A pair with more proven differences than the threshold allows is dropped unseen.
 """
 
@@ -16,20 +16,18 @@ from pyspark.sql import functions as F
 
 from swipehouse.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_offsets, scramble, starts_run
 from swipehouse.llm.bucket_counts import bucket_of
+from swipehouse.llm.documents import ROW_KEY
 from swipehouse.llm.tasks import Columns, records_of
 from swipehouse.llm.words import hash_words
 
-# A line is known and ordered by its document's id and its place: half of the row's digest, then the line's number.
+# A line is known and ordered by its document's id and its place: half of the row's digest plus the line's number.
 LINE = ["doc", "place"]
-LINE_NUMBER_BITS = 0xFFFFFFFF
-
-SIGNATURE_SCHEMA = "doc long, place long, content long, size int, parity long, prefix array<int>"
-POSTING = np.dtype(
-    [("token", "<i4"), ("parity", "<i8"), ("place", "<i8"), ("doc", "<i8"), ("size", "<i4"), ("position", "<i4")]
-)
-PROPOSAL_SCHEMA = (
-    "token int, parity long, place long, doc long, size int, position int, other_doc long, other_place long, open boolean"
-)
+PARITY = ["parity_low", "parity_high"]
+_LINE_FACTS = "doc long, place long, size int, parity_low long, parity_high long"
+SIGNATURE_SCHEMA = f"{_LINE_FACTS}, number int, content long, prefix array<int>"
+POSTING_SCHEMA = f"{_LINE_FACTS}, position int, token int"
+PROPOSAL_SCHEMA = f"{POSTING_SCHEMA}, other_doc long, other_place long, open boolean"
+POSTING = np.dtype([(name, "<i8") for name in PARITY + LINE] + [(name, "<i4") for name in ("size", "position", "token")])
 
 # Every filter errs by this much towards letting a pair through, so that rounding loses none.
 _SLACK = 1e-6
@@ -37,11 +35,25 @@ _COMPARISONS_AT_ONCE = 1 << 19
 _NO_PARTNER = np.iinfo(np.int64).max
 
 
+def _parity_bits(tokens: np.ndarray) -> dict[str, np.ndarray]:
+    """The one bit of the parity map that each word flips."""
+    places = tokens.astype(np.int64) & 127
+    return {name: (places >> 6 == half) << (places & 63) for half, name in enumerate(PARITY)}
+
+
+def lines_of(batch: pa.RecordBatch) -> tuple[pa.Array, dict[str, np.ndarray]]:
+    """All lines of a batch of keyed texts, and the ``doc``, ``place`` and ``number`` of each."""
+    split = pc.split_pattern(batch["text"], "\n")
+    counts = split.value_lengths().to_numpy()
+    docs, digests = (np.repeat(batch[name].to_numpy(), counts) for name in ROW_KEY)
+    numbers = ranges(0, counts)
+    return split.flatten(), {"doc": docs, "place": (digests >> 1) + numbers, "number": numbers}
+
+
 def signatures(batch: pa.RecordBatch, rarity: np.ndarray, threshold: float) -> Columns:
     """For each line with a word: a hash of its word set, the set's size and parity map, and its prefix."""
-    split = pc.split_pattern(batch["text"], "\n")
-    line_counts = split.value_lengths().to_numpy()
-    word_counts, words = hash_words(split.flatten())
+    texts, addresses = lines_of(batch)
+    word_counts, words = hash_words(texts)
     lines = owners_of(word_counts)
 
     line_bits = len(word_counts).bit_length()
@@ -53,13 +65,11 @@ def signatures(batch: pa.RecordBatch, rarity: np.ndarray, threshold: float) -> C
     offsets = run_offsets(lines)
     starts, sizes, lines = offsets[:-1], np.diff(offsets), lines[offsets[:-1]]
     prefix_sizes = sizes - np.maximum(np.ceil(threshold * sizes - _SLACK), 1).astype(np.int64) + 1
-    rows = owners_of(line_counts)[lines]
     return {
-        "doc": batch["doc"].to_numpy()[rows],
-        "place": batch["digest"].to_numpy()[rows] & ~LINE_NUMBER_BITS | ranges(0, line_counts)[lines],
+        **{name: values[lines] for name, values in addresses.items()},
+        **{name: np.bitwise_xor.reduceat(bits, starts) for name, bits in _parity_bits(words).items()},
         "content": np.add.reduceat(scramble(words), starts).view(np.int64),
         "size": sizes,
-        "parity": np.bitwise_xor.reduceat(1 << (words & 63), starts).view(np.int64),
         "prefix": as_lists(offsets_of(prefix_sizes), words[ranges(starts, prefix_sizes)].astype(np.int32)),
     }
 
@@ -67,17 +77,18 @@ def signatures(batch: pa.RecordBatch, rarity: np.ndarray, threshold: float) -> C
 def postings(batch: pa.RecordBatch) -> np.ndarray:
     """The postings of a batch of signatures. Each has the parity map of the line's words from its own on."""
     lengths, tokens = batch["prefix"].value_lengths().to_numpy(), batch["prefix"].flatten().to_numpy()
-    line = {name: np.repeat(batch[name].to_numpy(), lengths) for name in (*LINE, "size", "parity")}
-    bits = 1 << (tokens & 63).astype(np.int64)
-    before = np.bitwise_xor.accumulate(bits) ^ bits
-    line["parity"] ^= before ^ np.repeat(before[offsets_of(lengths)[:-1]], lengths)
+    line = {name: np.repeat(batch[name].to_numpy(), lengths) for name in (*LINE, *PARITY, "size")}
+    for name, bits in _parity_bits(tokens).items():
+        before = np.bitwise_xor.accumulate(bits) ^ bits
+        line[name] ^= before ^ np.repeat(before[offsets_of(lengths)[:-1]], lengths)
     return records_of(POSTING, token=tokens, position=ranges(0, lengths), **line)
 
 
 def may_match(one: Column, other: Column, threshold: float) -> Column:
     """Whether two postings of one word pass the filters. The length filter is implied by the positional one."""
     gap = F.abs((one["size"] - one["position"]) - (other["size"] - other["position"]))
-    proven = one["position"] + other["position"] + F.greatest(gap, F.bit_count(one["parity"].bitwiseXOR(other["parity"])))
+    flips = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in PARITY)
+    proven = one["position"] + other["position"] + F.greatest(gap, flips)
     return proven <= (1 - threshold) / (1 + threshold) * (one["size"] + other["size"]) + _SLACK
 
 
@@ -85,12 +96,12 @@ def propose(entries: np.ndarray, split_tokens: np.ndarray, threshold: float) ->
     """Find each posting one earlier line that passes the filters, and stop looking once it has one.
 
     A posting is ``open`` if it may have further candidates, here or, for ``split_tokens``, in another shard. The result
-    holds the postings with a partner, and all postings of any word that has an open one.
+    holds the postings that have a partner or are open.
     """
     keys = entries["token"].astype(np.int64) << 32 | entries["size"]
     order = np.argsort(keys)
     keys, fields = keys[order], {name: entries[name][order] for name in POSTING.names}
-    token, parity, place, doc, size, position = fields.values()
+    *parity, doc, place, size, position, token = fields.values()
 
     # Lists are sorted by size, so the length filter and the posting's own position leave one stretch to look at.
     smallest = np.ceil(threshold * size - _SLACK).astype(np.int64)
@@ -106,7 +117,7 @@ def propose(entries: np.ndarray, split_tokens: np.ndarray, threshold: float) ->
         one, other = np.repeat(looking, counts), ranges(cursor[looking], counts)
         own_size, own_position, other_size, other_position = size[one], position[one], size[other], position[other]
         gap = np.abs((own_size - own_position) - (other_size - other_position))
-        flips = np.bitwise_count((parity[one] ^ parity[other]).view(np.uint64))
+        flips = sum(np.bitwise_count((half[one] ^ half[other]).view(np.uint64)) for half in parity)
         proven = own_position + other_position + np.maximum(gap, flips)
         passed = np.flatnonzero(proven <= (1 - threshold) / (1 + threshold) * (own_size + other_size) + _SLACK)
         one, other, proven = one[passed], other[passed], proven[passed].astype(np.int64)
@@ -117,8 +128,7 @@ def propose(entries: np.ndarray, split_tokens: np.ndarray, threshold: float) ->
         looking = looking[(found[looking] == 0) & (cursor[looking] < end[looking])]
 
     is_open = (found > 1) | (cursor < end) | np.isin(token, split_tokens)
-    lists = np.cumsum(starts_run(token))
-    wanted = np.flatnonzero((found > 0) | (np.bincount(lists, is_open) > 0)[lists])
+    wanted = np.flatnonzero((found > 0) | is_open)
     alone = found[wanted] == 0
     partner = np.where(alone, 0, best[wanted] & 0xFFFFFFFF)
     return {
