@@ -99,7 +99,7 @@ class ContentExtractor:
 
     @classmethod
     def train(cls, labelled: DataFrame) -> ContentExtractor:
-        """Count on ``(html, main_start, main_end)``, the main text's stretch of code points. Rows with nulls are skipped.
+        """Count on ``(html, main_start, main_end)``, the main text's range of code points; rows with nulls do not.
 
         The counts are collected, so ``labelled`` must be bounded, as the result of ``label_by_markup`` is.
         """
@@ -124,7 +124,8 @@ class ContentExtractor:
     def weight(self, situation: Situation) -> float:
         """The score of one word or tag."""
         is_tag, kind, *_ = situation
-        chance = prior = _TAG_PRIORS.get(kind, _OTHER_TAG_PRIOR) if is_tag else _WORD_PRIORS.get(kind, _OTHER_WORD_PRIOR)
+        prior = _TAG_PRIORS.get(kind, _OTHER_TAG_PRIOR) if is_tag else _WORD_PRIORS.get(kind, _OTHER_WORD_PRIOR)
+        chance = prior
         for breadth, feature in enumerate(_features(situation)):
             main, total = self.counts.get(feature, (0, 0))
             chance = (main + _PRIOR_WEIGHT * chance) / (total + _PRIOR_WEIGHT)

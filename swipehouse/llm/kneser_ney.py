@@ -55,7 +55,8 @@ def _counts(texts: DataFrame, order: int) -> list[tuple[DataFrame, int]]:
     rows = map_batches(texts, positions, ", ".join(f"{name} long" for name in columns)).withColumn("support", F.lit(1))
     levels = []
     for length in range(order, 0, -1):
-        counted = rows.groupBy(*columns[: 2 * length]).agg(F.count("*").alias("count"), F.sum("support").alias("support"))
+        by_gram = rows.groupBy(*columns[: 2 * length])
+        counted = by_gram.agg(F.count("*").alias("count"), F.sum("support").alias("support"))
         rows, gram_count = materialize_counted(counted)
         named = [f"gram_{length} AS key", f"context_{length} AS context", f"gram_{max(length - 1, 1)} AS shorter"]
         levels.append((rows.selectExpr(*named, "count", "support"), gram_count))
@@ -120,7 +121,8 @@ class KneserNeyModel:
             grams += [(keys, opening.text_numbers) for keys in opening.suffix_keys(opening.hashes, order - 1)]
             keys, numbers = map(np.concatenate, zip(*grams, strict=True))
             wanted = known.value.may_hold(keys)
-            return Features(keys[wanted], numbers[wanted], {"n_tokens": tokens.counts, "log_prob": unseen * tokens.counts})
+            own_terms = {"n_tokens": tokens.counts, "log_prob": unseen * tokens.counts}
+            return Features(keys[wanted], numbers[wanted], own_terms)
 
         scored = total_weights(documents, self.table, features, ["n_tokens", "log_prob"], sizes)
         return scored.withColumn("n_tokens", F.round("n_tokens").cast("long"))

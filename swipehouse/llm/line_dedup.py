@@ -127,8 +127,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     numerator, denominator = Fraction(threshold).limit_denominator().as_integer_ratio()
 
     def similar(sets: Column) -> Column:
-        shared, united = (F.size(combine(sets[0], sets[1])).cast("long") for combine in (F.array_intersect, F.array_union))
-        return shared * denominator >= united * numerator
+        shared, united = F.size(F.array_intersect(sets[0], sets[1])), F.size(F.array_union(sets[0], sets[1]))
+        return shared.cast("long") * denominator >= united.cast("long") * numerator
 
     word_sets = F.array(*[words_of(lower_ascii(F.col(name))) for name in ("line", "other_line")])
     return both.where(let(word_sets, similar)).select(*LINE).distinct()

@@ -14,21 +14,26 @@ from typing import NamedTuple
 
 # HTML elements by the part they play.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q ruby s samp small source "
-    "span strike strong sub sup time tt u var wbr".split()
+    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q ruby s samp small
+    source span strike strong sub sup time tt u var wbr""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SIBLING_CLOSED_TAGS = frozenset("p li dt dd td th option".split())
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 
 # Words by which class names, ids and roles commonly mark what is not the article.
 FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    """ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe
+    widget""".split()
 )
 # Furniture that has articles of its own. In any other, an article means that the element wraps the page or is unclosed.
-_ARTICLE_HOLDERS = frozenset("aside comment comments complementary disqus footer promo related replies sponsored".split())
+_ARTICLE_HOLDERS = frozenset(
+    "aside comment comments complementary disqus footer promo related replies sponsored".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -104,7 +109,8 @@ class _Scanner:
 
     def enter(self, name: str, attributes: str, tag: re.Match) -> _Element:
         block = self.open[-1].block
-        if block in SIBLING_CLOSED_TAGS and (name == block or block == "p" and name not in INLINE_TAGS and name != "br"):
+        ends_paragraph = block == "p" and name not in INLINE_TAGS and name != "br"
+        if ends_paragraph or (name == block and block in SIBLING_CLOSED_TAGS):
             self.close(block, tag.start())
         parent, (style, signs, claim) = self.open[-1], _hints(name, attributes)
         if parent.in_article:

@@ -94,7 +94,8 @@ class Mixture:
         )
 
         def cut(words: Column) -> Column:
-            return F.concat_ws("", F.flatten(F.transform("spans", lambda at: F.slice(words, at["first"] + 1, at["length"]))))
+            parts = F.transform("spans", lambda at: F.slice(words, at["first"] + 1, at["length"]))
+            return F.concat_ws("", F.flatten(parts))
 
         spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD_PATTERN}{SPACE_PATTERN}*"), 0)
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(let(spaced_words, cut))
@@ -131,7 +132,9 @@ def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
     return copies.select(*sized.columns, F.expr("lane_start + in_lane + copy * size").alias("start"))
 
 
-def _fill_slots(sources: np.ndarray, draws: np.ndarray, sizes: np.ndarray, quotas: np.ndarray, recipe: Recipe) -> Columns:
+def _fill_slots(
+    sources: np.ndarray, draws: np.ndarray, sizes: np.ndarray, quotas: np.ndarray, recipe: Recipe
+) -> Columns:
     """The block behind each source's numbered draw, and how many of its words the source's quota leaves room for."""
     size = sizes[sources]
     epochs, turns = np.divmod(draws, -(-size // recipe.block_words))
@@ -181,12 +184,13 @@ def _spans(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
 def mix_sources(documents: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mixture:
     """Plan a mixture of ``(doc_id, text, source)`` in which each source gives its target, to the nearest word.
 
-    ``weights`` maps sources to weights, with 0 for those not named, or is a function of all sources in code point order.
-    Null is a source of its own and comes last. A target stops at ``max_passes`` times the source's size, and the excess
-    goes to the other sources by weight. Only the last block of a pass over a source may be short.
+    ``weights`` maps sources to weights, with 0 for those not named, or is a function of all sources in code point
+    order. Null is a source of its own and comes last. A target stops at ``max_passes`` times the source's size, and the
+    excess goes to the other sources by weight. Only the last block of a pass over a source may be short.
 
-    Every row is a document of its own, also if it is repeated or its id is null. Null and wordless texts have size 0 and
-    are never taken; long ones span many blocks. The same rows and recipe give the same mixture under any partitioning.
+    Every row is a document of its own, also if it is repeated or its id is null. Null and wordless texts have size 0
+    and are never taken; long ones span many blocks. Other columns pass through to ``Mixture.documents``. The same rows
+    and recipe give the same mixture under any partitioning.
     """
     spark = documents.sparkSession
     size = F.regexp_count(text_of(), F.lit(WORD_PATTERN)).cast("long").alias("size")

@@ -26,7 +26,6 @@ from swipehouse.llm.tasks import Columns, map_batches
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-_CODE_POINTS = 0x110000
 _NO_RANK = 2**30
 _BATCH_BYTES = 4 << 20
 # A word takes one round for each merge, so the cost of rounds is quadratic in its length. Longer words use a heap.
@@ -120,7 +119,8 @@ class PieceModel:
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
         """Read a model file, by default from the folder in ``TOKENIZER_DIR``. Other kinds of model are refused."""
-        source = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
+        source = SentencePieceProcessor(model_file=path)
         numbers = list(range(source.get_piece_size()))
         ids, byte_ids, surfaces = {}, {}, []
         for number, piece in zip(numbers, source.id_to_piece(numbers), strict=True):
@@ -224,7 +224,8 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode_batch(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": shared.value.decode(_without_nulls(batch["ids"]))}
+        texts = shared.value.decode(_without_nulls(batch["ids"]))
+        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
 
     ids = F.col("ids").cast("array<int>")
     return map_batches(encoded.select("doc_id", ids), decode_batch, "doc_id long, ids array<int>, text string")

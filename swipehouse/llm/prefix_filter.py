@@ -27,7 +27,7 @@ _LINE_FACTS = "doc long, place long, size int, parity_low long, parity_high long
 SIGNATURE_SCHEMA = f"{_LINE_FACTS}, number int, content long, prefix array<int>"
 POSTING_SCHEMA = f"{_LINE_FACTS}, position int, token int"
 PROPOSAL_SCHEMA = f"{POSTING_SCHEMA}, other_doc long, other_place long, open boolean"
-POSTING = np.dtype([(name, "<i8") for name in PARITY + LINE] + [(name, "<i4") for name in ("size", "position", "token")])
+POSTING = np.dtype({"names": [*PARITY, *LINE, "size", "position", "token"], "formats": ["<i8"] * 4 + ["<i4"] * 3})
 
 # Every filter errs by this much towards letting a pair through, so that rounding loses none.
 _SLACK = 1e-6

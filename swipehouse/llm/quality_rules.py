@@ -111,7 +111,9 @@ def _broken_rules(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(rule.broken(), rule.name) for rule in rules])).cast("array<string>")
 
 
-def apply_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def apply_rules(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """``doc_id``, the counts that rules can name, the names of the ``broken_rules``, and ``kept`` if there is none.
 
     Only lines with a word count as lines. A stop word counts in lower case or with a capital first letter, so text in

@@ -78,7 +78,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled good, and whether it is low enough for its language."""
+    """Each document's perplexity under a model of those labelled good, and whether it passes for its language."""
     documents = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     model = perplexity_filter.train_on_trusted(documents.join(good, "doc_id", "left_semi"))

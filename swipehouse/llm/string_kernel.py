@@ -55,7 +55,7 @@ class SubsequenceKernel:
                     codes ^= mark[skip : skip + len(points)]
                 yield codes, (room > pattern[-1]) * weight
 
-        energy = sum(np.maximum(lengths - pattern[-1], 0) * weight**2 for pattern, weight in zip(patterns, weights, strict=True))
+        energy = np.square(weights) @ np.maximum(lengths - np.array(patterns)[:, [-1]], 0)
         return owners_of(lengths), 1 / np.sqrt(np.maximum(energy, 1)), occurrences()
 
     def features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,4 +138,5 @@ class KernelMachine:
 
     def margins(self, strings: pa.Array) -> np.ndarray:
         parts = slices_within(pc.binary_length(strings).to_numpy() + 2, 1 << 17)
-        return self.bias + np.concatenate([[], *[self.kernel.project(strings[part], self._by_subsequence) for part in parts]])
+        products = [self.kernel.project(strings[part], self._by_subsequence) for part in parts]
+        return self.bias + np.concatenate([[], *products])

@@ -101,7 +101,8 @@ def _frequent_contexts(texts: DataFrame, growth: Growth) -> Contexts:
                 codes, distinct = pd.factorize(keys[places])
                 parents = np.empty_like(distinct)
                 parents[codes], shorter = shorter[places], keys
-                yield {"depth": np.full(len(distinct), depth), "key": distinct, "parent": parents, "n": np.bincount(codes)}
+                depths = np.full(len(distinct), depth)
+                yield {"depth": depths, "key": distinct, "parent": parents, "n": np.bincount(codes)}
 
     partial = map_partitions(texts, count_possible, "depth int, key long, parent long, n long", _COUNTING_BATCH_BYTES)
     counted = partial.groupBy("depth", "key", "parent").agg(F.sum("n").alias("total"))
@@ -126,7 +127,7 @@ def _successors(texts: DataFrame, contexts: Contexts) -> DataFrame:
     """``(word, node, counts)``: how often the word follows the context, then each ancestor, with the root repeated.
 
     Shards are by word, which puts those counts together. A word brings at most one record per node from each batch, and
-    shards add records up as they arrive. Below the root a word seen once gets no probability of its own, so it has no row.
+    shards add records up as they arrive. Below the root a word seen once has no probability of its own, and no row.
     """
     spark = texts.sparkSession
     shards = max(share_count(spark), math.ceil(contexts.totals[_ROOT] / _SHARD_TOKENS))
@@ -138,7 +139,8 @@ def _successors(texts: DataFrame, contexts: Contexts) -> DataFrame:
         keys = np.sort(np.concatenate([codes[places] << 32 | nodes for places, nodes in shared.value.walk(tokens)]))
         offsets = run_offsets(keys)
         codes, nodes = np.divmod(keys[offsets[:-1]], 1 << 32)
-        return pack((words % shards)[codes], records_of(_SUCCESSOR, word=words[codes], node=nodes, count=np.diff(offsets)))
+        records = records_of(_SUCCESSOR, word=words[codes], node=nodes, count=np.diff(offsets))
+        return pack((words % shards)[codes], records)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
         held = []
@@ -173,7 +175,8 @@ def _escapes(successors: DataFrame, contexts: Contexts, growth: Growth) -> np.nd
     )
     ratio = F.expr("(words + (count_0 - 2) / (count_1 - 1) * (parent_total - 1)) / (total - 1)")
     evidence = F.sum(F.col("count_0") * F.log(ratio)) + F.expr("if(lone = 0, 0, lone * ln((words - 1) / (total - 1)))")
-    tested = rows.join(F.broadcast(nodes), "node").groupBy("node", "total", "words", "lone").agg(evidence.alias("evidence"))
+    by_node = rows.join(F.broadcast(nodes), "node").groupBy("node", "total", "words", "lone")
+    tested = by_node.agg(evidence.alias("evidence"))
     required = F.greatest(F.col("total") * growth.min_divergence, F.lit(growth.min_evidence))
     retained = tested.where(F.col("evidence") >= required).selectExpr("node", "words / total").toArrow()
     escapes = np.ones(len(totals))
@@ -188,7 +191,8 @@ def _weights(successors: DataFrame, contexts: Contexts, escapes: np.ndarray, roo
     def weigh(batch: pa.RecordBatch) -> Columns:
         tree, escape = shared.value
         nodes = batch["node"].to_numpy()
-        words, nodes, *counts = (column.to_numpy() for column in batch.filter((escape[nodes] < 1) | (nodes == _ROOT)).columns)
+        retained = batch.filter((escape[nodes] < 1) | (nodes == _ROOT))
+        words, nodes, *counts = (column.to_numpy() for column in retained.columns)
         path = [nodes]
         while len(path) < len(counts):
             path.append(tree.parents[path[-1]])
@@ -224,7 +228,8 @@ class SuffixTreeModel:
         successors = distil(spark, lambda: _successors(texts, contexts))
         root_total = int(contexts.totals[_ROOT]) + successors.where(F.col("node") == _ROOT).count() + 1
         escapes = _escapes(successors, contexts, growth)
-        return cls(contexts, escapes, root_total, distil(spark, lambda: _weights(successors, contexts, escapes, root_total)))
+        table = distil(spark, lambda: _weights(successors, contexts, escapes, root_total))
+        return cls(contexts, escapes, root_total, table)
 
     def score(self, documents: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:
         """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for each row, whole texts of any length.

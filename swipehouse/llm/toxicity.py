@@ -211,5 +211,6 @@ class ToxicityModel:
             margins, _ = bags.worst(model.machine.margins(bags.words))
             return {"doc_id": batch["doc_id"], "score": _logistic(model.slope * margins + model.intercept)}
 
-        scored = map_batches(documents.select("doc_id", text_of()), score_batch, "doc_id long, score double", _BATCH_BYTES)
+        texts = documents.select("doc_id", text_of())
+        scored = map_batches(texts, score_batch, "doc_id long, score double", _BATCH_BYTES)
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

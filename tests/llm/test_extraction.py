@@ -40,7 +40,8 @@ def pages_of(spark, markups):
 def extractor(spark) -> ContentExtractor:
     chance = random.Random(12)
     markups = [page(chance, "<article>", "</article>")[0] for _ in range(30)]
-    return ContentExtractor.train(label_by_markup(with_clashing_columns(pages_of(spark, [*markups, None, "<p>unmarked"]))))
+    pages = with_clashing_columns(pages_of(spark, [*markups, None, "<p>unmarked"]))
+    return ContentExtractor.train(label_by_markup(pages))
 
 
 def test_the_scan_finds_the_best_of_all_stretches():
@@ -59,7 +60,7 @@ def test_words_weigh_for_and_tags_against_by_what_was_learned(extractor):
     assert 0 > weight(True, "p", "") > -0.1 > -2 > weight(True, "div", "")
 
 
-@pytest.mark.parametrize("wrapper", [("<article>", "</article>"), ("<main>", "</main>"), ('<div class="x1">', "</div>")])
+@pytest.mark.parametrize("wrapper", [("<article>", "</article>"), ("<main>", "</main>"), ("<div class=x1>", "</div>")])
 def test_held_out_pages_give_exactly_their_article(extractor, wrapper):
     chance = random.Random(14)
     for markup, text in (page(chance, *wrapper) for _ in range(10)):
@@ -71,7 +72,8 @@ def test_hand_labels_teach_class_names_that_say_nothing(spark):
 
     def labelled() -> dict:
         main = f'<div class="qa"><p>{prose(chance, 30)}</p></div>'
-        return {"html": f'{main}<div class="zb"><p>{prose(chance, 90)}</p></div>', "main_start": 0, "main_end": len(main)}
+        markup = f'{main}<div class="zb"><p>{prose(chance, 90)}</p></div>'
+        return {"html": markup, "main_start": 0, "main_end": len(main)}
 
     examples = table(spark, [labelled() for _ in range(200)], "html string, main_start long, main_end long")
     unseen = labelled()["html"]
@@ -86,7 +88,8 @@ def test_odd_pages(spark, extractor):
         "": "",
         "just \n text": "just text",
         "<nav><a href=/>only a menu</a></nav>": "",
-        "<article><p>a<b>b</b>c<br>d &lt;p&gt; &amp;amp; &#x1F600;&nbsp;1 < 2</article>": "abc d <p> &amp; \U0001f600 1 < 2",
+        "<article><p>a<b>b</b>c<br>d 1 < 2</article>": "abc d 1 < 2",
+        "<article>&lt;p&gt; &amp;amp; &#x1F600;&nbsp;e</article>": "<p> &amp; \U0001f600 e",
         "<nav>unclosed<article></i></div><p>kept</p><script>never closed": "kept",
         f"<p>big &#{'9' * 5000}; number<a href='cut short": "big � number",
         "<div>" * 20_000 + f"<p>{long}": long,
@@ -102,7 +105,8 @@ def test_the_named_query_gives_each_article(spark, sample_dir):
         text = " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
         return row["page_id"], row["url"], text, len(text)
 
-    assert_rows(queries.main_texts(spark, sample_dir), map(expected, pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()))
+    stored = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    assert_rows(queries.main_texts(spark, sample_dir), map(expected, stored))
 
 
 def test_no_pages(spark):

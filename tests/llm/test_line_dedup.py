@@ -20,12 +20,14 @@ def by_comparing_all_pairs(documents, threshold: Fraction) -> list[tuple]:
         for line in lines:
             words = frozenset(lowered_words(line))
             matches = (
-                len(words & other) * threshold.denominator >= len(words | other) * threshold.numerator for other in earlier
+                len(words & other) * threshold.denominator >= len(words | other) * threshold.numerator
+                for other in earlier
             )
             if not words or not any(matches):
                 staying.append(line)
             earlier.add(words)
-        results[doc, digest] = (doc_id, None if text is None else "\n".join(staying), len(lines), len(lines) - len(staying))
+        cleared = None if text is None else "\n".join(staying)
+        results[doc, digest] = (doc_id, cleared, len(lines), len(lines) - len(staying))
     return [results[row[:2]] for row in keyed]
 
 

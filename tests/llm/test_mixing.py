@@ -46,7 +46,8 @@ def usage(mixture):
 def test_every_source_gives_its_target_and_no_document_more_than_twice_its_size(usage, rows):
     sizes = total_by(rows, "source", lambda row: len(words_in(row["text"])))
     targets = plain_targets(sizes)
-    expected = [(row["doc_id"], len(words_in(row["text"])), sizes[row["source"]], targets[row["source"]]) for row in rows]
+    facts = {source: (size, targets[source]) for source, size in sizes.items()}
+    expected = [(row["doc_id"], len(words_in(row["text"])), *facts[row["source"]]) for row in rows]
     assert_rows(usage.select(["doc_id", "size", "source_size", "target"]), expected)
     taken = total_by(usage.to_pylist(), "source", lambda row: row["taken"])
     assert all(abs(taken[name] - target) <= 0.5 for name, target in targets.items())

@@ -22,7 +22,8 @@ def vectors_of(spark, pairs):
 
 def recall(found, matrix: np.ndarray) -> float:
     """The share of the true twenty nearest that was found for every twentieth row. Scores must be exact."""
-    query_ids, ranks, vec_ids, scores = (np.array(column).reshape(-1, 20) for column in zip(*rows_of(found), strict=True))
+    columns = zip(*rows_of(found), strict=True)
+    query_ids, ranks, vec_ids, scores = (np.array(column).reshape(-1, 20) for column in columns)
     assert query_ids[:, 0].tolist() == list(range(0, len(matrix), 20)) and (ranks == np.arange(1, 21)).all()
     products = matrix[query_ids[:, 0]].astype(float) @ matrix.T.astype(float)
     np.put_along_axis(products, query_ids, -np.inf, axis=1)
@@ -50,7 +51,8 @@ def test_recall_over_shards_with_clusters_uneven_lengths_and_a_third_of_copies(s
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (7, [2, 5]), (3, [2, 0]), (5, [2, 0]), (5, [1, 1]), (8, [-1]), (9, [0.5, 0, 9])]
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, -math.inf]]
-    vectors = with_clashing_columns(vectors_of(spark, [*usable, (None, [9, 9]), *zip(range(20, 200, 20), odd, strict=False)]))
+    unusable = [(None, [9, 9]), *zip(range(20, 200, 20), odd, strict=False)]
+    vectors = with_clashing_columns(vectors_of(spark, usable + unusable))
     found = GraphIndex.build(vectors, shard_rows=3).search(vectors.where("vec_id % 20 = 0"), 20)
     assert_rows(found, [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 7, 2.0), (0, 4, 9, 0.5), (0, 5, 8, -1.0)])
 

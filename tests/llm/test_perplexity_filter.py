@@ -67,7 +67,8 @@ def test_sharded_scores_equal_the_textbook_recursion(documents, rows, model, pla
 
 def test_the_recursion_is_a_distribution(plain):
     for context in [(BEGIN, BEGIN), ("the", "of"), ("never", "seen")]:
-        assert sum(plain.probability((*context, word)) for word in [*plain.following[()], "unknown"]) == pytest.approx(1)
+        chances = [plain.probability((*context, word)) for word in [*plain.following[()], "unknown"]]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_each_language_is_cut_at_its_own_quantile(documents, rows, model):
@@ -85,7 +86,8 @@ def test_junk_goes_and_good_documents_that_were_held_out_stay(spark, sample_dir,
     labels = queries.read_table(spark, sample_dir, "labels")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     labels.where("doc_id % 3 != 0").write.parquet(str(tmp_path / "labels.parquet"))
-    judged = queries.perplexity_verdicts(spark, str(tmp_path)).join(labels, "doc_id").where("quality = 0 OR doc_id % 3 = 0")
+    unseen = labels.where("quality = 0 OR doc_id % 3 = 0")
+    judged = queries.perplexity_verdicts(spark, str(tmp_path)).join(unseen, "doc_id")
     kept = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] > 0.95 and kept[0] < 0.4
 
@@ -100,4 +102,5 @@ def test_a_sample_keeps_to_both_bounds_with_whole_rows(documents, rows):
 def test_nothing_to_train_on_or_nothing_to_score(spark, no_documents):
     untrained = perplexity_filter.train_on_trusted(no_documents)
     assert perplexity_filter.classify(no_documents, untrained).isEmpty()
-    assert_rows(perplexity_filter.classify(table(spark, [document(1, "a b")]), untrained), [(1, "en", 3, 1.0, 1.0, True)])
+    judged = perplexity_filter.classify(table(spark, [document(1, "a b")]), untrained)
+    assert_rows(judged, [(1, "en", 3, 1.0, 1.0, True)])

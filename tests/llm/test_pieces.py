@@ -29,7 +29,7 @@ def test_random_and_repetitive_texts_encode_as_in_the_library(model, library):
     bits = [*"aaeinst  -=.\n\t▁\0é中\U0001fae0�", "   ", "<s>", "<unk>", "<0x41>", "the", "tion"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(60))) for _ in range(2000)]
     texts += [library.decode(chance.choices(range(259, 32000), k=40)).replace(" ", "") for _ in range(300)]
-    texts += [unit * times + "x" for unit in (" ", "-", "a", "ab", "=", "中") for times in (*range(40), 255, 256, 257, 3000)]
+    texts += [unit * times + "x" for unit in (*" -a=中", "ab") for times in (*range(40), 255, 256, 257, 3000)]
     encoded = model.encode(pa.array(texts))
     assert encoded.to_pylist() == library.encode(texts)
     assert model.decode(encoded).to_pylist() == [library.decode(ids) for ids in encoded.to_pylist()]
@@ -49,7 +49,8 @@ def test_awkward_rows_make_the_round_trip(documents, rows, model, library):
 
 
 def test_null_lists_and_null_ids_decode_to_nothing(spark, model):
-    encoded = table(spark, [{"doc_id": 1, "ids": None}, {"doc_id": 2, "ids": [None, 272]}], "doc_id long, ids array<int>")
+    lists = [{"doc_id": 1, "ids": None}, {"doc_id": 2, "ids": [None, 272]}]
+    encoded = table(spark, lists, "doc_id long, ids array<int>")
     assert_rows(pieces.decode(encoded, model).drop("ids"), [(1, ""), (2, "the")])
 
 

@@ -24,7 +24,8 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 def test_counts_equal_plain_ones_on_awkward_rows(documents, rows):
-    counts = apply_rules(documents).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    counts = apply_rules(documents).select("doc_id", *names)
     assert_rows(counts, [(row["doc_id"], *plain_counts(row["text"])) for row in rows])
 
 

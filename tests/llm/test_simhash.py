@@ -27,7 +27,8 @@ def plain_groups(rows) -> list[tuple]:
             if (one ^ other).bit_count() <= 2:
                 groups.update(dict.fromkeys(joined := groups[one] | groups[other], joined))
     ids = [(row["doc_id"], value) for row, value in zip(rows, prints, strict=True)]
-    least = {own: min((n for n, value in ids if value in groups[own] and n is not None), default=None) for own in groups}
+    named = [(doc_id, value) for doc_id, value in ids if doc_id is not None]
+    least = {own: min((doc_id for doc_id, value in named if value in groups[own]), default=None) for own in groups}
     return [(doc_id, f"{value:016x}", least[value], min(groups[value])) for doc_id, value in ids]
 
 
@@ -39,7 +40,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, documents, plain_group
 def test_one_whole_row_of_each_group_stays(documents, plain_groups):
     kept = simhash.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert_rows(kept.select("doc_id", "fingerprint"), [(name, "theirs") for name, _ in {row[2:] for row in plain_groups}])
+    groups = {row[2:] for row in plain_groups}
+    assert_rows(kept.select("doc_id", "fingerprint"), [(name, "theirs") for name, _ in groups])
 
 
 @pytest.mark.parametrize("max_distance", [2, 3])

@@ -31,7 +31,8 @@ class PlainTree:
         for contexts, token in (event for text in texts for event in events(text)):
             for context in contexts:
                 self.following[context][token] += 1
-        self.root, self.totals = self.following[()], {context: words.total() for context, words in self.following.items()}
+        self.root = self.following[()]
+        self.totals = {context: words.total() for context, words in self.following.items()}
         least = max(growth.min_count, growth.min_share * self.totals[()])
         self.frequent = {context for context, total in self.totals.items() if context and total >= least}
         self.retained = {
@@ -57,7 +58,9 @@ class PlainTree:
 
     def result(self, text: str | None) -> tuple:
         own = events(text)
-        scores = [sum(math.log10(self.probability(contexts[:depths], token)) for contexts, token in own) for depths in (1, 4)]
+        scores = [
+            sum(math.log10(self.probability(contexts[:depths], token)) for contexts, token in own) for depths in (1, 4)
+        ]
         return len(own), sum(token in self.root for _, token in own), self.totals[()], *scores
 
 

@@ -46,7 +46,7 @@ def test_the_kernel_and_the_folded_machine_equal_their_definitions():
 def model(spark) -> ToxicityModel:
     chance = random.Random(9)
     sentences = [
-        {"doc_id": n, "toxic": int(toxic), "text": f"{prose(chance, 6)} {chance.choice(INSULTS) * toxic} {prose(chance, 5)}."}
+        document(n, f"{prose(chance, 6)} {chance.choice(INSULTS) * toxic} {prose(chance, 5)}.") | {"toxic": int(toxic)}
         for n, toxic in enumerate([True, False, False] * 200)
     ]
     odd = [{"doc_id": None, "toxic": 0, "text": None}, {"doc_id": 1, "toxic": None, "text": "the"}, sentences[0]]
@@ -56,7 +56,7 @@ def model(spark) -> ToxicityModel:
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     chance = random.Random(10)
-    disguises = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "nitxwit", "dunderrhead", "numb-skull", "bloock_head", "numbskul"]
+    disguises = "NITWIT!,n.i.t.w.i.t,n i t w i t,nitxwit,dunderrhead,numb-skull,bloock_head,numbskul".split(",")
     texts = [f"{prose(chance, 20)} {disguise} {prose(chance, 20)}" for disguise in disguises]
     texts += [prose(chance, 50_000) + " nitwit", f"{prose(chance, 30)} dunderhead {prose(chance, 30)}".replace(" ", "")]
     scored = model.score(table(spark, [document(*case) for case in enumerate(texts)]))
