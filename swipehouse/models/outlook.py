@@ -50,8 +50,9 @@ def _card_views(transactions: DataFrame, card: str, origin: Month, horizon: int)
         "nearby": F.collect_list(F.struct("month", "cents", "uses")).over(so_far.rowsBetween(-2, horizon)),
     }
     spans = {1: "= 1", 2: "= 2", 3: "= 3", "ahead": f"BETWEEN {1 - horizon} AND 0"}
+    total = "aggregate(nearby, 0L, (sum, near) -> sum + IF(origin - near.month {ago}, near.{measure}, 0))"
     totals = {
-        f"{measure}_{name}": F.expr(f"aggregate(nearby, 0L, (sum, m) -> sum + IF(origin - m.month {ago}, m.{measure}, 0))")
+        f"{measure}_{name}": F.expr(total.format(ago=ago, measure=measure))
         for measure in ("cents", "uses")
         for name, ago in spans.items()
     }

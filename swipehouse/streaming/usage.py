@@ -71,7 +71,8 @@ class CompletedUsage(StreamJob):
     """
 
     _SHARE = """
-        transaction_id bigint, change_id bigint, adds struct<month int, card_number string, cents bigint>, part bigint"""
+        transaction_id bigint, change_id bigint,
+        adds struct<month int, card_number string, cents bigint>, part bigint"""
     _TOTALS = "month int, card_number string, transaction_count bigint, cents bigint"
 
     def __init__(self, transactions: DataFrame, folder: str, part_rows: int = 4_000_000):

@@ -21,7 +21,7 @@ _TOKEN_PATTERN = rf"(?s)\A{_TOKEN_MARK}[A-Za-z0-9+/]{{10}}.{{0,4}}\z"
 
 
 def _is_old(before: date) -> Column:
-    """By the date, else the time of entry, else the stored period. A row of unknown age cannot be shown to be recent."""
+    """By the date, else the time of entry, else the stored period. A row of unknown age counts as old."""
     dated = F.coalesce("transaction_date", "created_at") < wall_clock(before)
     filed = F.expr("bigint(year) * 12 + coalesce(month, 12) - 1") < Month.of(before).number
     return F.coalesce(dated, filed, F.lit(True))

@@ -188,9 +188,11 @@ def _published(rows: list[dict], report: str = "all_transactions") -> list[dict]
 def _awkward_reports(source: list[dict]) -> list[dict]:
     """A sound month, a doubled one, one appended in two parts, one with a row of nulls, and two orphaned ones."""
     months = [(2024, 12), (2025, 3), (2025, 11), (2025, 12), (2026, 1)]
-    sound, doubled, parted, damaged, early = ([row for row in source if (row["year"], row["month"]) == m] for m in months)
+    by_month = [[row for row in source if (row["year"], row["month"]) == month] for month in months]
+    sound, doubled, parted, damaged, early = by_month
     runs = [sound, doubled, doubled, parted[:20], parted[20:], damaged, early, [transaction(1, "2023-05-05")]]
-    return [row for run in runs for row in _published(run)] + [{"report": "all_transactions", "year": 2025, "month": 12}]
+    all_nulls = {"report": "all_transactions", "year": 2025, "month": 12}
+    return [row for run in runs for row in _published(run)] + [all_nulls]
 
 
 def write_snapshot(folder: Path, **tables: list[dict]) -> str:

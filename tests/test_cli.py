@@ -72,7 +72,8 @@ def test_maintaining_a_table(spark, tmp_path, run):
 
 def test_redaction_reaches_backfilled_reports_by_republishing(spark, tmp_path, run):
     same_last_digits = transaction(3, "2024-05-06", card_number=card(10_001), transaction_amount=500.0)
-    frame(spark, [transaction(1, "2024-05-05"), transaction(2), same_last_digits]).write.parquet(str(tmp_path / "source"))
+    rows = [transaction(1, "2024-05-05"), transaction(2), same_last_digits]
+    frame(spark, rows).write.parquet(str(tmp_path / "source"))
     frame(spark, [], RUN_SCHEMA).write.parquet(str(tmp_path / "runs"))
     run("export-csv --source @/source --out @/csv")
     counts = run("catch-up --source csv:@/csv --runs @/runs --run-date 2026-01-15 --out @/reports")

@@ -54,8 +54,9 @@ def test_nearest_sources_equal_a_search_from_each_source(spark, at_scale, monkey
 
 def test_a_long_chain_neither_shuffles_nor_rereads_a_finished_crowd(spark, at_scale, monkeypatch):
     monkeypatch.setattr(graph, "_ROWS_PER_FILE", 1000)
-    chain = small_frame(spark, [(-node, f"chain {node + end}") for node in range(8) for end in (0, 1)], "node long, link string")
-    memberships, sources = chain.union(spark.range(5000).selectExpr("id", "'depot'")), small_frame(spark, [(0,)], "node long")
+    chain = [(-node, f"chain {node + end}") for node in range(8) for end in (0, 1)]
+    memberships = small_frame(spark, chain + [(node, "depot") for node in range(5000)], "node long, link string")
+    sources = small_frame(spark, [(0,)], "node long")
     with recording(spark) as short:
         graph.nearest_sources(memberships.where("node > -3"), sources)
     with recording(spark) as long:

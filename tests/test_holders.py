@@ -64,7 +64,7 @@ def test_cards_are_grouped_by_person(spark, at_scale):
 
 def test_precision_and_recall_among_namesakes_who_move_and_are_respelled(spark):
     dice = random.Random(3)
-    streets = [f"{tree} {kind}" for tree in ("Alder", "Birch", "Cedar", "Maple", "Willow") for kind in ("Road", "Street")]
+    streets = [f"{tree} {kind}" for tree in "Alder Birch Cedar Maple Willow".split() for kind in ("Road", "Street")]
 
     def home() -> tuple:
         town = dice.randrange(4)
@@ -72,7 +72,8 @@ def test_precision_and_recall_among_namesakes_who_move_and_are_respelled(spark):
 
     def spelled(number: int, street: str, town: str, postcode: int) -> str:
         street = dice.choice([street, street.replace("Road", "Rd.").replace("Street", "St"), street[0] + street[2:]])
-        place = dice.choice([f", {town}, {postcode}"] * 8 + [f" {town.upper()} {postcode}", f", {town}", f", {postcode}"])
+        odd_places = [f" {town.upper()} {postcode}", f", {town}", f", {postcode}"]
+        place = dice.choice([f", {town}, {postcode}"] * 8 + odd_places)
         return f"{dice.choice(['', '', 'Flat 1, '])}{number} {street}{place}"
 
     owners, rows = [], []

@@ -44,7 +44,8 @@ def test_new_transactions_are_scored_once_and_their_fraud_ranks_high(spark, larg
     scores = rows_of(queries.score_new_transactions(spark, large_sample_dir))
     outcomes = """
         SELECT transaction_id, min(change_id) FILTER (op = 'insert') AS first, count(*) FILTER (fraud_flag) > 0
-        FROM transaction_changes ANTI JOIN card_transactions USING (transaction_id) GROUP BY 1 HAVING first IS NOT NULL"""
+        FROM transaction_changes ANTI JOIN card_transactions USING (transaction_id)
+        GROUP BY 1 HAVING first IS NOT NULL"""
     pairs = list(zip(scores, rows_of(duck(large_sample_dir, outcomes)), strict=True))
     assert all(score[:2] == outcome[:2] and 0 <= score[2] <= 1 for score, outcome in pairs)
     assert area_under_curve([(score[2], outcome[2]) for score, outcome in pairs]) > 0.8
@@ -107,7 +108,8 @@ def test_later_rows_change_no_prediction(spark, sample_dir, predict, origin):
 @pytest.mark.parametrize("predict, origin", [(outlook.spend_forecast, DECEMBER), (outlook.dormancy_scores, NOVEMBER)])
 def test_the_oldest_months_are_trained_on(spark, predict, origin):
     def used(number: int, *months: str) -> list[dict]:
-        return [transaction(None, f"{month}-05", card_id=f"card-{number}", card_number=card(number)) for month in months]
+        own = {"card_id": f"card-{number}", "card_number": card(number)}
+        return [transaction(None, f"{month}-05", **own) for month in months]
 
     active = used(1, *[f"2025-{month:02d}" for month in range(1, 13)])
     # The second card's totals, first and last month are the same, so only the examples of 2020 differ.

@@ -165,7 +165,8 @@ def test_the_audit_finds_each_kind_of_fault_and_republishing_mends_just_those_mo
 
 @pytest.mark.parametrize(("filed_by_date", "date_pass"), [(True, 0), (False, 1200)])
 def test_a_parquet_source_is_read_in_full_only_for_its_month(spark, tmp_path, filed_by_date, date_pass):
-    with_period(generate_year(spark, 2025, 100)).write.parquet(path := str(tmp_path / "source"), partitionBy=["year", "month"])
+    path = str(tmp_path / "source")
+    with_period(generate_year(spark, 2025, 100)).write.parquet(path, partitionBy=["year", "month"])
     with recording(spark) as finding:
         rows = read_month(spark, path, Month(2025, 6), filed_by_date)
     with recording(spark) as loading:
@@ -175,8 +176,9 @@ def test_a_parquet_source_is_read_in_full_only_for_its_month(spark, tmp_path, fi
 
 
 def test_the_date_pass_finds_misfiled_rows_and_rows_without_an_id(spark, tmp_path):
-    rows = [transaction(1, "2025-06-01"), transaction(None, "2025-06-02", month=1), transaction(3, "2025-07-01", month=6)]
-    frame(spark, rows, WAREHOUSE_SCHEMA).write.parquet(path := str(tmp_path / "a source"), partitionBy=["year", "month"])
+    misfiled = [transaction(None, "2025-06-02", month=1), transaction(3, "2025-07-01", month=6)]
+    rows, path = [transaction(1, "2025-06-01"), *misfiled], str(tmp_path / "a source")
+    frame(spark, rows, WAREHOUSE_SCHEMA).write.parquet(path, partitionBy=["year", "month"])
     assert rows_of(read_month(spark, path, Month(2025, 6)).select("transaction_id")) == [(1,), (None,)]
     assert read_month(spark, path, Month(2025, 8)).isEmpty()
 

@@ -171,13 +171,14 @@ def test_a_partitioned_log_opens_few_folders_and_a_replayed_batch_replaces_itsel
 
 @pytest.fixture(scope="module")
 def monthly_deliveries(tmp_path_factory) -> Path:
-    """Twenty-one files of changes, each for a month and a range of ids of its own, and the rows that they start from."""
+    """Twenty-one files of changes, each with its own month and range of ids, and the rows that they start from."""
     folder, source = tmp_path_factory.mktemp("deliveries"), []
     (folder / "inbox").mkdir()
     for number in range(21):
         rows = [transaction(4 * number + n, f"{Month(2024, 1).shifted(number).label}-05 0{n}:00") for n in range(4)]
-        changes = [change(8 * number + n, "insert", row | {"transaction_status": "Pending"}) for n, row in enumerate(rows)]
-        changes += [change(8 * number + 4 + n, "update", row | {"transaction_amount": 600.0}) for n, row in enumerate(rows)]
+        steps = [("insert", row | {"transaction_status": "Pending"}) for row in rows]
+        steps += [("update", row | {"transaction_amount": 600.0}) for row in rows]
+        changes = [change(change_id, *step) for change_id, step in enumerate(steps, start=8 * number)]
         pq.write_table(as_table(changes, CHANGE_SCHEMA), path := folder / "inbox" / f"{number}.parquet")
         os.utime(path, (time.time() - 100 + number,) * 2)
         source += rows
@@ -207,5 +208,6 @@ def test_a_batch_reads_no_more_after_twenty_unrelated_ones(spark, monthly_delive
         rows_read.append(work and work.rows_scanned)
 
     monkeypatch.setattr(job, "store", store_and_measure)
-    assert not job.catch_up(read_arrivals(spark, str(monthly_deliveries / "inbox"), CHANGE_SCHEMA, 1), partitions=1).isEmpty()
+    stream = read_arrivals(spark, str(monthly_deliveries / "inbox"), CHANGE_SCHEMA, files_per_batch=1)
+    assert not job.catch_up(stream, partitions=1).isEmpty()
     assert len(rows_read) == 21 and rows_read[20] <= rows_read[1] < 84

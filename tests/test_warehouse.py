@@ -110,7 +110,8 @@ def test_merging_moves_a_corrected_row_and_leaves_unchanged_months_alone(spark,
 
 
 def test_merging_only_appends_to_a_month_that_just_gains_new_rows(spark):
-    table, log = table_of(spark, SPRING), frame(spark, [change(1, "insert", transaction(9, "2025-05-09"))], CHANGE_SCHEMA)
+    table = table_of(spark, SPRING)
+    log = frame(spark, [change(1, "insert", transaction(9, "2025-05-09"))], CHANGE_SCHEMA)
     may = files_by_partition(table.read())[2025, 5]
     assert merge.merge_changes(table, log) == set()
     assert files_by_partition(table.read())[2025, 5] > may
@@ -230,9 +231,11 @@ def test_redaction_gives_each_card_its_own_token_and_changes_nothing_else(spark,
     erased = ", ".join(f"if({old}, NULL, {name}) AS {name}" for name in retention.ERASED_COLUMNS)
     expected = f"SELECT * REPLACE ({erased}, if({old}, '~' || right(card_number, 4), card_number) AS card_number)"
     without_digest = "SELECT * REPLACE (regexp_replace(card_number, '^~~.{10}', '~') AS card_number) FROM result"
-    assert_same(duck(awkward_dir, without_digest, result=result), duck(awkward_dir, f"{expected} FROM warehouse_transactions"))
+    found = duck(awkward_dir, without_digest, result=result)
+    assert_same(found, duck(awkward_dir, f"{expected} FROM warehouse_transactions"))
     by_card = f"SELECT count(*) AS n, sum(transaction_id) AS ids FROM {{}} WHERE {old} GROUP BY card_number"
-    assert_same(*[duck(awkward_dir, by_card.format(name), result=result) for name in ("result", "warehouse_transactions")])
+    by_token = duck(awkward_dir, by_card.format("result"), result=result)
+    assert_same(by_token, duck(awkward_dir, by_card.format("warehouse_transactions")))
 
 
 @pytest.mark.parametrize("step", ["store", "promise"])
@@ -250,13 +253,15 @@ def test_no_file_keeps_an_expired_secret_after_a_killed_merge(spark, tmp_path, m
 
 def test_clear_card_data_is_never_shuffled_on_its_way_to_encryption(spark):
     with recording(spark) as work:
-        encryption.store_encrypted(frame(spark, SPRING), scratch_table(spark, schema=encryption.PROTECTED_SCHEMA), Secret("a"))
+        table = scratch_table(spark, schema=encryption.PROTECTED_SCHEMA)
+        encryption.store_encrypted(frame(spark, SPRING), table, Secret("right"))
     assert any("aesEncrypt" in plan for plan in work.plans) and not any("Exchange" in plan for plan in work.plans)
 
 
 def test_a_rotated_table_reads_back_exactly(spark, awkward_dir):
     result = queries.rotate_card_key(spark, awkward_dir, old_key="old", new_key="new")
-    filed = "SELECT *, year(transaction_date)::INT AS year, month(transaction_date)::INT AS month FROM card_transactions"
+    period = "year(transaction_date)::INT AS year, month(transaction_date)::INT AS month"
+    filed = f"SELECT *, {period} FROM card_transactions"
     assert_same(result.drop(*encryption.CIPHER_COLUMNS.values()), duck(awkward_dir, filed))
 
 
