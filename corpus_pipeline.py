@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, remove repeated lines and near duplicates, mix, and encode.
 
 Each stage is written as Parquet to the shared folder and read again by the next, so a lost executor costs only tasks
-of the running stage. All stages but the last return the columns that they were given.
+of the running stage. All stages but the last return the columns that they were given, whatever their names. Every stage
+takes texts whole however long they are, and turns an empty table into an empty one. Its operator says how ties fall.
 """
 
 from __future__ import annotations
