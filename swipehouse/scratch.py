@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +35,19 @@ class OwnFolder:
 _current_scope: ContextVar[ExitStack | None] = ContextVar("current_scope", default=None)
 
 
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """A private folder that is removed when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="swipehouse-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return root
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="swipehouse-"))
-    return context.getCheckpointDir()
+    return f"file:{_process_folder().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -33,3 +33,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(cluster)
+
+
+def test_a_local_session_without_a_shared_folder_keeps_its_settings():
+    local = Mock()
+    local.sparkContext.master = "local[2]"
+    local.conf.get.return_value = local.sparkContext.getCheckpointDir.return_value = None
+    assert Path(urlparse(scratch.shared_root(local)).path).is_dir()
+    local.sparkContext.setCheckpointDir.assert_not_called()
