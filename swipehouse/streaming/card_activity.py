@@ -103,8 +103,9 @@ class SpendThreshold(StreamJob):
             .where("crossing IS NULL OR earliest <= crossing.transaction_date")
             .selectExpr(*self._KEYS, "crossing IS NOT NULL AS noticed")
         )
-        spending = self.spending.entries(months, before=batch_id + 1)
-        self.notices.add(batch_id, self._recounted(spending, undecided, key_count), months)
+        if key_count:
+            spending = self.spending.entries(months, before=batch_id + 1)
+            self.notices.add(batch_id, self._recounted(spending, undecided, key_count), months)
 
     def _recounted(self, spending: DataFrame, undecided: DataFrame, key_count: int) -> DataFrame:
         """The crossings of the undecided months; a null one withdraws an earlier notice."""
