@@ -35,10 +35,6 @@ class Secret:
             raise ValueError(f"A secret is needed: pass one or set {variable}")
         return cls(os.environ[variable] if text is None else text)
 
-    def derived(self, purpose: str) -> Secret:
-        """Another secret, which does not reveal this one."""
-        return Secret(self.key(purpose).hex())
-
     def key(self, purpose: str) -> bytes:
         return hmac.digest(self.text.encode(), purpose.encode(), "sha256")
 

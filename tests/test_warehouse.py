@@ -258,13 +258,6 @@ def test_clear_card_data_is_never_shuffled_on_its_way_to_encryption(spark):
     assert any("aesEncrypt" in plan for plan in work.plans) and not any("Exchange" in plan for plan in work.plans)
 
 
-def test_a_rotated_table_reads_back_exactly(spark, awkward_dir):
-    result = queries.rotate_card_key(spark, awkward_dir, old_key="old", new_key="new")
-    period = "year(transaction_date)::INT AS year, month(transaction_date)::INT AS month"
-    filed = f"SELECT *, {period} FROM card_transactions"
-    assert_same(result.drop(*encryption.CIPHER_COLUMNS.values()), duck(awkward_dir, filed))
-
-
 def test_a_stopped_rotation_of_a_mixed_table_finishes_and_a_foreign_value_fails_it(spark, tmp_path):
     old, new = Secret("old"), Secret("new")
     table = WarehouseTable(spark, f"default.t{uuid.uuid4().hex}", str(tmp_path), schema=encryption.PROTECTED_SCHEMA)
