@@ -37,6 +37,7 @@ Job = Callable[[SparkSession, Namespace], object]
 _OPTIONS = {
     "--table": {"default": DEFAULT_TABLE, "help": "the warehouse table (default: %(default)s)"},
     "--location": {"help": "the table's folder; with it no metastore is needed"},
+    "--id-blocks": {"action": "store_true", "help": "divide a new table's months by id, which makes merges cheap"},
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
     "--source": {"required": True, "help": "a Parquet path, csv:PATH, or jdbc:TABLE at $SWIPEHOUSE_JDBC_URL"},
     "--connections": {"type": int, "default": 8, "help": "database connections to use (default: %(default)s)"},
@@ -56,7 +57,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 42},
     "--every": {"help": "keep running, with a batch at intervals such as '1 minute'"},
 }
-_TABLE, _SOURCE = ("--table", "--location"), ("--source", "--connections")
+_TABLE, _SOURCE = ("--table", "--location", "--id-blocks"), ("--source", "--connections")
 _LAST_MONTH = (*_SOURCE, "--filed-by-date", "--run-date")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str], Sequence[str]]] = {}
@@ -73,7 +74,7 @@ def _command(name: str, *options: str, names: Sequence[str] = ()) -> Callable[[J
 
 
 def _table(spark: SparkSession, args: Namespace, columns: StructType = schema.WAREHOUSE_SCHEMA) -> WarehouseTable:
-    table = WarehouseTable(spark, args.table, args.location, schema=columns)
+    table = WarehouseTable(spark, args.table, args.location, schema=columns, id_blocks=args.id_blocks)
     if args.location:
         table.ensure()
     return table

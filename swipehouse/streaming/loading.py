@@ -12,6 +12,7 @@ from swipehouse.scratch import materialize
 from swipehouse.streaming.batch_log import BatchLog
 from swipehouse.streaming.job import StreamJob
 from swipehouse.warehouse.merge import merge_newest
+from swipehouse.warehouse.partitions import ID_BLOCK
 from swipehouse.warehouse.staging import typed_rows
 from swipehouse.warehouse.table import WarehouseTable
 
@@ -29,7 +30,7 @@ class TableJob(StreamJob):
         self.table.ensure()
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(ID_BLOCK)
 
 
 class StagedIngest(TableJob):
@@ -57,7 +58,8 @@ class ChangeMerge(TableJob):
     """Apply the source's change stream to a warehouse table after each batch.
 
     The stream's state holds each transaction's newest change, deletions included. An older change that comes
-    late therefore only applies that newest one again.
+    late therefore only applies that newest one again. In a table with ``id_blocks``, a batch reads and rewrites only
+    the blocks of its own ids.
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:

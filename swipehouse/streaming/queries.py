@@ -22,7 +22,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table, kept current from a change stream with repeated and late deliveries."""
     snapshot = Snapshot(spark, data_dir)
-    table = scratch_table(spark, holding=with_period(snapshot.transactions()))
+    table = scratch_table(spark, holding=with_period(snapshot.transactions()), id_blocks=True)
     return loading.ChangeMerge(table, new_folder(spark, "stream")).replay(snapshot.changes())
 
 

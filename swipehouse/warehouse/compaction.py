@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.schema import PERIOD_COLUMNS
-from swipehouse.warehouse.partitions import Partition, in_partitions
+from swipehouse.warehouse.partitions import Partition, in_partitions, partition_columns
 from swipehouse.warehouse.table import WarehouseTable
 
 DEFAULT_TARGET_BYTES = 128 * 2**20
@@ -17,9 +16,10 @@ _TOLERANCE = 2
 
 def partition_sizes(table: WarehouseTable) -> DataFrame:
     """``files``, ``rows``, ``bytes`` and ``largest_file`` per partition, from file metadata alone."""
-    origins = table.read().select(*PERIOD_COLUMNS, "_metadata.file_path", "_metadata.file_size")
+    stored = table.read()
+    origins = stored.select(*partition_columns(stored), "_metadata.file_path", "_metadata.file_size")
     files = origins.groupBy(*origins.columns).count()
-    return files.groupBy(*PERIOD_COLUMNS).agg(
+    return files.groupBy(*partition_columns(stored)).agg(
         F.count("*").alias("files"),
         F.sum("count").alias("rows"),
         F.sum("file_size").alias("bytes"),
@@ -31,11 +31,11 @@ def plan_compaction(table: WarehouseTable, target_bytes: int = DEFAULT_TARGET_BY
     """The number of files to give each partition whose files are far too many or far too large."""
     if target_bytes < 1:
         raise ValueError("The target size must be positive")
-    plan = {}
-    for size in partition_sizes(table).collect():
+    plan, sizes = {}, partition_sizes(table)
+    for size in sizes.collect():
         wanted = max(round(size.bytes / target_bytes), 1)
         if size.files >= wanted * _TOLERANCE or size.largest_file > target_bytes * _TOLERANCE:
-            plan[size.year, size.month] = wanted
+            plan[size[: len(partition_columns(sizes))]] = wanted
     return plan
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from swipehouse.operators.changes import ChangedIds, is_deletion, newest_changes
 from swipehouse.operators.rows import with_period
-from swipehouse.schema import PERIOD_COLUMNS
 from swipehouse.scratch import materialize, scope
-from swipehouse.warehouse.partitions import Partition, in_partitions
+from swipehouse.warehouse.partitions import ID_BLOCK, Partition, in_partitions, partition_columns, partitions_of
 from swipehouse.warehouse.table import WarehouseTable
 
 
@@ -21,23 +20,24 @@ def merge_changes(table: WarehouseTable, changes: DataFrame) -> set[Partition]:
 def merge_newest(table: WarehouseTable, newest: DataFrame) -> set[Partition]:
     """Apply one change per transaction, and return the partitions that were rewritten.
 
-    A change does not say where its row used to be filed, so the id column is searched, within the changed ids' range.
-    Only months that lose a row, or gain one that moved, are read in full. Months that just gain new transactions are
-    appended to; a rerun finds those stored and replaces them.
+    A change does not say where its row used to be filed, so the id column is searched: in the changed ids' blocks if
+    the table has those, or else within their range. Only partitions that lose a row, or gain one that moved, are read
+    in full. Those that just gain new transactions are appended to; a rerun finds these stored and replaces them.
     """
     table.finish_rewrite()
     with scope():
-        newest = materialize(with_period(newest), table.spark)
+        newest = materialize(table.with_block(with_period(newest)), table.spark)
         changed, stored = ChangedIds.of(newest), table.read()
+        if ID_BLOCK in (columns := partition_columns(stored)):
+            stored = stored.where(F.col(ID_BLOCK).isin([block for *_, block in partitions_of(newest)]))
         arriving = newest.where(~is_deletion()).select(*stored.columns)
-        replaced = changed.among(stored).select("transaction_id", *PERIOD_COLUMNS).distinct()
-        replaced = replaced.withColumn("was_stored", F.lit(True))
-        arrivals = arriving.join(replaced.drop(*PERIOD_COLUMNS), "transaction_id", "left").select(*replaced.columns)
-        effects = replaced.union(arrivals).groupBy(*PERIOD_COLUMNS).agg(F.bool_or("was_stored")).collect()
+        replaced = changed.among(stored).selectExpr("transaction_id", *columns, "true AS was_stored").distinct()
+        arrivals = arriving.join(replaced.drop(*columns), "transaction_id", "left").select(*replaced.columns)
+        effects = replaced.union(arrivals).groupBy(*columns).agg(F.bool_or("was_stored")).collect()
         # A stopped append to a partition that the catalog does not know yet would go unseen, so that is rewritten.
-        growing = {(year, month) for year, month, was_stored in effects if not was_stored} & table.partitions()
-        if rewritten := {(year, month) for year, month, _ in effects} - growing:
-            staying = changed.removed_from(stored.where(in_partitions(rewritten)))
+        growing = {effect[:-1] for effect in effects if not effect[-1]} & table.partitions()
+        if rewritten := {effect[:-1] for effect in effects} - growing:
+            staying = changed.removed_from(table.read().where(in_partitions(rewritten)))
             table.rewrite(rewritten, staying.unionByName(arriving.where(in_partitions(rewritten))))
         if growing:
             table.append(arriving.where(in_partitions(growing)))

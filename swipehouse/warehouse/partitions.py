@@ -1,4 +1,4 @@
-"""The year/month partitions of a table: naming them, filtering by them, and learning which ones rows belong to."""
+"""The partitions of a table: naming them, filtering by them, and learning which ones rows belong to."""
 
 from __future__ import annotations
 
@@ -11,34 +11,48 @@ from pyspark.sql import functions as F
 
 from swipehouse.schema import PERIOD_COLUMNS
 
-Partition = tuple[int | None, int | None]
-"""A stored year and month. Either can be null, and neither need agree with the dates of its rows."""
+# A table can divide each month further into blocks of this many consecutive transaction ids.
+ID_BLOCK, IDS_PER_BLOCK = "id_block", 1 << 24
+_COLUMNS = (*PERIOD_COLUMNS, ID_BLOCK)
+
+Partition = tuple[int | None, ...]
+"""A stored year and month, or one id block of them. Any part can be null, and none need agree with the rows' dates."""
+
+
+def partition_columns(rows: DataFrame) -> list[str]:
+    return [name for name in _COLUMNS if name in rows.columns]
+
+
+def lies_in(partition: Partition, partitions: Collection[Partition]) -> bool:
+    """Whether a partition, or its whole month, is among ``partitions``."""
+    return partition in partitions or partition[: len(PERIOD_COLUMNS)] in partitions
 
 
 def partition_spec(partition: Partition) -> str:
     """A partition as SQL names it."""
-    year, month = ("null" if value is None else int(value) for value in partition)
-    return f"year = {year}, month = {month}"
+    parts = zip(_COLUMNS, partition, strict=False)
+    return ", ".join(f"{name} = {'null' if value is None else int(value)}" for name, value in parts)
 
 
-def _row_spec() -> Column:
-    return F.expr("concat('year = ', nvl(string(year), 'null'), ', month = ', nvl(string(month), 'null'))")
+def _row_spec(like: Collection[Partition]) -> Column:
+    names = _COLUMNS[: max(map(len, like), default=len(PERIOD_COLUMNS))]
+    return F.expr("concat_ws(', ', " + ", ".join(f"'{name} = ' || nvl(string({name}), 'null')" for name in names) + ")")
 
 
 def in_partitions(partitions: Collection[Partition]) -> Column:
-    """A filter on the partition columns alone, so that Spark opens no other partition."""
-    return _row_spec().isin([partition_spec(partition) for partition in partitions])
+    """A filter on the partition columns alone, so that Spark opens no other. Pass either months or id blocks."""
+    return _row_spec(partitions).isin([partition_spec(partition) for partition in partitions])
 
 
 def partitions_of(rows: DataFrame) -> set[Partition]:
-    """The partitions that rows belong to; about one per calendar month."""
-    return {tuple(row) for row in rows.select(*PERIOD_COLUMNS).distinct().collect()}
+    """The partitions that rows belong to; about one per calendar month or id block."""
+    return {tuple(row) for row in rows.select(*partition_columns(rows)).distinct().collect()}
 
 
 def partitions_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> set[Partition]:
     """Write rows and note their partitions on the way, without computing the rows a second time."""
     seen = Observation()
-    write(rows.observe(seen, F.to_json(F.collect_set(F.array(*PERIOD_COLUMNS))).alias("partitions")))
+    write(rows.observe(seen, F.to_json(F.collect_set(F.array(*partition_columns(rows)))).alias("partitions")))
     return {tuple(partition) for partition in json.loads(seen.get["partitions"])}
 
 
@@ -49,7 +63,8 @@ def dealt_into_files(stored: DataFrame, file_counts: Mapping[Partition, int]) ->
     """
 
     def of_own_partition(numbers: Iterable[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(map(partition_spec, file_counts))), F.lit(list(numbers)))[_row_spec()]
+        by_spec = F.map_from_arrays(F.lit(list(map(partition_spec, file_counts))), F.lit(list(numbers)))
+        return by_spec[_row_spec(file_counts)]
 
     counts = file_counts.values()
     position = F.hash("_metadata.file_name") + F.col("_metadata.row_index")

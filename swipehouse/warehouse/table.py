@@ -9,17 +9,22 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipehouse.folders import make_folder, write_finished
+from swipehouse.folders import child_names, make_folder, write_finished
 from swipehouse.schema import PERIOD_COLUMNS, WAREHOUSE_SCHEMA, ddl
 from swipehouse.scratch import at_end_of_scope, new_folder
 from swipehouse.session import session_settings, small_frame
 from swipehouse.warehouse.journal import Journal, Rewrite
 from swipehouse.warehouse.partitions import (
+    ID_BLOCK,
+    IDS_PER_BLOCK,
     Partition,
     dealt_into_files,
     in_partitions,
+    lies_in,
+    partition_columns,
     partition_spec,
     partitions_of,
     partitions_written,
@@ -45,6 +50,16 @@ def _location_clause(spark: SparkSession, location: str | None) -> str:
     return f"LOCATION {_quoted_text(make_folder(spark, location))}" if location else ""
 
 
+def _partition_depth(spark: SparkSession, folder: str) -> int:
+    """How many levels of partition folders lead down to the first stored file; 0 if there is none."""
+    for name in (name for name in child_names(spark, folder) if "=" in name):
+        if any(child.endswith(".parquet") for child in child_names(spark, f"{folder}/{name}")):
+            return 1
+        if depth := _partition_depth(spark, f"{folder}/{name}"):
+            return depth + 1
+    return 0
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None, use: bool = False) -> list[str]:
     """Create a database if it is absent, make it current if ``use``, and return the databases found before."""
     existing = [row[0] for row in spark.sql("SHOW DATABASES").collect()]
@@ -60,6 +75,9 @@ class WarehouseTable:
 
     With ``location`` the table is external and outlives the catalog. Otherwise it is managed and lies under
     its database, which is created at ``database_location`` or else in the session's warehouse folder.
+
+    With ``id_blocks`` a new table divides its months by a further column, ``id_block``, so that a correction rewrites
+    one block instead of a month. A table or location that has rows keeps the layout that it has.
     """
 
     spark: SparkSession = field(repr=False)
@@ -67,6 +85,7 @@ class WarehouseTable:
     location: str | None = None
     database_location: str | None = None
     schema: StructType = field(default=WAREHOUSE_SCHEMA, repr=False)
+    id_blocks: bool = False
 
     @property
     def sql_name(self) -> str:
@@ -82,9 +101,13 @@ class WarehouseTable:
         if self.exists():
             return
         location = _location_clause(self.spark, self.location)
+        columns, partitioning = ddl(self.schema), ", ".join(PERIOD_COLUMNS)
+        depth = _partition_depth(self.spark, self.location) if self.location else 0
+        if depth > len(PERIOD_COLUMNS) or (self.id_blocks and not depth):
+            columns, partitioning = f"{columns}, {ID_BLOCK} bigint", f"{partitioning}, {ID_BLOCK}"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({ddl(self.schema)}) USING parquet"
-            f" OPTIONS (compression 'snappy') PARTITIONED BY (year, month) {location}"
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({columns}) USING parquet"
+            f" OPTIONS (compression 'snappy') PARTITIONED BY ({partitioning}) {location}"
         )
         if self.location:
             self._alter("RECOVER PARTITIONS")
@@ -111,9 +134,15 @@ class WarehouseTable:
             return stored
         return stored.where(~in_partitions(pending.partitions)).unionByName(self._promised_rows(journal))
 
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add each row's id block, if the table has those."""
+        if ID_BLOCK in rows.columns or ID_BLOCK not in self.spark.table(self.sql_name).columns:
+            return rows
+        return rows.withColumn(ID_BLOCK, F.expr(f"transaction_id DIV {IDS_PER_BLOCK}"))
+
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrite()
-        self._in_table_order(rows).write.insertInto(self.sql_name)
+        self._in_table_order(self.with_block(rows)).write.insertInto(self.sql_name)
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Complete an ``append`` that may have stopped midway: add the rows whose ``key`` is not there yet."""
@@ -123,12 +152,16 @@ class WarehouseTable:
         self.append(rows.join(arrived, key, "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Swap in the partitions that occur in ``rows``, once all are written, and keep the others.
+        """Swap in the months that occur in ``rows``, once all are written, and keep the others.
 
         The rows must come from elsewhere, so that a retry finds them again; otherwise use ``rewrite``.
         """
         self.finish_rewrite()
-        self._overwrite(rows)
+        if ID_BLOCK in (rows := self.with_block(rows)).columns:
+            written = partitions_written(rows, self._overwrite)
+            self._empty({(year, month) for year, month, _ in written}, spared=written)
+        else:
+            self._overwrite(rows)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Like ``replace_partitions``, and then remove all other partitions."""
@@ -148,7 +181,8 @@ class WarehouseTable:
         if journal.pending():
             raise RuntimeError(f"{self.name} has an unfinished rewrite; call finish_rewrite before reading it")
         try:
-            if strays := partitions_written(rows, journal.store).difference(partitions):
+            filled = partitions_written(self.with_block(rows), journal.store)
+            if strays := {partition for partition in filled if not lies_in(partition, partitions)}:
                 raise ValueError(f"Rows for {strays} would wipe out partitions that are not being rewritten")
         except Exception:
             journal.clear()
@@ -171,12 +205,20 @@ class WarehouseTable:
         return self.spark.read.schema(self.spark.table(self.sql_name).schema).parquet(journal.rows_folder)
 
     def _replace(self, partitions: set[Partition], rows: DataFrame) -> None:
-        for emptied in partitions - partitions_written(rows, self._overwrite):
+        self._empty(partitions, spared=partitions_written(self.with_block(rows), self._overwrite))
+
+    def _empty(self, partitions: set[Partition], spared: set[Partition]) -> None:
+        stored = self.spark.table(self.sql_name)
+        columns = partition_columns(stored)
+        if any(len(partition) < len(columns) for partition in partitions):
+            partitions = {block for block in self.partitions() if lies_in(block, partitions)}
+        for emptied in partitions - spared:
             clause = f"PARTITION ({partition_spec(emptied)})"
             # Dropping the partition of an external table would leave its rows in storage, so it is emptied first.
             if self._details()["Type"] == "EXTERNAL":
                 self._alter(f"ADD IF NOT EXISTS {clause}")
-                write_finished(rows.drop(*PERIOD_COLUMNS).limit(0), self._details(clause)["Location"])
+                no_rows = small_frame(self.spark, [], stored.schema).drop(*columns)
+                write_finished(no_rows, self._details(clause)["Location"])
             self._alter(f"DROP IF EXISTS {clause}")
 
     def _details(self, partition_clause: str = "") -> dict[str, str]:
@@ -205,14 +247,18 @@ def scratch_database(spark: SparkSession) -> tuple[str, str]:
 
 
 def scratch_table(
-    spark: SparkSession, holding: DataFrame | None = None, schema: StructType = WAREHOUSE_SCHEMA
+    spark: SparkSession,
+    holding: DataFrame | None = None,
+    schema: StructType = WAREHOUSE_SCHEMA,
+    id_blocks: bool = False,
 ) -> WarehouseTable:
     """A table in a scratch database of its own, to rehearse a job on a copy.
 
     It is created with the rows of ``holding``; without them, creating it is left to the job.
     """
     database, location = scratch_database(spark)
-    table = WarehouseTable(spark, f"{database}.transactions", database_location=location, schema=schema)
+    name = f"{database}.transactions"
+    table = WarehouseTable(spark, name, database_location=location, schema=schema, id_blocks=id_blocks)
     if holding is not None:
         table.ensure()
         table.append(holding)

@@ -24,6 +24,7 @@ from swipehouse.streaming.batch_log import BatchLog, keep_latest
 from swipehouse.streaming.job import StreamJob
 from swipehouse.streaming.partitioned_log import PartitionedLog
 from swipehouse.warehouse.merge import merge_changes
+from swipehouse.warehouse.partitions import IDS_PER_BLOCK
 from swipehouse.warehouse.table import scratch_table
 from tests.compare import assert_matches_sql, assert_same, duck, rows_of
 from tests.made_up import as_table, change, frame, transaction
@@ -175,7 +176,8 @@ def monthly_deliveries(tmp_path_factory) -> Path:
     folder, source = tmp_path_factory.mktemp("deliveries"), []
     (folder / "inbox").mkdir()
     for number in range(21):
-        rows = [transaction(4 * number + n, f"{Month(2024, 1).shifted(number).label}-05 0{n}:00") for n in range(4)]
+        month = Month(2024, 1).shifted(number)
+        rows = [transaction(number * IDS_PER_BLOCK + n, f"{month.label}-05 0{n}:00") for n in range(4)]
         steps = [("insert", row | {"transaction_status": "Pending"}) for row in rows]
         steps += [("update", row | {"transaction_amount": 600.0}) for row in rows]
         changes = [change(change_id, *step) for change_id, step in enumerate(steps, start=8 * number)]
@@ -194,7 +196,7 @@ def monthly_deliveries(tmp_path_factory) -> Path:
         lambda source, folder: card_activity.SpendThreshold(source.sparkSession, folder),
         lambda source, folder: usage.CompletedUsage(source, folder, part_rows=4),
         usage.UsageEnrichment,
-        lambda source, folder: loading.ChangeMerge(scratch_table(source.sparkSession, holding=source), folder),
+        lambda source, folder: loading.ChangeMerge(scratch_table(source.sparkSession, source, id_blocks=True), folder),
     ],
     ids=["settlements", "sessions", "threshold", "completed usage", "enrichment", "merge"],
 )

@@ -13,12 +13,13 @@ from swipehouse.functions.secrets import Secret
 from swipehouse.months import Month
 from swipehouse.operators import changes
 from swipehouse.operators.rows import with_period
-from swipehouse.plans.ingest import load_history
+from swipehouse.plans.ingest import load_history, load_last_month
 from swipehouse.schema import CHANGE_SCHEMA, STAGED_SCHEMA, WAREHOUSE_SCHEMA
 from swipehouse.session import small_frame
 from swipehouse.sources.synthetic import generate_month
 from swipehouse.warehouse import compaction, encryption, merge, queries, repair, retention, staging
 from swipehouse.warehouse.journal import Journal
+from swipehouse.warehouse.partitions import IDS_PER_BLOCK
 from swipehouse.warehouse.table import WarehouseTable, ensure_database, scratch_database, scratch_table
 from tests.compare import assert_same, duck, rows_of
 from tests.made_up import card, change, frame, staged, transaction
@@ -31,8 +32,8 @@ def table_of(spark, rows: list[dict]) -> WarehouseTable:
     return scratch_table(spark, holding=frame(spark, rows, WAREHOUSE_SCHEMA))
 
 
-def external_table(spark, folder: Path) -> WarehouseTable:
-    table = WarehouseTable(spark, f"default.t{uuid.uuid4().hex}", location=str(folder / "the bank's table"))
+def external_table(spark, folder: Path, id_blocks: bool = False) -> WarehouseTable:
+    table = WarehouseTable(spark, f"default.t{uuid.uuid4().hex}", str(folder / "the bank's table"), id_blocks=id_blocks)
     table.ensure()
     return table
 
@@ -119,6 +120,31 @@ def test_merging_only_appends_to_a_month_that_just_gains_new_rows(spark):
     assert filing(table) == [(1, 3), (2, 4), (3, 5), (9, 5)]
 
 
+def test_with_id_blocks_a_correction_touches_only_its_own_block(spark, tmp_path):
+    ends = [transaction(block * IDS_PER_BLOCK) for block in (0, 2)]
+    between = [transaction(IDS_PER_BLOCK + number) for number in range(100)]
+    external_table(spark, tmp_path, id_blocks=True).append(frame(spark, ends + between, WAREHOUSE_SCHEMA))
+    table = external_table(spark, tmp_path)
+    before = set(table.read().inputFiles())
+    log = [change(1, "update", ends[0] | {"merchant_id": "corrected"}), change(2, "delete", ends[1])]
+    with recording(spark) as work:
+        assert merge.merge_changes(table, frame(spark, log, CHANGE_SCHEMA)) == {(2025, 12, 0), (2025, 12, 2)}
+    assert work.rows_scanned < len(between)
+    assert before & set(table.read().inputFiles()) == {file for file in before if "id_block=1" in file}
+    stored = external_table(spark, tmp_path).read()
+    assert rows_of(stored.groupBy("merchant_id").count()) == [("corrected", 1), ("shop", 100)]
+
+
+def test_a_table_with_id_blocks_takes_the_other_jobs_too(spark, tmp_path):
+    rows = [*SPRING, transaction(IDS_PER_BLOCK, "2025-05-06"), transaction(7, "2025-03-07", month=4), transaction(None)]
+    table = scratch_table(spark, holding=frame(spark, rows, WAREHOUSE_SCHEMA), id_blocks=True)
+    assert load_last_month(frame(spark, [transaction(9, "2025-05-09")]), table, Month(2025, 6).start) == 1
+    repair.repair(table, str(tmp_path / "quarantine"))
+    table.append(frame(spark, [transaction(10, "2025-05-10")], WAREHOUSE_SCHEMA))
+    assert (2025, 5, 0) in compaction.compact(table)
+    assert filing(table) == [(1, 3), (2, 4), (7, 3), (9, 5), (10, 5)]
+
+
 def test_a_stop_with_a_partition_deleted_but_not_yet_replaced_loses_nothing(spark, tmp_path):
     table = external_table(spark, tmp_path)
     table.append(frame(spark, SPRING, WAREHOUSE_SCHEMA))
