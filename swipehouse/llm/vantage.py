@@ -8,7 +8,7 @@ distance 2, a search follows about 1.37 of a node's two branches, so its cost gr
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from swipehouse.llm.arrays import offsets_of, ranges, run_offsets, scramble, sli
 from swipehouse.llm.tasks import Columns, map_batches, map_shards
 from swipehouse.operators.hot_keys import share_count
 
-SHARD_ROWS = 500_000
+SHARD_ROWS = 250_000
 
 # Shard boundaries are drawn from at most this many fingerprints. They decide where a pair is found, never whether.
 _MAX_SAMPLE = 2_000_000
@@ -77,19 +77,25 @@ class VantageTree:
         return self.reach(points, 0)[1]
 
 
-def _search(residents: np.ndarray, queries: np.ndarray, within: int) -> Iterator[np.ndarray]:
-    """Rows of a query's index and the index of a resident that near it."""
+def _search(residents: np.ndarray, visitors: Iterable[np.ndarray], within: int) -> Iterator[np.ndarray]:
+    """Rows of two fingerprints that near: each such pair of residents once, and each visitor with its residents."""
     tree = VantageTree.grow(residents, len(residents) / _LEAF_ROWS)
     homes = tree.home(residents)
-    by_leaf, sizes = np.argsort(homes), np.bincount(homes, minlength=1 << tree.depth)
-    starts, residents = offsets_of(sizes), residents[by_leaf]
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        askers, leaves = tree.reach(queries[first : first + _QUERIES_AT_ONCE], within)
-        for part in slices_within(sizes[leaves], _COMPARISONS_AT_ONCE):
-            counts = sizes[leaves[part]]
-            asker, resident = np.repeat(askers[part] + first, counts), ranges(starts[leaves[part]], counts)
-            near = _distance(queries[asker], residents[resident]) <= within
-            yield np.column_stack([asker[near], by_leaf[resident[near]]])
+    sizes = np.bincount(homes, minlength=1 << tree.depth)
+    starts, by_leaf = offsets_of(sizes), residents[np.argsort(homes)]
+
+    def near(queries: np.ndarray) -> Iterator[np.ndarray]:
+        for block in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
+            askers, leaves = tree.reach(block, within)
+            for part in slices_within(sizes[leaves], _COMPARISONS_AT_ONCE):
+                counts = sizes[leaves[part]]
+                one, other = np.repeat(block[askers[part]], counts), by_leaf[ranges(starts[leaves[part]], counts)]
+                close = _distance(one, other) <= within
+                yield np.column_stack([one[close], other[close]])
+
+    yield from (pairs[pairs[:, 0] < pairs[:, 1]] for pairs in near(residents))
+    for queries in visitors:
+        yield from near(queries)
 
 
 def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -122,12 +128,13 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, shard_rows: int = SH
         }
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Columns:
-        rows = pa.Table.from_batches(batches)
-        points, visitor = _points(rows), rows["visitor"].to_numpy()
-        residents = points[~visitor]
-        asker, found = np.vstack(list(_search(residents, points, max_distance))).T
-        once = visitor[asker] | (points[asker] < residents[found])
-        return {"fingerprint": points[asker[once]].view(np.int64), "other": residents[found[once]].view(np.int64)}
+        residents, visitors = [], []
+        for batch in batches:
+            points, visitor = _points(batch), batch["visitor"].to_numpy(zero_copy_only=False)
+            residents.append(points[~visitor])
+            visitors.append(points[visitor])
+        pairs = np.vstack(list(_search(np.concatenate(residents), visitors, max_distance))).view(np.int64)
+        return {"fingerprint": pairs[:, 0], "other": pairs[:, 1]}
 
     routed = map_batches(fingerprints, route, "shard long, fingerprint long, visitor boolean")
     return map_shards(routed, search_shard, "fingerprint long, other long")
