@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipehouse.llm import line_dedup, mixing, pieces, quality_rules, queries, simhash
-from swipehouse.llm.documents import has_word
 from swipehouse.llm.tasks import distil
 
 
@@ -30,8 +29,8 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble earlier ones, and drop the documents that have no word then, null ones included."""
-    return _remeasured(line_dedup.remove_similar_lines(docs, counts=False).where(has_word(F.col("text"))))
+    """Remove lines that resemble earlier ones. Every row stays, also one with a null text or no line left."""
+    return _remeasured(line_dedup.remove_similar_lines(docs, counts=False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

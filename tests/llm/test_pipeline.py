@@ -31,8 +31,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, rows):
 
     assert all(len(words_in(row["text"])) >= 50 for row in ruled) and ids_of(ruled).keys() >= set(range(1000, 1005))
     assert [row["doc_id"] for row in cleared if notice in row["text"]] == [1003]
-    assert [ids_of(cleared)[doc_id] for doc_id in (1000, 1001, 1002)] == [1, 1, 0]
-    assert [ids_of(distinct)[doc_id] for doc_id in (1000, 1001, 1003, 1004)] == [1, 0, 1, 1]
+    texts = {row["doc_id"]: row["text"] for row in cleared}
+    assert ids_of(cleared) == ids_of(ruled) and [texts[n] for n in (1000, 1001, 1002)] == [original, rewrapped, ""]
+    assert [ids_of(distinct)[doc_id] for doc_id in range(1000, 1005)] == [1, 0, 0, 1, 1]
     before, after = (sum(len(words_in(row["text"])) for row in stage) for stage in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, abs=4)
     assert all(row["n_chars"] == len(row["text"]) and row["size"] == "theirs" for row in cleared + mixed)
@@ -42,7 +43,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, rows):
     )
 
 
-@pytest.mark.parametrize(("stage", "rows_left"), list(zip(dict(corpus_pipeline.STAGES), [0, 0, 1, 0, 4], strict=True)))
+@pytest.mark.parametrize(("stage", "rows_left"), list(zip(dict(corpus_pipeline.STAGES), [0, 4, 1, 0, 4], strict=True)))
 def test_each_stage_alone_takes_rows_of_nulls(spark, stage, rows_left):
     docs = table(spark, [document(None, None, None, None), document(1, "")] * 2)
     assert len(dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused").collect()) == rows_left
