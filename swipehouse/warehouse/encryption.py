@@ -6,6 +6,9 @@ column, so a wrong key, altered bytes or a cipher moved to another row all fail
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -72,10 +75,13 @@ def rotate_key(table: WarehouseTable, old: Secret, new: Secret) -> set[Partition
     if old == new:
         raise ValueError("The new key must differ from the old one")
     table.finish_rewrite()
-    tried = _with_key(table.read(), new).withColumns({name: _opened(name) for name in CIPHER_COLUMNS})
-    unopened = " OR ".join(f"{name} IS NULL AND {cipher} IS NOT NULL" for name, cipher in CIPHER_COLUMNS.items())
-    if due := partitions_of(tried.where(unopened)):
+    # A failed decryption is slow, so the key that most values have is tried first.
+    tried = _with_key(_with_key(table.read(), old).withColumns({name: _opened(name) for name in CIPHER_COLUMNS}), new)
+    unrotated = [
+        F.isnotnull(name) | (F.isnotnull(cipher) & _opened(name).isNull()) for name, cipher in CIPHER_COLUMNS.items()
+    ]
+    if due := partitions_of(tried.where(reduce(or_, unrotated))):
         clear = {name: F.coalesce(name, _decrypted(name)) for name in CIPHER_COLUMNS}
-        rows = _with_key(tried.where(in_partitions(due)), old).withColumns(clear).drop(*CIPHER_COLUMNS.values())
+        rows = tried.where(in_partitions(due)).withColumns(clear).drop(*CIPHER_COLUMNS.values())
         table.rewrite(due, encrypt(rows, new))
     return due
