@@ -34,6 +34,9 @@ STREET_KINDS = {
 # Words that bring in the number of a home within a building.
 UNIT_KINDS = ("apartment", "apt", "flat", "floor", "room", "suite", "unit")
 
+# What people enter when they have no address to give, as plain words.
+NO_ADDRESS = ("0", "n a", "na", "no address", "none", "not available", "not known", "null", "tbd", "unknown", "x")
+
 
 def _monthly_usage(transactions: DataFrame, *holder: str) -> DataFrame:
     return (
@@ -83,7 +86,7 @@ def _with_address_parts(sightings: DataFrame) -> DataFrame:
         .select(
             *sightings.columns,
             "street",
-            F.when(F.col("street").isNotNull() | (F.size(words) > 2), _in_any_order(words)).alias("whole"),
+            F.when(~F.array_join(words, " ").isin("", *NO_ADDRESS), _in_any_order(words)).alias("whole"),
             found("rest", r"(\pL[\pL\pM ]*)").alias("town"),
             found("rest", r"\b(\d{4,})\b").alias("postcode"),
         )
@@ -93,8 +96,8 @@ def _with_address_parts(sightings: DataFrame) -> DataFrame:
 def _homes(sightings: DataFrame) -> DataFrame:
     """Memberships ``(node, link)`` such that two spellings of one name and address share a link.
 
-    An identical address always links. Otherwise house number and street must agree up to one mistyped letter, and so
-    must the town or the postcode. A street without either links only if its name is known there in just one place.
+    An identical address always links. Otherwise the town or postcode must agree, and house number and street too, up to
+    one mistyped letter. A street without either links only if its name is known there in just one place.
     """
     homes = materialize(_with_address_parts(sightings.select("node", "name", "address").distinct()))
     streets = homes.groupBy("name", "street").agg(

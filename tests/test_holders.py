@@ -44,7 +44,8 @@ PEOPLE = {
     "that street in another town": [(25, "Ed Test", "1 Main Street, Shelbyville, 99999", {})],
     "that street in either town": [(26, "Ed Test", "1 Main Street", {})],
     "short address": [(27, "Fy Test", "Hauptstraße 5", {}), (28, "Fy Test", "Hauptstraße 5", {})],
-    "address without spaces": [(number, "Gu Test", "東京都千代田区千代田1番", {}) for number in (29, 30)],
+    "house without a number": [(31, "Hy Test", "Rose Cottage", {}), (32, "Hy Test", "ROSE COTTAGE", {})],
+    "address without spaces": [(number, "Gu Test", "東京都千代田区千代田1番", {}) for number in (33, 34)],
 }
 
 
