@@ -122,8 +122,8 @@ def pack(shards: np.ndarray, records: np.ndarray) -> Columns:
     return {"shard": shards[order[offsets[:-1]]].astype(np.int32), "records": packets}
 
 
-def unpack(packets: pa.RecordBatch, record: np.dtype) -> np.ndarray:
-    return flat_bytes(packets["records"])[1].view(record)
+def unpack(packets: pa.RecordBatch, record: np.dtype, column: str = "records") -> np.ndarray:
+    return flat_bytes(packets[column])[1].view(record)
 
 
 def records_of(record: np.dtype, **fields: np.ndarray) -> np.ndarray:

@@ -3,12 +3,13 @@
 The log probability that a smoothed language model gives a text is a sum of one weight per n-gram, so scoring is this
 join followed by a sum. The commonest keys, a bounded number, are answered where the text lies, which leaves no hot key.
 Each text sends its other keys to their shards, and a shard is copied to as many *lanes* as keep its tasks small.
+Questions and partial sums travel in packets, so the number of rows follows the batches and not texts times shards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,12 +19,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import as_lists, owners_of, run_offsets
+from swipehouse.llm.arrays import owners_of, run_offsets
 from swipehouse.llm.documents import ROW_KEY, row_key, text_of
-from swipehouse.llm.tasks import Columns, join_cells, map_batches
+from swipehouse.llm.tasks import (
+    PACKET_SCHEMA,
+    Columns,
+    join_cells,
+    map_partitions,
+    map_shards,
+    pack,
+    records_of,
+    unpack,
+)
 from swipehouse.operators.hot_keys import lookup_join
 from swipehouse.scratch import materialize
 
+_ASKER = np.dtype([("doc", "<i8"), ("digest", "<i8"), ("keys", "<i4")])
+
 
 @dataclass(frozen=True)
 class JoinSizes:
@@ -51,7 +63,7 @@ class _Weights:
     def of(cls, table: pa.Table, names: Sequence[str]) -> _Weights:
         return cls(pd.Index(table["key"].to_numpy()), {name: table[name].to_numpy() for name in names})
 
-    def add_to(self, totals: dict[str, np.ndarray], keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def add_to(self, totals: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Add each key's weights to its owner's totals, and return which keys are in the table."""
         rows = self.keys.get_indexer(keys)
         found = rows >= 0
@@ -70,6 +82,44 @@ def _split_point(table: DataFrame, broadcast_keys: int) -> tuple[int, int]:
     return 1 << least - 1, sum(keys for at, keys in levels.items() if at < least)
 
 
+def _sum_record(names: Sequence[str]) -> np.dtype:
+    """A partial sum of one row key's terms, and for how many ``copies`` of that row it holds the own terms."""
+    return np.dtype([(name, "<i8") for name in (*ROW_KEY, "copies")] + [(name, "<f8") for name in names])
+
+
+def _no_sums(askers: pa.RecordBatch | np.ndarray, record: np.dtype) -> np.ndarray:
+    sums = np.zeros(len(askers), record)
+    for name in ROW_KEY:
+        sums[name] = askers[name]
+    return sums
+
+
+def _added_up(sums: np.ndarray) -> np.ndarray:
+    sums = sums.take(np.lexsort([sums[name] for name in ROW_KEY]))
+    starts = run_offsets(*[sums[name] for name in ROW_KEY])[:-1]
+    totals = sums.take(starts)
+    for name in sums.dtype.names[len(ROW_KEY) :]:
+        totals[name] = np.add.reduceat(sums[name], starts)
+    return totals
+
+
+def _requests(sums: np.ndarray, keys: np.ndarray, numbers: np.ndarray, shards: int, lanes: int) -> Iterator[Columns]:
+    """One packet for each cell with the keys for it and who asks for them. The sums so far go to any one cell."""
+    own_lane = (sums["digest"] >> 32) % lanes
+    slots = (keys % shards * lanes + own_lane[numbers]) * len(sums) + numbers
+    order = np.argsort(slots)
+    slots, offsets = slots[order], run_offsets(slots[order])
+    cells, numbers = np.divmod(slots[offsets[:-1]], len(sums))
+    askers = pack(cells, records_of(_ASKER, keys=np.diff(offsets), **{name: sums[name][numbers] for name in ROW_KEY}))
+    yield {
+        "shard": askers["shard"],
+        "askers": askers["records"],
+        "keys": pack(slots // len(sums), keys[order])["records"],
+        "sums": [b""] * len(askers["shard"]),
+    }
+    yield {"shard": sums["digest"][:1] % (shards * lanes), "askers": [b""], "keys": [b""], "sums": [sums.tobytes()]}
+
+
 def total_weights(
     documents: DataFrame,
     table: DataFrame,
@@ -82,61 +132,45 @@ def total_weights(
     ``table`` has one row per ``key``, its ``support`` (how often it was seen) and a column for some of the names. Keys
     that it lacks weigh nothing.
     """
+    spark, record = documents.sparkSession, _sum_record(names)
     weighted = [name for name in names if name in table.columns]
     carried = [name for name in documents.columns if name != "text"]
     rows = materialize(documents.select(*row_key(documents), *carried, F.octet_length("text").alias("text_bytes")))
-    text_bytes = rows.agg(F.sum(F.coalesce("text_bytes", F.lit(0)) + 32)).first()[0] or 1
+    text_bytes = rows.agg(F.sum(F.coalesce("text_bytes", F.lit(0)) + record.itemsize)).first()[0] or 1
     least_support, sharded_keys = _split_point(table, sizes.broadcast_keys)
     shards = max(1, math.ceil(sharded_keys / sizes.shard_keys))
     lanes = math.ceil(text_bytes / sizes.cell_text_bytes / shards)
     common = table.where(F.col("support") >= least_support).select("key", *weighted).toArrow()
-    shared = documents.sparkSession.sparkContext.broadcast(_Weights.of(common, weighted))
-
-    def ask(batch: pa.RecordBatch) -> Columns:
-        keys, numbers, own_terms = features(batch["text"])
-        totals = {name: np.zeros(batch.num_rows) + own_terms.get(name, 0) for name in names}
-        keys = keys.view(np.int64)
-        unanswered = ~shared.value.add_to(totals, keys, numbers)
-        keys, numbers = keys[unanswered], numbers[unanswered]
-        requests = numbers * shards + keys % shards
-        order = np.argsort(requests)
-        offsets = run_offsets(requests[order])
-        numbers, asked = np.divmod(requests[order[offsets[:-1]]], shards)
-        # Each text's totals so far travel in one more row, without keys.
-        digests, everyone = batch["digest"].to_numpy(), np.arange(batch.num_rows)
-        numbers = np.append(numbers, everyone)
-        return {
-            "shard": np.append(asked, digests % shards),
-            "lane": (digests[numbers] >> 32) % lanes,
-            **{name: batch[name].take(numbers) for name in ROW_KEY},
-            "keys": as_lists(np.pad(offsets, (0, batch.num_rows), "edge"), keys[order]),
-            "so_far": as_lists(
-                np.pad((everyone + 1) * len(names), (len(offsets), 0)), np.column_stack(list(totals.values())).ravel()
-            ),
-        }
+    shared = spark.sparkContext.broadcast(_Weights.of(common, weighted))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            keys, numbers, own_terms = features(batch["text"])
+            sums, keys = _no_sums(batch, record), keys.view(np.int64)
+            for name, terms in {"copies": 1, **own_terms}.items():
+                sums[name] = terms
+            unanswered = ~shared.value.add_to(sums, keys, numbers)
+            yield from _requests(sums, keys[unanswered], numbers[unanswered], shards, lanes)
 
     def answer(requests: pa.Table, shard: pa.Table) -> Columns:
-        keys, so_far = requests["keys"].combine_chunks(), requests["so_far"].combine_chunks()
-        is_text = so_far.value_lengths().to_numpy() > 0
-        sums = np.zeros((len(names), requests.num_rows))
-        sums[:, is_text] = so_far.flatten().to_numpy().reshape(-1, len(names)).T
-        totals = dict(zip(names, sums, strict=True))
-        owners = owners_of(keys.value_lengths().to_numpy())
-        _Weights.of(shard, weighted).add_to(totals, keys.flatten().to_numpy(), owners)
-        columns = {**{name: requests[name].to_numpy() for name in ROW_KEY}, "is_text": is_text, **totals}
-        telling = is_text | sums.any(axis=0)
-        return {name: values[telling] for name, values in columns.items()}
+        (requests,) = requests.combine_chunks().to_batches()
+        askers = unpack(requests, _ASKER, "askers")
+        sums = _no_sums(askers, record)
+        _Weights.of(shard, weighted).add_to(sums, unpack(requests, np.dtype("<i8"), "keys"), owners_of(askers["keys"]))
+        telling = np.any([sums[name] != 0 for name in weighted], axis=0)
+        sums = _added_up(np.concatenate([sums[telling], unpack(requests, record, "sums")]))
+        return pack(sums["digest"] % (shards * lanes), sums)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
+        sums = _added_up(np.concatenate([unpack(batch, record) for batch in batches]))
+        # Repeated rows share a key, so their sum holds each term once for every copy.
+        return {name: sums[name].copy() for name in ROW_KEY} | {name: sums[name] / sums["copies"] for name in names}
 
     texts = documents.select(*row_key(documents), text_of())
-    requests = map_batches(texts, ask, "shard int, lane int, doc long, digest long, keys array<long>, so_far array<double>")
-    sharded = table.where(F.col("support") < least_support).select(
-        F.pmod("key", F.lit(shards)).cast("int").alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-        "key",
-        *weighted,
-    )
-    schema = ", ".join(["doc long, digest long, is_text boolean", *[f"{name} double" for name in names]])
-    answers = join_cells(requests, sharded, ["shard", "lane"], answer, schema)
-    # Repeated rows share a key, so their sum holds each term once for every copy.
-    sums = answers.groupBy(*ROW_KEY).agg(*[(F.sum(name) / F.count_if("is_text")).alias(name) for name in names])
-    return lookup_join(rows, materialize(sums), ROW_KEY).select(*carried, *names)
+    requests = map_partitions(texts, ask, "shard int, askers binary, keys binary, sums binary")
+    first_lane = F.pmod("key", F.lit(shards)).cast("int") * lanes
+    cells = F.explode(F.sequence(first_lane, first_lane + (lanes - 1))).alias("shard")
+    sharded = table.where(F.col("support") < least_support).select(cells, "key", *weighted)
+    answers = join_cells(requests, sharded, ["shard"], answer, PACKET_SCHEMA)
+    totals = map_shards(answers, add_up, ", ".join(["doc long, digest long", *[f"{name} double" for name in names]]))
+    return lookup_join(rows, materialize(totals), ROW_KEY).select(*carried, *names)
