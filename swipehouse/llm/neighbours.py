@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product: one pruned graph per shard, and a beam search in each.
 
-Vectors are dealt into shards by a hash of their id, so a vector with very many copies spreads over all of them. Within
-a shard, copies are one node. Queries meet the shards in blocks, so a search costs queries times shards: on a large
-table, raise ``shard_rows`` as far as a task's memory and time allow.
+Vectors of about the same length are dealt into shards by a hash of their id, so a vector with very many copies spreads
+over all of them. Within a shard, copies are one node. Queries meet the shards in blocks, so a search costs queries
+times shards: on a large table, raise ``shard_rows`` as far as a task's memory and time allow.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from swipehouse.llm.arrays import as_lists, offsets_of, owners_of, ranges, rank_
 from swipehouse.llm.pruned_graph import GraphShape, PrunedGraph
 from swipehouse.llm.tasks import Columns, join_cells, map_shards
 from swipehouse.scratch import materialize
+from swipehouse.session import small_frame
 
 SHARD_ROWS = 8_192
 BLOCK_QUERIES = 4_096
@@ -27,6 +28,8 @@ SEARCH_BEAM = 96
 
 _VALUES_AT_ONCE = 1 << 21
 _LONGEST_AS_ENTRANCES = 16
+# The whole range of doubles holds about 500 such bands.
+_LENGTH_RATIO_PER_BAND = 16.0
 _NODE_SCHEMA = "shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>, entrance boolean"
 
 
@@ -37,10 +40,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
-def _dealt(count: int) -> Column:
+def _dealt(count: int | Column) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
 
+def _with_shards(rows: DataFrame, shard_rows: int) -> DataFrame:
+    """Each band of lengths has its own shards, as one huge vector would make all others of a graph look alike."""
+    length = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    banded, bands, first = rows.withColumn("band", F.round(F.log(_LENGTH_RATIO_PER_BAND, length))), [], 0
+    for band, count in sorted(banded.groupBy("band").count().collect()):
+        bands.append((band, first, shards := math.ceil(count / shard_rows)))
+        first += shards
+    placed = banded.join(F.broadcast(small_frame(rows.sparkSession, bands, "band double, first int, n int")), "band")
+    return placed.select(*rows.columns, (F.col("first") + _dealt(F.col("n"))).alias("shard"))
+
+
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
@@ -132,8 +146,7 @@ class GraphIndex:
         A row takes no part, here or as a query, if its id is null, or its vector is null, all zero, or holds a null or
         a value that is not finite. A vector shorter than others counts as padded with zeros.
         """
-        rows = _usable(vectors)
-        dealt = rows.withColumn("shard", _dealt(max(1, math.ceil(rows.count() / shard_rows))))
+        dealt = _with_shards(_usable(vectors), shard_rows)
         return cls(materialize(map_shards(dealt, lambda batches: _build_shard(batches, shape), _NODE_SCHEMA)))
 
     def search(

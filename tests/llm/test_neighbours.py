@@ -42,6 +42,7 @@ def test_recall_over_shards_with_clusters_uneven_lengths_and_a_third_of_copies(s
     clustered = random.normal(size=(12, 24))[random.integers(12, size=3000)] + 0.2 * random.normal(size=(3000, 24))
     matrix = (clustered * random.lognormal(0, 0.5, (3000, 1))).astype(np.float32)
     matrix[1::3] = matrix[1]
+    matrix[2:12:3] *= 1e6
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     index = GraphIndex.build(vectors, shard_rows=1500)
     assert index.nodes.selectExpr("sum(size(vec_ids))").first()[0] == 3000
