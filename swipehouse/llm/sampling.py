@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipehouse.scratch import materialize
-from swipehouse.session import small_frame
+
+
+def _among(lot: str, lots: list[int]) -> str:
+    """A plain filter, which Spark pushes below a join with the labels, so that no other text is shuffled."""
+    return f"{lot} IN ({', '.join(f'{value}L' for value in lots)})" if lots else "false"
 
 
 @dataclass(frozen=True)
@@ -20,15 +24,13 @@ class SampleBound:
 
     def draw(self, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Whole rows in the order of their ids' hashes, each taken if it still fits. A rerun draws the same."""
-        lot = F.xxhash64(F.col(id_column).cast("long"))
-        last = labelled.select(lot.alias("lot")).orderBy("lot").limit(self.rows).agg(F.max("lot")).first()[0]
-        # This filter is pushed below a join with the labels, so that no other text is shuffled.
-        drawn = materialize(labelled.where(lot <= F.lit(last)).distinct())
-        sizes = drawn.groupBy(lot).agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0)))
+        lot = f"xxhash64(bigint({id_column}))"
+        first_lots = [row.lot for row in labelled.selectExpr(f"{lot} AS lot").orderBy("lot").head(self.rows)]
+        drawn = materialize(labelled.where(_among(lot, first_lots)).distinct())
+        sizes = drawn.groupBy(F.expr(lot)).agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0)))
         taken, rows_left, bytes_left = [], self.rows, self.text_bytes
         for drawn_lot, row_count, byte_count in sorted(sizes.collect()):
             if row_count <= rows_left and byte_count <= bytes_left:
-                taken.append([drawn_lot])
+                taken.append(drawn_lot)
                 rows_left, bytes_left = rows_left - row_count, bytes_left - byte_count
-        lots = small_frame(labelled.sparkSession, taken, "lot long")
-        return drawn.join(F.broadcast(lots), lot == lots["lot"], "left_semi")
+        return drawn.where(_among(lot, taken))
