@@ -123,7 +123,8 @@ def _line_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The lines whose words have a Jaccard similarity of at least ``threshold`` with those of one of their partners."""
     line_texts = materialize(_line_texts(texts, pairs))
-    both = pairs.distinct().join(line_texts.toDF(*_OTHER_LINE, "other_line"), _OTHER_LINE).join(line_texts, LINE)
+    # In this order no later step relies on a join's partitioning, so Spark may split a line with many partners.
+    both = pairs.distinct().join(line_texts, LINE).join(line_texts.toDF(*_OTHER_LINE, "other_line"), _OTHER_LINE)
     numerator, denominator = Fraction(threshold).limit_denominator().as_integer_ratio()
 
     def similar(sets: Column) -> Column:
