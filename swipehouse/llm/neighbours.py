@@ -133,6 +133,12 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> Column
     return {"query_id": query_ids[kept], "vec_id": vec_ids[kept], "score": scores[kept]}
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best rows. Spark applies the limit within each task too, before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 @dataclass(frozen=True)
 class GraphIndex:
     """``nodes`` is an ordinary table with one row per node, which can be written and read again."""
@@ -167,5 +173,7 @@ class GraphIndex:
             lambda nodes, block: _search_shard(nodes, block, k, beam),
             "query_id long, vec_id long, score double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        # Vectors of unlike length can bring one id from several shards. Each shard names it once at most.
+        repeats = self.nodes.select("shard", F.explode("vec_ids").alias("vec_id")).distinct().groupBy("vec_id").count()
+        leading = _ranked(found, k * (repeats.agg(F.max("count")).first()[0] or 1))
+        return _ranked(leading.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)

@@ -58,6 +58,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 7, 2.0), (0, 4, 9, 0.5), (0, 5, 8, -1.0)])
 
 
+def test_an_id_with_vectors_of_very_different_lengths_takes_one_rank(spark):
+    vectors = vectors_of(spark, [(0, [1, 0]), (5, [2, 0]), (5, [512, 0]), (5, [2**20, 0]), (6, [1, 1]), (7, [0.5, 0])])
+    found = GraphIndex.build(vectors).search(vectors.where("vec_id = 0"), 2)
+    assert_rows(found, [(0, 1, 5, 2.0**20), (0, 2, 6, 1.0)])
+
+
 def test_copies_of_one_vector_rank_by_id(spark):
     vectors = vectors_of(spark, [(number, [3, 4]) for number in range(300)])
     found = GraphIndex.build(vectors).search(vectors.where("vec_id = 1"), 3)
