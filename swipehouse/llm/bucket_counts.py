@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from swipehouse.llm.tasks import PACKET_SCHEMA, Columns, map_partitions, map_shards, pack, records_of, unpack
+from swipehouse.llm.tasks import (
+    PACKET_SCHEMA,
+    Columns,
+    map_partitions,
+    map_shards,
+    pack,
+    partition_number,
+    records_of,
+    unpack,
+)
 
-_BUCKETS_PER_SHARD = 1 << 16
+GROUP_PARTITIONS = 512
+
+_BUCKETS_PER_RANGE = 1 << 16
 _BUCKET_COUNT = np.dtype([("bucket", "<i4"), ("count", "<i8")])
 
 
@@ -18,25 +30,42 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return keys.view(np.int64) & (buckets - 1)
 
 
-def bucket_counts(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], buckets: int) -> np.ndarray:
-    """How many of the 64-bit keys of all ``text`` values fall in each bucket. ``buckets`` is a power of two."""
+def _packets(counts: np.ndarray, first_bucket: int = 0, first_shard: int = 0) -> Columns:
+    """One packet for each range of buckets, with the counts that are not zero."""
+    used = np.flatnonzero(counts)
+    records = records_of(_BUCKET_COUNT, bucket=first_bucket + used, count=counts[used])
+    return pack(first_shard + records["bucket"] // _BUCKETS_PER_RANGE, records)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
+    """Packets of one range of buckets, as one packet."""
+    counts = np.zeros(_BUCKETS_PER_RANGE, np.int64)
+    for batch in batches:
+        partial = unpack(batch, _BUCKET_COUNT)
+        bucket_ranges, places = np.divmod(partial["bucket"], _BUCKETS_PER_RANGE)
+        np.add.at(counts, places, partial["count"].copy())
+    return _packets(counts, first_bucket=bucket_ranges[0] * _BUCKETS_PER_RANGE)
+
+
+def bucket_counts(
+    texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], buckets: int, group_partitions: int = GROUP_PARTITIONS
+) -> np.ndarray:
+    """How many of the 64-bit keys of all ``text`` values fall in each bucket. ``buckets`` is a power of two.
+
+    Counts are added within groups of partitions and then over the groups, so the adding tasks grow with the corpus.
+    """
+    range_count = math.ceil(buckets / _BUCKETS_PER_RANGE)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
             np.add.at(counts, bucket_of(keys_of(batch["text"]), buckets), 1)
-        used = np.flatnonzero(counts)
-        yield pack(used // _BUCKETS_PER_SHARD, records_of(_BUCKET_COUNT, bucket=used, count=counts[used]))
+        yield _packets(counts, first_shard=partition_number() // group_partitions * range_count)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-        counts = np.zeros(_BUCKETS_PER_SHARD, np.int64)
-        for batch in batches:
-            partial = unpack(batch, _BUCKET_COUNT)
-            np.add.at(counts, partial["bucket"] % _BUCKETS_PER_SHARD, partial["count"].copy())
-        return {"shard": batch["shard"][:1], "counts": [counts.tobytes()]}
-
-    totals = np.zeros((-(-buckets // _BUCKETS_PER_SHARD), _BUCKETS_PER_SHARD), np.int64)
-    partial_counts = map_partitions(texts.select("text"), count_partition, PACKET_SCHEMA)
-    for shard, counts in map_shards(partial_counts, add_up, "shard int, counts binary").collect():
-        totals[shard] = np.frombuffer(counts, np.int64)
-    return totals.ravel()[:buckets]
+    by_partition = map_partitions(texts.select("text"), count_partition, PACKET_SCHEMA)
+    by_group = map_shards(by_partition, _add_up, PACKET_SCHEMA)
+    totals = np.zeros(buckets, np.int64)
+    for batch in map_shards(by_group, _add_up, PACKET_SCHEMA).toArrow().to_batches():
+        summed = unpack(batch, _BUCKET_COUNT)
+        totals[summed["bucket"]] = summed["count"]
+    return totals

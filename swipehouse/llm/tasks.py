@@ -14,7 +14,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -114,6 +114,11 @@ def join_cells(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
+def partition_number() -> int:
+    """The running task's partition. As a salt it sends a retried task's rows where the first attempt sent them."""
+    return TaskContext.get().partitionId()
+
+
 def pack(shards: np.ndarray, records: np.ndarray) -> Columns:
     """One row of ``PACKET_SCHEMA`` per shard. Records of a few bytes shuffle many times faster so than as rows."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
