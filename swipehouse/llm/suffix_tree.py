@@ -10,7 +10,7 @@ parent's distribution. A context is retained if that predicts its own next words
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,17 +30,19 @@ from swipehouse.llm.tasks import (
     map_partitions,
     map_shards,
     pack,
+    partition_number,
     records_of,
     unpack,
 )
 from swipehouse.llm.weight_join import Features, JoinSizes, total_weights
-from swipehouse.llm.words import Tokens, extend_key
+from swipehouse.llm.words import BEGIN, END, Tokens, extend_key
 from swipehouse.operators.hot_keys import share_count
 
+SHARD_TOKENS = 1 << 20
+
 _ROOT = 0
 _CONTEXT_BUCKETS = 1 << 20
 _COUNTING_BATCH_BYTES = 4 << 20
-_SHARD_TOKENS = 1 << 20
 _SUCCESSOR = np.dtype([("node", "<i4"), ("count", "<i8"), ("word", "<u8")])
 
 
@@ -67,6 +69,11 @@ class Contexts:
     depths: np.ndarray
     totals: np.ndarray
 
+    @property
+    def count_columns(self) -> list[str]:
+        """The names of a word's counts at a node and at each of its ancestors."""
+        return [f"count_{step}" for step in range(max(self.depths[-1], 1) + 1)]
+
     def walk(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Descend to each token's longest suffix. For each depth: the tokens that get there, and their nodes."""
         places = np.arange(len(tokens.hashes))
@@ -123,15 +130,45 @@ def _sum_by_word_and_node(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return records_of(_SUCCESSOR, word=words[keys >> 32], node=keys & 0xFFFFFFFF, count=counts), keys
 
 
-def _successors(texts: DataFrame, contexts: Contexts) -> DataFrame:
+def _lanes(contexts: Contexts, shard_tokens: int) -> pd.Series:
+    """Over how many lanes the counts are dealt of each word that alone would fill a shard.
+
+    A lane hands on at most one record per node, so the square root gives the lanes and their sum the same load.
+    """
+    frequent = (contexts.depths == 1) & (contexts.totals > shard_tokens)
+    words = contexts.keys.to_numpy()[frequent].view(np.uint64)
+    lanes = np.ceil(np.sqrt(contexts.totals[frequent] / len(contexts.totals)))
+    return pd.Series(lanes.astype(np.uint64), np.where(words == BEGIN, END, words))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], contexts: Contexts, split_words: Collection[int]) -> Columns:
+    """The successor rows of one shard. Those of ``split_words`` are ``partial``, so even a count of 1 keeps its row."""
+    held = []
+    for batch in batches:
+        if sum(map(len, held[1:])) > SHARD_TOKENS:
+            held = [_sum_by_word_and_node(np.concatenate(held))[0]]
+        held.append(unpack(batch, _SUCCESSOR))
+    records, keys = _sum_by_word_and_node(np.concatenate(held))
+    split = np.isin(records["word"], split_words)
+    rows = np.flatnonzero((records["count"] > 1) | (records["node"] == _ROOT) | split)
+    columns = {"partial": split[rows], "word": records["word"][rows].view(np.int64), "node": records["node"][rows]}
+    for name in contexts.count_columns:
+        columns[name], nodes = records["count"][rows], records["node"][rows]
+        rows = np.searchsorted(keys, keys[rows] - nodes + contexts.parents[nodes])
+    return columns
+
+
+def _successors(texts: DataFrame, contexts: Contexts, shard_tokens: int) -> DataFrame:
     """``(word, node, counts)``: how often the word follows the context, then each ancestor, with the root repeated.
 
     Shards are by word, which puts those counts together. A word brings at most one record per node from each batch, and
-    shards add records up as they arrive. Below the root a word seen once has no probability of its own, and no row.
+    a very frequent word is first summed in lanes. Below the root a word seen once has no probability of its own, and no
+    row. The result is stored.
     """
     spark = texts.sparkSession
-    shards = max(share_count(spark), math.ceil(contexts.totals[_ROOT] / _SHARD_TOKENS))
-    shared, height = spark.sparkContext.broadcast(contexts), max(contexts.depths[-1], 1)
+    shards = max(share_count(spark), math.ceil(contexts.totals[_ROOT] / shard_tokens))
+    shared, lanes = spark.sparkContext.broadcast(contexts), _lanes(contexts, shard_tokens)
+    schema = ", ".join(["partial boolean, word long, node int", *[f"{name} long" for name in contexts.count_columns]])
 
     def count(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(batch["text"])
@@ -140,24 +177,22 @@ def _successors(texts: DataFrame, contexts: Contexts) -> DataFrame:
         offsets = run_offsets(keys)
         codes, nodes = np.divmod(keys[offsets[:-1]], 1 << 32)
         records = records_of(_SUCCESSOR, word=words[codes], node=nodes, count=np.diff(offsets))
-        return pack((words % shards)[codes], records)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-        held = []
-        for batch in batches:
-            if sum(map(len, held[1:])) > _SHARD_TOKENS:
-                held = [_sum_by_word_and_node(np.concatenate(held))[0]]
-            held.append(unpack(batch, _SUCCESSOR))
-        records, keys = _sum_by_word_and_node(np.concatenate(held))
-        rows = np.flatnonzero((records["count"] > 1) | (records["node"] == _ROOT))
-        columns = {"word": records["word"][rows].view(np.int64), "node": records["node"][rows]}
-        for step in range(height + 1):
-            columns[f"count_{step}"], nodes = records["count"][rows], records["node"][rows]
-            rows = np.searchsorted(keys, keys[rows] - nodes + shared.value.parents[nodes])
-        return columns
-
-    schema = ", ".join(["word long, node int", *[f"count_{step} long" for step in range(height + 1)]])
-    return map_shards(map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES), add_up, schema)
+        lane = partition_number() % lanes.reindex(words, fill_value=1).to_numpy(np.uint64)
+        return pack(((words + lane) % shards)[codes], records)
+
+    def hand_on(batch: pa.RecordBatch) -> Columns:
+        words, nodes, counts = (column.to_numpy() for column in batch.columns)
+        return pack(words % shards, records_of(_SUCCESSOR, word=words.view(np.uint64), node=nodes, count=counts))
+
+    def summed(packets: DataFrame, split_words: Collection[int]) -> DataFrame:
+        rows = map_shards(packets, lambda batches: _add_up(batches, shared.value, split_words), schema)
+        return distil(spark, lambda: rows)
+
+    rows = summed(map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES), lanes.index.to_numpy())
+    if len(lanes):
+        by_lane = map_batches(rows.where("partial").select("word", "node", "count_0"), hand_on, PACKET_SCHEMA)
+        rows = rows.where("NOT partial").union(summed(by_lane, ()))
+    return rows.drop("partial")
 
 
 def _escapes(successors: DataFrame, contexts: Contexts, growth: Growth) -> np.ndarray:
@@ -221,11 +256,13 @@ class SuffixTreeModel:
     table: DataFrame
 
     @classmethod
-    def train(cls, documents: DataFrame, growth: Growth = Growth()) -> SuffixTreeModel:
+    def train(
+        cls, documents: DataFrame, growth: Growth = Growth(), shard_tokens: int = SHARD_TOKENS
+    ) -> SuffixTreeModel:
         """Learn from every ``text``, repeats included. Tokens are words with A to Z in lower case, then one end."""
         spark, texts = documents.sparkSession, documents.select(text_of())
         contexts = _frequent_contexts(texts, growth)
-        successors = distil(spark, lambda: _successors(texts, contexts))
+        successors = _successors(texts, contexts, shard_tokens)
         root_total = int(contexts.totals[_ROOT]) + successors.where(F.col("node") == _ROOT).count() + 1
         escapes = _escapes(successors, contexts, growth)
         table = distil(spark, lambda: _weights(successors, contexts, escapes, root_total))

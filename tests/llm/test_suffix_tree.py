@@ -78,6 +78,20 @@ def test_sharded_scores_equal_walking_the_tree(spark, documents, rows):
     assert_rows(scored, [(row["doc_id"], *plain.result(row["text"])) for row in rows])
 
 
+def test_frequent_words_summed_in_lanes_give_the_same_scores(spark):
+    chance = random.Random(17)
+    phrases = ["the of the", "the bali balo", "and the balu", "of and the"]
+    training = [document(n, " ".join(chance.choices(phrases, k=n % 3))) for n in range(300)]
+    # The pair "rare the" is seen once in each of two partitions, so it repeats only in the sum of the lanes.
+    training = [document(300, "rare the" + " rare" * 9), *training, document(301, "rare the")]
+    plain, texts = PlainTree([row["text"] for row in training]), table(spark, training)
+    assert ("rare",) in plain.retained
+
+    model = SuffixTreeModel.train(texts.repartitionByRange(4, texts.doc_id % 4), shard_tokens=150)
+    assert plain.root["the"] > plain.root[END] > 4 * len(model.contexts.totals)
+    assert_rows(model.score(texts), [(row["doc_id"], *plain.result(row["text"])) for row in training])
+
+
 def test_the_named_query_holds_a_fold_out_and_predicts_it_better_than_word_counts(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     held_out = {row["doc_id"]: crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in stored}
