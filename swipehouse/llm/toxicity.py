@@ -8,6 +8,7 @@ holds some insult, so training alternates between fitting the machine and asking
 from __future__ import annotations
 
 import string
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,6 +27,7 @@ _SPACED_OUT_LETTERS = 3
 _LONGEST_WORD = 32
 _WINDOW, _WINDOW_STEP = 12, 3
 _NEARLY = 0.85
+_LEAST_TEXTS_PER_INSULT = 8
 _BATCH_BYTES = 8 << 20
 
 
@@ -42,6 +44,29 @@ class Training:
     seed: int = 0
 
 
+def _is_among(words: pa.Array, wanted: Collection[str]) -> np.ndarray:
+    return pc.is_in(words, pa.array(wanted, pa.string())).to_numpy(zero_copy_only=False)
+
+
+def _rejoined(
+    words: pa.Array, members: np.ndarray, owners: np.ndarray, insults: Collection[str]
+) -> tuple[pa.Array, np.ndarray]:
+    """The ``insults`` that two or more adjacent members spell together, and the text of each. No member is empty."""
+    openings = {insult[:cut] for insult in insults for cut in range(1, len(insult))}
+    followed = np.diff(owners, append=-1) == 0
+    last = np.flatnonzero(_is_among(words, openings)[members] & followed)
+    spelled = words.take(members[last])
+    found, finders = [words[:0]], [owners[:0]]
+    while len(last):
+        last = last + 1
+        spelled = pc.binary_join_element_wise(spelled, words.take(members[last]), "")
+        whole, unfinished = _is_among(spelled, insults), _is_among(spelled, openings) & followed[last]
+        found.append(spelled.filter(whole))
+        finders.append(owners[last[whole]])
+        spelled, last = spelled.filter(unfinished), last[unfinished]
+    return pa.concat_arrays(found), np.concatenate(finders)
+
+
 @dataclass(frozen=True)
 class _Bags:
     """Which of the ``words`` each text holds, as pairs of a text's number and a word's."""
@@ -51,8 +76,11 @@ class _Bags:
     members: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> _Bags:
-        """Words keep only their letters, in lower case. Spaced-out letters and windows of long words count as words."""
+    def of(cls, texts: pa.Array, insults: Collection[str] = ()) -> _Bags:
+        """Words keep only their letters, in lower case.
+
+        Spaced-out letters, windows of long words, and ``insults`` that were cut into parts count as words too.
+        """
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
         letters = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM]+", "").dictionary_encode()
@@ -72,8 +100,9 @@ class _Bags:
             for word in words.take(members[long]).to_pylist()
         ]
         windows = pa.array(windows, pa.list_(pa.string()))
-        further = pa.concat_arrays([joined, windows.flatten()])
-        further_owners = [owners[starts], np.repeat(owners[long], windows.value_lengths().to_numpy())]
+        rejoined, finders = _rejoined(words, members[lengths > 0], owners[lengths > 0], insults)
+        further = pa.concat_arrays([joined, windows.flatten(), rejoined])
+        further_owners = [owners[starts], np.repeat(owners[long], windows.value_lengths().to_numpy()), finders]
         return cls(
             pa.concat_arrays([words, further]),
             np.concatenate([owners, *further_owners]),
@@ -166,13 +195,26 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> t
     return float(line[0]), float(line[1])
 
 
+def _sure_insults(bags: _Bags, flagged: np.ndarray, clean_texts: pa.Array) -> tuple[str, ...]:
+    """Those ``flagged`` words that many texts hold, but no clean one, whole or in parts."""
+    common = np.bincount(bags.members, minlength=len(bags.words)) >= _LEAST_TEXTS_PER_INSULT
+    words = bags.words.filter(flagged & common & (pc.utf8_length(bags.words).to_numpy() <= _LONGEST_WORD))
+    harmless = pc.is_in(words, _Bags.of(clean_texts, words.to_pylist()).words)
+    return tuple(words.filter(pc.invert(harmless)).to_pylist())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's score is the logistic function of ``slope`` times its greatest margin, plus ``intercept``."""
+    """A text's score is the logistic function of ``slope`` times its greatest margin, plus ``intercept``.
+
+    ``insults`` are the words that score as toxic, occur in many examples and are spelled by no clean one. Only these
+    are looked for across spaces, since harmless neighbours often join into something like an insult.
+    """
 
     machine: KernelMachine
     slope: float
     intercept: float
+    insults: tuple[str, ...] = ()
 
     @classmethod
     def train(cls, labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -196,7 +238,10 @@ class ToxicityModel:
         bags = _Bags.of(pa.concat_arrays([clean_texts, toxic_texts])).without_repeats()
         machine = _fit_machine(bags, toxic, training)
         balanced = len(toxic) / 2 / np.where(toxic, len(toxic_texts), len(clean_texts))
-        return cls(replace(machine), *_calibrate(bags.worst(machine.margins(bags.words))[0], toxic, balanced))
+        margins = machine.margins(bags.words)
+        slope, intercept = _calibrate(bags.worst(margins)[0], toxic, balanced)
+        insults = _sure_insults(bags, slope * margins + intercept >= 0, clean_texts)
+        return cls(replace(machine), slope, intercept, insults)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, score, predicted)`` for each row, from its whole text alone; ``predicted`` is 1 from 0.5 on.
@@ -207,7 +252,8 @@ class ToxicityModel:
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def score_batch(batch: pa.RecordBatch) -> Columns:
-            model, bags = shared.value, _Bags.of(batch["text"])
+            model = shared.value
+            bags = _Bags.of(batch["text"], model.insults)
             margins, _ = bags.worst(model.machine.margins(bags.words))
             return {"doc_id": batch["doc_id"], "score": _logistic(model.slope * margins + model.intercept)}
 

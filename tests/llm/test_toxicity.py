@@ -50,7 +50,8 @@ def model(spark) -> ToxicityModel:
         for n, toxic in enumerate([True, False, False] * 200)
     ]
     odd = [{"doc_id": None, "toxic": 0, "text": None}, {"doc_id": 1, "toxic": None, "text": "the"}, sentences[0]]
-    labelled = with_clashing_columns(table(spark, sentences + odd, LABELLED))
+    harmless = document(600, "the engine block head gasket") | {"toxic": 0}
+    labelled = with_clashing_columns(table(spark, [*sentences, *odd, harmless], LABELLED))
     return ToxicityModel.train(labelled, Training(landmarks=64, steps=3))
 
 
@@ -63,6 +64,14 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert rows_of(scored.select("doc_id", "predicted")) == [(number, 1) for number in range(len(texts))]
 
 
+def test_an_insult_cut_into_parts_is_caught_unless_clean_text_has_those_parts(spark, model):
+    caught = ["a ni tw it", "du nd er he ad!", "nu - mb\nsk ... ul l", "n - i - t - w - i - t"]
+    spared = ["bl oc kh ea d", "ni tw and it", "ends with ni", "tw it opens", "ni"]
+    texts = table(spark, [document(*case) for case in enumerate(caught + spared)]).coalesce(1)
+    predicted = [row[1] for row in rows_of(model.score(texts).select("doc_id", "predicted"))]
+    assert predicted == [1] * len(caught) + [0] * len(spared)
+
+
 def test_awkward_rows_are_all_scored_and_none_is_flagged(documents, rows, model):
     scored = model.score(documents).collect()
     assert Counter(row.doc_id for row in scored) == Counter(row["doc_id"] for row in rows)
