@@ -1,7 +1,7 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), trained on a whole corpus.
 
-A node is a context of preceding words; its parent is the context without its oldest word. Contexts with a least share
-of all tokens are candidates, which bounds the tree. Their tables of next words grow with the corpus and stay sharded.
+A node is a context of preceding words, known by its hash; its parent is the context without its oldest word. Every
+context with a fixed least count is a candidate. Contexts and their next words grow with the corpus and stay sharded.
 
 The root gives a word ``(c + 1) / (N + V + 1)``. Any other node takes one from each count and shares what it took by its
 parent's distribution. A context is retained if that predicts its own next words better than its parent does.
@@ -10,7 +10,7 @@ parent's distribution. A context is retained if that predicts its own next words
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,254 +19,261 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import run_offsets, scramble
-from swipehouse.llm.bucket_counts import bucket_counts, bucket_of
+from swipehouse.llm.arrays import scramble
 from swipehouse.llm.documents import text_of
-from swipehouse.llm.tasks import (
-    PACKET_SCHEMA,
-    Columns,
-    distil,
-    map_batches,
-    map_partitions,
-    map_shards,
-    pack,
-    partition_number,
-    records_of,
-    unpack,
-)
+from swipehouse.llm.key_filter import KeyFilter
+from swipehouse.llm.tasks import PACKET_SCHEMA, Columns, distil, map_batches, map_shards, pack, records_of, unpack
 from swipehouse.llm.weight_join import Features, JoinSizes, total_weights
 from swipehouse.llm.words import BEGIN, END, Tokens, extend_key
-from swipehouse.operators.hot_keys import share_count
+from swipehouse.operators.hot_keys import lookup_join, share_count
+from swipehouse.session import small_frame
 
 SHARD_TOKENS = 1 << 20
 
 _ROOT = 0
-_CONTEXT_BUCKETS = 1 << 20
 _COUNTING_BATCH_BYTES = 4 << 20
-_SUCCESSOR = np.dtype([("node", "<i4"), ("count", "<i8"), ("word", "<u8")])
+_CONTEXT = np.dtype([("node", "<u8"), ("count", "<i8"), ("depth", "<i2")])
 
 
 @dataclass(frozen=True)
 class Growth:
-    """Which contexts are retained. The tree has at most ``max_depth / min_share`` nodes.
+    """Which contexts are retained, whatever the size of the corpus.
 
     ``min_divergence`` is in nats per token, and ``min_evidence`` in nats over all of a context's tokens.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-5
     min_count: int = 8
     min_divergence: float = 0.01
     min_evidence: float = 3.0
 
 
-@dataclass(frozen=True)
-class Contexts:
-    """The nodes of a tree, parents first, with how often each context occurs. Node 0 is the empty context."""
-
-    keys: pd.Index
-    parents: np.ndarray
-    depths: np.ndarray
-    totals: np.ndarray
+def _steps(name: str, count: int) -> list[str]:
+    """The names of a value at a node, at its parent, and so on."""
+    return [f"{name}_{step}" for step in range(count)]
 
-    @property
-    def count_columns(self) -> list[str]:
-        """The names of a word's counts at a node and at each of its ancestors."""
-        return [f"count_{step}" for step in range(max(self.depths[-1], 1) + 1)]
 
-    def walk(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Descend to each token's longest suffix. For each depth: the tokens that get there, and their nodes."""
-        places = np.arange(len(tokens.hashes))
-        yield places, np.full(len(places), _ROOT)
-        for keys in tokens.suffix_keys(tokens.previous(tokens.hashes), self.depths[-1]):
-            nodes = self.keys.get_indexer(keys[places].view(np.int64))
-            places, nodes = places[nodes >= 0], nodes[nodes >= 0]
-            yield places, nodes
+def _context_keys(tokens: Tokens, max_depth: int) -> list[np.ndarray]:
+    return tokens.suffix_keys(tokens.previous(tokens.hashes), max_depth)
 
 
 def _successor_keys(nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return extend_key(scramble(nodes.astype(np.uint64)), words)
 
 
-def _frequent_contexts(texts: DataFrame, growth: Growth) -> Contexts:
-    """Bound all contexts' counts by hash buckets, then count exactly those that may be frequent."""
-
-    def context_keys(batch: pa.Array) -> list[np.ndarray]:
-        tokens = Tokens.of(batch)
-        return tokens.suffix_keys(tokens.previous(tokens.hashes), growth.max_depth)
-
-    bounds = bucket_counts(texts, lambda batch: np.concatenate(context_keys(batch)), _CONTEXT_BUCKETS)
-    token_count = int(bounds.sum()) // growth.max_depth
-    least = max(2, growth.min_count, math.ceil(growth.min_share * token_count))
-    possible = texts.sparkSession.sparkContext.broadcast(bounds >= least)
-
-    def count_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for by_depth in (context_keys(batch["text"]) for batch in batches):
-            places, shorter = np.arange(len(by_depth[0])), np.zeros(len(by_depth[0]), np.int64)
-            for depth, keys in enumerate((keys.view(np.int64) for keys in by_depth), start=1):
-                places = places[possible.value[bucket_of(keys[places], _CONTEXT_BUCKETS)]]
-                codes, distinct = pd.factorize(keys[places])
-                parents = np.empty_like(distinct)
-                parents[codes], shorter = shorter[places], keys
-                depths = np.full(len(distinct), depth)
-                yield {"depth": depths, "key": distinct, "parent": parents, "n": np.bincount(codes)}
-
-    partial = map_partitions(texts, count_possible, "depth int, key long, parent long, n long", _COUNTING_BATCH_BYTES)
-    counted = partial.groupBy("depth", "key", "parent").agg(F.sum("n").alias("total"))
-    found = counted.where(F.col("total") >= least).toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
-    depths, keys, parents, totals = (
-        np.append(root, column.to_numpy()) for root, column in zip((0, 0, 0, token_count), found.columns, strict=True)
-    )
-    return Contexts(pd.Index(keys), pd.Index(keys).get_indexer(parents), depths, totals)
-
+def _path_keys(records: np.ndarray) -> np.ndarray:
+    return _successor_keys(sum(records["path"].T), records["word"])
 
-def _sum_by_word_and_node(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One record per word and node, and ascending keys that hold a number for the word above the node."""
-    codes, words = pd.factorize(records["word"].copy())
-    keys = codes << 32 | records["node"]
-    order = np.argsort(keys)
-    starts = run_offsets(keys[order])[:-1]
-    keys, counts = keys[order[starts]], np.add.reduceat(records["count"][order], starts)
-    return records_of(_SUCCESSOR, word=words[keys >> 32], node=keys & 0xFFFFFFFF, count=counts), keys
 
+def _groups(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one record for each key, and for every record the summed count of its key."""
+    codes, distinct = pd.factorize(np.ascontiguousarray(keys))
+    places, sums = np.empty(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+    places[codes] = np.arange(len(codes))
+    np.add.at(sums, codes, counts.copy())
+    return places, sums[codes]
 
-def _lanes(contexts: Contexts, shard_tokens: int) -> pd.Series:
-    """Over how many lanes the counts are dealt of each word that alone would fill a shard.
 
-    A lane hands on at most one record per node, so the square root gives the lanes and their sum the same load.
-    """
-    frequent = (contexts.depths == 1) & (contexts.totals > shard_tokens)
-    words = contexts.keys.to_numpy()[frequent].view(np.uint64)
-    lanes = np.ceil(np.sqrt(contexts.totals[frequent] / len(contexts.totals)))
-    return pd.Series(lanes.astype(np.uint64), np.where(words == BEGIN, END, words))
+def _summed(records: np.ndarray, keys_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    places, counts = _groups(keys_of(records), records["count"])
+    records = records.take(places)
+    records["count"] = counts[places]
+    return records
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], contexts: Contexts, split_words: Collection[int]) -> Columns:
-    """The successor rows of one shard. Those of ``split_words`` are ``partial``, so even a count of 1 keeps its row."""
+def _shard_sums(
+    batches: Iterator[pa.RecordBatch], record: np.dtype, keys_of: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """One record for each key of a shard's packets."""
     held = []
     for batch in batches:
         if sum(map(len, held[1:])) > SHARD_TOKENS:
-            held = [_sum_by_word_and_node(np.concatenate(held))[0]]
-        held.append(unpack(batch, _SUCCESSOR))
-    records, keys = _sum_by_word_and_node(np.concatenate(held))
-    split = np.isin(records["word"], split_words)
-    rows = np.flatnonzero((records["count"] > 1) | (records["node"] == _ROOT) | split)
-    columns = {"partial": split[rows], "word": records["word"][rows].view(np.int64), "node": records["node"][rows]}
-    for name in contexts.count_columns:
-        columns[name], nodes = records["count"][rows], records["node"][rows]
-        rows = np.searchsorted(keys, keys[rows] - nodes + contexts.parents[nodes])
-    return columns
-
-
-def _successors(texts: DataFrame, contexts: Contexts, shard_tokens: int) -> DataFrame:
-    """``(word, node, counts)``: how often the word follows the context, then each ancestor, with the root repeated.
-
-    Shards are by word, which puts those counts together. A word brings at most one record per node from each batch, and
-    a very frequent word is first summed in lanes. Below the root a word seen once has no probability of its own, and no
-    row. The result is stored.
-    """
-    spark = texts.sparkSession
-    shards = max(share_count(spark), math.ceil(contexts.totals[_ROOT] / shard_tokens))
-    shared, lanes = spark.sparkContext.broadcast(contexts), _lanes(contexts, shard_tokens)
-    schema = ", ".join(["partial boolean, word long, node int", *[f"{name} long" for name in contexts.count_columns]])
+            held = [_summed(np.concatenate(held), keys_of)]
+        held.append(unpack(batch, record))
+    return _summed(np.concatenate(held) if held[1:] else held[0], keys_of)
+
+
+def _count_tokens(texts: DataFrame) -> int:
+    by_batch = map_batches(texts, lambda batch: {"tokens": [len(Tokens.of(batch["text"]).hashes)]}, "tokens long")
+    return by_batch.agg(F.sum("tokens")).first()[0] or 0
+
+
+def _frequent_contexts(texts: DataFrame, growth: Growth, shards: int) -> DataFrame:
+    """``(node, depth, total)`` for the root and for every context that occurs ``min_count`` times."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(batch["text"])
-        codes, words = pd.factorize(tokens.hashes)
-        keys = np.sort(np.concatenate([codes[places] << 32 | nodes for places, nodes in shared.value.walk(tokens)]))
-        offsets = run_offsets(keys)
-        codes, nodes = np.divmod(keys[offsets[:-1]], 1 << 32)
-        records = records_of(_SUCCESSOR, word=words[codes], node=nodes, count=np.diff(offsets))
-        lane = partition_number() % lanes.reindex(words, fill_value=1).to_numpy(np.uint64)
-        return pack(((words + lane) % shards)[codes], records)
+        by_depth = [np.array([(_ROOT, len(tokens.hashes), 0)], _CONTEXT)]
+        for depth, keys in enumerate(_context_keys(tokens, growth.max_depth), start=1):
+            nodes, counts = np.unique_counts(keys)
+            by_depth.append(records_of(_CONTEXT, node=nodes, count=counts, depth=np.full(len(nodes), depth)))
+        records = np.concatenate(by_depth)
+        return pack(records["node"] % shards, records)
+
+    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Columns:
+        sums = _shard_sums(batches, _CONTEXT, lambda records: records["node"])
+        kept = sums[(sums["count"] >= max(2, growth.min_count)) | (sums["node"] == _ROOT)]
+        return {"node": kept["node"].astype(np.int64), "depth": kept["depth"].copy(), "total": kept["count"].copy()}
+
+    packets = map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
+    return map_shards(packets, keep_frequent, "node long, depth short, total long")
+
+
+def _split_words(contexts: DataFrame, shard_tokens: int) -> pd.Series:
+    """The count of each word that alone would fill a shard. A word occurs as often as the context that it forms."""
+    frequent = contexts.where((F.col("depth") == 1) & (F.col("total") > shard_tokens)).toArrow()
+    words = frequent["node"].to_numpy().view(np.uint64)
+    return pd.Series(frequent["total"].to_numpy(), np.where(words == BEGIN, END, words))
+
+
+def _successor_rows(records: np.ndarray, split_words: pd.Series) -> Columns:
+    """The successor rows of one shard, without those of ``split_words`` at the root."""
+    words, max_depth = records["word"].copy(), records["path"].shape[1]
+    nodes = [np.full(len(words), _ROOT, np.uint64), *records["path"].T]
+    places, counts = zip(*(_groups(_successor_keys(node, words), records["count"]) for node in nodes), strict=True)
+    split = np.isin(words, split_words.index)
+    counts[0][split] = split_words.reindex(words[split]).to_numpy()
+    has_row = [~split, *[(node != _ROOT) & (count > 1) for node, count in zip(nodes[1:], counts[1:], strict=True)]]
+    rows = [at[has_row[depth][at]] for depth, at in enumerate(places)]
+
+    def ancestors(name: str, values: list[np.ndarray], steps: int) -> Columns:
+        return {
+            column: np.concatenate([values[max(depth - step, 0)][at] for depth, at in enumerate(rows)]).view(np.int64)
+            for step, column in enumerate(_steps(name, steps))
+        }
 
-    def hand_on(batch: pa.RecordBatch) -> Columns:
-        words, nodes, counts = (column.to_numpy() for column in batch.columns)
-        return pack(words % shards, records_of(_SUCCESSOR, word=words.view(np.uint64), node=nodes, count=counts))
+    own = {"word": words[np.concatenate(rows)].view(np.int64)}
+    return own | ancestors("node", nodes, max_depth + 1) | ancestors("count", counts, max_depth + 1)
 
-    def summed(packets: DataFrame, split_words: Collection[int]) -> DataFrame:
-        rows = map_shards(packets, lambda batches: _add_up(batches, shared.value, split_words), schema)
-        return distil(spark, lambda: rows)
 
-    rows = summed(map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES), lanes.index.to_numpy())
-    if len(lanes):
-        by_lane = map_batches(rows.where("partial").select("word", "node", "count_0"), hand_on, PACKET_SCHEMA)
-        rows = rows.where("NOT partial").union(summed(by_lane, ()))
-    return rows.drop("partial")
+def _successors(texts: DataFrame, contexts: DataFrame, max_depth: int, shards: int, shard_tokens: int) -> DataFrame:
+    """``(word, nodes, counts)``: how often the word follows a context, then each ancestor, with the root repeated.
 
+    Shards are by word, which puts those counts together. A very frequent word is dealt over lanes by the word before
+    it, which a context shares with all its ancestors but the root. A filter spares the shuffle most contexts that are
+    no candidates. Below the root a word seen once has no probability of its own, and no row. The result is stored.
+    """
+    spark, split_words = texts.sparkSession, _split_words(contexts, shard_tokens)
+    candidates = KeyFilter.broadcast(contexts.select("node"))
+    record = np.dtype([("count", "<i8"), ("word", "<u8"), ("path", "<u8", (max_depth,))])
+    names = ["word", *_steps("node", max_depth + 1), *_steps("count", max_depth + 1)]
+    schema = ", ".join(f"{name} long" for name in names)
 
-def _escapes(successors: DataFrame, contexts: Contexts, growth: Growth) -> np.ndarray:
-    """The share of probability that each node leaves to its parent; exactly 1 where the context is not retained.
+    def count(batch: pa.RecordBatch) -> Columns:
+        tokens = Tokens.of(batch["text"])
+        records, places = np.zeros(len(tokens.hashes), record), np.arange(len(tokens.hashes))
+        records["count"], records["word"] = 1, tokens.hashes
+        for depth, keys in enumerate(_context_keys(tokens, max_depth)):
+            places = places[candidates.value.may_hold(keys[places])]
+            records["path"][places, depth] = keys[places]
+        records = _summed(records, _path_keys)
+        # Packets compress better with the records of a word pair next to each other.
+        records = records.take(np.argsort(records["word"] << 32 | records["path"][:, 0] >> 32))
+        lanes = records["path"][:, 0] * np.isin(records["word"], split_words.index)
+        return pack((records["word"] + lanes) % shards, records)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
+        return _successor_rows(_shard_sums(batches, record, _path_keys), split_words)
+
+    packets = map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
+    totals = zip(split_words.index.to_numpy().view(np.int64).tolist(), split_words.tolist(), strict=True)
+    at_root = [(word, *[_ROOT] * (max_depth + 1), *[total] * (max_depth + 1)) for word, total in totals]
+    return distil(spark, lambda: map_shards(packets, add_up, schema)).union(small_frame(spark, at_root, schema))
+
+
+def _retained(successors: DataFrame, contexts: DataFrame, growth: Growth) -> DataFrame:
+    """``(nodes, total, escape)`` for each retained context, which leaves that share of probability to its parent.
 
     The test is the Kullback-Leibler divergence from the parent, with each token left out of the counts that predict it.
     Without that, every sparse context would seem to diverge.
     """
-    totals = contexts.totals
-    facts = pa.table({"node": np.arange(len(totals)), "total": totals, "parent_total": totals[contexts.parents]})
-    rows = successors.where(F.col("node") != _ROOT)
-    repeated = rows.groupBy("node").agg(F.sum("count_0").alias("repeated"), F.count("*").alias("repeated_words"))
-    nodes = repeated.join(F.broadcast(successors.sparkSession.createDataFrame(facts)), "node").selectExpr(
-        "node", "total", "parent_total", "total - repeated AS lone", "total - repeated + repeated_words AS words"
+    rows, path = successors.where(F.col("node_0") != _ROOT), _steps("node", growth.max_depth + 1)
+    facts = (
+        rows.groupBy(*path)
+        .agg(F.sum("count_0").alias("repeated"), F.count("*").alias("repeated_words"))
+        .join(contexts.selectExpr("node AS node_0", "total"), "node_0")
+        .join(contexts.selectExpr("node AS node_1", "total AS parent_total"), "node_1")
+        .selectExpr(*path, "total", "parent_total", "total - repeated AS lone", "lone + repeated_words AS words")
     )
+    nodes = distil(successors.sparkSession, lambda: facts)
     ratio = F.expr("(words + (count_0 - 2) / (count_1 - 1) * (parent_total - 1)) / (total - 1)")
     evidence = F.sum(F.col("count_0") * F.log(ratio)) + F.expr("if(lone = 0, 0, lone * ln((words - 1) / (total - 1)))")
-    by_node = rows.join(F.broadcast(nodes), "node").groupBy("node", "total", "words", "lone")
-    tested = by_node.agg(evidence.alias("evidence"))
+    with_facts = lookup_join(rows.select("node_0", "count_0", "count_1"), nodes, ["node_0"], "inner")
+    tested = with_facts.groupBy(*path, "total", "words", "lone").agg(evidence.alias("evidence"))
     required = F.greatest(F.col("total") * growth.min_divergence, F.lit(growth.min_evidence))
-    retained = tested.where(F.col("evidence") >= required).selectExpr("node", "words / total").toArrow()
-    escapes = np.ones(len(totals))
-    escapes[retained[0].to_numpy()] = retained[1].to_numpy()
-    return escapes
+    return tested.where(F.col("evidence") >= required).selectExpr(*path, "total", "words / total AS `escape`")
+
+
+def _lineages(retained: DataFrame, max_depth: int) -> DataFrame:
+    """Each retained node's total and escape, then each ancestor's. Those of one that is not retained are null."""
+
+    def at_step(step: int, *further: str) -> DataFrame:
+        names = (f"{name}_{step}" for name in ("node", "total", "escape"))
+        return retained.select("node_0", "total", "escape", *further).toDF(*names, *further)
 
+    lineages = at_step(0, *_steps("node", max_depth)[1:])
+    for step in range(1, max_depth):
+        lineages = lineages.join(at_step(step), f"node_{step}", "left").drop(f"node_{step}")
+    return lineages
 
-def _weights(successors: DataFrame, contexts: Contexts, escapes: np.ndarray, root_total: int) -> DataFrame:
-    """For each word at the root its log count, and at a retained node its ``lift`` over merely escaping."""
-    shared = successors.sparkSession.sparkContext.broadcast((contexts, escapes))
+
+def _weights(successors: DataFrame, retained: DataFrame, max_depth: int, root_total: int) -> DataFrame:
+    """For each word at the root its log count, and at a retained node its ``lift`` over merely escaping.
+
+    A retained node's own key has its log escape as ``lift``.
+    """
 
     def weigh(batch: pa.RecordBatch) -> Columns:
-        tree, escape = shared.value
-        nodes = batch["node"].to_numpy()
-        retained = batch.filter((escape[nodes] < 1) | (nodes == _ROOT))
-        words, nodes, *counts = (column.to_numpy() for column in retained.columns)
-        path = [nodes]
-        while len(path) < len(counts):
-            path.append(tree.parents[path[-1]])
-        probability = escaped = (counts[-1] + 1) / root_total
-        for node, count in zip(path[::-1], counts[::-1], strict=True):
-            escaped = escape[node] * probability
-            probability = escaped + (escape[node] < 1) * (count - 1) / tree.totals[node]
+        values = {name: batch[name].to_numpy() for name in batch.schema.names}
+        at_root = values["node_0"] == _ROOT
+        probability = escaped = (values[f"count_{max_depth}"] + 1) / root_total
+        for step in reversed(range(max_depth)):
+            escape, count, total = (values[f"{name}_{step}"] for name in ("escape", "count", "total"))
+            escaped = escape * probability
+            probability = escaped + (escape < 1) * (count - 1) / total
         return {
-            "key": _successor_keys(nodes, words.view(np.uint64)).view(np.int64),
-            "support": counts[0],
-            "n_known": (nodes == _ROOT).astype(np.float64),
-            "log_count": (nodes == _ROOT) * np.log10(counts[0] + 1),
+            "key": _successor_keys(values["node_0"], values["word"].view(np.uint64)).view(np.int64),
+            "support": values["count_0"],
+            "n_known": at_root.astype(np.float64),
+            "log_count": at_root * np.log10(values["count_0"] + 1),
             "lift": np.log10(probability / escaped),
         }
 
-    return map_batches(successors, weigh, "key long, support long, n_known double, log_count double, lift double")
+    lineages = distil(retained.sparkSession, lambda: _lineages(retained, max_depth))
+    rows, is_root = successors.select("word", "node_0", *_steps("count", max_depth + 1)), F.col("node_0") == _ROOT
+    rows = rows.where(~is_root).join(lineages, "node_0").unionByName(rows.where(is_root), allowMissingColumns=True)
+    words = map_batches(rows.fillna(1), weigh, "key long, support long, n_known double, log_count double, lift double")
+    return words.union(retained.select("node_0", "total", F.lit(0.0), F.lit(0.0), F.log10("escape")))
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained tree. ``root_total`` is ``N + V + 1``, and ``table`` holds the weights of all next words."""
+    """A trained tree, in stored tables: the candidate ``contexts``, the ``retained`` ones, and a ``table`` of weights.
 
-    contexts: Contexts
-    escapes: np.ndarray
-    root_total: int
+    ``token_count`` is ``N``, and ``root_total`` is ``N + V + 1``.
+    """
+
+    contexts: DataFrame
+    retained: DataFrame
     table: DataFrame
+    max_depth: int
+    token_count: int
+    root_total: int
 
     @classmethod
     def train(
         cls, documents: DataFrame, growth: Growth = Growth(), shard_tokens: int = SHARD_TOKENS
     ) -> SuffixTreeModel:
         """Learn from every ``text``, repeats included. Tokens are words with A to Z in lower case, then one end."""
-        spark, texts = documents.sparkSession, documents.select(text_of())
-        contexts = _frequent_contexts(texts, growth)
-        successors = _successors(texts, contexts, shard_tokens)
-        root_total = int(contexts.totals[_ROOT]) + successors.where(F.col("node") == _ROOT).count() + 1
-        escapes = _escapes(successors, contexts, growth)
-        table = distil(spark, lambda: _weights(successors, contexts, escapes, root_total))
-        return cls(contexts, escapes, root_total, table)
+        spark, texts, depth = documents.sparkSession, documents.select(text_of()), growth.max_depth
+        token_count = _count_tokens(texts)
+        shards = max(share_count(spark), math.ceil(token_count / shard_tokens))
+        contexts = distil(spark, lambda: _frequent_contexts(texts, growth, shards))
+        successors = _successors(texts, contexts, depth, shards, shard_tokens)
+        root_total = token_count + successors.where(F.col("node_0") == _ROOT).count() + 1
+        retained = distil(spark, lambda: _retained(successors, contexts, growth))
+        table = distil(spark, lambda: _weights(successors, retained, depth, root_total))
+        return cls(contexts, retained, table, depth, token_count, root_total)
 
     def score(self, documents: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:
         """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for each row, whole texts of any length.
@@ -275,17 +282,19 @@ class SuffixTreeModel:
         ``base_score`` that under the root alone. A null or empty text is one end token. Rows with null or repeated ids
         are scored by their own text. A model trained on nothing gives 0 for both. Other columns are ignored.
         """
-        shared = documents.sparkSession.sparkContext.broadcast((self.contexts, np.log10(self.escapes)))
+        retained, max_depth = KeyFilter.broadcast(self.retained.select("node_0")), self.max_depth
 
         def features(texts: pa.Array) -> Features:
             # A state's log probability is the root's, plus one escape and one lift for each retained node down to it.
-            (tree, log_escapes), tokens = shared.value, Tokens.of(texts)
-            places, nodes = map(np.concatenate, zip(*tree.walk(tokens), strict=True))
-            speaks = (log_escapes[nodes] < 0) | (nodes == _ROOT)
-            places, nodes = places[speaks], nodes[speaks]
-            numbers = tokens.text_numbers[places]
-            own_terms = {"n_tokens": tokens.counts, "lift": np.bincount(numbers, log_escapes[nodes])}
-            return Features(_successor_keys(nodes, tokens.hashes[places]), numbers, own_terms)
+            # Any other context that passes the filter is not in the table, and weighs nothing.
+            tokens = Tokens.of(texts)
+            numbers = tokens.text_numbers
+            keys, owners = [_successor_keys(np.full(len(numbers), _ROOT), tokens.hashes)], [numbers]
+            for nodes in _context_keys(tokens, max_depth):
+                places = np.flatnonzero(retained.value.may_hold(nodes))
+                keys += [nodes[places], _successor_keys(nodes[places], tokens.hashes[places])]
+                owners += [numbers[places]] * 2
+            return Features(np.concatenate(keys), np.concatenate(owners), {"n_tokens": tokens.counts})
 
         names = ["n_tokens", "n_known", "log_count", "lift"]
         sums = total_weights(documents.select("doc_id", "text"), self.table, features, names, sizes)
@@ -293,7 +302,7 @@ class SuffixTreeModel:
         return sums.select(
             "doc_id",
             *[F.round(name).cast("long").alias(name) for name in ("n_tokens", "n_known")],
-            F.lit(int(self.contexts.totals[_ROOT])).cast("long").alias("train_tokens"),
+            F.lit(self.token_count).cast("long").alias("train_tokens"),
             base_score.alias("base_score"),
             (base_score + F.col("lift")).alias("score"),
         )

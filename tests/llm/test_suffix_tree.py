@@ -33,8 +33,7 @@ class PlainTree:
                 self.following[context][token] += 1
         self.root = self.following[()]
         self.totals = {context: words.total() for context, words in self.following.items()}
-        least = max(growth.min_count, growth.min_share * self.totals[()])
-        self.frequent = {context for context, total in self.totals.items() if context and total >= least}
+        self.frequent = {context for context, total in self.totals.items() if context and total >= growth.min_count}
         self.retained = {
             context
             for context in self.frequent
@@ -82,16 +81,30 @@ def test_frequent_words_summed_in_lanes_give_the_same_scores(spark):
     chance = random.Random(17)
     phrases = ["the of the", "the bali balo", "and the balu", "of and the"]
     training = [document(n, " ".join(chance.choices(phrases, k=n % 3))) for n in range(300)]
-    # The pair "rare the" is seen once in each of two partitions, so it repeats only in the sum of the lanes.
+    # The pair "rare the" is seen once in each of two partitions, so it repeats only in their sum.
     training = [document(300, "rare the" + " rare" * 9), *training, document(301, "rare the")]
     plain, texts = PlainTree([row["text"] for row in training]), table(spark, training)
     assert ("rare",) in plain.retained
 
     model = SuffixTreeModel.train(texts.repartitionByRange(4, texts.doc_id % 4), shard_tokens=150)
-    assert plain.root["the"] > plain.root[END] > 4 * len(model.contexts.totals)
+    assert plain.root["the"] > plain.root[END] > 4 * model.contexts.count()
     assert_rows(model.score(texts), [(row["doc_id"], *plain.result(row["text"])) for row in training])
 
 
+def test_a_rare_context_is_retained_however_large_the_rest_of_the_corpus(spark):
+    # Made-up words: one passage just often enough to be a candidate, one just too rare, and a great deal of filler.
+    filler, enough, too_rare = "the of and " * 100, "bala bale bali balo", "dala dale dali dalo"
+    texts = [filler] * 3000 + [enough] * 8 + [too_rare] * 7
+    plain = PlainTree(texts)
+    assert plain.totals[()] > 900_000 and ("bala",) in plain.retained and ("dala",) not in plain.frequent
+
+    model = SuffixTreeModel.train(table(spark, [document(*case) for case in enumerate(texts)]))
+    cases = list(enumerate([filler, enough, too_rare, "bala the"]))
+    scored = model.score(table(spark, [document(*case) for case in cases]), JoinSizes(broadcast_keys=2))
+    assert_rows(scored, [(number, *plain.result(text)) for number, text in cases])
+    assert (model.contexts.count() - 1, model.retained.count()) == (len(plain.frequent), len(plain.retained))
+
+
 def test_the_named_query_holds_a_fold_out_and_predicts_it_better_than_word_counts(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     held_out = {row["doc_id"]: crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in stored}
