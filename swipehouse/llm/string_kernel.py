@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swipehouse.llm.arrays import flat_code_points, owners_of, scramble, slices_within
+from swipehouse.llm.arrays import as_lists, flat_code_points, offsets_of, owners_of, ranges, scramble, slices_within
 
 _CODE_BITS = 22
 _STRINGS_AT_ONCE = 256
@@ -26,6 +26,11 @@ def _dense(rows: np.ndarray, codes: np.ndarray, weights: np.ndarray, height: int
     return matrix.reshape(height, width)
 
 
+def joined(parts: pa.Array, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each of ``firsts``, the string that so many ``parts`` from there on spell together."""
+    return pc.binary_join(as_lists(offsets_of(counts), parts.take(ranges(firsts, counts))), "")
+
+
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Strings are alike by the subsequences of ``length`` characters that they share, adjacent or not.
@@ -38,15 +43,27 @@ class SubsequenceKernel:
     max_gaps: int = 3
     decay: float = 0.7
 
+    def _patterns(self) -> tuple[list[tuple[int, ...]], list[np.float32]]:
+        """The places that a subsequence's characters can have after its first, and the weight of each choice."""
+        patterns = [(0, *rest) for rest in combinations(range(1, self.length + self.max_gaps), self.length - 1)]
+        return patterns, [np.float32(self.decay ** (pattern[-1] + 1 - self.length)) for pattern in patterns]
+
+    def _marks(self, points: np.ndarray) -> list[np.ndarray]:
+        """What each character adds to the code of a subsequence, for each place in it."""
+        points = points.astype(np.uint64)
+        return [(scramble(points << 8 | place) >> (64 - _CODE_BITS)).astype(np.int32) for place in range(self.length)]
+
+    def _scales(self, lengths: np.ndarray) -> np.ndarray:
+        patterns, weights = self._patterns()
+        energy = np.square(weights) @ np.maximum(lengths - np.array(patterns)[:, [-1]], 0)
+        return 1 / np.sqrt(np.maximum(energy, 1))
+
     def _shapes(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
         """Each position's string, each string's scale, and per pattern of gaps a code and weight for each position."""
         offsets, points = flat_code_points(pc.binary_join_element_wise("", strings.cast(pa.string()), "", " "))
         lengths, reach = np.diff(offsets), self.length + self.max_gaps
         room = np.minimum(np.repeat(offsets[1:], lengths) - np.arange(len(points)), reach).astype(np.uint8)
-        padded = np.pad(points, (0, reach)).astype(np.uint64)
-        marks = [(scramble(padded << 8 | place) >> (64 - _CODE_BITS)).astype(np.int32) for place in range(self.length)]
-        patterns = [(0, *rest) for rest in combinations(range(1, reach), self.length - 1)]
-        weights = [np.float32(self.decay ** (pattern[-1] + 1 - self.length)) for pattern in patterns]
+        marks, (patterns, weights) = self._marks(np.pad(points, (0, reach))), self._patterns()
 
         def occurrences() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for pattern, weight in zip(patterns, weights, strict=True):
@@ -55,8 +72,7 @@ class SubsequenceKernel:
                     codes ^= mark[skip : skip + len(points)]
                 yield codes, (room > pattern[-1]) * weight
 
-        energy = np.square(weights) @ np.maximum(lengths - np.array(patterns)[:, [-1]], 0)
-        return owners_of(lengths), 1 / np.sqrt(np.maximum(energy, 1)), occurrences()
+        return owners_of(lengths), self._scales(lengths), occurrences()
 
     def features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The string, the hashed subsequence and the weight of every occurrence."""
@@ -89,6 +105,34 @@ class SubsequenceKernel:
             by_position += table.take(codes) * weights
         return np.bincount(owners, by_position, len(scales)) * scales
 
+    def project_joins(self, parts: pa.Array, firsts: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """``project`` of the ``joined`` parts, at a cost that hardly depends on how much the joins overlap.
+
+        The subsequences inside a join are a difference of running sums, and those with its start or its end depend on
+        that cut alone. Only a join so short that one subsequence can hold both is spelled out.
+        """
+        (offsets, points), reach = flat_code_points(parts), self.length + self.max_gaps
+        cuts, size = offsets + reach, len(points) + reach
+        marks, edge = self._marks(np.pad(points, reach)), self._marks(np.array([ord(" ")]))
+        as_start, as_end = marks[0][cuts - 1] ^ edge[0], marks[-1][cuts] ^ edge[-1]
+        opening, closing, by_span = np.zeros(len(cuts)), np.zeros(len(cuts)), np.zeros((reach, size), np.float32)
+        for pattern, weight in zip(*self._patterns(), strict=True):
+            codes = reduce(np.bitwise_xor, (mark[at : at + size] for mark, at in zip(marks, pattern, strict=True)))
+            by_span[pattern[-1]] += table.take(codes) * weight
+            opening += table.take(codes[cuts - 1] ^ as_start) * weight
+            closing += table.take(codes[cuts - pattern[-1]] ^ as_end) * weight
+        for span in range(self.length - 1, reach):
+            running = np.cumulative_sum(by_span[span], dtype=np.float64, include_initial=True)
+            opening -= running[cuts]
+            closing += running[cuts - span]
+        ends = firsts + counts
+        lengths = offsets[ends] - offsets[firsts]
+        products = (opening[firsts] + closing[ends]) * self._scales(np.arange(lengths.max(initial=0) + 1) + 2)[lengths]
+        short = np.flatnonzero(lengths < reach - 1)
+        if len(short):
+            products[short] = self.project(joined(parts, firsts[short], counts[short]), table)
+        return products
+
 
 def _minimise_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Newton's method in the primal (Chapelle, 2007). The loss is quadratic while the support vectors stay the same."""
@@ -110,7 +154,10 @@ def _minimise_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.n
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """The decision function ``bias + sum(coefficient * kernel(string, landmark))``."""
+    """The decision function ``bias + sum(coefficient * kernel(string, landmark))``.
+
+    A string is ``cut`` if it was written in parts. That counts as one more gap in each of its subsequences.
+    """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...] = ()
@@ -119,12 +166,19 @@ class KernelMachine:
 
     @classmethod
     def fit(
-        cls, kernel: SubsequenceKernel, landmarks: pa.Array, strings: pa.Array, signs: np.ndarray, costs: np.ndarray
+        cls,
+        kernel: SubsequenceKernel,
+        landmarks: pa.Array,
+        strings: pa.Array,
+        signs: np.ndarray,
+        costs: np.ndarray,
+        cut: np.ndarray,
     ) -> KernelMachine:
         """Fit within the span of the landmarks (Williams and Seeger, 2001). ``costs`` weigh each string's loss."""
         values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         whitening = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
         features = np.pad(kernel.matrix(strings, landmarks) @ whitening, ((0, 0), (0, 1)), constant_values=1)
+        features[cut, :-1] *= kernel.decay
         weights = _minimise_squared_hinge(features, signs, costs)
         return cls(kernel, tuple(landmarks.to_pylist()), tuple((whitening @ weights[:-1]).tolist()), float(weights[-1]))
 
@@ -136,7 +190,11 @@ class KernelMachine:
         np.add.at(table, codes, (weights * np.array(self.coefficients)[owners]).astype(np.float32))
         return table
 
-    def margins(self, strings: pa.Array) -> np.ndarray:
+    def margins(self, strings: pa.Array, cut: np.ndarray | bool = False) -> np.ndarray:
         parts = slices_within(pc.binary_length(strings).to_numpy() + 2, 1 << 17)
         products = [self.kernel.project(strings[part], self._by_subsequence) for part in parts]
-        return self.bias + np.concatenate([[], *products])
+        return self.bias + np.where(cut, self.kernel.decay, 1) * np.concatenate([[], *products])
+
+    def join_margins(self, parts: pa.Array, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The ``margins`` of the ``joined`` parts as cut strings, up to rounding."""
+        return self.bias + self.kernel.decay * self.kernel.project_joins(parts, firsts, counts, self._by_subsequence)

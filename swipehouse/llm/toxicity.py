@@ -2,7 +2,8 @@
 
 A sentence is as toxic as its worst word, and a longer text as its worst sentence. Labels only say that a toxic text
 holds some insult, so training alternates between fitting the machine and asking it for each toxic text's *witness*
-(Andrews et al., 2002). Every word of a clean text is a negative example, and the hardest of them are mined.
+(Andrews et al., 2002). Since spaces can cut an insult, adjacent words are also scored as one *join*. Every word and
+every join of a clean text is a negative example, and the hardest of them are mined.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_offsets
+from swipehouse.llm.arrays import offsets_of, owners_of, ranges, run_offsets, slices_within
 from swipehouse.llm.documents import text_of
 from swipehouse.llm.sampling import SampleBound
-from swipehouse.llm.string_kernel import KernelMachine, SubsequenceKernel
+from swipehouse.llm.string_kernel import KernelMachine, SubsequenceKernel, joined
 from swipehouse.llm.tasks import Columns, map_batches
 
 _SPACED_OUT_LETTERS = 3
 _LONGEST_WORD = 32
 _WINDOW, _WINDOW_STEP = 12, 3
 _NEARLY = 0.85
-_LEAST_TEXTS_PER_INSULT = 8
+_LETTERS_AT_ONCE = 1 << 16
+_ROUNDING = 1e-4
 _BATCH_BYTES = 8 << 20
 
 
@@ -42,45 +44,29 @@ class Training:
     steps: int = 5
     words_per_step: int = 700
     seed: int = 0
+    join_steps: int = 2
 
 
 def _is_among(words: pa.Array, wanted: Collection[str]) -> np.ndarray:
     return pc.is_in(words, pa.array(wanted, pa.string())).to_numpy(zero_copy_only=False)
 
 
-def _rejoined(
-    words: pa.Array, members: np.ndarray, owners: np.ndarray, insults: Collection[str]
-) -> tuple[pa.Array, np.ndarray]:
-    """The ``insults`` that two or more adjacent members spell together, and the text of each. No member is empty."""
-    openings = {insult[:cut] for insult in insults for cut in range(1, len(insult))}
-    followed = np.diff(owners, append=-1) == 0
-    last = np.flatnonzero(_is_among(words, openings)[members] & followed)
-    spelled = words.take(members[last])
-    found, finders = [words[:0]], [owners[:0]]
-    while len(last):
-        last = last + 1
-        spelled = pc.binary_join_element_wise(spelled, words.take(members[last]), "")
-        whole, unfinished = _is_among(spelled, insults), _is_among(spelled, openings) & followed[last]
-        found.append(spelled.filter(whole))
-        finders.append(owners[last[whole]])
-        spelled, last = spelled.filter(unfinished), last[unfinished]
-    return pa.concat_arrays(found), np.concatenate(finders)
-
-
 @dataclass(frozen=True)
 class _Bags:
-    """Which of the ``words`` each text holds, as pairs of a text's number and a word's."""
+    """Which of the ``words`` each text holds, as pairs of a text's number and a word's.
+
+    ``running`` has the numbers of the words with letters in the order written, and ``text_ends`` where each text ends.
+    """
 
     words: pa.Array
     texts: np.ndarray
     members: np.ndarray
+    running: np.ndarray
+    text_ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, insults: Collection[str] = ()) -> _Bags:
-        """Words keep only their letters, in lower case.
-
-        Spaced-out letters, windows of long words, and ``insults`` that were cut into parts count as words too.
-        """
+    def of(cls, texts: pa.Array) -> _Bags:
+        """Words keep only their letters, in lower case. Spaced-out letters and windows of long words count too."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
         letters = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM]+", "").dictionary_encode()
@@ -92,7 +78,7 @@ class _Bags:
         runs = run_offsets(lone - np.arange(len(lone)), owners[lone])
         long_enough = np.diff(runs) >= _SPACED_OUT_LETTERS
         starts, counts = lone[runs[:-1][long_enough]], np.diff(runs)[long_enough]
-        joined = pc.binary_join(as_lists(offsets_of(counts), words.take(members[ranges(starts, counts)])), "")
+        spaced_out = joined(words.take(members[ranges(starts, counts)]), offsets_of(counts)[:-1], counts)
 
         long = np.flatnonzero(lengths > _LONGEST_WORD)
         windows = [
@@ -100,18 +86,19 @@ class _Bags:
             for word in words.take(members[long]).to_pylist()
         ]
         windows = pa.array(windows, pa.list_(pa.string()))
-        rejoined, finders = _rejoined(words, members[lengths > 0], owners[lengths > 0], insults)
-        further = pa.concat_arrays([joined, windows.flatten(), rejoined])
-        further_owners = [owners[starts], np.repeat(owners[long], windows.value_lengths().to_numpy()), finders]
+        further = pa.concat_arrays([spaced_out, windows.flatten()])
+        further_owners = [owners[starts], np.repeat(owners[long], windows.value_lengths().to_numpy())]
         return cls(
             pa.concat_arrays([words, further]),
             np.concatenate([owners, *further_owners]),
             np.append(members, len(words) + np.arange(len(further))),
+            members[lengths > 0],
+            np.cumsum(np.bincount(owners[lengths > 0], minlength=len(texts))),
         )
 
     def without_repeats(self) -> _Bags:
         texts, members = np.divmod(np.unique_counts(self.texts << 32 | self.members).values, 1 << 32)
-        return _Bags(self.words, texts, members)
+        return replace(self, texts=texts, members=members)
 
     def worst(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's greatest margin and the word that has it. Even an empty text holds the empty word."""
@@ -123,6 +110,50 @@ class _Bags:
         return greatest, words
 
 
+@dataclass(frozen=True)
+class _Joins:
+    """Runs of ``counts`` adjacent words from ``firsts`` on, with the string, the margin and the text of each."""
+
+    firsts: np.ndarray
+    counts: np.ndarray
+    strings: pa.Array
+    margins: np.ndarray
+    texts: np.ndarray
+
+    @classmethod
+    def above(cls, bars: np.ndarray, bags: _Bags, machine: KernelMachine) -> _Joins:
+        """Score every join that is no longer than a word can be, and keep those above their text's bar."""
+        lengths = pc.utf8_length(bags.words).to_numpy()[bags.running]
+        found = [np.zeros((3, 0), np.int64)]
+        for part in slices_within(lengths, _LETTERS_AT_ONCE):
+            places, reached = np.arange(part.stop - part.start), slice(part.start, part.stop + _LONGEST_WORD)
+            texts, offsets = np.searchsorted(bags.text_ends, part.start + places, "right"), offsets_of(lengths[reached])
+            if np.isposinf(bars[texts]).all():
+                continue
+            ends = np.searchsorted(offsets, offsets[places] + _LONGEST_WORD, "right") - 1
+            choices = np.maximum(np.minimum(ends, bags.text_ends[texts] - part.start) - places - 1, 0)
+            firsts, counts = owners_of(choices), ranges(2, choices)
+            margins = machine.join_margins(bags.words.take(bags.running[reached]), firsts, counts)
+            kept = np.flatnonzero(margins > (bars[texts] - _ROUNDING)[firsts])
+            found.append([part.start + firsts[kept], counts[kept], texts[firsts[kept]]])
+        # Scoring the few that are left as strings makes even their rounding independent of the other texts.
+        firsts, counts, texts = np.hstack(found)
+        strings = joined(bags.words.take(bags.running[ranges(firsts, counts)]), offsets_of(counts)[:-1], counts)
+        margins = machine.margins(strings, cut=True)
+        kept = margins > bars[texts]
+        return cls(firsts[kept], counts[kept], strings.filter(kept), margins[kept], texts[kept])
+
+    def raised(self, margins: np.ndarray, harmless: Collection[str]) -> np.ndarray:
+        """The texts' ``margins`` with the joins. A ``harmless`` one excuses itself and weaker ones that overlap it."""
+        places, owners = np.unique_inverse(ranges(self.firsts, self.counts)).inverse_indices, owners_of(self.counts)
+        excuses = np.full(len(places), -np.inf)
+        np.maximum.at(excuses, places, np.where(_is_among(self.strings, harmless), self.margins, -np.inf)[owners])
+        counted = np.bincount(owners, excuses[places] >= self.margins[owners], len(self.margins)) == 0
+        margins = margins.copy()
+        np.maximum.at(margins, self.texts[counted], self.margins[counted])
+        return margins
+
+
 def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
     """A first guess at the insults: how much commoner a word, and its most telling subsequence, is in toxic texts."""
     expected, kernel = in_clean * in_toxic.sum() / in_clean.sum(), replace(kernel, max_gaps=0)
@@ -154,30 +185,50 @@ def _greatest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     return among[np.argsort(-values[among], kind="stable")[:count]]
 
 
-def _fit_machine(bags: _Bags, toxic: np.ndarray, training: Training) -> KernelMachine:
+def _misleading_joins(
+    bags: _Bags, toxic: np.ndarray, machine: KernelMachine, margins: np.ndarray, known: pa.Array
+) -> tuple[pa.Array, np.ndarray]:
+    """The joins not yet ``known`` that make a clean text look worse than its words do, and how often each does."""
+    joins = _Joins.above(np.where(toxic, np.inf, bags.worst(margins)[0]), bags, machine).strings
+    strings, counts = joins.filter(pc.invert(pc.is_in(joins, known))).value_counts().flatten()
+    return strings, counts.to_numpy()
+
+
+def _fit_machines(bags: _Bags, toxic: np.ndarray, training: Training) -> tuple[KernelMachine, KernelMachine]:
+    """The machine for words, and the same one trained further with the joins of clean texts among its negatives."""
     words, random = bags.words, np.random.default_rng(training.seed)
     in_toxic = np.bincount(bags.members, toxic[bags.texts], len(words))
     in_clean = np.bincount(bags.members, ~toxic[bags.texts], len(words))
     suspicion = margins = _suspicion(words, in_toxic, in_clean, training.kernel)
     clean_words = np.flatnonzero(in_clean)
     negatives = _greatest(in_clean, clean_words, training.words_per_step)
-    for _ in range(training.steps):
-        testimony = _testimony(bags, toxic, margins, suspicion)
+    excess, machines = in_toxic - in_clean, []
+    for step in range(training.steps + training.join_steps):
+        if step >= training.steps:
+            machine = machines[-1]
+            joins, counts = _misleading_joins(bags, toxic, machine, margins, words[len(bags.words) :])
+            hardest = _greatest(machine.margins(joins, cut=True), np.arange(len(joins)), training.words_per_step)
+            negatives = np.append(negatives, len(words) + np.arange(len(hardest)))
+            words, in_clean = pa.concat_arrays([words, joins.take(hardest)]), np.append(in_clean, counts[hardest])
+            margins = np.append(margins, machine.margins(joins.take(hardest), cut=True))
+        testimony = _testimony(bags, toxic, margins[: len(bags.words)], suspicion)
         witnesses = _greatest(testimony, np.flatnonzero(testimony), training.words_per_step)
         unused = np.setdiff1d(clean_words, negatives)
         negatives = np.append(negatives, _greatest(margins, unused, training.words_per_step))
         landmarks = witnesses[: training.landmarks // 2]
         landmarks = np.union1d(landmarks, _greatest(margins, negatives, training.landmarks - len(landmarks)))
 
-        strengths = np.maximum(testimony, in_toxic - in_clean)[witnesses]
+        strengths = np.maximum(testimony, excess)[witnesses]
         copied = random.choice(witnesses, 2 * training.words_per_step, p=strengths / strengths.sum())
         disguised = _with_insertions(words.take(copied), random)
         strings = pa.concat_arrays([words.take(negatives), words.take(witnesses), disguised])
         weights = np.concatenate([-in_clean[negatives], strengths, np.full(len(copied), strengths.sum() / len(copied))])
         costs = training.cost * np.abs(weights)
-        machine = KernelMachine.fit(training.kernel, words.take(landmarks), strings, np.sign(weights), costs)
-        margins = machine.margins(words)
-    return machine
+        cut = np.pad(negatives >= len(bags.words), (0, len(strings) - len(negatives)))
+        machine = KernelMachine.fit(training.kernel, words.take(landmarks), strings, np.sign(weights), costs, cut)
+        margins = machine.margins(words, cut=np.arange(len(words)) >= len(bags.words))
+        machines.append(replace(machine))
+    return replace(machines[training.steps - 1]), machines[-1]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -195,26 +246,20 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> t
     return float(line[0]), float(line[1])
 
 
-def _sure_insults(bags: _Bags, flagged: np.ndarray, clean_texts: pa.Array) -> tuple[str, ...]:
-    """Those ``flagged`` words that many texts hold, but no clean one, whole or in parts."""
-    common = np.bincount(bags.members, minlength=len(bags.words)) >= _LEAST_TEXTS_PER_INSULT
-    words = bags.words.filter(flagged & common & (pc.utf8_length(bags.words).to_numpy() <= _LONGEST_WORD))
-    harmless = pc.is_in(words, _Bags.of(clean_texts, words.to_pylist()).words)
-    return tuple(words.filter(pc.invert(harmless)).to_pylist())
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A text's score is the logistic function of ``slope`` times its greatest margin, plus ``intercept``.
 
-    ``insults`` are the words that score as toxic, occur in many examples and are spelled by no clean one. Only these
-    are looked for across spaces, since harmless neighbours often join into something like an insult.
+    ``join_machine`` scores a join as the word that it spells, with the cut as a gap. It is kept apart so that harmless
+    neighbours do not lower the score of a whole word. ``harmless`` are the joins that score as toxic although clean
+    examples hold them; they count only when written as one word.
     """
 
     machine: KernelMachine
+    join_machine: KernelMachine
     slope: float
     intercept: float
-    insults: tuple[str, ...] = ()
+    harmless: tuple[str, ...] = ()
 
     @classmethod
     def train(cls, labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -232,16 +277,29 @@ class ToxicityModel:
             .sort()
             for label in (0, 1)
         )
+        return cls._fit(clean_texts, toxic_texts, training)
+
+    @classmethod
+    def _fit(cls, clean_texts: pa.Array, toxic_texts: pa.Array, training: Training) -> ToxicityModel:
         if not len(clean_texts) or not len(toxic_texts):
-            return cls(KernelMachine(training.kernel), 0.0, 3.0 if len(toxic_texts) else -3.0)
+            untrained = KernelMachine(training.kernel)
+            return cls(untrained, untrained, 0.0, 3.0 if len(toxic_texts) else -3.0)
         toxic = np.repeat([False, True], [len(clean_texts), len(toxic_texts)])
         bags = _Bags.of(pa.concat_arrays([clean_texts, toxic_texts])).without_repeats()
-        machine = _fit_machine(bags, toxic, training)
+        machine, join_machine = _fit_machines(bags, toxic, training)
         balanced = len(toxic) / 2 / np.where(toxic, len(toxic_texts), len(clean_texts))
-        margins = machine.margins(bags.words)
-        slope, intercept = _calibrate(bags.worst(margins)[0], toxic, balanced)
-        insults = _sure_insults(bags, slope * margins + intercept >= 0, clean_texts)
-        return cls(replace(machine), slope, intercept, insults)
+        margins, _ = bags.worst(machine.margins(bags.words))
+        joins = _Joins.above(margins, bags, join_machine)
+        slope, intercept = _calibrate(joins.raised(margins, harmless=()), toxic, balanced)
+        harmless = joins.strings.filter(~toxic[joins.texts] & (slope * joins.margins + intercept >= 0))
+        return cls(replace(machine), replace(join_machine), slope, intercept, tuple(harmless.unique().to_pylist()))
+
+    def _scores(self, texts: pa.Array) -> np.ndarray:
+        bags = _Bags.of(texts)
+        margins, _ = bags.worst(self.machine.margins(bags.words))
+        if self.join_machine.landmarks:
+            margins = _Joins.above(margins, bags, self.join_machine).raised(margins, self.harmless)
+        return _logistic(self.slope * margins + self.intercept)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, score, predicted)`` for each row, from its whole text alone; ``predicted`` is 1 from 0.5 on.
@@ -252,10 +310,7 @@ class ToxicityModel:
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def score_batch(batch: pa.RecordBatch) -> Columns:
-            model = shared.value
-            bags = _Bags.of(batch["text"], model.insults)
-            margins, _ = bags.worst(model.machine.margins(bags.words))
-            return {"doc_id": batch["doc_id"], "score": _logistic(model.slope * margins + model.intercept)}
+            return {"doc_id": batch["doc_id"], "score": shared.value._scores(batch["text"])}
 
         texts = documents.select("doc_id", text_of())
         scored = map_batches(texts, score_batch, "doc_id long, score double", _BATCH_BYTES)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipehouse.llm import queries
-from swipehouse.llm.string_kernel import KernelMachine, SubsequenceKernel
+from swipehouse.llm.string_kernel import KernelMachine, SubsequenceKernel, joined
 from swipehouse.llm.toxicity import ToxicityModel, Training
 from tests.compare import assert_same, rows_of
 from tests.llm.made_up import document, prose, table, with_clashing_columns
@@ -42,6 +42,14 @@ def test_the_kernel_and_the_folded_machine_equal_their_definitions():
     assert machine.margins(pa.array(words)) == pytest.approx(expected @ [2.0, -1.0, 0.5] - 1, abs=1e-5)
 
 
+def test_joins_score_as_the_strings_that_they_spell():
+    parts = pa.array(["a", "ni", "t", "xwit", "grö", "ßer", "中文", "中", "文", "banana", "nit", "wit"])
+    firsts, ends = np.array(list(combinations(range(len(parts) + 1), 2))).T
+    machine = KernelMachine(SubsequenceKernel(), ("nitwit", "größer", "中文中文"), (2.0, -1.0, 0.5), bias=-1.0)
+    expected = machine.margins(joined(parts, firsts, ends - firsts), cut=True)
+    assert machine.join_margins(parts, firsts, ends - firsts) == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     chance = random.Random(9)
@@ -72,6 +80,14 @@ def test_an_insult_cut_into_parts_is_caught_unless_clean_text_has_those_parts(sp
     assert predicted == [1] * len(caught) + [0] * len(spared)
 
 
+def test_an_unseen_spelling_is_caught_when_it_is_also_cut(spark, model):
+    # Misspellings made up for this test; no training sentence has them.
+    chance, cut = random.Random(11), ["nit xwit", "dunder rhead", "numb skul", "du nd err he ad"]
+    texts = [*cut, *[f"{prose(chance, words)} {form} {prose(chance, 20)}" for form in cut for words in (20, 30_000)]]
+    scored = model.score(table(spark, [document(*case) for case in enumerate(texts)]))
+    assert rows_of(scored.select("doc_id", "predicted")) == [(number, 1) for number in range(len(texts))]
+
+
 def test_awkward_rows_are_all_scored_and_none_is_flagged(documents, rows, model):
     scored = model.score(documents).collect()
     assert Counter(row.doc_id for row in scored) == Counter(row["doc_id"] for row in rows)
