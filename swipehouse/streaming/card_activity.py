@@ -95,7 +95,7 @@ class SpendThreshold(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived, facts = materialize_observed(batch, {"months": F.to_json(F.collect_set("month"))}, self.spark)
         months = json.loads(facts["months"])
-        self.spending.add(batch_id, arrived, months)
+        self.spending.add(batch_id, arrived)
         undecided, key_count = materialize_counted(
             arrived.groupBy(*self._KEYS)
             .agg(F.min("transaction_date").alias("earliest"))
@@ -105,7 +105,7 @@ class SpendThreshold(StreamJob):
         )
         if key_count:
             spending = self.spending.entries(months, before=batch_id + 1)
-            self.notices.add(batch_id, self._recounted(spending, undecided, key_count), months)
+            self.notices.add(batch_id, self._recounted(spending, undecided, key_count))
 
     def _recounted(self, spending: DataFrame, undecided: DataFrame, key_count: int) -> DataFrame:
         """The crossings of the undecided months; a null one withdraws an earlier notice."""

@@ -1,6 +1,6 @@
-"""Rows that later batches need again, as a Parquet table partitioned by a month or a range of ids.
+"""Rows that later batches need again, as a Parquet table partitioned by a month or a range of ids, then by batch.
 
-A batch opens only the partitions that it touches, so its cost does not grow with the rest of the history.
+A batch reads only the partitions that it touches, so the rows that it scans do not grow with the rest of the history.
 """
 
 from __future__ import annotations
@@ -10,64 +10,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from swipehouse.folders import child_names
-from swipehouse.session import small_frame
+from swipehouse.folders import read_if_written
 
 _AFTER_ALL_BATCHES = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class PartitionedLog:
-    """Entries of the DDL ``schema`` under ``path/<by>=N/written=B``, each with the ``batch_id`` that added it.
-
-    Every ``fold``-th folder of a partition takes in the rows of those before it, every ``fold`` squared-th takes in
-    those, and so on. A reader therefore opens a logarithmic number of folders.
-    """
+    """Entries of the DDL ``schema``, each stored once under ``path/<by>=N/batch_id=B`` by the batch that added it."""
 
     spark: SparkSession
     path: str
     schema: str
     by: str
-    fold: int = 8
 
-    def add(self, batch_id: int, rows: DataFrame, parts: Collection[int]) -> None:
-        """Store a batch, in place of an earlier try. ``parts`` must name every existing partition that it touches."""
-        folders = [folder for part in parts for folder in self._taken_in(part, batch_id)]
-        entries = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).unionByName(self._load(folders))
-        writer = entries.withColumn("written", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=[self.by, "written"])
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch, in place of an earlier try."""
+        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=[self.by, "batch_id"])
 
     def entries(self, parts: Collection[int] | None = None, before: int = _AFTER_ALL_BATCHES) -> DataFrame:
         """What the batches before ``before`` added to these partitions, by default to all."""
-        parts = self._numbers(self.path, self.by) if parts is None else parts
-        return self._load([folder for part in parts for folder in self._covering(self._folders(part, before))])
-
-    def _span(self, ordinal: int) -> int:
-        """For how many folders, itself included, a partition's folder with this ordinal stands."""
-        return 1 if ordinal % self.fold else self.fold * self._span(ordinal // self.fold)
-
-    def _covering(self, folders: list[str], skipped: int = 0) -> list[str]:
-        chosen, ordinal = [], len(folders)
-        while ordinal > skipped:
-            chosen.append(folders[ordinal - 1])
-            ordinal -= self._span(ordinal)
-        return chosen
-
-    def _taken_in(self, part: int, batch_id: int) -> list[str]:
-        folders = self._folders(part, batch_id)
-        return self._covering(folders, skipped=len(folders) + 1 - self._span(len(folders) + 1))
-
-    def _folders(self, part: int, before: int) -> list[str]:
-        parent = f"{self.path}/{self.by}={part}"
-        return [f"{parent}/written={batch_id}" for batch_id in self._numbers(parent, "written") if batch_id < before]
-
-    def _numbers(self, parent: str, column: str) -> list[int]:
-        names = (name.partition("=") for name in child_names(self.spark, parent))
-        return sorted(int(value) for name, _, value in names if name == column)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("written")
+        stored = read_if_written(self.spark, self.path, StructType.fromDDL(f"{self.schema}, batch_id bigint"))
+        earlier = stored.where(F.col("batch_id") < before)
+        return earlier if parts is None else earlier.where(F.col(self.by).isin(list(parts)))

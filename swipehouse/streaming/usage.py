@@ -96,7 +96,7 @@ class CompletedUsage(StreamJob):
                 ids = ChangedIds.of(opening)
                 spacing = ((ids.high or 0) - (ids.low or 0)) // max(ids.at_most, 1)
                 write_note(self.spark, self._width_note, str(min(max(spacing, 1) * self.part_rows, 2**62)))
-            self.shares.add(_OPENING_BATCH, self._with_part(opening.where("transaction_id IS NOT NULL")), parts=[])
+            self.shares.add(_OPENING_BATCH, self._with_part(opening.where("transaction_id IS NOT NULL")))
             self.totals.add(_OPENING_BATCH, _signed_totals(opening.withColumn("sign", F.lit(1))))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ class CompletedUsage(StreamJob):
         touched = {"parts": F.to_json(F.collect_set("part"))}
         arrived, facts = materialize_observed(self._with_part(newest_changes(batch)), touched, self.spark)
         parts = json.loads(facts["parts"])
-        self.shares.add(batch_id, arrived, parts)
+        self.shares.add(batch_id, arrived)
         known = self.shares.entries(parts, before=batch_id).select("transaction_id", "change_id", "adds")
         standing = newest_changes(ChangedIds.of(arrived).among(known))
         corrections = (

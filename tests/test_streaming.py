@@ -148,7 +148,7 @@ def test_a_batch_log_combines_old_batches_and_ignores_unfinished_ones(spark, tmp
 
 def test_taken_back_amounts_survive_the_combining_of_batches(awkward, tmp_path):
     job = usage.CompletedUsage(awkward.transactions(), str(tmp_path), part_rows=100)
-    job.shares, job.totals = replace(job.shares, fold=2), replace(job.totals, combine_every=1)
+    job.totals = replace(job.totals, combine_every=1)
     assert_matches_sql(job.replay(awkward.changes()), queries.stream_completed_usage, awkward.folder)
 
 
@@ -161,13 +161,17 @@ def test_completed_usage_follows_a_correction_that_was_also_merged_into_its_tabl
     assert rows_of(totals.select("transaction_count", "total_spent")) == [(1, Decimal("99.00"))]
 
 
-def test_a_partitioned_log_opens_few_folders_and_a_replayed_batch_replaces_itself(spark, tmp_path):
-    log = PartitionedLog(spark, str(tmp_path), "part int, value int", by="part", fold=2)
-    for batch_id in (0, 1, 2, 3, 3, 4, 5):
-        log.add(batch_id, small_frame(spark, [(-1, batch_id), (batch_id, 0)], log.schema), [-1, batch_id])
-    assert rows_of(log.entries([-1]).select("value", "batch_id")) == [(number, number) for number in range(6)]
-    assert {Path(file).parent.name for file in log.entries([-1]).inputFiles()} == {"written=3", "written=5"}
-    assert (log.entries().count(), log.entries([-1, 2, 3], before=3).count()) == (12, 4)
+def test_a_partitioned_log_is_a_plain_table_and_a_replayed_batch_replaces_itself(spark, tmp_path):
+    log = PartitionedLog(spark, str(tmp_path / "log"), "part int, value int", by="part")
+    assert log.entries().isEmpty()
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7, 8):
+        log.add(batch_id, small_frame(spark, [(-1, batch_id), (batch_id, 0)], log.schema))
+    assert rows_of(log.entries([-1]).select("value", "batch_id")) == [(number, number) for number in range(9)]
+    assert (log.entries().count(), log.entries([-1, 2, 3], before=3).count(), log.entries([]).count()) == (18, 4, 0)
+    assert rows_of(spark.read.parquet(log.path).select(*log.entries().columns)) == rows_of(log.entries())
+    with recording(spark) as work:
+        log.entries([-1, 2, 3], before=3).collect()
+    assert work.rows_scanned == 4
 
 
 @pytest.fixture(scope="module")
