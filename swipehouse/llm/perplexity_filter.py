@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipehouse.llm.kneser_ney import ORDER, KneserNeyModel
-from swipehouse.llm.sampling import SampleBound
 from swipehouse.llm.tasks import distil
 from swipehouse.operators.hot_keys import lookup_join
 
 KEEP_QUANTILE = 0.9
-TRUSTED_SAMPLE = SampleBound(rows=10_000, text_bytes=12 << 20)
 
 # Perplexities are ranked in steps of about 0.2%, so that a language's histogram is small however large the language.
 _STEPS_PER_DECADE = 1_000
 
 
-def train_on_trusted(
-    trusted: DataFrame, order: int = ORDER, sample: SampleBound | None = TRUSTED_SAMPLE
-) -> KneserNeyModel:
-    """A model of the distinct texts in a bounded ``sample`` of ``(doc_id, text)``, or in all rows if that is None."""
-    trusted = trusted.select("doc_id", "text")
-    return KneserNeyModel.train((sample.draw(trusted) if sample else trusted).select("text").distinct(), order)
+def train_on_trusted(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
+    """A model of every distinct ``text`` in ``trusted``, however many and however long they are."""
+    return KneserNeyModel.train(trusted.select("text").distinct(), order)
 
 
 def classify(documents: DataFrame, model: KneserNeyModel, keep_quantile: float = KEEP_QUANTILE) -> DataFrame:

@@ -92,6 +92,19 @@ def test_junk_goes_and_good_documents_that_were_held_out_stay(spark, sample_dir,
     assert kept[1] > 0.95 and kept[0] < 0.4
 
 
+def test_every_trusted_text_is_learned_however_many_and_however_long(spark):
+    # Made-up words: each text has one of its own, and the last text alone has over 12 MB.
+    texts = [f"the bala{number}" for number in range(10_500)] + [f"{'dalo' * 4000} " * 800]
+    trusted = table(spark, [document(*case) for case in enumerate([*texts, texts[0]])])
+    plain, cases = PlainKneserNey(texts), list(enumerate([*texts[:-1:100], "dalo" * 4000]))
+    asked = table(spark, [document(*case) for case in cases]).select("doc_id", "text")
+    grams = [(number, trigrams(text)) for number, text in cases]
+    assert_rows(
+        perplexity_filter.train_on_trusted(trusted).score(asked),
+        [(n, len(own), sum(math.log10(plain.probability(gram)) for gram in own)) for n, own in grams],
+    )
+
+
 def test_a_sample_keeps_to_both_bounds_with_whole_rows(documents, rows):
     for bound in (SampleBound(rows=20, text_bytes=10**6), SampleBound(rows=1000, text_bytes=5000)):
         drawn = rows_of(bound.draw(documents.select("doc_id", "text")))
