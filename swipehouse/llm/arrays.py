@@ -11,9 +11,25 @@ import pyarrow as pa
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit integers. The constants are those of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of non-negative integers. Sorting them with their places attached is much faster."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(values, kind="stable")
+    marked = values.astype(np.int64)
+    marked <<= place_bits
+    marked |= np.arange(len(values))
+    marked.sort()
+    marked &= (1 << place_bits) - 1
+    return marked
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import scramble
+from swipehouse.llm.arrays import run_offsets, scramble, stable_order
 from swipehouse.llm.documents import text_of
 from swipehouse.llm.key_filter import KeyFilter
-from swipehouse.llm.tasks import PACKET_SCHEMA, Columns, distil, map_batches, map_shards, pack, records_of, unpack
+from swipehouse.llm.tasks import (
+    PACKET_SCHEMA,
+    WAVES,
+    Columns,
+    distil,
+    distil_in_waves,
+    map_batches,
+    map_shards,
+    pack,
+    records_of,
+    unpack,
+)
 from swipehouse.llm.weight_join import Features, JoinSizes, total_weights
 from swipehouse.llm.words import BEGIN, END, Tokens, extend_key
 from swipehouse.operators.hot_keys import lookup_join, share_count
+from swipehouse.scratch import new_folder, scope
 from swipehouse.session import small_frame
 
 SHARD_TOKENS = 1 << 20
@@ -98,14 +111,20 @@ def _count_tokens(texts: DataFrame) -> int:
     return by_batch.agg(F.sum("tokens")).first()[0] or 0
 
 
-def _frequent_contexts(texts: DataFrame, growth: Growth, shards: int) -> DataFrame:
-    """``(node, depth, total)`` for the root and for every context that occurs ``min_count`` times."""
+def _frequent_at(texts: DataFrame, depths: range, shorter: DataFrame | None, growth: Growth, shards: int) -> DataFrame:
+    """The frequent contexts of some depths, given those that are one word ``shorter`` than the first, or the root."""
+    parts = None if shorter is None else KeyFilter.broadcast(shorter.select("node"))
 
     def count(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(batch["text"])
-        by_depth = [np.array([(_ROOT, len(tokens.hashes), 0)], _CONTEXT)]
-        for depth, keys in enumerate(_context_keys(tokens, growth.max_depth), start=1):
-            nodes, counts = np.unique_counts(keys)
+        keys = _context_keys(tokens, depths.stop - 1)
+        if parts is None:
+            by_depth, places = [np.array([(_ROOT, len(tokens.hashes), 0)], _CONTEXT)], slice(None)
+        else:
+            frequent = parts.value.may_hold(keys[depths.start - 2])
+            by_depth, places = [], np.flatnonzero(frequent & tokens.previous(frequent, np.True_))
+        for depth in depths:
+            nodes, counts = np.unique_counts(keys[depth - 1][places])
             by_depth.append(records_of(_CONTEXT, node=nodes, count=counts, depth=np.full(len(nodes), depth)))
         records = np.concatenate(by_depth)
         return pack(records["node"] % shards, records)
@@ -119,6 +138,19 @@ def _frequent_contexts(texts: DataFrame, growth: Growth, shards: int) -> DataFra
     return map_shards(packets, keep_frequent, "node long, depth short, total long")
 
 
+def _frequent_contexts(texts: DataFrame, growth: Growth, shards: int) -> DataFrame:
+    """``(node, depth, total)`` for the root and for every context that occurs ``min_count`` times.
+
+    A context occurs no more often than it does without its oldest or its newest word. So those of over two words are
+    counted afterwards, and only where both of these may be frequent, which misses none.
+    """
+    depths = range(1, growth.max_depth + 1)
+    short = distil(texts.sparkSession, lambda: _frequent_at(texts, depths[:2], None, growth, shards))
+    if not depths[2:]:
+        return short
+    return short.union(_frequent_at(texts, depths[2:], short.where("depth = 2"), growth, shards))
+
+
 def _split_words(contexts: DataFrame, shard_tokens: int) -> pd.Series:
     """The count of each word that alone would fill a shard. A word occurs as often as the context that it forms."""
     frequent = contexts.where((F.col("depth") == 1) & (F.col("total") > shard_tokens)).toArrow()
@@ -130,7 +162,8 @@ def _successor_rows(records: np.ndarray, split_words: pd.Series) -> Columns:
     """The successor rows of one shard, without those of ``split_words`` at the root."""
     words, max_depth = records["word"].copy(), records["path"].shape[1]
     nodes = [np.full(len(words), _ROOT, np.uint64), *records["path"].T]
-    places, counts = zip(*(_groups(_successor_keys(node, words), records["count"]) for node in nodes), strict=True)
+    keys = [_successor_keys(node, words) for node in nodes]
+    places, counts = zip(*(_groups(own_keys, records["count"]) for own_keys in keys), strict=True)
     split = np.isin(words, split_words.index)
     counts[0][split] = split_words.reindex(words[split]).to_numpy()
     has_row = [~split, *[(node != _ROOT) & (count > 1) for node, count in zip(nodes[1:], counts[1:], strict=True)]]
@@ -142,12 +175,14 @@ def _successor_rows(records: np.ndarray, split_words: pd.Series) -> Columns:
             for step, column in enumerate(_steps(name, steps))
         }
 
-    own = {"word": words[np.concatenate(rows)].view(np.int64)}
+    own = {"key": np.concatenate([keys[depth][at] for depth, at in enumerate(rows)]).view(np.int64)}
     return own | ancestors("node", nodes, max_depth + 1) | ancestors("count", counts, max_depth + 1)
 
 
-def _successors(texts: DataFrame, contexts: DataFrame, max_depth: int, shards: int, shard_tokens: int) -> DataFrame:
-    """``(word, nodes, counts)``: how often the word follows a context, then each ancestor, with the root repeated.
+def _successors(
+    texts: DataFrame, contexts: DataFrame, max_depth: int, shards: int, shard_tokens: int, waves: int
+) -> DataFrame:
+    """``(key, nodes, counts)``: how often a word follows a context, then each ancestor, with the root repeated.
 
     Shards are by word, which puts those counts together. A very frequent word is dealt over lanes by the word before
     it, which a context shares with all its ancestors but the root. A filter spares the shuffle most contexts that are
@@ -156,29 +191,38 @@ def _successors(texts: DataFrame, contexts: DataFrame, max_depth: int, shards: i
     spark, split_words = texts.sparkSession, _split_words(contexts, shard_tokens)
     candidates = KeyFilter.broadcast(contexts.select("node"))
     record = np.dtype([("count", "<i8"), ("word", "<u8"), ("path", "<u8", (max_depth,))])
-    names = ["word", *_steps("node", max_depth + 1), *_steps("count", max_depth + 1)]
+    names = ["key", *_steps("node", max_depth + 1), *_steps("count", max_depth + 1)]
     schema = ", ".join(f"{name} long" for name in names)
+    wave_shards = math.ceil(shards / waves)
 
-    def count(batch: pa.RecordBatch) -> Columns:
+    def count(wave: int, batch: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(batch["text"])
-        records, places = np.zeros(len(tokens.hashes), record), np.arange(len(tokens.hashes))
-        records["count"], records["word"] = 1, tokens.hashes
-        for depth, keys in enumerate(_context_keys(tokens, max_depth)):
-            places = places[candidates.value.may_hold(keys[places])]
-            records["path"][places, depth] = keys[places]
-        records = _summed(records, _path_keys)
-        # Packets compress better with the records of a word pair next to each other.
-        records = records.take(np.argsort(records["word"] << 32 | records["path"][:, 0] >> 32))
-        lanes = records["path"][:, 0] * np.isin(records["word"], split_words.index)
-        return pack((records["word"] + lanes) % shards, records)
+        words, keys = tokens.hashes, _context_keys(tokens, max_depth)
+        homes = words + keys[0] * (split_words.index.get_indexer(words) >= 0)
+        in_wave = np.flatnonzero((homes >> 56).astype(np.uint8) % waves == wave)
+        words, path, places = words[in_wave], np.zeros((max_depth, len(in_wave)), np.uint64), np.arange(len(in_wave))
+        for depth, nodes in enumerate(keys):
+            places = places[candidates.value.may_hold(nodes[in_wave[places]])]
+            path[depth, places] = nodes[in_wave[places]]
+        # This order brings equal records together to be added up, and those of a word pair, which compress better.
+        order = stable_order(words >> 46 << 24 | path[0] >> 50 << 10 | path.sum(axis=0) >> 54)
+        offsets = run_offsets(words[order], *path.take(order, axis=1))
+        firsts = order[offsets[:-1]]
+        records = np.empty(len(firsts), record)
+        records["count"], records["word"], records["path"] = np.diff(offsets), words[firsts], path.take(firsts, 1).T
+        return pack(homes[in_wave[firsts]] % wave_shards, records)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
         return _successor_rows(_shard_sums(batches, record, _path_keys), split_words)
 
-    packets = map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
-    totals = zip(split_words.index.to_numpy().view(np.int64).tolist(), split_words.tolist(), strict=True)
-    at_root = [(word, *[_ROOT] * (max_depth + 1), *[total] * (max_depth + 1)) for word, total in totals]
-    return distil(spark, lambda: map_shards(packets, add_up, schema)).union(small_frame(spark, at_root, schema))
+    def wave_rows(wave: int) -> DataFrame:
+        packets = map_batches(texts, partial(count, wave), PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
+        return map_shards(packets, add_up, schema)
+
+    root_keys = _successor_keys(np.full(len(split_words), _ROOT), split_words.index.to_numpy())
+    totals = zip(root_keys.view(np.int64).tolist(), split_words.tolist(), strict=True)
+    at_root = [(key, *[_ROOT] * (max_depth + 1), *[total] * (max_depth + 1)) for key, total in totals]
+    return distil_in_waves(spark, wave_rows, waves).union(small_frame(spark, at_root, schema))
 
 
 def _retained(successors: DataFrame, contexts: DataFrame, growth: Growth) -> DataFrame:
@@ -222,27 +266,21 @@ def _weights(successors: DataFrame, retained: DataFrame, max_depth: int, root_to
 
     A retained node's own key has its log escape as ``lift``.
     """
-
-    def weigh(batch: pa.RecordBatch) -> Columns:
-        values = {name: batch[name].to_numpy() for name in batch.schema.names}
-        at_root = values["node_0"] == _ROOT
-        probability = escaped = (values[f"count_{max_depth}"] + 1) / root_total
-        for step in reversed(range(max_depth)):
-            escape, count, total = (values[f"{name}_{step}"] for name in ("escape", "count", "total"))
-            escaped = escape * probability
-            probability = escaped + (escape < 1) * (count - 1) / total
-        return {
-            "key": _successor_keys(values["node_0"], values["word"].view(np.uint64)).view(np.int64),
-            "support": values["count_0"],
-            "n_known": at_root.astype(np.float64),
-            "log_count": at_root * np.log10(values["count_0"] + 1),
-            "lift": np.log10(probability / escaped),
-        }
-
     lineages = distil(retained.sparkSession, lambda: _lineages(retained, max_depth))
-    rows, is_root = successors.select("word", "node_0", *_steps("count", max_depth + 1)), F.col("node_0") == _ROOT
+    rows, is_root = successors.select("key", "node_0", *_steps("count", max_depth + 1)), F.col("node_0") == _ROOT
     rows = rows.where(~is_root).join(lineages, "node_0").unionByName(rows.where(is_root), allowMissingColumns=True)
-    words = map_batches(rows.fillna(1), weigh, "key long, support long, n_known double, log_count double, lift double")
+    probability = escaped = (F.col(f"count_{max_depth}") + 1) / root_total
+    for step in reversed(range(max_depth)):
+        escape, count, total = (F.coalesce(f"{name}_{step}", F.lit(1)) for name in ("escape", "count", "total"))
+        escaped = escape * probability
+        probability = escaped + F.when(escape < 1, (count - 1) / total).otherwise(0.0)
+    words = rows.select(
+        "key",
+        F.col("count_0").alias("support"),
+        is_root.cast("double").alias("n_known"),
+        F.when(is_root, F.log10(F.col("count_0") + 1)).otherwise(0.0).alias("log_count"),
+        F.log10(probability / escaped).alias("lift"),
+    )
     return words.union(retained.select("node_0", "total", F.lit(0.0), F.lit(0.0), F.log10("escape")))
 
 
@@ -269,10 +307,14 @@ class SuffixTreeModel:
         token_count = _count_tokens(texts)
         shards = max(share_count(spark), math.ceil(token_count / shard_tokens))
         contexts = distil(spark, lambda: _frequent_contexts(texts, growth, shards))
-        successors = _successors(texts, contexts, depth, shards, shard_tokens)
-        root_total = token_count + successors.where(F.col("node_0") == _ROOT).count() + 1
-        retained = distil(spark, lambda: _retained(successors, contexts, growth))
-        table = distil(spark, lambda: _weights(successors, retained, depth, root_total))
+        waves = WAVES if token_count > shard_tokens else 1
+        retained_folder, table_folder = new_folder(spark, "retained"), new_folder(spark, "weights")
+        # The successor counts are the largest table of all, and are not needed for scoring.
+        with scope():
+            successors = _successors(texts, contexts, depth, shards, shard_tokens, waves)
+            root_total = token_count + successors.where(F.col("node_0") == _ROOT).count() + 1
+            retained = distil(spark, lambda: _retained(successors, contexts, growth), retained_folder)
+            table = distil(spark, lambda: _weights(successors, retained, depth, root_total), table_folder)
         return cls(contexts, retained, table, depth, token_count, root_total)
 
     def score(self, documents: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:

@@ -4,6 +4,7 @@ The log probability that a smoothed language model gives a text is a sum of one
 join followed by a sum. The commonest keys, a bounded number, are answered where the text lies, which leaves no hot key.
 Each text sends its other keys to their shards, and a shard is copied to as many *lanes* as keep its tasks small.
 Questions and partial sums travel in packets, so the number of rows follows the batches and not texts times shards.
+A large corpus asks in *waves*, each for its own part of the keys, so that not all questions are on disk at once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import owners_of, run_offsets
+from swipehouse.llm.arrays import as_binary, owners_of, run_offsets, stable_order
 from swipehouse.llm.documents import ROW_KEY, row_key, text_of
 from swipehouse.llm.tasks import (
     PACKET_SCHEMA,
+    WAVES,
     Columns,
+    distil_in_waves,
     join_cells,
     map_partitions,
     map_shards,
@@ -35,6 +39,8 @@ from swipehouse.operators.hot_keys import lookup_join
 from swipehouse.scratch import materialize
 
 _ASKER = np.dtype([("doc", "<i8"), ("digest", "<i8"), ("keys", "<i4")])
+# A key's highest byte decides its wave.
+_WAVE_SHIFT = 56
 
 
 @dataclass(frozen=True)
@@ -107,14 +113,14 @@ def _requests(sums: np.ndarray, keys: np.ndarray, numbers: np.ndarray, shards: i
     """One packet for each cell with the keys for it and who asks for them. The sums so far go to any one cell."""
     own_lane = (sums["digest"] >> 32) % lanes
     slots = (keys % shards * lanes + own_lane[numbers]) * len(sums) + numbers
-    order = np.argsort(slots)
-    slots, offsets = slots[order], run_offsets(slots[order])
+    order = stable_order(slots)
+    offsets = run_offsets(slots := slots[order])
     cells, numbers = np.divmod(slots[offsets[:-1]], len(sums))
     askers = pack(cells, records_of(_ASKER, keys=np.diff(offsets), **{name: sums[name][numbers] for name in ROW_KEY}))
     yield {
         "shard": askers["shard"],
         "askers": askers["records"],
-        "keys": pack(slots // len(sums), keys[order])["records"],
+        "keys": as_binary(offsets[run_offsets(cells)] * keys.itemsize, keys[order].view(np.uint8)),
         "sums": [b""] * len(askers["shard"]),
     }
     yield {"shard": sums["digest"][:1] % (shards * lanes), "askers": [b""], "keys": [b""], "sums": [sums.tobytes()]}
@@ -138,18 +144,21 @@ def total_weights(
     rows = materialize(documents.select(*row_key(documents), *carried, F.octet_length("text").alias("text_bytes")))
     text_bytes = rows.agg(F.sum(F.coalesce("text_bytes", F.lit(0)) + record.itemsize)).first()[0] or 1
     least_support, sharded_keys = _split_point(table, sizes.broadcast_keys)
-    shards = max(1, math.ceil(sharded_keys / sizes.shard_keys))
-    lanes = math.ceil(text_bytes / sizes.cell_text_bytes / shards)
+    waves = WAVES if text_bytes > sizes.cell_text_bytes else 1
+    shards = max(1, math.ceil(sharded_keys / waves / sizes.shard_keys))
+    lanes = math.ceil(text_bytes / waves / sizes.cell_text_bytes / shards)
     common = table.where(F.col("support") >= least_support).select("key", *weighted).toArrow()
     shared = spark.sparkContext.broadcast(_Weights.of(common, weighted))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def ask(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             keys, numbers, own_terms = features(batch["text"])
             sums, keys = _no_sums(batch, record), keys.view(np.int64)
-            for name, terms in {"copies": 1, **own_terms}.items():
+            for name, terms in {"copies": 1, **(own_terms if wave == 0 else {})}.items():
                 sums[name] = terms
-            unanswered = ~shared.value.add_to(sums, keys, numbers)
+            in_wave = np.flatnonzero((keys >> _WAVE_SHIFT).astype(np.uint8) % waves == wave)
+            keys, numbers = keys[in_wave], numbers[in_wave]
+            unanswered = np.flatnonzero(~shared.value.add_to(sums, keys, numbers))
             yield from _requests(sums, keys[unanswered], numbers[unanswered], shards, lanes)
 
     def answer(requests: pa.Table, shard: pa.Table) -> Columns:
@@ -166,11 +175,16 @@ def total_weights(
         # Repeated rows share a key, so their sum holds each term once for every copy.
         return {name: sums[name].copy() for name in ROW_KEY} | {name: sums[name] / sums["copies"] for name in names}
 
-    texts = documents.select(*row_key(documents), text_of())
-    requests = map_partitions(texts, ask, "shard int, askers binary, keys binary, sums binary")
-    first_lane = F.pmod("key", F.lit(shards)).cast("int") * lanes
-    cells = F.explode(F.sequence(first_lane, first_lane + (lanes - 1))).alias("shard")
-    sharded = table.where(F.col("support") < least_support).select(cells, "key", *weighted)
-    answers = join_cells(requests, sharded, ["shard"], answer, PACKET_SCHEMA)
-    totals = map_shards(answers, add_up, ", ".join(["doc long, digest long", *[f"{name} double" for name in names]]))
-    return lookup_join(rows, materialize(totals), ROW_KEY).select(*carried, *names)
+    def wave_totals(wave: int) -> DataFrame:
+        texts = documents.select(*row_key(documents), text_of())
+        requests = map_partitions(texts, partial(ask, wave), "shard int, askers binary, keys binary, sums binary")
+        first_lane = F.pmod("key", F.lit(shards)).cast("int") * lanes
+        cells = F.explode(F.sequence(first_lane, first_lane + (lanes - 1))).alias("shard")
+        in_wave = F.shiftrightunsigned("key", _WAVE_SHIFT) % waves == wave
+        sharded = table.where((F.col("support") < least_support) & in_wave).select(cells, "key", *weighted)
+        answers = join_cells(requests, sharded, ["shard"], answer, PACKET_SCHEMA)
+        return map_shards(answers, add_up, ", ".join(["doc long, digest long", *[f"{name} double" for name in names]]))
+
+    by_row = distil_in_waves(spark, wave_totals, waves).groupBy(*ROW_KEY)
+    totals = by_row.agg(*[F.sum(name).alias(name) for name in names])
+    return lookup_join(rows, totals, ROW_KEY).select(*carried, *names)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from swipehouse.llm.suffix_tree import Growth, SuffixTreeModel
 from swipehouse.llm.weight_join import JoinSizes
 from tests.llm.compare import assert_rows
 from tests.llm.made_up import document, lowered_words, table
+from tests.probes import recording
 
 BEGIN, END = " begin", " end"
 
@@ -105,6 +107,22 @@ def test_a_rare_context_is_retained_however_large_the_rest_of_the_corpus(spark):
     assert (model.contexts.count() - 1, model.retained.count()) == (len(plain.frequent), len(plain.retained))
 
 
+def test_a_large_corpus_is_shuffled_in_waves_and_only_the_model_is_kept(spark, documents, rows):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    with recording(spark) as training:
+        model = SuffixTreeModel.train(documents, shard_tokens=2000)
+    needed = {Path(file).name for part in (model.contexts, model.retained, model.table) for file in part.inputFiles()}
+    assert {file.name for file in set(shared.rglob("*.parquet")) - before} == needed
+    assert sum("FlatMapGroupsInArrow" in plan and "count_0" in plan for plan in training.plans) == 2
+
+    with recording(spark) as scoring:
+        scored = model.score(documents, JoinSizes(20, shard_keys=2000, cell_text_bytes=30_000))
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in scoring.plans) == 2
+    plain = PlainTree([row["text"] for row in rows])
+    assert_rows(scored, [(row["doc_id"], *plain.result(row["text"])) for row in rows])
+
+
 def test_the_named_query_holds_a_fold_out_and_predicts_it_better_than_word_counts(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     held_out = {row["doc_id"]: crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in stored}
