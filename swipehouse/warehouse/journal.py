@@ -17,28 +17,36 @@ from swipehouse.warehouse.partitions import Partition
 
 # Like a note that was cut short, this one promises nothing, and shows that the journal may hold rows.
 _BEGUN = "begun"
+_VACATED = "vacated"
 
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The journal's rows are to be the whole content of ``partitions``, in so many files if that is given."""
+    """The journal's rows are to be the whole content of ``partitions``, in so many files if that is given.
+
+    For the partitions in ``ready`` it holds finished files of the table, which need only be moved.
+    """
 
     partitions: set[Partition]
     file_counts: dict[Partition, int]
+    ready: frozenset[Partition] = frozenset()
 
 
 class Journal:
     def __init__(self, spark: SparkSession, table_location: str):
         # Readers of the table skip a folder whose name begins with an underscore.
         self._spark, self._note = spark, f"{table_location}/_journal/pending.json"
+        # Progress has a note of its own, so that a stop while it is written cannot cut the promise short.
+        self._progress = f"{table_location}/_journal/progress"
         self.rows_folder = f"{table_location}/_journal/rows"
 
-    def store(self, rows: DataFrame) -> None:
+    def store(self, rows: DataFrame, *partition_by: str) -> None:
         write_note(self._spark, self._note, _BEGUN)
-        write_finished(rows, self.rows_folder)
+        write_note(self._spark, self._progress, "")
+        write_finished(rows, self.rows_folder, *partition_by)
 
     def promise(self, rewrite: Rewrite) -> None:
-        content = [list(rewrite.partitions), list(rewrite.file_counts.items())]
+        content = [list(rewrite.partitions), list(rewrite.file_counts.items()), list(rewrite.ready)]
         write_note(self._spark, self._note, json.dumps(content) + "\n")
 
     def pending(self) -> Rewrite | None:
@@ -46,8 +54,16 @@ class Journal:
         note = read_note(self._spark, self._note)
         if not note.endswith("\n"):
             return None
-        partitions, file_counts = json.loads(note)
-        return Rewrite(set(map(tuple, partitions)), {tuple(partition): n for partition, n in file_counts})
+        partitions, file_counts, *ready = json.loads(note)
+        file_counts = {tuple(partition): n for partition, n in file_counts}
+        return Rewrite(set(map(tuple, partitions)), file_counts, *(frozenset(map(tuple, each)) for each in ready))
+
+    def mark_vacated(self) -> None:
+        write_note(self._spark, self._progress, _VACATED)
+
+    def is_vacated(self) -> bool:
+        """Whether the old rows of the promised partitions are gone, so that whatever those hold came from here."""
+        return read_note(self._spark, self._progress) == _VACATED
 
     def clear(self) -> None:
         """Withdraw any promise, then store no rows, so that no copy outlives a redaction or a change of key."""

@@ -36,6 +36,8 @@ def merge_newest(table: WarehouseTable, newest: DataFrame) -> set[Partition]:
         effects = replaced.union(arrivals).groupBy(*columns).agg(F.bool_or("was_stored")).collect()
         # A stopped append to a partition that the catalog does not know yet would go unseen, so that is rewritten.
         growing = {effect[:-1] for effect in effects if not effect[-1]} & table.partitions()
+        # The changes lie in the order of their hashes, so each task would add a tiny file to every partition.
+        arriving = arriving.hint("rebalance", *columns)
         if rewritten := {effect[:-1] for effect in effects} - growing:
             staying = changed.removed_from(table.read().where(in_partitions(rewritten)))
             table.rewrite(rewritten, staying.unionByName(arriving.where(in_partitions(rewritten))))

@@ -34,6 +34,12 @@ def partition_spec(partition: Partition) -> str:
     return ", ".join(f"{name} = {'null' if value is None else int(value)}" for name, value in parts)
 
 
+def partition_folder(partition: Partition) -> str:
+    """A partition's path below its table."""
+    parts = zip(_COLUMNS, partition, strict=False)
+    return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else int(value)}" for name, value in parts)
+
+
 def _row_spec(like: Collection[Partition]) -> Column:
     names = _COLUMNS[: max(map(len, like), default=len(PERIOD_COLUMNS))]
     return F.expr("concat_ws(', ', " + ", ".join(f"'{name} = ' || nvl(string({name}), 'null')" for name in names) + ")")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipehouse.folders import child_names, make_folder, write_finished
+from swipehouse.folders import child_names, make_folder, move_data_files, write_finished
 from swipehouse.schema import PERIOD_COLUMNS, WAREHOUSE_SCHEMA, ddl
 from swipehouse.scratch import at_end_of_scope, new_folder
 from swipehouse.session import session_settings, small_frame
@@ -25,6 +25,7 @@ from swipehouse.warehouse.partitions import (
     in_partitions,
     lies_in,
     partition_columns,
+    partition_folder,
     partition_spec,
     partitions_of,
     partitions_written,
@@ -36,6 +37,12 @@ DEFAULT_TABLE = "credit_card.transactions"
 
 _DESCRIPTION_SCHEMA = "column_name string, position int, data_type string, is_partition boolean"
 
+# A row group is read by one task, so small ones let every later job share a large file evenly among its tasks.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+_REWRITE_TASKS_PER_CORE = 3
+# Stored rows come grouped by partition. With a few files open at once, Spark need not sort them to write them again.
+_REWRITE_OPEN_FILES = 8
+
 
 def _quoted_name(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -60,6 +67,13 @@ def _partition_depth(spark: SparkSession, folder: str) -> int:
     return 0
 
 
+def _not_yet_in(stored: DataFrame, promised: DataFrame) -> DataFrame:
+    """The promised files that the table lacks. Object stores move by copying, so a stop can leave a file in both."""
+    depth = len(partition_columns(stored)) + 1
+    there, here = ({"/".join(path.split("/")[-depth:]) for path in rows.inputFiles()} for rows in (stored, promised))
+    return promised.where(~F.substring_index("_metadata.file_path", "/", -depth).isin(list(there & here)))
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None, use: bool = False) -> list[str]:
     """Create a database if it is absent, make it current if ``use``, and return the databases found before."""
     existing = [row[0] for row in spark.sql("SHOW DATABASES").collect()]
@@ -132,7 +146,10 @@ class WarehouseTable:
         stored, journal = self.spark.table(self.sql_name), self._journal()
         if (pending := journal.pending()) is None:
             return stored
-        return stored.where(~in_partitions(pending.partitions)).unionByName(self._promised_rows(journal))
+        promised = self._promised_rows(journal)
+        if journal.is_vacated():
+            return stored.unionByName(_not_yet_in(stored, promised))
+        return stored.where(~in_partitions(pending.partitions)).unionByName(promised)
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add each row's id block, if the table has those."""
@@ -142,7 +159,8 @@ class WarehouseTable:
 
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrite()
-        self._in_table_order(self.with_block(rows)).write.insertInto(self.sql_name)
+        with session_settings(rows.sparkSession, _SMALL_ROW_GROUPS):
+            self._in_table_order(self.with_block(rows)).write.insertInto(self.sql_name)
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Complete an ``append`` that may have stopped midway: add the rows whose ``key`` is not there yet."""
@@ -175,29 +193,53 @@ class WarehouseTable:
 
         It goes through the journal, so after a stop either nothing has changed or the next writer completes it.
         Call ``finish_rewrite`` before reading the rows to derive from. ``file_counts`` sets the number of files
-        for every partition.
+        for every partition. Without it the rows are written only once, and the journal's files become the table's.
         """
-        journal = self._journal()
+        journal, stored, details = self._journal(), self.spark.table(self.sql_name), self._details()
         if journal.pending():
             raise RuntimeError(f"{self.name} has an unfinished rewrite; call finish_rewrite before reading it")
+        movable = not file_counts and details["Provider"].lower() == "parquet" and "Num Buckets" not in details
+        layout = partition_columns(stored) if movable else []
+        tasks = _REWRITE_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        settings = _SMALL_ROW_GROUPS | {
+            "spark.sql.files.minPartitionNum": str(tasks),
+            "spark.sql.maxConcurrentOutputFileWriters": str(_REWRITE_OPEN_FILES),
+        }
         try:
-            filled = partitions_written(self.with_block(rows), journal.store)
+            with session_settings(rows.sparkSession, settings):
+                rows = self.with_block(rows).to(stored.schema)
+                filled = partitions_written(rows, lambda observed: journal.store(observed, *layout))
             if strays := {partition for partition in filled if not lies_in(partition, partitions)}:
                 raise ValueError(f"Rows for {strays} would wipe out partitions that are not being rewritten")
         except Exception:
             journal.clear()
             raise
-        journal.promise(Rewrite(set(partitions), dict(file_counts or {})))
+        journal.promise(Rewrite(set(partitions), dict(file_counts or {}), frozenset(filled if movable else ())))
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Carry out the promised rewrite, or give up one that never got that far. Every step can be repeated."""
         journal = self._journal()
-        if pending := journal.pending():
+        if (pending := journal.pending()) and pending.ready:
+            self._move_in(journal, pending)
+        elif pending:
             rows, file_counts = self._promised_rows(journal), pending.file_counts
             self._replace(pending.partitions, dealt_into_files(rows, file_counts) if file_counts else rows)
         journal.clear()
 
+    def _move_in(self, journal: Journal, rewrite: Rewrite) -> None:
+        register = "ADD IF NOT EXISTS " + " ".join(f"PARTITION ({partition_spec(each)})" for each in rewrite.ready)
+        if not journal.is_vacated():
+            # A stopped append can have left rows in a folder that the catalog does not know, and would not empty.
+            self._alter(register)
+            self._empty(rewrite.partitions, spared=set())
+            journal.mark_vacated()
+        self._alter(register)
+        location = self._details()["Location"]
+        for folder in map(partition_folder, rewrite.ready):
+            move_data_files(self.spark, f"{journal.rows_folder}/{folder}", f"{location}/{folder}")
+        self.spark.catalog.refreshTable(self.sql_name)
+
     def _journal(self) -> Journal:
         return Journal(self.spark, self._details()["Location"])
 
@@ -212,14 +254,15 @@ class WarehouseTable:
         columns = partition_columns(stored)
         if any(len(partition) < len(columns) for partition in partitions):
             partitions = {block for block in self.partitions() if lies_in(block, partitions)}
-        for emptied in partitions - spared:
-            clause = f"PARTITION ({partition_spec(emptied)})"
-            # Dropping the partition of an external table would leave its rows in storage, so it is emptied first.
-            if self._details()["Type"] == "EXTERNAL":
-                self._alter(f"ADD IF NOT EXISTS {clause}")
-                no_rows = small_frame(self.spark, [], stored.schema).drop(*columns)
+        if not (clauses := [f"PARTITION ({partition_spec(emptied)})" for emptied in partitions - spared]):
+            return
+        # Dropping the partition of an external table would leave its rows in storage, so it is emptied first.
+        if self._details()["Type"] == "EXTERNAL":
+            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+            no_rows = small_frame(self.spark, [], stored.schema).drop(*columns)
+            for clause in clauses:
                 write_finished(no_rows, self._details(clause)["Location"])
-            self._alter(f"DROP IF EXISTS {clause}")
+        self._alter(f"DROP IF EXISTS {', '.join(clauses)}")
 
     def _details(self, partition_clause: str = "") -> dict[str, str]:
         """The catalog's facts on the table or a partition. A partition's own facts come before its table's."""
@@ -235,7 +278,8 @@ class WarehouseTable:
 
     def _overwrite(self, rows: DataFrame) -> None:
         # An insert ignores the writer option of the same name and follows only the session.
-        with session_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        settings = _SMALL_ROW_GROUPS | {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with session_settings(rows.sparkSession, settings):
             self._in_table_order(rows).write.insertInto(self.sql_name, overwrite=True)
 
 
