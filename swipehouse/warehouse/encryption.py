@@ -67,6 +67,18 @@ def _opened(name: str) -> Column:
     return F.try_aes_decrypt(CIPHER_COLUMNS[name], "_key", F.lit("GCM"), aad=_binding(name))
 
 
+def _tried(protected: DataFrame, old: Secret, new: Secret) -> DataFrame:
+    """Add what ``old`` opens, and the key from ``new``. A failed decryption is slow, so the likelier key goes first."""
+    return _with_key(_with_key(protected, old).withColumns({name: _opened(name) for name in CIPHER_COLUMNS}), new)
+
+
+def _unrotated_partitions(protected: DataFrame, old: Secret, new: Secret) -> set[Partition]:
+    unrotated = [
+        F.isnotnull(name) | (F.isnotnull(cipher) & _opened(name).isNull()) for name, cipher in CIPHER_COLUMNS.items()
+    ]
+    return partitions_of(_tried(protected, old, new).where(reduce(or_, unrotated)))
+
+
 def rotate_key(table: WarehouseTable, old: Secret, new: Secret) -> set[Partition]:
     """Encrypt under ``new`` whatever is not yet, and return the partitions rewritten. No row is shuffled.
 
@@ -75,13 +87,13 @@ def rotate_key(table: WarehouseTable, old: Secret, new: Secret) -> set[Partition
     if old == new:
         raise ValueError("The new key must differ from the old one")
     table.finish_rewrite()
-    # A failed decryption is slow, so the key that most values have is tried first.
-    tried = _with_key(_with_key(table.read(), old).withColumns({name: _opened(name) for name in CIPHER_COLUMNS}), new)
-    unrotated = [
-        F.isnotnull(name) | (F.isnotnull(cipher) & _opened(name).isNull()) for name, cipher in CIPHER_COLUMNS.items()
-    ]
-    if due := partitions_of(tried.where(reduce(or_, unrotated))):
+    stored = table.read()
+    # One row proves that a partition is due. Only those that no file's first row gives away are searched in full.
+    due = _unrotated_partitions(stored.where(F.col("_metadata.row_index") == 0), old, new)
+    if undecided := table.partitions() - due:
+        due |= _unrotated_partitions(stored.where(in_partitions(undecided)), old, new)
+    if due:
         clear = {name: F.coalesce(name, _decrypted(name)) for name in CIPHER_COLUMNS}
-        rows = tried.where(in_partitions(due)).withColumns(clear).drop(*CIPHER_COLUMNS.values())
+        rows = _tried(stored.where(in_partitions(due)), old, new).withColumns(clear).drop(*CIPHER_COLUMNS.values())
         table.rewrite(due, encrypt(rows, new))
     return due

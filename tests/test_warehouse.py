@@ -304,6 +304,24 @@ def test_a_stopped_rotation_of_a_mixed_table_finishes_and_a_foreign_value_fails_
     assert_same(table.read(), before)
 
 
+def test_a_rotation_searches_in_full_only_where_first_rows_show_no_old_key(spark):
+    old, new = Secret("old"), Secret("new")
+    table = scratch_table(spark, schema=encryption.PROTECTED_SCHEMA)
+    encryption.store_encrypted(frame(spark, SPRING), table, old)
+    with recording(spark) as work:
+        assert encryption.rotate_key(table, old, new) == {(2025, 3), (2025, 4), (2025, 5)}
+    searches = [plan for plan in work.plans if "aesDecrypt" in plan and "aesEncrypt" not in plan]
+    assert len(searches) == 1 and "row_index" in searches[0]
+
+    first, second = (
+        encryption.encrypt(frame(spark, [transaction(number, "2025-05-06")], WAREHOUSE_SCHEMA), key)
+        for number, key in ((4, new), (5, old))
+    )
+    table.append(first.union(second).coalesce(1))
+    assert encryption.rotate_key(table, old, new) == {(2025, 5)}
+    assert rows_of(encryption.decrypt(table.read(), new).select("card_number")) == [(card(1),)] * 5
+
+
 def test_encrypted_fields_come_back_exactly_and_never_repeat(spark, awkward_dir):
     result = queries.encrypt_card_fields(spark, awkward_dir, secret="right")
     expected = duck(awkward_dir, "SELECT transaction_id, card_number, cvv_code FROM card_transactions")
