@@ -74,10 +74,16 @@ def republish(transactions: DataFrame, out: ReportFolder, run_date: date) -> dic
     """
     findings = sorted(audit_reports(transactions, out.read_both(), run_date).where("state != 'current'").collect())
     repairs: dict[str, list[str]] = {repair: [] for repair in _REPAIRS.values()}
+    due: dict[Month, list[str]] = {}
+    for row in findings:
+        if row.state != "orphaned":
+            due.setdefault(Month(row.year, row.month), []).append(row.report)
+    # A month that is wrong in both reports is read and measured once for both.
+    for names in sorted(set(map(tuple, due.values()))):
+        months = [month for month, own in due.items() if tuple(own) == names]
+        out.publish(in_months(transactions, months), names, replace=True)
     for report in REPORTS:
         states = {Month(row.year, row.month): row.state for row in findings if row.report == report}
-        if due := [month for month, state in states.items() if state != "orphaned"]:
-            out.publish(in_months(transactions, due), [report], replace=True)
         for month, state in states.items():
             if state == "orphaned":
                 out.withdraw(report, month)

@@ -7,7 +7,8 @@ full reports carry card numbers and security codes in clear text; share only ``m
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -26,7 +27,7 @@ from swipehouse.schema import COMPLETED, PERIOD_COLUMNS, REPORT_SCHEMA, USAGE_CO
 from swipehouse.scratch import materialize_observed, scope
 from swipehouse.session import small_frame
 from swipehouse.warehouse.partitions import in_partitions, partitions_of
-from swipehouse.warehouse.table import WarehouseTable
+from swipehouse.warehouse.table import WarehouseTable, ensure_database, scratch_database
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,9 @@ COMPLETED_TRANSACTIONS, ALL_TRANSACTIONS = REPORTS = ("completed_transactions",
 
 _CARD_MONTH = ("card_number", *PERIOD_COLUMNS)
 
+# About as many transactions as a task sorts in memory. More than this are bucketed, not shuffled for each report.
+BUCKET_ROWS = 400_000
+
 
 def per_report(transactions: DataFrame, reports: Sequence[str] = REPORTS) -> DataFrame:
     """Each transaction once for every ``report`` that shows it. Only the exact status ``Completed`` is in both."""
@@ -98,6 +102,16 @@ def rows_dated_in(table: WarehouseTable, months: Collection[Month], trust_partit
     return rows.where(in_partitions(months if trust_partitions else partitions_of(rows)))
 
 
+def _bucketed(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """A Parquet copy that joins on ``keys`` without a shuffle, and is far smaller than one. It ends with its scope."""
+    spark = rows.sparkSession
+    cores, (database, location) = spark.sparkContext.defaultParallelism, scratch_database(spark)
+    ensure_database(spark, database, location)
+    buckets = cores * math.ceil(row_count / BUCKET_ROWS / cores)
+    rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(f"{database}.bucketed", format="parquet")
+    return spark.table(f"{database}.bucketed")
+
+
 @dataclass(frozen=True)
 class ReportFolder:
     """Where reports are published: one sub-folder per report, by year and month."""
@@ -112,19 +126,42 @@ class ReportFolder:
         A report without rows is not written, so whatever was published for its months stays. With ``replace``
         a rerun is harmless; without it every run adds its rows again.
         """
-        builders = {ALL_TRANSACTIONS: all_report, COMPLETED_TRANSACTIONS: completed_report}
         with scope():
             usage, row_counts, hot = self._measure(transactions, reports)
+            build = self._builder(transactions, row_counts, hot)
             for name, row_count in row_counts.items():
                 if row_count:
                     own_usage = usage.where(F.col("report") == name).drop("report", "rows")
-                    rows = builders[name](transactions, own_usage, hot, self.schema)
-                    write_by_month(rows, f"{self.path}/{name}", replace=replace)
+                    write_by_month(build(name, own_usage), f"{self.path}/{name}", replace=replace)
                     log.info("Published %d rows of %s", row_count, name)
                 else:
                     log.warning("There are no rows for %s; nothing was written", name)
         return row_counts
 
+    def _builder(
+        self, transactions: DataFrame, row_counts: dict[str, int], hot: HotKeys
+    ) -> Callable[[str, DataFrame], DataFrame]:
+        """How to make a report from its name and its usage. Large reports share one bucketed copy of their rows."""
+        if (row_count := max(row_counts.values())) <= BUCKET_ROWS:
+            builders = {ALL_TRANSACTIONS: all_report, COMPLETED_TRANSACTIONS: completed_report}
+            return lambda name, usage: builders[name](transactions, usage, hot, self.schema)
+
+        # With the period first, the join leaves the rows in the order in which they are written.
+        keys = (*PERIOD_COLUMNS, self.schema.names[0])
+        shown = with_period(transactions if ALL_TRANSACTIONS in row_counts else with_status(transactions))
+        ordinary, crowded = hot.split(shown.select([name for name in self.schema.names if name not in USAGE_COLUMNS]))
+        ordinary = _bucketed(ordinary, keys, row_count)
+
+        def build(name: str, usage: DataFrame) -> DataFrame:
+            def part(rows: DataFrame, own_usage: DataFrame) -> DataFrame:
+                rows = normalize_status(rows if name == ALL_TRANSACTIONS else with_status(rows))
+                return attach_usage(rows, own_usage, keys, HotKeys(keys)).select(*self.schema.names)
+
+            report = part(ordinary, usage)
+            return report.union(part(crowded, F.broadcast(hot.split(usage)[1]))) if hot else report
+
+        return build
+
     def _measure(self, transactions: DataFrame, reports: Sequence[str]) -> tuple[DataFrame, dict[str, int], HotKeys]:
         """From one scan of five columns: the stored usage of all reports, each one's rows, and the hot cards."""
         keys = (self.schema.names[0], *PERIOD_COLUMNS)

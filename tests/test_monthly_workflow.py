@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -20,7 +21,7 @@ from swipehouse.sources.synthetic import generate_year
 from swipehouse.warehouse.encryption import PROTECTED_SCHEMA
 from swipehouse.warehouse.partitions import partitions_of
 from swipehouse.warehouse.table import scratch_table
-from tests.compare import assert_same, duck, rows_of
+from tests.compare import assert_matches_sql, assert_same, duck, rows_of
 from tests.made_up import card, frame, transaction
 from tests.probes import files_by_partition, plan_of, recording, stopping_after, values_under
 
@@ -163,6 +164,15 @@ def test_the_audit_finds_each_kind_of_fault_and_republishing_mends_just_those_mo
     assert files_by_partition(out.read(ALL_TRANSACTIONS))[2024, 1] == sound_files
 
 
+def test_large_reports_share_one_bucketed_copy_and_shuffle_no_transaction(spark, awkward_dir, at_scale, monkeypatch):
+    monkeypatch.setattr(reports, "BUCKET_ROWS", 20)
+    with recording(spark) as work:
+        result = queries.republish_reports(spark, awkward_dir)
+    assert_matches_sql(result, queries.republish_reports, awkward_dir)
+    shuffled = [columns for plan in work.plans for columns in re.findall(r"\) Exchange\nInput.*", plan)]
+    assert shuffled and not any("card_holder_name" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize(("filed_by_date", "date_pass"), [(True, 0), (False, 1200)])
 def test_a_parquet_source_is_read_in_full_only_for_its_month(spark, tmp_path, filed_by_date, date_pass):
     path = str(tmp_path / "source")
