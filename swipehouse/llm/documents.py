@@ -17,9 +17,14 @@ ROW_KEY = ["doc", "digest"]
 _AFTER_ALL_IDS = 2**63 - 1
 
 
-def text_of(column: str = "text") -> Column:
-    """The column as valid UTF-8, and empty where it is null."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
+def text_of(column: str = "text", known_valid: bool = False) -> Column:
+    """The column as valid UTF-8, and empty where it is null. A job of many passes need only check it once."""
+    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return (text if known_valid else F.make_valid_utf8(text)).alias(column)
+
+
+def is_valid_text(column: str = "text") -> Column:
+    return F.is_valid_utf8(text_of(column, known_valid=True))
 
 
 def words_of(text: Column) -> Column:

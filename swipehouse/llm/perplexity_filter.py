@@ -17,7 +17,7 @@ _STEPS_PER_DECADE = 1_000
 
 def train_on_trusted(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """A model of every distinct ``text`` in ``trusted``, however many and however long they are."""
-    return KneserNeyModel.train(trusted.select("text").distinct(), order)
+    return KneserNeyModel.train(trusted, order, distinct=True)
 
 
 def classify(documents: DataFrame, model: KneserNeyModel, keep_quantile: float = KEEP_QUANTILE) -> DataFrame:

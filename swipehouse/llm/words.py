@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swipehouse.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, scramble
+from swipehouse.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, scramble, slices_within
 
 # Arbitrary values that stand for the edges of a text among word hashes.
 BEGIN = np.uint64(0x243F6A8885A308D3)
 END = np.uint64(0x13198A2E03707344)
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+# So much text is hashed at a time, which keeps the working arrays in the processor's cache.
+_CACHED_BYTES = 1 << 18
 
 
 def _hash_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -57,7 +59,8 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        counts, hashes = hash_words(texts)
+        parts = list(slices_within(pc.binary_length(texts).to_numpy(), _CACHED_BYTES)) or [slice(None)]
+        counts, hashes = map(np.concatenate, zip(*(hash_words(texts[part]) for part in parts), strict=True))
         return cls(counts + 1, np.insert(hashes, np.cumsum(counts), END))
 
     @property
