@@ -19,6 +19,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, by way of the division that NumPy does several times faster."""
+    return values - values // divisor * divisor
+
+
 def stable_order(values: np.ndarray) -> np.ndarray:
     """The stable ``argsort`` of non-negative integers. Sorting them with their places attached is much faster."""
     place_bits = len(values).bit_length()

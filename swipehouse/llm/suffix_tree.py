@@ -10,9 +10,10 @@ parent's distribution. A context is retained if that predicts its own next words
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import run_offsets, scramble, stable_order
-from swipehouse.llm.documents import text_of
+from swipehouse.llm.arrays import remainders, run_offsets, scramble, stable_order
+from swipehouse.llm.documents import is_valid_text, text_of
 from swipehouse.llm.key_filter import KeyFilter
+from swipehouse.llm.record_sums import groups, shard_records, shard_sums, summed
 from swipehouse.llm.tasks import (
     PACKET_SCHEMA,
-    WAVES,
+    SMALL_BATCHES,
     Columns,
     distil,
     distil_in_waves,
@@ -33,18 +35,22 @@ from swipehouse.llm.tasks import (
     map_shards,
     pack,
     records_of,
-    unpack,
 )
+from swipehouse.llm.waves import Wave, in_wave_of, wave_count
 from swipehouse.llm.weight_join import Features, JoinSizes, total_weights
 from swipehouse.llm.words import BEGIN, END, Tokens, extend_key
 from swipehouse.operators.hot_keys import lookup_join, share_count
 from swipehouse.scratch import new_folder, scope
-from swipehouse.session import small_frame
+from swipehouse.session import session_settings, small_frame
 
 SHARD_TOKENS = 1 << 20
 
 _ROOT = 0
 _COUNTING_BATCH_BYTES = 4 << 20
+_BYTES_PER_TOKEN = 6
+_SHARD_BUCKETS = 1 << 19
+# Counts of contexts take about half the room of those of their next words.
+_MOST_CONTEXT_WAVES = 2
 _CONTEXT = np.dtype([("node", "<u8"), ("count", "<i8"), ("depth", "<i2")])
 
 
@@ -66,86 +72,76 @@ def _steps(name: str, count: int) -> list[str]:
     return [f"{name}_{step}" for step in range(count)]
 
 
-def _context_keys(tokens: Tokens, max_depth: int) -> list[np.ndarray]:
-    return tokens.suffix_keys(tokens.previous(tokens.hashes), max_depth)
+def _context_keys(tokens: Tokens, max_depth: int, places: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+    """The nodes of each depth before the tokens at ``places``. A node is in the wave of its newest word."""
+    keys = tokens.suffix_keys(tokens.previous(tokens.hashes), max_depth, places)
+    return keys[:1] + [in_wave_of(keys[0], nodes) for nodes in keys[1:]]
 
 
 def _successor_keys(nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return extend_key(scramble(nodes.astype(np.uint64)), words)
+    """A next word is in the wave of its node, and at the root in its own."""
+    nodes = nodes.astype(np.uint64, copy=False)
+    return in_wave_of(np.where(nodes == _ROOT, words, nodes), extend_key(scramble(nodes), words))
 
 
 def _path_keys(records: np.ndarray) -> np.ndarray:
-    return _successor_keys(sum(records["path"].T), records["word"])
+    return extend_key(scramble(sum(records["path"].T)), records["word"])
 
 
-def _groups(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one record for each key, and for every record the summed count of its key."""
-    codes, distinct = pd.factorize(np.ascontiguousarray(keys))
-    places, sums = np.empty(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-    places[codes] = np.arange(len(codes))
-    np.add.at(sums, codes, counts.copy())
-    return places, sums[codes]
+def _measured_texts(documents: DataFrame) -> tuple[DataFrame, float]:
+    """The texts, and about how many tokens they have, to size the first shuffle."""
+    sizes = F.octet_length(text_of(known_valid=True)) / _BYTES_PER_TOKEN + 1
+    tokens, valid = documents.agg(F.sum(sizes), F.bool_and(is_valid_text())).first()
+    return documents.select(text_of(known_valid=bool(valid))), tokens or 0
 
 
-def _summed(records: np.ndarray, keys_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    places, counts = _groups(keys_of(records), records["count"])
-    records = records.take(places)
-    records["count"] = counts[places]
-    return records
-
-
-def _shard_sums(
-    batches: Iterator[pa.RecordBatch], record: np.dtype, keys_of: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """One record for each key of a shard's packets."""
-    held = []
-    for batch in batches:
-        if sum(map(len, held[1:])) > SHARD_TOKENS:
-            held = [_summed(np.concatenate(held), keys_of)]
-        held.append(unpack(batch, record))
-    return _summed(np.concatenate(held) if held[1:] else held[0], keys_of)
-
-
-def _count_tokens(texts: DataFrame) -> int:
-    by_batch = map_batches(texts, lambda batch: {"tokens": [len(Tokens.of(batch["text"]).hashes)]}, "tokens long")
-    return by_batch.agg(F.sum("tokens")).first()[0] or 0
-
-
-def _frequent_at(texts: DataFrame, depths: range, shorter: DataFrame | None, growth: Growth, shards: int) -> DataFrame:
+def _frequent_at(
+    texts: DataFrame, depths: range, shorter: DataFrame | None, growth: Growth, shards: int, wave: Wave = Wave()
+) -> DataFrame:
     """The frequent contexts of some depths, given those that are one word ``shorter`` than the first, or the root."""
     parts = None if shorter is None else KeyFilter.broadcast(shorter.select("node"))
 
     def count(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(batch["text"])
-        keys = _context_keys(tokens, depths.stop - 1)
-        if parts is None:
-            by_depth, places = [np.array([(_ROOT, len(tokens.hashes), 0)], _CONTEXT)], slice(None)
-        else:
-            frequent = parts.value.may_hold(keys[depths.start - 2])
-            by_depth, places = [], np.flatnonzero(frequent & tokens.previous(frequent, np.True_))
+        places, at_root = wave.places(tokens.previous(tokens.hashes)), []
+        if parts is not None:
+            frequent = parts.value.may_hold(_context_keys(tokens, depths.start - 1)[-1])
+            places = places[(frequent & tokens.previous(frequent, np.True_))[places]]
+        elif wave.number == 0:
+            at_root = [(_ROOT, len(tokens.hashes), 0)]
+        keys, by_depth = _context_keys(tokens, depths.stop - 1, places), [np.array(at_root, _CONTEXT)]
         for depth in depths:
-            nodes, counts = np.unique_counts(keys[depth - 1][places])
+            nodes, counts = np.unique_counts(keys[depth - 1])
             by_depth.append(records_of(_CONTEXT, node=nodes, count=counts, depth=np.full(len(nodes), depth)))
         records = np.concatenate(by_depth)
-        return pack(records["node"] % shards, records)
+        return pack(remainders(records["node"].copy(), shards), records)
 
     def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Columns:
-        sums = _shard_sums(batches, _CONTEXT, lambda records: records["node"])
-        kept = sums[(sums["count"] >= max(2, growth.min_count)) | (sums["node"] == _ROOT)]
+        records, least = shard_records(batches, _CONTEXT, itemgetter("node")), max(2, growth.min_count)
+        # Most contexts are rare, and the count of a context's bucket bounds its own.
+        buckets = (records["node"] >> 32 & _SHARD_BUCKETS - 1).view(np.int64)
+        likely = (np.bincount(buckets, records["count"]) >= least)[buckets] | (buckets == _ROOT)
+        sums = summed(records.take(np.flatnonzero(likely)), itemgetter("node"))
+        kept = sums[(sums["count"] >= least) | (sums["node"] == _ROOT)]
         return {"node": kept["node"].astype(np.int64), "depth": kept["depth"].copy(), "total": kept["count"].copy()}
 
     packets = map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
     return map_shards(packets, keep_frequent, "node long, depth short, total long")
 
 
-def _frequent_contexts(texts: DataFrame, growth: Growth, shards: int) -> DataFrame:
+def _frequent_contexts(texts: DataFrame, growth: Growth, tasks: float) -> DataFrame:
     """``(node, depth, total)`` for the root and for every context that occurs ``min_count`` times.
 
     A context occurs no more often than it does without its oldest or its newest word. So those of over two words are
     counted afterwards, and only where both of these may be frequent, which misses none.
     """
-    depths = range(1, growth.max_depth + 1)
-    short = distil(texts.sparkSession, lambda: _frequent_at(texts, depths[:2], None, growth, shards))
+    spark, depths = texts.sparkSession, range(1, growth.max_depth + 1)
+    shards, waves = max(share_count(spark), math.ceil(tasks)), min(wave_count(tasks), _MOST_CONTEXT_WAVES)
+
+    def short_in(wave: int) -> DataFrame:
+        return _frequent_at(texts, depths[:2], None, growth, math.ceil(shards / waves), Wave(wave, waves))
+
+    short = distil_in_waves(spark, short_in, waves)
     if not depths[2:]:
         return short
     return short.union(_frequent_at(texts, depths[2:], short.where("depth = 2"), growth, shards))
@@ -161,13 +157,17 @@ def _split_words(contexts: DataFrame, shard_tokens: int) -> pd.Series:
 def _successor_rows(records: np.ndarray, split_words: pd.Series) -> Columns:
     """The successor rows of one shard, without those of ``split_words`` at the root."""
     words, max_depth = records["word"].copy(), records["path"].shape[1]
-    nodes = [np.full(len(words), _ROOT, np.uint64), *records["path"].T]
-    keys = [_successor_keys(node, words) for node in nodes]
-    places, counts = zip(*(_groups(own_keys, records["count"]) for own_keys in keys), strict=True)
+    nodes, own_counts = [np.full(len(words), _ROOT, np.uint64), *records["path"].T.copy()], records["count"].copy()
+    places, at_root = groups(words, own_counts)
     split = np.isin(words, split_words.index)
-    counts[0][split] = split_words.reindex(words[split]).to_numpy()
-    has_row = [~split, *[(node != _ROOT) & (count > 1) for node, count in zip(nodes[1:], counts[1:], strict=True)]]
-    rows = [at[has_row[depth][at]] for depth, at in enumerate(places)]
+    at_root[split] = split_words.reindex(words[split]).to_numpy()
+    rows, counts = [places[~split[places]]], [at_root]
+    for node in nodes[1:]:
+        below, count = np.flatnonzero(node != _ROOT), np.zeros(len(words), np.int64)
+        places, count[below] = groups(extend_key(scramble(node[below]), words[below]), own_counts[below])
+        places = below[places]
+        rows.append(places[count[places] > 1])
+        counts.append(count)
 
     def ancestors(name: str, values: list[np.ndarray], steps: int) -> Columns:
         return {
@@ -175,18 +175,19 @@ def _successor_rows(records: np.ndarray, split_words: pd.Series) -> Columns:
             for step, column in enumerate(_steps(name, steps))
         }
 
-    own = {"key": np.concatenate([keys[depth][at] for depth, at in enumerate(rows)]).view(np.int64)}
+    keys = [_successor_keys(node[at], words[at]) for node, at in zip(nodes, rows, strict=True)]
+    own = {"key": np.concatenate(keys).view(np.int64)}
     return own | ancestors("node", nodes, max_depth + 1) | ancestors("count", counts, max_depth + 1)
 
 
 def _successors(
     texts: DataFrame, contexts: DataFrame, max_depth: int, shards: int, shard_tokens: int, waves: int
-) -> DataFrame:
+) -> list[DataFrame]:
     """``(key, nodes, counts)``: how often a word follows a context, then each ancestor, with the root repeated.
 
     Shards are by word, which puts those counts together. A very frequent word is dealt over lanes by the word before
     it, which a context shares with all its ancestors but the root. A filter spares the shuffle most contexts that are
-    no candidates. Below the root a word seen once has no probability of its own, and no row. The result is stored.
+    no candidates. Below the root a word seen once has no probability of its own, and no row. Each wave is stored.
     """
     spark, split_words = texts.sparkSession, _split_words(contexts, shard_tokens)
     candidates = KeyFilter.broadcast(contexts.select("node"))
@@ -194,26 +195,29 @@ def _successors(
     names = ["key", *_steps("node", max_depth + 1), *_steps("count", max_depth + 1)]
     schema = ", ".join(f"{name} long" for name in names)
     wave_shards = math.ceil(shards / waves)
+    may_be_split = np.isin(np.arange(1 << 16), split_words.index.to_numpy().astype(np.uint16))
 
     def count(wave: int, batch: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(batch["text"])
-        words, keys = tokens.hashes, _context_keys(tokens, max_depth)
-        homes = words + keys[0] * (split_words.index.get_indexer(words) >= 0)
-        in_wave = np.flatnonzero((homes >> 56).astype(np.uint8) % waves == wave)
+        words, homes = tokens.hashes, tokens.hashes.copy()
+        split = np.flatnonzero(may_be_split[words.astype(np.uint16)])
+        split = split[split_words.index.get_indexer(words[split]) >= 0]
+        homes[split] += tokens.previous(words)[split]
+        in_wave = Wave(wave, waves).places(homes)
         words, path, places = words[in_wave], np.zeros((max_depth, len(in_wave)), np.uint64), np.arange(len(in_wave))
-        for depth, nodes in enumerate(keys):
-            places = places[candidates.value.may_hold(nodes[in_wave[places]])]
-            path[depth, places] = nodes[in_wave[places]]
+        for depth, nodes in enumerate(_context_keys(tokens, max_depth, in_wave)):
+            places = places[candidates.value.may_hold(nodes[places])]
+            path[depth, places] = nodes[places]
         # This order brings equal records together to be added up, and those of a word pair, which compress better.
-        order = stable_order(words >> 46 << 24 | path[0] >> 50 << 10 | path.sum(axis=0) >> 54)
+        order = stable_order(words << 2 >> 46 << 24 | path[0] >> 50 << 10 | path.sum(axis=0) >> 54)
         offsets = run_offsets(words[order], *path.take(order, axis=1))
         firsts = order[offsets[:-1]]
         records = np.empty(len(firsts), record)
         records["count"], records["word"], records["path"] = np.diff(offsets), words[firsts], path.take(firsts, 1).T
-        return pack(homes[in_wave[firsts]] % wave_shards, records)
+        return pack(remainders(homes[in_wave[firsts]], wave_shards), records)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-        return _successor_rows(_shard_sums(batches, record, _path_keys), split_words)
+        return _successor_rows(shard_sums(batches, record, _path_keys), split_words)
 
     def wave_rows(wave: int) -> DataFrame:
         packets = map_batches(texts, partial(count, wave), PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
@@ -222,7 +226,8 @@ def _successors(
     root_keys = _successor_keys(np.full(len(split_words), _ROOT), split_words.index.to_numpy())
     totals = zip(root_keys.view(np.int64).tolist(), split_words.tolist(), strict=True)
     at_root = [(key, *[_ROOT] * (max_depth + 1), *[total] * (max_depth + 1)) for key, total in totals]
-    return distil_in_waves(spark, wave_rows, waves).union(small_frame(spark, at_root, schema))
+    first, *others = (distil(spark, partial(wave_rows, wave)) for wave in range(waves))
+    return [first.union(small_frame(spark, at_root, schema).coalesce(1)), *others]
 
 
 def _retained(successors: DataFrame, contexts: DataFrame, growth: Growth) -> DataFrame:
@@ -239,7 +244,7 @@ def _retained(successors: DataFrame, contexts: DataFrame, growth: Growth) -> Dat
         .join(contexts.selectExpr("node AS node_1", "total AS parent_total"), "node_1")
         .selectExpr(*path, "total", "parent_total", "total - repeated AS lone", "lone + repeated_words AS words")
     )
-    nodes = distil(successors.sparkSession, lambda: facts)
+    nodes = distil(successors.sparkSession, lambda: facts).hint("shuffle_hash")
     ratio = F.expr("(words + (count_0 - 2) / (count_1 - 1) * (parent_total - 1)) / (total - 1)")
     evidence = F.sum(F.col("count_0") * F.log(ratio)) + F.expr("if(lone = 0, 0, lone * ln((words - 1) / (total - 1)))")
     with_facts = lookup_join(rows.select("node_0", "count_0", "count_1"), nodes, ["node_0"], "inner")
@@ -261,14 +266,14 @@ def _lineages(retained: DataFrame, max_depth: int) -> DataFrame:
     return lineages
 
 
-def _weights(successors: DataFrame, retained: DataFrame, max_depth: int, root_total: int) -> DataFrame:
+def _weights(successors: DataFrame, lineages: DataFrame, max_depth: int, root_total: int, wave: Wave) -> DataFrame:
     """For each word at the root its log count, and at a retained node its ``lift`` over merely escaping.
 
-    A retained node's own key has its log escape as ``lift``.
+    The own key of each retained node in the ``wave`` has its log escape as ``lift``.
     """
-    lineages = distil(retained.sparkSession, lambda: _lineages(retained, max_depth))
     rows, is_root = successors.select("key", "node_0", *_steps("count", max_depth + 1)), F.col("node_0") == _ROOT
-    rows = rows.where(~is_root).join(lineages, "node_0").unionByName(rows.where(is_root), allowMissingColumns=True)
+    below = rows.where(~is_root).join(lineages.hint("shuffle_hash"), "node_0")
+    rows = below.unionByName(rows.where(is_root), allowMissingColumns=True)
     probability = escaped = (F.col(f"count_{max_depth}") + 1) / root_total
     for step in reversed(range(max_depth)):
         escape, count, total = (F.coalesce(f"{name}_{step}", F.lit(1)) for name in ("escape", "count", "total"))
@@ -281,7 +286,8 @@ def _weights(successors: DataFrame, retained: DataFrame, max_depth: int, root_to
         F.when(is_root, F.log10(F.col("count_0") + 1)).otherwise(0.0).alias("log_count"),
         F.log10(probability / escaped).alias("lift"),
     )
-    return words.union(retained.select("node_0", "total", F.lit(0.0), F.lit(0.0), F.log10("escape")))
+    nodes = lineages.where(wave.holds("node_0"))
+    return words.union(nodes.select("node_0", "total_0", F.lit(0.0), F.lit(0.0), F.log10("escape_0")))
 
 
 @dataclass(frozen=True)
@@ -303,18 +309,27 @@ class SuffixTreeModel:
         cls, documents: DataFrame, growth: Growth = Growth(), shard_tokens: int = SHARD_TOKENS
     ) -> SuffixTreeModel:
         """Learn from every ``text``, repeats included. Tokens are words with A to Z in lower case, then one end."""
-        spark, texts, depth = documents.sparkSession, documents.select(text_of()), growth.max_depth
-        token_count = _count_tokens(texts)
+        spark, depth = documents.sparkSession, growth.max_depth
+        with session_settings(spark, SMALL_BATCHES):
+            texts, likely_tokens = _measured_texts(documents)
+            contexts = distil(spark, lambda: _frequent_contexts(texts, growth, likely_tokens / shard_tokens))
+        token_count = sum(root.total for root in contexts.where(F.col("node") == _ROOT).collect())
         shards = max(share_count(spark), math.ceil(token_count / shard_tokens))
-        contexts = distil(spark, lambda: _frequent_contexts(texts, growth, shards))
-        waves = WAVES if token_count > shard_tokens else 1
+        waves = wave_count(token_count / shard_tokens)
         retained_folder, table_folder = new_folder(spark, "retained"), new_folder(spark, "weights")
         # The successor counts are the largest table of all, and are not needed for scoring.
         with scope():
-            successors = _successors(texts, contexts, depth, shards, shard_tokens, waves)
+            with session_settings(spark, SMALL_BATCHES):
+                parts = _successors(texts, contexts, depth, shards, shard_tokens, waves)
+            successors = reduce(DataFrame.union, parts)
             root_total = token_count + successors.where(F.col("node_0") == _ROOT).count() + 1
             retained = distil(spark, lambda: _retained(successors, contexts, growth), retained_folder)
-            table = distil(spark, lambda: _weights(successors, retained, depth, root_total), table_folder)
+            lineages = distil(spark, lambda: _lineages(retained, depth))
+
+            def weights(wave: int) -> DataFrame:
+                return _weights(parts[wave], lineages, depth, root_total, Wave(wave, waves))
+
+            table = distil_in_waves(spark, weights, waves, table_folder)
         return cls(contexts, retained, table, depth, token_count, root_total)
 
     def score(self, documents: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:
@@ -326,15 +341,17 @@ class SuffixTreeModel:
         """
         retained, max_depth = KeyFilter.broadcast(self.retained.select("node_0")), self.max_depth
 
-        def features(texts: pa.Array) -> Features:
+        def features(texts: pa.Array, wave: Wave) -> Features:
             # A state's log probability is the root's, plus one escape and one lift for each retained node down to it.
             # Any other context that passes the filter is not in the table, and weighs nothing.
             tokens = Tokens.of(texts)
-            numbers = tokens.text_numbers
-            keys, owners = [_successor_keys(np.full(len(numbers), _ROOT), tokens.hashes)], [numbers]
-            for nodes in _context_keys(tokens, max_depth):
+            words, numbers = tokens.hashes, tokens.text_numbers
+            at_root, below = wave.places(words), wave.places(tokens.previous(words))
+            keys, owners = [_successor_keys(np.array([_ROOT]), words[at_root])], [numbers[at_root]]
+            words, numbers = words[below], numbers[below]
+            for nodes in _context_keys(tokens, max_depth, below):
                 places = np.flatnonzero(retained.value.may_hold(nodes))
-                keys += [nodes[places], _successor_keys(nodes[places], tokens.hashes[places])]
+                keys += [nodes[places], _successor_keys(nodes[places], words[places])]
                 owners += [numbers[places]] * 2
             return Features(np.concatenate(keys), np.concatenate(owners), {"n_tokens": tokens.counts})
 

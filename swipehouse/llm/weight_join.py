@@ -10,7 +10,7 @@ A large corpus asks in *waves*, each for its own part of the keys, so that not a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,26 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import as_binary, owners_of, run_offsets, stable_order
-from swipehouse.llm.documents import ROW_KEY, row_key, text_of
-from swipehouse.llm.tasks import (
-    PACKET_SCHEMA,
-    WAVES,
-    Columns,
-    distil_in_waves,
-    join_cells,
-    map_partitions,
-    map_shards,
-    pack,
-    records_of,
-    unpack,
-)
-from swipehouse.operators.hot_keys import lookup_join
-from swipehouse.scratch import materialize
-
-_ASKER = np.dtype([("doc", "<i8"), ("digest", "<i8"), ("keys", "<i4")])
-# A key's highest byte decides its wave.
-_WAVE_SHIFT = 56
+from swipehouse.llm.arrays import remainders, run_offsets, stable_order
+from swipehouse.llm.lookups import ANSWER_SCHEMA, Lookup, Questions, keyed_texts
+from swipehouse.llm.tasks import Columns, join_cells
+from swipehouse.llm.waves import Wave, wave_count
 
 
 @dataclass(frozen=True)
@@ -67,16 +51,40 @@ class _Weights:
 
     @classmethod
     def of(cls, table: pa.Table, names: Sequence[str]) -> _Weights:
-        return cls(pd.Index(table["key"].to_numpy()), {name: table[name].to_numpy() for name in names})
+        """Each column ends in a zero, for the row -1 of a key that the table lacks."""
+        return cls(pd.Index(table["key"].to_numpy()), {name: np.append(table[name].to_numpy(), 0) for name in names})
 
-    def add_to(self, totals: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Add each key's weights to its owner's totals, and return which keys are in the table."""
-        rows = self.keys.get_indexer(keys)
-        found = rows >= 0
-        rows, owners = rows[found], owners[found]
-        for name, weights in self.columns.items():
-            totals[name] += np.bincount(owners, weights[rows], len(totals[name]))
-        return found
+    def at(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: weights[rows] for name, weights in self.columns.items()}
+
+
+@dataclass(frozen=True)
+class _CommonWeights:
+    """Weights whose row is mostly known from a key's low bits, which is faster than a search of so large an index."""
+
+    weights: _Weights
+    first_rows: np.ndarray
+    shares_bits: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, names: Sequence[str]) -> _CommonWeights:
+        # The keys that are asked for most come first, so they win their low bits and stay in the processor's cache.
+        weights = _Weights.of(table.sort_by([("support", "descending")]), names)
+        first_rows, shares_bits = np.full(4 << len(table).bit_length(), -1, np.int32), np.zeros(len(table) + 1, bool)
+        low_bits = weights.keys.to_numpy() & len(first_rows) - 1
+        used, rows, counts = np.unique(low_bits, return_index=True, return_counts=True)
+        first_rows[used], shares_bits[rows] = rows, counts > 1
+        return cls(weights, first_rows, shares_bits)
+
+    def rows_of(self, keys: np.ndarray) -> np.ndarray:
+        rows = self.first_rows.take(keys & len(self.first_rows) - 1).astype(np.int64)
+        if self.weights.keys.empty:
+            return rows
+        differs = self.weights.keys.to_numpy()[rows] != keys
+        unsure = np.flatnonzero(differs & self.shares_bits[rows])
+        rows |= -differs.view(np.int8)
+        rows[unsure] = self.weights.keys.get_indexer(keys[unsure])
+        return rows
 
 
 def _split_point(table: DataFrame, broadcast_keys: int) -> tuple[int, int]:
@@ -88,103 +96,55 @@ def _split_point(table: DataFrame, broadcast_keys: int) -> tuple[int, int]:
     return 1 << least - 1, sum(keys for at, keys in levels.items() if at < least)
 
 
-def _sum_record(names: Sequence[str]) -> np.dtype:
-    """A partial sum of one row key's terms, and for how many ``copies`` of that row it holds the own terms."""
-    return np.dtype([(name, "<i8") for name in (*ROW_KEY, "copies")] + [(name, "<f8") for name in names])
-
-
-def _no_sums(askers: pa.RecordBatch | np.ndarray, record: np.dtype) -> np.ndarray:
-    sums = np.zeros(len(askers), record)
-    for name in ROW_KEY:
-        sums[name] = askers[name]
-    return sums
-
-
-def _added_up(sums: np.ndarray) -> np.ndarray:
-    sums = sums.take(np.lexsort([sums[name] for name in ROW_KEY]))
-    starts = run_offsets(*[sums[name] for name in ROW_KEY])[:-1]
-    totals = sums.take(starts)
-    for name in sums.dtype.names[len(ROW_KEY) :]:
-        totals[name] = np.add.reduceat(sums[name], starts)
-    return totals
-
-
-def _requests(sums: np.ndarray, keys: np.ndarray, numbers: np.ndarray, shards: int, lanes: int) -> Iterator[Columns]:
-    """One packet for each cell with the keys for it and who asks for them. The sums so far go to any one cell."""
-    own_lane = (sums["digest"] >> 32) % lanes
-    slots = (keys % shards * lanes + own_lane[numbers]) * len(sums) + numbers
-    order = stable_order(slots)
-    offsets = run_offsets(slots := slots[order])
-    cells, numbers = np.divmod(slots[offsets[:-1]], len(sums))
-    askers = pack(cells, records_of(_ASKER, keys=np.diff(offsets), **{name: sums[name][numbers] for name in ROW_KEY}))
-    yield {
-        "shard": askers["shard"],
-        "askers": askers["records"],
-        "keys": as_binary(offsets[run_offsets(cells)] * keys.itemsize, keys[order].view(np.uint8)),
-        "sums": [b""] * len(askers["shard"]),
-    }
-    yield {"shard": sums["digest"][:1] % (shards * lanes), "askers": [b""], "keys": [b""], "sums": [sums.tobytes()]}
-
-
 def total_weights(
     documents: DataFrame,
     table: DataFrame,
-    features: Callable[[pa.Array], Features],
+    features: Callable[[pa.Array, Wave], Features],
     names: Sequence[str],
     sizes: JoinSizes = JoinSizes(),
 ) -> DataFrame:
     """Each row without its ``text``, and with the sum of its own terms and its keys' weights for each of ``names``.
 
     ``table`` has one row per ``key``, its ``support`` (how often it was seen) and a column for some of the names. Keys
-    that it lacks weigh nothing.
+    that it lacks weigh nothing. ``features`` gives the keys that a batch of texts has in one wave, and its own terms.
     """
-    spark, record = documents.sparkSession, _sum_record(names)
-    weighted = [name for name in names if name in table.columns]
+    spark, weighted = documents.sparkSession, [name for name in names if name in table.columns]
+    lookup = Lookup(np.dtype("<i8"), names, weighted)
     carried = [name for name in documents.columns if name != "text"]
-    rows = materialize(documents.select(*row_key(documents), *carried, F.octet_length("text").alias("text_bytes")))
-    text_bytes = rows.agg(F.sum(F.coalesce("text_bytes", F.lit(0)) + record.itemsize)).first()[0] or 1
+    rows, texts, text_bytes = keyed_texts(documents)
     least_support, sharded_keys = _split_point(table, sizes.broadcast_keys)
-    waves = WAVES if text_bytes > sizes.cell_text_bytes else 1
+    waves = wave_count(text_bytes / sizes.cell_text_bytes)
     shards = max(1, math.ceil(sharded_keys / waves / sizes.shard_keys))
     lanes = math.ceil(text_bytes / waves / sizes.cell_text_bytes / shards)
-    common = table.where(F.col("support") >= least_support).select("key", *weighted).toArrow()
-    shared = spark.sparkContext.broadcast(_Weights.of(common, weighted))
-
-    def ask(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            keys, numbers, own_terms = features(batch["text"])
-            sums, keys = _no_sums(batch, record), keys.view(np.int64)
-            for name, terms in {"copies": 1, **(own_terms if wave == 0 else {})}.items():
-                sums[name] = terms
-            in_wave = np.flatnonzero((keys >> _WAVE_SHIFT).astype(np.uint8) % waves == wave)
-            keys, numbers = keys[in_wave], numbers[in_wave]
-            unanswered = np.flatnonzero(~shared.value.add_to(sums, keys, numbers))
-            yield from _requests(sums, keys[unanswered], numbers[unanswered], shards, lanes)
+    common = table.where(F.col("support") >= least_support).select("key", "support", *weighted).toArrow()
+    shared = spark.sparkContext.broadcast(_CommonWeights.of(common, weighted))
+
+    def questions(wave: int, batch: pa.RecordBatch) -> Questions:
+        keys, numbers, own_terms = features(batch["text"], Wave(wave, waves))
+        places = shared.value.rows_of(keys := keys.view(np.int64))
+        runs = run_offsets(numbers)[:-1]
+        sums = {
+            name: np.bincount(numbers[runs], np.add.reduceat(terms, runs), len(batch))
+            for name, terms in shared.value.weights.at(places).items()
+        }
+        if wave == 0:
+            sums |= {name: sums.get(name, 0) + terms for name, terms in own_terms.items()}
+        unanswered = np.flatnonzero(places < 0)
+        keys, numbers = keys[unanswered], numbers[unanswered]
+        cells = remainders(keys, shards) * lanes + ((batch["digest"].to_numpy() >> 32) % lanes)[numbers]
+        order = stable_order(cells * len(batch) + numbers)
+        return Questions(cells[order], keys[order], numbers[order], sums)
 
     def answer(requests: pa.Table, shard: pa.Table) -> Columns:
-        (requests,) = requests.combine_chunks().to_batches()
-        askers = unpack(requests, _ASKER, "askers")
-        sums = _no_sums(askers, record)
-        _Weights.of(shard, weighted).add_to(sums, unpack(requests, np.dtype("<i8"), "keys"), owners_of(askers["keys"]))
-        telling = np.any([sums[name] != 0 for name in weighted], axis=0)
-        sums = _added_up(np.concatenate([sums[telling], unpack(requests, record, "sums")]))
-        return pack(sums["digest"] % (shards * lanes), sums)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-        sums = _added_up(np.concatenate([unpack(batch, record) for batch in batches]))
-        # Repeated rows share a key, so their sum holds each term once for every copy.
-        return {name: sums[name].copy() for name in ROW_KEY} | {name: sums[name] / sums["copies"] for name in names}
-
-    def wave_totals(wave: int) -> DataFrame:
-        texts = documents.select(*row_key(documents), text_of())
-        requests = map_partitions(texts, partial(ask, wave), "shard int, askers binary, keys binary, sums binary")
+        (requests,), weights = requests.combine_chunks().to_batches(), _Weights.of(shard, weighted)
+        return lookup.answer(requests, lambda keys: weights.at(weights.keys.get_indexer(keys)))
+
+    def answers(wave: int) -> DataFrame:
+        requests = lookup.ask(texts, partial(questions, wave), shards * lanes)
         first_lane = F.pmod("key", F.lit(shards)).cast("int") * lanes
-        cells = F.explode(F.sequence(first_lane, first_lane + (lanes - 1))).alias("shard")
-        in_wave = F.shiftrightunsigned("key", _WAVE_SHIFT) % waves == wave
-        sharded = table.where((F.col("support") < least_support) & in_wave).select(cells, "key", *weighted)
-        answers = join_cells(requests, sharded, ["shard"], answer, PACKET_SCHEMA)
-        return map_shards(answers, add_up, ", ".join(["doc long, digest long", *[f"{name} double" for name in names]]))
-
-    by_row = distil_in_waves(spark, wave_totals, waves).groupBy(*ROW_KEY)
-    totals = by_row.agg(*[F.sum(name).alias(name) for name in names])
-    return lookup_join(rows, totals, ROW_KEY).select(*carried, *names)
+        cells = F.explode(F.sequence(first_lane, first_lane + (lanes - 1))) if lanes > 1 else first_lane
+        wanted = (F.col("support") < least_support) & Wave(wave, waves).holds("key")
+        sharded = table.where(wanted).select(cells.alias("shard"), "key", *weighted)
+        return join_cells(requests, sharded, ["shard"], answer, ANSWER_SCHEMA)
+
+    return lookup.totals(rows, answers, waves).select(*carried, *names)

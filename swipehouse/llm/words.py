@@ -73,10 +73,10 @@ class Tokens:
         shifted[offsets_of(self.counts)[:-1]] = first
         return shifted
 
-    def suffix_keys(self, last: np.ndarray, longest: int) -> list[np.ndarray]:
-        """The keys of the 1 to ``longest`` tokens that end at each of ``last``, padded with ``BEGIN``."""
-        keys = [last]
+    def suffix_keys(self, last: np.ndarray, longest: int, places: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+        """The keys of the 1 to ``longest`` tokens that end at these ``places`` of ``last``, padded with ``BEGIN``."""
+        keys = [last[places]]
         while len(keys) < longest:
             last = self.previous(last)
-            keys.append(extend_key(keys[-1], last))
+            keys.append(extend_key(keys[-1], last[places]))
         return keys[:longest]

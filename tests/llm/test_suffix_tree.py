@@ -123,6 +123,19 @@ def test_a_large_corpus_is_shuffled_in_waves_and_only_the_model_is_kept(spark, d
     assert_rows(scored, [(row["doc_id"], *plain.result(row["text"])) for row in rows])
 
 
+def test_a_corpus_of_many_shards_has_a_quarter_of_each_large_shuffle_on_disk(spark, documents, rows):
+    with recording(spark) as training:
+        model = SuffixTreeModel.train(documents, shard_tokens=500)
+    assert sum("FlatMapGroupsInArrow" in plan and "count_0" in plan for plan in training.plans) == 4
+    assert sum("lift" in plan for plan in training.plans) == 4
+
+    with recording(spark) as scoring:
+        scored = model.score(documents, JoinSizes(20, shard_keys=200, cell_text_bytes=3000))
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in scoring.plans) == 4
+    plain = PlainTree([row["text"] for row in rows])
+    assert_rows(scored, [(row["doc_id"], *plain.result(row["text"])) for row in rows])
+
+
 def test_the_named_query_holds_a_fold_out_and_predicts_it_better_than_word_counts(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     held_out = {row["doc_id"]: crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in stored}
