@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -13,6 +12,8 @@ from pyspark.sql import functions as F
 _MAX_WORDS = 1 << 22
 _KEYS_PER_WORD = 4
 _BIT_SHIFTS = (26, 46, 52, 58)
+# The last two bits of a key, by its highest twelve.
+_LAST_BITS = 1 << np.arange(1 << 12) % 64 | 1 << np.arange(1 << 12) // 64
 
 
 @dataclass(frozen=True)
@@ -33,5 +34,7 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         keys = keys.astype(np.int64, copy=False)
-        words = self.words[keys & (len(self.words) - 1)]
-        return reduce(np.bitwise_and, [words >> (keys >> shift & 63) for shift in _BIT_SHIFTS]) & 1 == 1
+        bits = _LAST_BITS.take(keys >> _BIT_SHIFTS[-2] & len(_LAST_BITS) - 1)
+        for shift in _BIT_SHIFTS[:-2]:
+            bits |= 1 << (keys >> shift & 63)
+        return self.words.take(keys & len(self.words) - 1) & bits == bits

@@ -31,7 +31,7 @@ ANSWER_SCHEMA = "shard long, due int, rows binary, terms binary"
 _ASKER = np.dtype("<u2")
 _BATCH_TEXTS = 1 << 16
 # What a row's key and sums add to the size of its text.
-_ROW_BYTES = 56
+ROW_BYTES = 56
 
 
 def keyed_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -40,7 +40,7 @@ def keyed_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     facts = F.struct(F.octet_length("text").alias("size"), is_valid_text().alias("valid")).alias("text_bytes")
     with session_settings(documents.sparkSession, SMALL_BATCHES):
         rows = materialize(documents.select(*row_key(documents), *carried, facts))
-    sizes = F.coalesce("text_bytes.size", F.lit(0)) + _ROW_BYTES
+    sizes = F.coalesce("text_bytes.size", F.lit(0)) + ROW_BYTES
     size, valid = rows.agg(F.sum(sizes), F.bool_and("text_bytes.valid")).first()
     return rows, documents.select(*row_key(documents), text_of(known_valid=bool(valid))), size or 1
 
@@ -77,11 +77,12 @@ class Lookup:
             for batch in batches:
                 for start in range(0, len(batch), _BATCH_TEXTS):
                     part = batch.slice(start, _BATCH_TEXTS)
-                    yield from self._packets(part, questions(part), shards)
+                    yield from self.packets(part, questions(part), shards)
 
         return map_partitions(texts, send, QUESTION_SCHEMA)
 
-    def _packets(self, batch: pa.RecordBatch, asked: Questions, shards: int) -> Iterator[Columns]:
+    def packets(self, batch: pa.RecordBatch, asked: Questions, shards: int) -> Iterator[Columns]:
+        """The packets of one batch of at most 65,536 rows with a ``ROW_KEY``."""
         rows = np.zeros(len(batch), self._row)
         for name, values in {**{name: batch[name] for name in ROW_KEY}, **asked.own_terms}.items():
             rows[name] = values

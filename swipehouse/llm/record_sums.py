@@ -25,7 +25,8 @@ def groups(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The place of one record for each key, and for every record the summed count of its key."""
     places, codes = numbered(keys)
     sums = np.zeros(len(places), np.int64)
-    np.add.at(sums, codes, counts.copy())
+    # A type that came to the task by pickle is equal to NumPy's own but not the same, and would take a slow path.
+    np.add.at(sums, codes, np.ascontiguousarray(counts, np.int64).view(np.int64))
     return places, sums[codes]
 
 

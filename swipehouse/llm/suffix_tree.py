@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -21,125 +22,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipehouse.llm.arrays import remainders, run_offsets, scramble, stable_order
-from swipehouse.llm.documents import is_valid_text, text_of
+from swipehouse.llm.arrays import run_offsets, scramble, stable_order
+from swipehouse.llm.contexts import ROOT, context_keys, followed_by, shards_of, successor_keys
 from swipehouse.llm.key_filter import KeyFilter
-from swipehouse.llm.record_sums import groups, shard_records, shard_sums, summed
-from swipehouse.llm.tasks import (
-    PACKET_SCHEMA,
-    SMALL_BATCHES,
-    Columns,
-    distil,
-    distil_in_waves,
-    map_batches,
-    map_shards,
-    pack,
-    records_of,
-)
-from swipehouse.llm.waves import Wave, in_wave_of, wave_count
+from swipehouse.llm.record_sums import groups, shard_records, summed
+from swipehouse.llm.subtrees import Growth, Subtrees, Successors
+from swipehouse.llm.tasks import PACKET_SCHEMA, SMALL_BATCHES, Columns, distil, distil_in_waves, map_shards, pack_sorted
+from swipehouse.llm.token_blocks import TokenBlocks
+from swipehouse.llm.waves import Wave, wave_count
 from swipehouse.llm.weight_join import Features, JoinSizes, total_weights
-from swipehouse.llm.words import BEGIN, END, Tokens, extend_key
-from swipehouse.operators.hot_keys import lookup_join, share_count
+from swipehouse.llm.words import END, Tokens, extend_key
+from swipehouse.operators.hot_keys import share_count
 from swipehouse.scratch import new_folder, scope
 from swipehouse.session import session_settings, small_frame
 
 SHARD_TOKENS = 1 << 20
 
-_ROOT = 0
-_COUNTING_BATCH_BYTES = 4 << 20
-_BYTES_PER_TOKEN = 6
+_COUNTING_BATCH_TOKENS = 1 << 19
 _SHARD_BUCKETS = 1 << 19
 # Counts of contexts take about half the room of those of their next words.
 _MOST_CONTEXT_WAVES = 2
-_CONTEXT = np.dtype([("node", "<u8"), ("count", "<i8"), ("depth", "<i2")])
-
-
-@dataclass(frozen=True)
-class Growth:
-    """Which contexts are retained, whatever the size of the corpus.
-
-    ``min_divergence`` is in nats per token, and ``min_evidence`` in nats over all of a context's tokens.
-    """
-
-    max_depth: int = 3
-    min_count: int = 8
-    min_divergence: float = 0.01
-    min_evidence: float = 3.0
-
-
-def _steps(name: str, count: int) -> list[str]:
-    """The names of a value at a node, at its parent, and so on."""
-    return [f"{name}_{step}" for step in range(count)]
-
-
-def _context_keys(tokens: Tokens, max_depth: int, places: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
-    """The nodes of each depth before the tokens at ``places``. A node is in the wave of its newest word."""
-    keys = tokens.suffix_keys(tokens.previous(tokens.hashes), max_depth, places)
-    return keys[:1] + [in_wave_of(keys[0], nodes) for nodes in keys[1:]]
-
-
-def _successor_keys(nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A next word is in the wave of its node, and at the root in its own."""
-    nodes = nodes.astype(np.uint64, copy=False)
-    return in_wave_of(np.where(nodes == _ROOT, words, nodes), extend_key(scramble(nodes), words))
+_CONTEXT = np.dtype([("node", "<u8"), ("count", "<i8")])
 
 
 def _path_keys(records: np.ndarray) -> np.ndarray:
     return extend_key(scramble(sum(records["path"].T)), records["word"])
 
 
-def _measured_texts(documents: DataFrame) -> tuple[DataFrame, float]:
-    """The texts, and about how many tokens they have, to size the first shuffle."""
-    sizes = F.octet_length(text_of(known_valid=True)) / _BYTES_PER_TOKEN + 1
-    tokens, valid = documents.agg(F.sum(sizes), F.bool_and(is_valid_text())).first()
-    return documents.select(text_of(known_valid=bool(valid))), tokens or 0
-
-
 def _frequent_at(
-    texts: DataFrame, depths: range, shorter: DataFrame | None, growth: Growth, shards: int, wave: Wave = Wave()
+    texts: TokenBlocks, depths: range, shorter: DataFrame | None, growth: Growth, shards: int, wave: Wave = Wave()
 ) -> DataFrame:
-    """The frequent contexts of some depths, given those that are one word ``shorter`` than the first, or the root."""
+    """The frequent contexts of some depths, given those that are one word ``shorter`` than the first, or the root.
+
+    Each depth has its own ``shards``.
+    """
     parts = None if shorter is None else KeyFilter.broadcast(shorter.select("node"))
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        tokens = Tokens.of(batch["text"])
-        places, at_root = wave.places(tokens.previous(tokens.hashes)), []
+    def packets(depth: int, nodes: np.ndarray, counts: np.ndarray | int) -> Columns:
+        records = np.empty(len(nodes), _CONTEXT)
+        records["node"], records["count"] = nodes, counts
+        return pack_sorted(shards_of(nodes, shards) + depth * shards, records)
+
+    def count(tokens: Tokens, _: pa.RecordBatch) -> Iterator[Columns]:
+        places = wave.places(tokens.hashes)
         if parts is not None:
-            frequent = parts.value.may_hold(_context_keys(tokens, depths.start - 1)[-1])
-            places = places[(frequent & tokens.previous(frequent, np.True_))[places]]
+            frequent = parts.value.may_hold(context_keys(tokens, depths.start - 1, np.arange(len(tokens.hashes)))[-1])
+            places = places.compress((frequent & (np.roll(frequent, 1) | (tokens.hashes == END)))[places])
         elif wave.number == 0:
-            at_root = [(_ROOT, len(tokens.hashes), 0)]
-        keys, by_depth = _context_keys(tokens, depths.stop - 1, places), [np.array(at_root, _CONTEXT)]
+            yield packets(0, np.array([ROOT], np.uint64), len(tokens.hashes))
+        keys = context_keys(tokens, depths.stop - 1, places)
         for depth in depths:
-            nodes, counts = np.unique_counts(keys[depth - 1])
-            by_depth.append(records_of(_CONTEXT, node=nodes, count=counts, depth=np.full(len(nodes), depth)))
-        records = np.concatenate(by_depth)
-        return pack(remainders(records["node"].copy(), shards), records)
+            yield packets(depth, *np.unique(keys[depth - 1], return_counts=True))
 
     def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Columns:
-        records, least = shard_records(batches, _CONTEXT, itemgetter("node")), max(2, growth.min_count)
+        first, least = next(batches), max(2, growth.min_count)
+        records = shard_records(chain([first], batches), _CONTEXT, itemgetter("node"))
         # Most contexts are rare, and the count of a context's bucket bounds its own.
         buckets = (records["node"] >> 32 & _SHARD_BUCKETS - 1).view(np.int64)
-        likely = (np.bincount(buckets, records["count"]) >= least)[buckets] | (buckets == _ROOT)
+        likely = (np.bincount(buckets, records["count"]) >= least)[buckets] | (buckets == ROOT)
         sums = summed(records.take(np.flatnonzero(likely)), itemgetter("node"))
-        kept = sums[(sums["count"] >= least) | (sums["node"] == _ROOT)]
-        return {"node": kept["node"].astype(np.int64), "depth": kept["depth"].copy(), "total": kept["count"].copy()}
+        kept = sums[(sums["count"] >= least) | (sums["node"] == ROOT)]
+        depth = np.full(len(kept), first["shard"][0].as_py() // shards, np.int16)
+        return {"node": kept["node"].astype(np.int64), "depth": depth, "total": kept["count"].copy()}
 
-    packets = map_batches(texts, count, PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
-    return map_shards(packets, keep_frequent, "node long, depth short, total long")
+    counted = texts.map(count, PACKET_SCHEMA, _COUNTING_BATCH_TOKENS)
+    return map_shards(counted, keep_frequent, "node long, depth short, total long")
 
 
-def _frequent_contexts(texts: DataFrame, growth: Growth, tasks: float) -> DataFrame:
+def _frequent_contexts(texts: TokenBlocks, growth: Growth, tasks: float) -> DataFrame:
     """``(node, depth, total)`` for the root and for every context that occurs ``min_count`` times.
 
     A context occurs no more often than it does without its oldest or its newest word. So those of over two words are
     counted afterwards, and only where both of these may be frequent, which misses none.
     """
-    spark, depths = texts.sparkSession, range(1, growth.max_depth + 1)
+    spark, depths = texts.blocks.sparkSession, range(1, growth.max_depth + 1)
     shards, waves = max(share_count(spark), math.ceil(tasks)), min(wave_count(tasks), _MOST_CONTEXT_WAVES)
 
     def short_in(wave: int) -> DataFrame:
-        return _frequent_at(texts, depths[:2], None, growth, math.ceil(shards / waves), Wave(wave, waves))
+        return _frequent_at(texts, depths[:2], None, growth, shards, Wave(wave, waves))
 
     short = distil_in_waves(spark, short_in, waves)
     if not depths[2:]:
@@ -147,190 +107,130 @@ def _frequent_contexts(texts: DataFrame, growth: Growth, tasks: float) -> DataFr
     return short.union(_frequent_at(texts, depths[2:], short.where("depth = 2"), growth, shards))
 
 
-def _split_words(contexts: DataFrame, shard_tokens: int) -> pd.Series:
-    """The count of each word that alone would fill a shard. A word occurs as often as the context that it forms."""
-    frequent = contexts.where((F.col("depth") == 1) & (F.col("total") > shard_tokens)).toArrow()
-    words = frequent["node"].to_numpy().view(np.uint64)
-    return pd.Series(frequent["total"].to_numpy(), np.where(words == BEGIN, END, words))
-
-
-def _successor_rows(records: np.ndarray, split_words: pd.Series) -> Columns:
+def _successor_rows(records: np.ndarray, split_words: pd.Series) -> Successors:
     """The successor rows of one shard, without those of ``split_words`` at the root."""
-    words, max_depth = records["word"].copy(), records["path"].shape[1]
-    nodes, own_counts = [np.full(len(words), _ROOT, np.uint64), *records["path"].T.copy()], records["count"].copy()
+    words, own_counts = records["word"].copy(), records["count"].copy()
+    nodes = [np.broadcast_to(np.uint64(ROOT), len(words)), *records["path"].T]
     places, at_root = groups(words, own_counts)
-    split = np.isin(words, split_words.index)
-    at_root[split] = split_words.reindex(words[split]).to_numpy()
-    rows, counts = [places[~split[places]]], [at_root]
+    split = np.isin(words[places], split_words.index)
+    if split.any():
+        which = split_words.index.get_indexer(words)
+        at_root = np.where(which < 0, at_root, split_words.to_numpy()[which])
+    rows, counts = [places[~split]], [at_root]
     for node in nodes[1:]:
-        below, count = np.flatnonzero(node != _ROOT), np.zeros(len(words), np.int64)
-        places, count[below] = groups(extend_key(scramble(node[below]), words[below]), own_counts[below])
+        # A word that follows the parent once cannot follow the child twice.
+        below, count = np.flatnonzero((node != ROOT) & (counts[-1] > 1)), np.zeros(len(words), np.int64)
+        places, count[below] = groups(successor_keys(node[below], words[below]), own_counts[below])
         places = below[places]
-        rows.append(places[count[places] > 1])
+        rows.append(places.compress(count[places] > 1))
         counts.append(count)
+    # The rows of a word compress better together.
+    rows = [at[stable_order(words[at].astype(np.uint32))] for at in rows]
+
+    def ancestors(values: list[np.ndarray]) -> np.ndarray:
+        steps = range(len(rows))
+        return np.hstack([[values[max(depth - step, 0)][at] for step in steps] for depth, at in enumerate(rows)])
+
+    return Successors(words[np.concatenate(rows)], ancestors(nodes), ancestors(counts))
 
-    def ancestors(name: str, values: list[np.ndarray], steps: int) -> Columns:
-        return {
-            column: np.concatenate([values[max(depth - step, 0)][at] for depth, at in enumerate(rows)]).view(np.int64)
-            for step, column in enumerate(_steps(name, steps))
-        }
 
-    keys = [_successor_keys(node[at], words[at]) for node, at in zip(nodes, rows, strict=True)]
-    own = {"key": np.concatenate(keys).view(np.int64)}
-    return own | ancestors("node", nodes, max_depth + 1) | ancestors("count", counts, max_depth + 1)
+def _known_contexts(split_words: pd.Series, text_count: int, max_depth: int) -> Successors:
+    """The contexts that no shard counts whole: the split words, and the longer ones at the start of a text."""
+    starts, lineage = [], np.full(max_depth + 1, ROOT, np.uint64)
+    for _ in range(1, max_depth):
+        lineage = np.append(followed_by(lineage[:1], END), lineage[:-1])
+        starts.append(lineage)
+    nodes = np.column_stack([np.full((max_depth + 1, len(split_words)), ROOT, np.uint64), *starts])
+    words = np.append(split_words.index.to_numpy(), np.full(len(starts), END))
+    totals = np.append(split_words.to_numpy(), np.full(len(starts), text_count))
+    return Successors(words, nodes, np.broadcast_to(totals, nodes.shape))
 
 
-def _successors(
-    texts: DataFrame, contexts: DataFrame, max_depth: int, shards: int, shard_tokens: int, waves: int
-) -> list[DataFrame]:
-    """``(key, nodes, counts)``: how often a word follows a context, then each ancestor, with the root repeated.
+def _successors(texts: TokenBlocks, contexts: DataFrame, split_words: pd.Series, subtrees: Subtrees) -> DataFrame:
+    """How often each word follows each context and its ancestors, in stored packets for the ``subtrees``.
 
     Shards are by word, which puts those counts together. A very frequent word is dealt over lanes by the word before
     it, which a context shares with all its ancestors but the root. A filter spares the shuffle most contexts that are
-    no candidates. Below the root a word seen once has no probability of its own, and no row. Each wave is stored.
+    no candidates. Below the root a word seen once has no probability of its own, and no row.
     """
-    spark, split_words = texts.sparkSession, _split_words(contexts, shard_tokens)
+    spark, growth, schema = contexts.sparkSession, subtrees.growth, subtrees.packet_schema
+    max_depth, shards, waves = growth.max_depth, subtrees.shards, subtrees.waves
     candidates = KeyFilter.broadcast(contexts.select("node"))
     record = np.dtype([("count", "<i8"), ("word", "<u8"), ("path", "<u8", (max_depth,))])
-    names = ["key", *_steps("node", max_depth + 1), *_steps("count", max_depth + 1)]
-    schema = ", ".join(f"{name} long" for name in names)
-    wave_shards = math.ceil(shards / waves)
     may_be_split = np.isin(np.arange(1 << 16), split_words.index.to_numpy().astype(np.uint16))
 
-    def count(wave: int, batch: pa.RecordBatch) -> Columns:
-        tokens = Tokens.of(batch["text"])
+    def count(wave: int, tokens: Tokens, _: pa.RecordBatch) -> Iterator[Columns]:
         words, homes = tokens.hashes, tokens.hashes.copy()
-        split = np.flatnonzero(may_be_split[words.astype(np.uint16)])
+        split = np.flatnonzero(may_be_split.take(words.astype(np.uint16)))
         split = split[split_words.index.get_indexer(words[split]) >= 0]
-        homes[split] += tokens.previous(words)[split]
+        homes[split] += words[split - 1]
         in_wave = Wave(wave, waves).places(homes)
-        words, path, places = words[in_wave], np.zeros((max_depth, len(in_wave)), np.uint64), np.arange(len(in_wave))
-        for depth, nodes in enumerate(_context_keys(tokens, max_depth, in_wave)):
-            places = places[candidates.value.may_hold(nodes[places])]
-            path[depth, places] = nodes[places]
+        words, homes = words[in_wave], homes[in_wave]
+        path, places = np.zeros((max_depth, len(in_wave)), np.uint64), np.arange(len(in_wave))
+        for row, nodes in zip(path, context_keys(tokens, max_depth, in_wave - 1), strict=True):
+            places = places.compress(candidates.value.may_hold(nodes[places]))
+            row[places] = nodes[places]
         # This order brings equal records together to be added up, and those of a word pair, which compress better.
-        order = stable_order(words << 2 >> 46 << 24 | path[0] >> 50 << 10 | path.sum(axis=0) >> 54)
-        offsets = run_offsets(words[order], *path.take(order, axis=1))
-        firsts = order[offsets[:-1]]
-        records = np.empty(len(firsts), record)
-        records["count"], records["word"], records["path"] = np.diff(offsets), words[firsts], path.take(firsts, 1).T
-        return pack(remainders(homes[in_wave[firsts]], wave_shards), records)
+        order = stable_order(homes >> 42 << 20 | path[0] >> 52 << 8 | path.sum(axis=0) >> 56)
+        columns = [column.take(order) for column in (words, *path)]
+        offsets = run_offsets(*columns)
+        records = np.stack([np.diff(offsets).view(np.uint64), *(column.take(offsets[:-1]) for column in columns)], 1)
+        yield pack_sorted(shards_of(homes[order[offsets[:-1]]], shards), records.ravel().view(record))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-        return _successor_rows(shard_sums(batches, record, _path_keys), split_words)
+        rows = _successor_rows(shard_records(batches, record, _path_keys), split_words)
+        at_root, can_grow = rows.nodes[0] == ROOT, (rows.nodes[max_depth - 1] == ROOT) & (rows.words != END)
+        form_contexts = at_root | can_grow & (rows.counts[0] >= growth.min_count)
+        return subtrees.packets(rows.where(~at_root), rows.where(form_contexts))
 
-    def wave_rows(wave: int) -> DataFrame:
-        packets = map_batches(texts, partial(count, wave), PACKET_SCHEMA, _COUNTING_BATCH_BYTES)
-        return map_shards(packets, add_up, schema)
+    def wave_packets(wave: int) -> DataFrame:
+        return map_shards(texts.map(partial(count, wave), PACKET_SCHEMA, _COUNTING_BATCH_TOKENS), add_up, schema)
 
-    root_keys = _successor_keys(np.full(len(split_words), _ROOT), split_words.index.to_numpy())
-    totals = zip(root_keys.view(np.int64).tolist(), split_words.tolist(), strict=True)
-    at_root = [(key, *[_ROOT] * (max_depth + 1), *[total] * (max_depth + 1)) for key, total in totals]
-    first, *others = (distil(spark, partial(wave_rows, wave)) for wave in range(waves))
-    return [first.union(small_frame(spark, at_root, schema).coalesce(1)), *others]
-
-
-def _retained(successors: DataFrame, contexts: DataFrame, growth: Growth) -> DataFrame:
-    """``(nodes, total, escape)`` for each retained context, which leaves that share of probability to its parent.
-
-    The test is the Kullback-Leibler divergence from the parent, with each token left out of the counts that predict it.
-    Without that, every sparse context would seem to diverge.
-    """
-    rows, path = successors.where(F.col("node_0") != _ROOT), _steps("node", growth.max_depth + 1)
-    facts = (
-        rows.groupBy(*path)
-        .agg(F.sum("count_0").alias("repeated"), F.count("*").alias("repeated_words"))
-        .join(contexts.selectExpr("node AS node_0", "total"), "node_0")
-        .join(contexts.selectExpr("node AS node_1", "total AS parent_total"), "node_1")
-        .selectExpr(*path, "total", "parent_total", "total - repeated AS lone", "lone + repeated_words AS words")
-    )
-    nodes = distil(successors.sparkSession, lambda: facts).hint("shuffle_hash")
-    ratio = F.expr("(words + (count_0 - 2) / (count_1 - 1) * (parent_total - 1)) / (total - 1)")
-    evidence = F.sum(F.col("count_0") * F.log(ratio)) + F.expr("if(lone = 0, 0, lone * ln((words - 1) / (total - 1)))")
-    with_facts = lookup_join(rows.select("node_0", "count_0", "count_1"), nodes, ["node_0"], "inner")
-    tested = with_facts.groupBy(*path, "total", "words", "lone").agg(evidence.alias("evidence"))
-    required = F.greatest(F.col("total") * growth.min_divergence, F.lit(growth.min_evidence))
-    return tested.where(F.col("evidence") >= required).selectExpr(*path, "total", "words / total AS `escape`")
-
-
-def _lineages(retained: DataFrame, max_depth: int) -> DataFrame:
-    """Each retained node's total and escape, then each ancestor's. Those of one that is not retained are null."""
-
-    def at_step(step: int, *further: str) -> DataFrame:
-        names = (f"{name}_{step}" for name in ("node", "total", "escape"))
-        return retained.select("node_0", "total", "escape", *further).toDF(*names, *further)
-
-    lineages = at_step(0, *_steps("node", max_depth)[1:])
-    for step in range(1, max_depth):
-        lineages = lineages.join(at_step(step), f"node_{step}", "left").drop(f"node_{step}")
-    return lineages
-
-
-def _weights(successors: DataFrame, lineages: DataFrame, max_depth: int, root_total: int, wave: Wave) -> DataFrame:
-    """For each word at the root its log count, and at a retained node its ``lift`` over merely escaping.
-
-    The own key of each retained node in the ``wave`` has its log escape as ``lift``.
-    """
-    rows, is_root = successors.select("key", "node_0", *_steps("count", max_depth + 1)), F.col("node_0") == _ROOT
-    below = rows.where(~is_root).join(lineages.hint("shuffle_hash"), "node_0")
-    rows = below.unionByName(rows.where(is_root), allowMissingColumns=True)
-    probability = escaped = (F.col(f"count_{max_depth}") + 1) / root_total
-    for step in reversed(range(max_depth)):
-        escape, count, total = (F.coalesce(f"{name}_{step}", F.lit(1)) for name in ("escape", "count", "total"))
-        escaped = escape * probability
-        probability = escaped + F.when(escape < 1, (count - 1) / total).otherwise(0.0)
-    words = rows.select(
-        "key",
-        F.col("count_0").alias("support"),
-        is_root.cast("double").alias("n_known"),
-        F.when(is_root, F.log10(F.col("count_0") + 1)).otherwise(0.0).alias("log_count"),
-        F.log10(probability / escaped).alias("lift"),
-    )
-    nodes = lineages.where(wave.holds("node_0"))
-    return words.union(nodes.select("node_0", "total_0", F.lit(0.0), F.lit(0.0), F.log10("escape_0")))
+    known = _known_contexts(split_words, texts.text_count, max_depth)
+    further = pa.table(subtrees.packets(known.where(np.zeros(len(known.words), bool)), known)).to_pylist()
+    parts = [distil(spark, partial(wave_packets, wave), partition_by=["wave", "in_trunk"]) for wave in range(waves)]
+    return reduce(DataFrame.unionByName, parts, small_frame(spark, map(dict.values, further), schema).coalesce(1))
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained tree, in stored tables: the candidate ``contexts``, the ``retained`` ones, and a ``table`` of weights.
+    """A trained tree, in stored tables: the candidate ``contexts``, and a ``table`` of weights.
 
     ``token_count`` is ``N``, and ``root_total`` is ``N + V + 1``.
     """
 
     contexts: DataFrame
-    retained: DataFrame
     table: DataFrame
     max_depth: int
     token_count: int
     root_total: int
 
+    @property
+    def retained(self) -> DataFrame:
+        """Each retained context, its parent, its total, and the share of probability that it leaves to the parent."""
+        nodes = self.table.where(F.col("parent").isNotNull())
+        return nodes.selectExpr("key AS node_0", "parent AS node_1", "support AS total", "pow(10, lift) AS `escape`")
+
     @classmethod
     def train(
         cls, documents: DataFrame, growth: Growth = Growth(), shard_tokens: int = SHARD_TOKENS
     ) -> SuffixTreeModel:
         """Learn from every ``text``, repeats included. Tokens are words with A to Z in lower case, then one end."""
-        spark, depth = documents.sparkSession, growth.max_depth
-        with session_settings(spark, SMALL_BATCHES):
-            texts, likely_tokens = _measured_texts(documents)
-            contexts = distil(spark, lambda: _frequent_contexts(texts, growth, likely_tokens / shard_tokens))
-        token_count = sum(root.total for root in contexts.where(F.col("node") == _ROOT).collect())
-        shards = max(share_count(spark), math.ceil(token_count / shard_tokens))
-        waves = wave_count(token_count / shard_tokens)
-        retained_folder, table_folder = new_folder(spark, "retained"), new_folder(spark, "weights")
-        # The successor counts are the largest table of all, and are not needed for scoring.
-        with scope():
-            with session_settings(spark, SMALL_BATCHES):
-                parts = _successors(texts, contexts, depth, shards, shard_tokens, waves)
-            successors = reduce(DataFrame.union, parts)
-            root_total = token_count + successors.where(F.col("node_0") == _ROOT).count() + 1
-            retained = distil(spark, lambda: _retained(successors, contexts, growth), retained_folder)
-            lineages = distil(spark, lambda: _lineages(retained, depth))
-
-            def weights(wave: int) -> DataFrame:
-                return _weights(parts[wave], lineages, depth, root_total, Wave(wave, waves))
-
-            table = distil_in_waves(spark, weights, waves, table_folder)
-        return cls(contexts, retained, table, depth, token_count, root_total)
+        spark = documents.sparkSession
+        contexts_folder, table_folder = new_folder(spark, "contexts"), new_folder(spark, "weights")
+        # The tokens and the successor counts are the largest tables of all, and are not needed for scoring.
+        with scope(), session_settings(spark, SMALL_BATCHES):
+            with TokenBlocks.stored(documents.select("text")) as texts:
+                token_count, tasks = texts.token_count, texts.token_count / shard_tokens
+                contexts = distil(spark, lambda: _frequent_contexts(texts, growth, tasks), contexts_folder)
+                large = contexts.where((F.col("total") > shard_tokens) & (F.col("depth") > 0)).toArrow()
+                totals = pd.Series(large["total"].to_numpy(), large["node"].to_numpy().view(np.uint64))
+                trunk = pd.Index(np.append(totals.index.to_numpy(), np.uint64(ROOT)))
+                subtrees = Subtrees(trunk, 4 * math.ceil(max(share_count(spark), tasks) / 4), wave_count(tasks), growth)
+                packets = _successors(texts, contexts, totals[large["depth"].to_numpy() == 1], subtrees)
+            root_total = token_count + (packets.agg(F.sum("vocabulary")).first()[0] or 0) + 1
+            table = subtrees.weights(packets, token_count, root_total, table_folder)
+        return cls(contexts, table, growth.max_depth, token_count, root_total)
 
     def score(self, documents: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:
         """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for each row, whole texts of any length.
@@ -341,18 +241,21 @@ class SuffixTreeModel:
         """
         retained, max_depth = KeyFilter.broadcast(self.retained.select("node_0")), self.max_depth
 
-        def features(texts: pa.Array, wave: Wave) -> Features:
+        def features(tokens: Tokens, wave: Wave) -> Features:
             # A state's log probability is the root's, plus one escape and one lift for each retained node down to it.
             # Any other context that passes the filter is not in the table, and weighs nothing.
-            tokens = Tokens.of(texts)
-            words, numbers = tokens.hashes, tokens.text_numbers
-            at_root, below = wave.places(words), wave.places(tokens.previous(words))
-            keys, owners = [_successor_keys(np.array([_ROOT]), words[at_root])], [numbers[at_root]]
-            words, numbers = words[below], numbers[below]
-            for nodes in _context_keys(tokens, max_depth, below):
+            newest, numbers = wave.places(tokens.hashes), tokens.text_numbers
+            contexts = context_keys(tokens, max_depth, newest)
+            keys, owners = [contexts[0]], [numbers[newest]]
+            words, numbers = (values.take(newest + 1, mode="wrap") for values in (tokens.hashes, numbers))
+            for depth, nodes in enumerate(contexts, 1):
                 places = np.flatnonzero(retained.value.may_hold(nodes))
-                keys += [nodes[places], _successor_keys(nodes[places], words[places])]
-                owners += [numbers[places]] * 2
+                nodes, askers = nodes[places], numbers[places]
+                keys.append(successor_keys(nodes, words[places]))
+                owners.append(askers)
+                if depth > 1:
+                    keys.append(nodes)
+                    owners.append(askers)
             return Features(np.concatenate(keys), np.concatenate(owners), {"n_tokens": tokens.counts})
 
         names = ["n_tokens", "n_known", "log_count", "lift"]

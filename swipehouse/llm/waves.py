@@ -6,6 +6,8 @@ the other waves.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -37,4 +39,6 @@ class Wave(NamedTuple):
         return np.flatnonzero((keys >> _SHIFT).astype(np.uint8) & self.waves - 1 == self.number)
 
     def holds(self, column: str) -> Column:
-        return F.shiftrightunsigned(column, _SHIFT) % self.waves == self.number
+        """Whether a signed key belongs to this wave. Stated as ranges, it lets a scan skip the files of the others."""
+        highest_bits = [bits for bits in range(-2, 2) if bits % self.waves == self.number]
+        return reduce(or_, [F.col(column).between(bits << _SHIFT, (bits + 1 << _SHIFT) - 1) for bits in highest_bits])

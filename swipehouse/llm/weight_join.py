@@ -10,7 +10,7 @@ A large corpus asks in *waves*, each for its own part of the keys, so that not a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,13 +18,20 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipehouse.llm.arrays import remainders, run_offsets, stable_order
-from swipehouse.llm.lookups import ANSWER_SCHEMA, Lookup, Questions, keyed_texts
+from swipehouse.llm.documents import row_key
+from swipehouse.llm.lookups import ANSWER_SCHEMA, QUESTION_SCHEMA, ROW_BYTES, Lookup, Questions
 from swipehouse.llm.tasks import Columns, join_cells
+from swipehouse.llm.token_blocks import TokenBlocks
 from swipehouse.llm.waves import Wave, wave_count
+from swipehouse.llm.words import Tokens
+from swipehouse.scratch import materialize
+
+_BATCH_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -47,15 +54,17 @@ class Features(NamedTuple):
 @dataclass(frozen=True)
 class _Weights:
     keys: pd.Index
-    columns: dict[str, np.ndarray]
+    names: Sequence[str]
+    values: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table, names: Sequence[str]) -> _Weights:
-        """Each column ends in a zero, for the row -1 of a key that the table lacks."""
-        return cls(pd.Index(table["key"].to_numpy()), {name: np.append(table[name].to_numpy(), 0) for name in names})
+        """A key's weights lie together. Zeros come last, for the row -1 of a key that the table lacks."""
+        values = np.column_stack([np.append(table[name].to_numpy(), 0) for name in names])
+        return cls(pd.Index(table["key"].to_numpy()), names, values)
 
     def at(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        return {name: weights[rows] for name, weights in self.columns.items()}
+        return dict(zip(self.names, self.values.take(rows, axis=0).T, strict=True))
 
 
 @dataclass(frozen=True)
@@ -99,7 +108,7 @@ def _split_point(table: DataFrame, broadcast_keys: int) -> tuple[int, int]:
 def total_weights(
     documents: DataFrame,
     table: DataFrame,
-    features: Callable[[pa.Array, Wave], Features],
+    features: Callable[[Tokens, Wave], Features],
     names: Sequence[str],
     sizes: JoinSizes = JoinSizes(),
 ) -> DataFrame:
@@ -108,19 +117,28 @@ def total_weights(
     ``table`` has one row per ``key``, its ``support`` (how often it was seen) and a column for some of the names. Keys
     that it lacks weigh nothing. ``features`` gives the keys that a batch of texts has in one wave, and its own terms.
     """
-    spark, weighted = documents.sparkSession, [name for name in names if name in table.columns]
-    lookup = Lookup(np.dtype("<i8"), names, weighted)
     carried = [name for name in documents.columns if name != "text"]
-    rows, texts, text_bytes = keyed_texts(documents)
+    with TokenBlocks.stored(documents.select(*row_key(documents), *carried, "text")) as texts:
+        return _totals(texts, table, features, names, sizes).select(*carried, *names)
+
+
+def _totals(
+    texts: TokenBlocks,
+    table: DataFrame,
+    features: Callable[[Tokens, Wave], Features],
+    names: Sequence[str],
+    sizes: JoinSizes,
+) -> DataFrame:
+    spark, weighted = table.sparkSession, [name for name in names if name in table.columns]
+    lookup = Lookup(np.dtype("<i8"), names, weighted)
+    text_bytes = max(1, texts.text_bytes + ROW_BYTES * texts.text_count)
     least_support, sharded_keys = _split_point(table, sizes.broadcast_keys)
     waves = wave_count(text_bytes / sizes.cell_text_bytes)
     shards = max(1, math.ceil(sharded_keys / waves / sizes.shard_keys))
     lanes = math.ceil(text_bytes / waves / sizes.cell_text_bytes / shards)
-    common = table.where(F.col("support") >= least_support).select("key", "support", *weighted).toArrow()
-    shared = spark.sparkContext.broadcast(_CommonWeights.of(common, weighted))
 
-    def questions(wave: int, batch: pa.RecordBatch) -> Questions:
-        keys, numbers, own_terms = features(batch["text"], Wave(wave, waves))
+    def ask(wave: int, shared: Broadcast[_CommonWeights], tokens: Tokens, batch: pa.RecordBatch) -> Iterator[Columns]:
+        keys, numbers, own_terms = features(tokens, Wave(wave, waves))
         places = shared.value.rows_of(keys := keys.view(np.int64))
         runs = run_offsets(numbers)[:-1]
         sums = {
@@ -133,18 +151,20 @@ def total_weights(
         keys, numbers = keys[unanswered], numbers[unanswered]
         cells = remainders(keys, shards) * lanes + ((batch["digest"].to_numpy() >> 32) % lanes)[numbers]
         order = stable_order(cells * len(batch) + numbers)
-        return Questions(cells[order], keys[order], numbers[order], sums)
+        return lookup.packets(batch, Questions(cells[order], keys[order], numbers[order], sums), shards * lanes)
 
     def answer(requests: pa.Table, shard: pa.Table) -> Columns:
         (requests,), weights = requests.combine_chunks().to_batches(), _Weights.of(shard, weighted)
         return lookup.answer(requests, lambda keys: weights.at(weights.keys.get_indexer(keys)))
 
     def answers(wave: int) -> DataFrame:
-        requests = lookup.ask(texts, partial(questions, wave), shards * lanes)
+        own, is_common = table.where(Wave(wave, waves).holds("key")), F.col("support") >= least_support
+        common = own.where(is_common).select("key", "support", *weighted).toArrow()
+        shared = spark.sparkContext.broadcast(_CommonWeights.of(common, weighted))
+        requests = texts.map(partial(ask, wave, shared), QUESTION_SCHEMA, _BATCH_TOKENS)
         first_lane = F.pmod("key", F.lit(shards)).cast("int") * lanes
         cells = F.explode(F.sequence(first_lane, first_lane + (lanes - 1))) if lanes > 1 else first_lane
-        wanted = (F.col("support") < least_support) & Wave(wave, waves).holds("key")
-        sharded = table.where(wanted).select(cells.alias("shard"), "key", *weighted)
+        sharded = own.where(~is_common).select(cells.alias("shard"), "key", *weighted)
         return join_cells(requests, sharded, ["shard"], answer, ANSWER_SCHEMA)
 
-    return lookup.totals(rows, answers, waves).select(*carried, *names)
+    return lookup.totals(materialize(texts.rows()), answers, waves)

@@ -136,6 +136,34 @@ def test_a_corpus_of_many_shards_has_a_quarter_of_each_large_shuffle_on_disk(spa
     assert_rows(scored, [(row["doc_id"], *plain.result(row["text"])) for row in rows])
 
 
+def test_texts_are_read_once_to_train_and_once_to_score_however_many_waves(spark, documents):
+    with recording(spark) as training:
+        model = SuffixTreeModel.train(documents, shard_tokens=500)
+    with recording(spark) as scoring:
+        model.score(documents, JoinSizes(20, shard_keys=200, cell_text_bytes=3000)).collect()
+    assert [sum("text:string" in plan for plan in work.plans) for work in (training, scoring)] == [1, 1]
+
+
+@pytest.mark.parametrize("growth", [Growth(max_depth=1), Growth(2, 2, -9.0, -99.0), Growth()])
+def test_contexts_that_alone_fill_a_shard_give_the_same_tree(spark, growth):
+    # Made-up words. Every text starts alike, so contexts of each depth are too frequent for one shard.
+    chance = random.Random(23)
+    phrases = ["the of and bala", "the of and bale", "the of bali", "balo of and balu", "dala", "dale the", ""]
+    texts = [f"the of and {' '.join(chance.choices(phrases, k=n % 5))} w{n % 40}" for n in range(200)] + [None, "lone"]
+    plain, stored = PlainTree(texts, growth), table(spark, [document(*case) for case in enumerate(texts)])
+    plain.retained = {
+        context
+        for context in plain.retained
+        if len(context) <= growth.max_depth and len(plain.following[context]) < plain.totals[context]
+    }
+    assert len({(len(context), plain.totals[context] > 150) for context in plain.retained}) == 2 * growth.max_depth
+
+    model = SuffixTreeModel.train(stored, growth, shard_tokens=150)
+    assert_rows(model.score(stored), [(number, *plain.result(text)) for number, text in enumerate(texts)])
+    nodes = sorted((row.total, round(row.escape * row.total)) for row in model.retained.collect())
+    assert nodes == sorted((plain.totals[context], len(plain.following[context])) for context in plain.retained)
+
+
 def test_the_named_query_holds_a_fold_out_and_predicts_it_better_than_word_counts(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     held_out = {row["doc_id"]: crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in stored}
